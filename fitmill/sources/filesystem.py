@@ -1,0 +1,45 @@
+"""The few file operations that jobs need, on whichever file system Spark is configured for."""
+
+import json
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names inside `folder`; none if it does not exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless one is there."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small document to a new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small document."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
