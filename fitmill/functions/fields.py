@@ -13,7 +13,7 @@ MISSING_MARKER = "?"
 
 # Possessive quantifiers keep matching linear on very long fields.
 NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_SHORT_DECIMAL_PATTERN = r"[0-9]{1,30}+\.?+[0-9]*+"
+_SHORT_DECIMAL_PATTERN = r"[0-9]{1,30}+\.?+[0-9]{0,30}+"
 _INTEGER_PATTERN = r"[+-]?+[0-9]++"
 
 _SECONDS_PER_DAY = 86_400

@@ -10,16 +10,20 @@ _FEATURES = (
 
 PREVIEW = "SELECT * FROM autos ORDER BY line_no LIMIT 5"
 
-_FIELDS = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, {name} AS field FROM autos" for name in AUTOS.columns if name != "line_no"
+_IS_READABLE = {
+    name: "true" if name in CATEGORIES + OTHER_TEXTS else f"{sql.number(name)} IS NOT NULL"
+    for name in AUTOS.columns
+    if name != "line_no"
+}
+MISSING_BY_COLUMN = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) FILTER ({name} IS NULL) AS n_null,
+           count(*) FILTER ({name} = '?') AS n_marker,
+           count(*) FILTER ({name} <> '?' AND NOT ({is_readable})) AS n_malformed,
+           count(*) FILTER ({name} <> '?' AND {is_readable}) AS n_valid
+    FROM autos"""
+    for name, is_readable in _IS_READABLE.items()
 )
-MISSING_BY_COLUMN = f"""
-SELECT column_name, count(*) FILTER (field IS NULL) AS n_null, count(*) FILTER (field = '?') AS n_marker,
-       count(*) FILTER (field <> '?' AND NOT readable) AS n_malformed,
-       count(*) FILTER (field <> '?' AND readable) AS n_valid
-FROM (SELECT *, column_name IN {CATEGORIES + OTHER_TEXTS} OR {sql.number("field")} IS NOT NULL AS readable
-      FROM ({_FIELDS}))
-GROUP BY column_name"""
 
 CLEAN_TABLE = f"""
 SELECT line_no, price, {", ".join(_FEATURES)} FROM ({sql.complete_rows("autos", ["price", *MEASURES], CATEGORIES)})"""

@@ -3,7 +3,7 @@
 from fitmill.plans import common_sql as sql
 from fitmill.plans.passengers import MEASURES, POINT
 
-_POINTS = f"""
+_WITH_POINTS = f"""
 WITH RECURSIVE complete AS ({sql.complete_rows("passengers", MEASURES, ["sex", "embarked"])}),
 vocabulary AS ({sql.vocabulary("complete", ["sex", "embarked"])}),
 points AS MATERIALIZED (
@@ -11,17 +11,19 @@ points AS MATERIALIZED (
            {sql.value_index("embarked")} AS boarded
     FROM complete)"""
 
+POINTS = f"{_WITH_POINTS} SELECT * FROM points"
+
 _MEANS = ", ".join(f"avg({name}) AS mean_{name}" for name in POINT)
 _DISTANCE_TO_MEAN = " + ".join(f"({name} - mean_{name}) ** 2" for name in POINT)
 
-CLASS_PROFILE = _POINTS + " UNION ALL ".join(
+CLASS_PROFILE = _WITH_POINTS + " UNION ALL ".join(
     f"""SELECT pclass, '{name}' AS feature, count(*) AS n_rows, avg({name}) AS class_mean,
     (SELECT avg({name}) FROM points) AS overall_mean FROM points GROUP BY pclass"""
     for name in POINT
     if name != "pclass"
 )
 
-CLASS_SILHOUETTES = f"""{_POINTS},
+CLASS_SILHOUETTES = f"""{_WITH_POINTS},
 classes AS (
     SELECT pclass AS class, count(*) AS size, {_MEANS}, {" + ".join(f"var_pop({name})" for name in POINT)} AS variance
     FROM points GROUP BY pclass),
@@ -36,7 +38,7 @@ scores AS (
 SELECT pclass, count(*) AS n_rows, avg(score) AS silhouette, (SELECT avg(score) FROM scores) AS overall_silhouette
 FROM scores GROUP BY pclass"""
 
-REFINED_SEGMENTS = f"""{_POINTS},
+REFINED_SEGMENTS = f"""{_WITH_POINTS},
 segments AS (
     SELECT 0 AS n_moves, 2 * ((fare > 15)::INTEGER + (fare > 50)::INTEGER + (fare > 150)::INTEGER) + (age > 30)::INTEGER
            AS cluster, count(*) AS n_rows, {_MEANS}

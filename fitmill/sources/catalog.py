@@ -12,10 +12,10 @@ def _tab_separated(**header_names: str) -> Delimited:
     return Delimited("\t", header_names=header_names, quoted=False, substitute=" ")
 
 
-WINE_LINES = Dataset("wine_lines", {"line_no": "bigint", "line": "string"}, {"csv": Lines(",")}, "line_no")
-
+_LINE_COLUMNS = {"line_no": "bigint", "line": "string"}
+WINE_LINES = Dataset("wine_lines", _LINE_COLUMNS, {"numbered.csv": Lines(","), "csv": Lines()}, "line_no")
 WINE_SPARSE_LINES = Dataset(
-    "wine_sparse_lines", {"line_no": "bigint", "line": "string"}, {"libsvm": Lines(" ")}, "line_no"
+    "wine_sparse_lines", _LINE_COLUMNS, {"numbered.libsvm": Lines(" "), "libsvm": Lines()}, "line_no"
 )
 
 _CENSUS_FIELDS = _text(
@@ -25,8 +25,11 @@ _CENSUS_FIELDS = _text(
 CENSUS = Dataset(
     "census",
     {"line_no": "bigint", **_CENSUS_FIELDS},
-    # Without a header, a line break inside the first record's quotes would be detected as the line ending.
-    {"csv": Delimited(header=False, multiline=True, line_end="\n")},
+    {
+        # Without a header, a line break inside the first record's quotes would be detected as the line ending.
+        "numbered.csv": Delimited(header=False, multiline=True, line_end="\n"),
+        "csv": Delimited(header=False),
+    },
     "line_no",
 )
 
@@ -35,14 +38,11 @@ _AUTO_FIELDS = _text(
     "wheel_base length width height curb_weight engine_type num_of_cylinders engine_size fuel_system bore stroke "
     "compression_ratio horsepower peak_rpm city_mpg highway_mpg price"
 )
+_AUTO_HEADER = {name: name.replace("_", "-") for name in ["line_no", *_AUTO_FIELDS]}
 AUTOS = Dataset(
     "autos",
     {"line_no": "bigint", **_AUTO_FIELDS},
-    {
-        "csv": Delimited(
-            header_names={name: name.replace("_", "-") for name in ["line_no", *_AUTO_FIELDS]}, multiline=True
-        )
-    },
+    {"numbered.csv": Delimited(header_names=_AUTO_HEADER, multiline=True), "csv": Delimited(header_names=_AUTO_HEADER)},
     "line_no",
 )
 
@@ -54,7 +54,10 @@ PASSENGERS = Dataset(
 
 _RIDE_FIELDS = _text("ride_date season yr mnth holiday weekday workingday weathersit temp atemp hum windspeed cnt")
 RIDE_DAYS = Dataset(
-    "ride_days", {"record_no": "bigint", "station_id": "bigint", **_RIDE_FIELDS}, {"csv": Delimited()}, "record_no"
+    "ride_days",
+    {"record_no": "bigint", "station_id": "bigint", **_RIDE_FIELDS},
+    {"numbered.csv": Delimited(), "csv": Delimited()},
+    "record_no",
 )
 
 RATINGS = Dataset(

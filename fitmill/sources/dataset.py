@@ -27,7 +27,7 @@ class Dataset:
 
     Attributes:
         columns: The type of each column, in file order. Fields that need checking are declared as strings.
-        layouts: The layout of the text files, by extension.
+        layouts: The layout of each text form, by what follows `<name>.` in its path.
         number_column: The column that tells a record's place in its source, if there is one.
     """
 
@@ -55,35 +55,37 @@ class Dataset:
             raise ValueError(f"A stream of {self.name} must carry {self.number_column}: use Parquet or numbered files")
         return self._load(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), data_dir, form)
 
-    def export(self, rows: DataFrame, data_dir: str, extension: str | None = None) -> None:
-        """Write `rows` into a data folder as text files, by default in the first layout. Numbers are kept."""
-        extension = extension or next(iter(self.layouts))
-        form = NUMBERED + extension if self.number_column else extension
-        self.layouts[extension].write(rows.select(*self.columns), self.path(data_dir, form))
+    def export(self, rows: DataFrame, data_dir: str, form: str | None = None) -> None:
+        """Write `rows` into a data folder as text files, by default in the first form."""
+        form = form or next(iter(self.layouts))
+        self.layouts[form].write(rows.select(self._schema_of(form).names), self.path(data_dir, form))
 
     def path(self, data_dir: str, form: str = PARQUET) -> str:
         """Where the given form of this dataset lies."""
         return f"{data_dir.rstrip('/')}/{self.name}.{form}"
 
     def _find_form(self, spark: SparkSession, data_dir: str) -> str:
-        numbered = [NUMBERED + extension for extension in self.layouts] if self.number_column else []
-        forms = [PARQUET, *numbered, *self.layouts]
+        forms = [PARQUET, *self.layouts]
         for form in forms:
             if filesystem.exists(spark, self.path(data_dir, form)):
                 return form
         raise FileNotFoundError(f"{data_dir} holds none of: {', '.join(f'{self.name}.{form}' for form in forms)}")
 
     def _lacks_numbers(self, form: str) -> bool:
-        return self.number_column is not None and form in self.layouts
+        return self.number_column is not None and form != PARQUET and not form.startswith(NUMBERED)
+
+    def _schema_of(self, form: str) -> StructType:
+        absent = self.number_column if self._lacks_numbers(form) else None
+        return StructType([column for column in self.schema if column.name != absent])
 
     def _load(self, reader: Reader, data_dir: str, form: str) -> DataFrame:
         if form == PARQUET:
             return reader.schema(self.schema).parquet(self.path(data_dir))
-        return self.layouts[form.removeprefix(NUMBERED)].read(reader, self.path(data_dir, form), self.schema)
+        return self.layouts[form].read(reader, self.path(data_dir, form), self.schema)
 
     def _read_and_number(self, spark: SparkSession, data_dir: str, form: str) -> DataFrame:
         """Number records by file name and place in the file. Only one row per file split is sorted."""
-        fields = StructType([column for column in self.schema if column.name != self.number_column])
+        fields = self._schema_of(form)
         split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
         arrival = F.monotonically_increasing_id().alias("_arrival")
         records = materialize(self.layouts[form].read(spark.read, self.path(data_dir, form), fields, split, arrival))

@@ -66,6 +66,7 @@ class Delimited:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             emptyValue='""' if self.quoted else "",
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
             maxRecordsPerFile=MAX_RECORDS_PER_FILE if self.multiline else 0,
             **self._shared_options(),
         ).csv(path)
@@ -85,28 +86,29 @@ class Delimited:
 class Lines:
     """One unparsed record per line.
 
-    With a schema of two columns, each line starts with its number and `separator`; a number alone is a null line.
+    Attributes:
+        after_number: If given, each line starts with its number and this separator. A number alone is a null line.
     """
 
-    separator: str
+    after_number: str = ""
 
     def read(self, reader: Reader, path: str, schema: StructType, *extras: Column) -> DataFrame:
         """The files' lines, with `extras` appended."""
         lines = reader.text(path)
-        if len(schema) == 1:
-            return lines.select(F.col("value").alias(schema.names[0]), *extras)
+        if not self.after_number:
+            return lines.select(F.col("value").alias(*schema.names), *extras)
         number_name, text_name = schema.names
-        number = F.substring_index("value", self.separator, 1)
-        text = F.substr(F.col("value"), F.length(number) + len(self.separator) + 1)
+        number = F.substring_index("value", self.after_number, 1)
+        text = F.substr(F.col("value"), F.length(number) + len(self.after_number) + 1)
         return lines.select(
             number.try_cast("bigint").alias(number_name),
-            F.when(F.col("value").contains(self.separator), text).alias(text_name),
+            F.when(F.col("value").contains(self.after_number), text).alias(text_name),
             *extras,
         )
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` to a new folder. A line break inside a line becomes `?`."""
-        rows.select(_replace_each(F.concat_ws(self.separator, *rows.columns), LINE_BREAKS, "?")).write.text(path)
+        rows.select(_replace_each(F.concat_ws(self.after_number, *rows.columns), LINE_BREAKS, "?")).write.text(path)
 
 
 Layout = Delimited | Lines
