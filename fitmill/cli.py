@@ -8,9 +8,9 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitmill import filesystem
 from fitmill.plans import artists, autos, census, movies, passengers, plays, quality, ratings, rides, wine
 from fitmill.session import build_session
-from fitmill.sources import filesystem
 from fitmill.sources.outputs import Outputs
 from fitmill.streaming import feedback, monitoring, scoring
 
@@ -35,7 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="the data folder")
         command.add_argument("--output", required=True, help="a new folder, or the one from which a stream resumes")
         command.add_argument("--show", type=int, default=10, help="rows to print of each table (default: 10)")

@@ -1,4 +1,4 @@
-"""Conversions between Arrow columns and NumPy matrices, for code that runs inside tasks."""
+"""Helpers for code that works on Arrow batches with NumPy, inside tasks."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as a column with one list per row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """From each point (row) to each centre (column). Summing true differences keeps exact ties exact."""
+    distances = np.zeros((len(centers), len(points)))
+    for values, coordinates in zip(np.ascontiguousarray(points.T), centers.T, strict=True):
+        gaps = values - coordinates[:, None]
+        distances += np.square(gaps, out=gaps)
+    return distances.T

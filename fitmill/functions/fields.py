@@ -6,8 +6,7 @@ numbers. So each reader checks the spelling first.
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 MISSING_MARKER = "?"
 
@@ -20,27 +19,40 @@ _SECONDS_PER_DAY = 86_400
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Whether all of `text`, apart from outer spaces, matches `pattern`."""
-    return text.rlike(rf"\A *+{pattern} *+\z")
+def whole(pattern: str) -> str:
+    """A pattern for text that, apart from outer spaces, is one match of `pattern`."""
+    return rf"\A *+{pattern} *+\z"
 
 
-def is_finite_number(text: Column) -> Column:
-    """Whether `text` is a decimal number, with optional sign, exponent and outer spaces, that fits a double."""
-    # A short decimal cannot overflow, so nearly all fields are settled without converting them.
-    return matches(text, _SHORT_DECIMAL_PATTERN) | (
-        matches(text, NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < math.inf)
-    )
+def listed(pattern: str, count: int) -> str:
+    """A pattern for `count` matches of `pattern`, separated by commas with any spaces around them."""
+    return f"{pattern}(?: *+, *+{pattern}){{{count - 1}}}+" if count > 1 else pattern
+
+
+def all_finite(numbers: Column) -> Column:
+    """Whether no element of an array of converted numbers has overflowed."""
+    return ~F.arrays_overlap(numbers, F.lit([math.inf, -math.inf]))
+
+
+def are_finite_numbers(*texts: Column) -> Column:
+    """Whether each text is a decimal number, with optional sign, exponent and outer spaces, that fits a double.
+
+    One match covers all the texts, which is faster than one each and keeps the generated code small enough for the
+    JVM to compile. Short decimals cannot overflow, so nearly all rows are settled without converting anything.
+    """
+    joined = F.array_join(F.array(*texts), ",", MISSING_MARKER) if len(texts) > 1 else texts[0]
+    short, general = (whole(listed(pattern, len(texts))) for pattern in (_SHORT_DECIMAL_PATTERN, NUMBER_PATTERN))
+    return joined.rlike(short) | (joined.rlike(general) & all_finite(F.array(*texts).try_cast("array<double>")))
 
 
 def finite_number(text: Column) -> Column:
     """`text` as a double, or null unless it is a finite number."""
-    return F.when(is_finite_number(text), text.try_cast("double"))
+    return F.when(are_finite_numbers(text), text.try_cast("double"))
 
 
 def int32(text: Column) -> Column:
     """`text` as a 32-bit integer, or null if it is fractional, too large or malformed."""
-    return F.when(matches(text, _INTEGER_PATTERN), text.try_cast("int"))
+    return F.when(text.rlike(whole(_INTEGER_PATTERN)), text.try_cast("int"))
 
 
 def is_present(text: Column) -> Column:

@@ -5,8 +5,7 @@ Unlike `randomSplit` and `rand`, they need no sort, and neither the partitioning
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 SEED = 42
 TRAIN = "train"

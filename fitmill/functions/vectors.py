@@ -3,8 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 
 def _double(value: float) -> str:
@@ -20,6 +19,12 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def position_in(values: Sequence[str], text: Column) -> Column:
+    """Where `text` stands among a few distinct `values`, from 0; their number if it is none of them."""
+    positions = F.from_json(F.lit(json.dumps({value: place for place, value in enumerate(values)})), "map<string,int>")
+    return F.coalesce(positions[text], F.lit(len(values)))
+
+
 def weighted_sum(columns: Sequence[str], weights: Iterable[float], offset: float = 0.0) -> Column:
     """`offset` plus the dot product of `columns` and `weights`."""
     terms = (f"{_quoted(name)} * {_double(weight)}" for name, weight in zip(columns, weights, strict=True))
@@ -32,9 +37,10 @@ def squared_distance(columns: Sequence[str], point: Iterable[float]) -> Column:
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two array columns, spelled out because `zip_with` is not compiled."""
-    return F.expr(" + ".join(f"{_quoted(left)}[{i}] * {_quoted(right)}[{i}]" for i in range(size)))
+def dot(left: str, right: str, size: int, start: int = 0) -> Column:
+    """The dot product of `size` elements of two array columns, spelled out because `zip_with` is not compiled."""
+    terms = (f"get({_quoted(left)}, {i}) * get({_quoted(right)}, {i})" for i in range(start, start + size))
+    return F.expr(" + ".join(terms))
 
 
 def one_hot(index: Column, width: int) -> Column:

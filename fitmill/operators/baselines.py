@@ -1,9 +1,8 @@
-"""Simple predictors that a model has to beat. Both are judged from group totals, without a join back to the rows."""
+"""Simple predictors that a model has to beat. Both are scored from group totals, without a join back to the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from fitmill.operators.metrics import total
 from fitmill.operators.ordering import top_per_group

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from fitmill.functions.fields import MISSING_MARKER, is_finite_number, is_present
+from fitmill.functions.fields import MISSING_MARKER, are_finite_numbers, is_present
 
 
 @dataclass(frozen=True)
@@ -21,19 +20,16 @@ class Required:
     def is_met(self) -> Column:
         """Whether a raw record has all the fields. Other fields never matter."""
         checks = [is_present(F.col(name)) for name in self.texts]
-        checks += [F.col(name).isNotNull() & is_finite_number(F.col(name)) for name in self.numbers]
+        if self.numbers:
+            checks.append(are_finite_numbers(*map(F.col, self.numbers)))
         return reduce(operator.and_, checks, F.lit(True))
 
     def complete_rows(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The complete records: their numbers as doubles, their texts and the `keep` columns, in table order."""
         wanted = {*self.numbers, *self.texts, *keep}
-        return raw.where(self.is_met()).select(
-            *(
-                F.col(name).try_cast("double").alias(name) if name in self.numbers else name
-                for name in raw.columns
-                if name in wanted
-            )
-        )
+        # The default is never used. It declares the columns non-null, which spares later steps their null checks.
+        numbers = {name: F.coalesce(F.col(name).try_cast("double"), F.lit(0.0)) for name in self.numbers}
+        return raw.where(self.is_met()).select([name for name in raw.columns if name in wanted]).withColumns(numbers)
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
         """One row: `n_raw`, `n_complete` and `n_dropped`."""
@@ -53,7 +49,7 @@ def field_faults(raw: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -
         value = F.col(name)
         n_marker = F.count_if(value == MISSING_MARKER)
         n_unmarked = F.count(value) - n_marker
-        n_valid = F.count_if(is_finite_number(value)) if name in numbers else n_unmarked
+        n_valid = F.count_if(are_finite_numbers(value)) if name in numbers else n_unmarked
         profiles.append(
             F.struct(
                 F.lit(name).alias("column_name"),

@@ -1,42 +1,45 @@
-"""Euclidean k-means over numeric columns, from a random or a given start, and the silhouette of a grouping."""
+"""Euclidean k-means over numeric columns, from a random or from a given start."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fitmill.functions.batches import stack_columns
+from fitmill.frames import collect_at_most, small_table
+from fitmill.functions.batches import squared_distances, stack_columns, to_lists
 from fitmill.functions.vectors import constant_array, squared_distance
 from fitmill.operators.metrics import weighted_mean
-from fitmill.runtime import cached, concurrently, small_table, training_layout
+from fitmill.runtime import cached, concurrently, training_layout
 
 MAX_ITERATIONS = 20
-MAX_GROUPS = 100_000
-DISTANCES_PER_STEP = 1_000_000
+MAX_CLUSTERS = 1_000
 
 
 @dataclass(frozen=True)
 class Centers:
-    """The centre of each cluster, by cluster number, in the space of `columns`."""
+    """The centre of each cluster in the space of `columns`, by cluster number."""
 
     columns: Sequence[str]
     points: Mapping[int, Sequence[float]]
 
+    def as_arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """The cluster numbers in ascending order, and their centres."""
+        clusters = sorted(self.points)
+        return np.array(clusters, np.int32), np.array([self.points[cluster] for cluster in clusters])
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the nearest `cluster`, ties going to the lowest, and the squared distance to it as `cost`."""
-        clusters = sorted(self.points)
-        distances = F.array(*(squared_distance(self.columns, self.points[cluster]) for cluster in clusters))
+        clusters, centers = self.as_arrays()
+        distances = F.array(*(squared_distance(self.columns, center) for center in centers))
         nearest = F.array_position("_distances", F.array_min("_distances")).cast("int")
+        cluster = F.get(constant_array(clusters.tolist(), "int"), nearest - 1)
         return (
             rows.withColumn("_distances", distances.cast("array<double>"))
-            .withColumns(
-                {"cluster": F.get(constant_array(clusters, "int"), nearest - 1), "cost": F.array_min("_distances")}
-            )
+            .withColumns({"cluster": cluster, "cost": F.array_min("_distances")})
             .drop("_distances")
         )
 
@@ -45,105 +48,96 @@ class Centers:
         return small_table(spark, self.points.items(), "cluster int, center array<double>")
 
 
-def _distinct_points(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    """Equal points move together, so the iterations only need each once, with its `weight`."""
-    return rows.groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
+def _distinct_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Equal points move together, so the iterations need each only once, with its number of rows as `weight`."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("weight"))
 
 
-def fit_kmeans_each(rows: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int) -> list[Centers]:
-    """Run k-means for each number of clusters. There are fewer centres only if there are fewer different points."""
-    with cached(_distinct_points(rows, columns)) as points:
-        n_points = points.count()
-        if not n_points:
-            return [Centers(columns, {}) for _ in cluster_counts]
-        vectors = training_layout(points, columns, n_points).select(
-            array_to_vector(F.array(*columns).cast("array<double>")).alias("features"), "weight"
-        )
-
-        def fit(k: int) -> Centers:
-            if n_points <= k:
-                found = sorted(row.features.toArray().tolist() for row in vectors.collect())
-            else:
-                model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight").fit(vectors)
-                found = [center.tolist() for center in model.clusterCenters()]
-            return Centers(columns, dict(enumerate(found)))
+def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centers:
+    """Run k-means from a start that depends only on the data and the seed.
 
-        with cached(vectors):
-            return concurrently(rows.sparkSession, fit, cluster_counts)
+    There are fewer than `k` centres only if there are fewer different points.
+    """
+    with cached(_distinct_points(rows, columns)) as points:
+        return _fit_with_spark(points, columns, [k], seed, MAX_ITERATIONS)[0]
 
 
-def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centers:
-    """Run k-means from a random start that depends only on the data and the seed."""
-    return fit_kmeans_each(rows, columns, [k], seed)[0]
+def fit_kmeans_each(rows: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int) -> list[Centers]:
+    """Run k-means for each number of clusters. Spark picks the starts; then all runs share each pass."""
+    with cached(_distinct_points(rows, columns)) as points:
+        starts = _fit_with_spark(points, columns, cluster_counts, seed, n_iterations=1)
+        return _iterate(points, starts, MAX_ITERATIONS - 1, keep_empty=True)
 
 
 def refine_clusters(rows: DataFrame, columns: Sequence[str], start: Column, n_moves: int = MAX_ITERATIONS) -> Centers:
-    """Run k-means from the grouping `start`, which Spark's estimator cannot be given.
+    """Run k-means from the grouping `start`, a function of `columns`. Spark's estimator cannot be given one.
 
     Assigning rows to the returned centres is the last of `n_moves` moves. A cluster that runs empty stays gone.
     """
-
-    def means(assigned: DataFrame) -> Centers:
-        mean = F.array(*(weighted_mean(F.col(name), "weight") for name in columns))
-        return Centers(columns, dict(_bounded(assigned.groupBy("cluster").agg(mean))))
-
-    with cached(_distinct_points(rows, [*columns, start.alias("cluster")])) as points:
-        centers = means(points)
-        for _ in range(n_moves - 1):
-            previous, centers = centers, means(centers.assign(points))
-            if centers == previous:
-                break
-    return centers
-
-
-def _bounded(groups: DataFrame) -> list:
-    found = groups.limit(MAX_GROUPS + 1).collect()
-    if len(found) > MAX_GROUPS:
-        raise ValueError(f"A grouping may have at most {MAX_GROUPS} groups")
-    return found
+    mean = F.array(*(weighted_mean(F.col(name), "weight") for name in columns))
+    with cached(_distinct_points(rows, columns)) as points:
+        means = collect_at_most(points.groupBy(start).agg(mean), MAX_CLUSTERS, "clusters")
+        return _iterate(points, [Centers(columns, dict(means))], n_moves - 1, keep_empty=False)[0]
 
 
-def group_silhouettes(rows: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """Per numeric `group`, its `n_rows` and its points' mean `silhouette` under squared Euclidean distance.
+def _fit_with_spark(
+    points: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int, n_iterations: int
+) -> list[Centers]:
+    n_points = points.count()
+    vectors = training_layout(points, columns, n_points).select(
+        array_to_vector(F.array(*columns).cast("array<double>")).alias("features"), "weight"
+    )
 
-    A point's mean squared distance to a group is its squared distance to the group's mean plus the group's
-    variance, so no pair of points is ever formed. A lone point scores 0; with a single group, the result is null.
+    def fit(k: int) -> Centers:
+        if n_points <= k:
+            found = sorted(row.features.toArray().tolist() for row in vectors.collect())
+            return Centers(columns, dict(enumerate(found)))
+        estimator = KMeans(k=k, seed=seed, maxIter=n_iterations, weightCol="weight")
+        found = estimator.fit(vectors).clusterCenters()
+        if len(found) < k:
+            # A far outlier can use up a whole seeding step, so that the default two find too few starting points.
+            found = estimator.setInitSteps(k).fit(vectors).clusterCenters()
+        return Centers(columns, {cluster: center.tolist() for cluster, center in enumerate(found)})
+
+    with cached(vectors):
+        return concurrently(points.sparkSession, fit, cluster_counts)
+
+
+def _iterate(points: DataFrame, starts: Sequence[Centers], n_iterations: int, keep_empty: bool) -> list[Centers]:
+    """Move the centres of several runs to the means of their points, each until it has come to rest."""
+    runs = list(starts)
+    moving = [run for run, centers in enumerate(runs) if centers.points]
+    for _ in range(n_iterations):
+        if not moving:
+            break
+        earlier = {run: runs[run] for run in moving}
+        for run, means in _cluster_means(points, earlier).items():
+            runs[run] = replace(runs[run], points=runs[run].points | means if keep_empty else means)
+        moving = [run for run in moving if runs[run] != earlier[run]]
+    return runs
+
+
+def _cluster_means(points: DataFrame, runs: Mapping[int, Centers]) -> dict[int, dict[int, list[float]]]:
+    """Per run and non-empty cluster, the mean of the points nearest to its centre.
+
+    In NumPy the centres are data. As an expression they would be compiled anew in every iteration.
     """
-    # Clamping makes the mean of equal values exact, so that groups of identical points have distance 0.
-    mean = F.array(*(F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in columns))
-    variance = sum(F.var_pop(name) for name in columns)
-    found = sorted(_bounded(rows.groupBy(group).agg(F.count("*"), mean, variance)))
-    schema = f"`{group}` {rows.schema[group].dataType.simpleString()}"
-    if len(found) < 2:
-        unscored = [(key, n_rows, None) for key, n_rows, _, _ in found]
-        return small_table(rows.sparkSession, unscored, f"{schema}, n_rows bigint, silhouette double")
-    summaries = rows.sparkSession.sparkContext.broadcast([np.array(values) for values in zip(*found)])
-    step = max(1, DISTANCES_PER_STEP // len(found))
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sizes, means, variances = summaries.value
+    columns = next(iter(runs.values())).columns
+    arrays = {run: centers.as_arrays() for run, centers in runs.items()}
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {run: np.zeros((1 + len(columns), len(clusters))) for run, (clusters, _) in arrays.items()}
         for batch in batches:
-            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                own = np.searchsorted(keys, part[group].to_numpy())
-                scores = _point_silhouettes(stack_columns(part, columns), own, sizes, means, variances)
-                yield pa.record_batch({group: part[group], "silhouette": scores})
-
-    scored = rows.select(*dict.fromkeys([group, *columns])).mapInArrow(score, f"{schema}, silhouette double")
-    return scored.groupBy(group).agg(F.count("*").alias("n_rows"), F.avg("silhouette").alias("silhouette"))
-
-
-def _point_silhouettes(
-    points: np.ndarray, own: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
-) -> np.ndarray:
-    distances = variances + sum((values[:, None] - centres) ** 2 for values, centres in zip(points.T, means.T))
-    at_own = np.arange(len(points)), own
-    within = distances[at_own] * sizes[own] / np.maximum(sizes[own] - 1, 1)
-    distances[at_own] = np.inf
-    nearest_other = distances.min(axis=1)
-    larger = np.maximum(within, nearest_other)
-    return np.divide(nearest_other - within, larger, out=np.zeros(len(points)), where=(sizes[own] > 1) & (larger > 0))
-
-
-def overall_silhouette() -> Column:
-    """An aggregate over `group_silhouettes`: the mean silhouette of all points."""
-    return weighted_mean(F.col("silhouette"))
+            values, weights = stack_columns(batch, columns), batch["weight"].to_numpy()
+            amounts = np.vstack([weights, values.T * weights])
+            for run, (clusters, centers) in arrays.items():
+                nearest = squared_distances(values, centers).argmin(axis=1)
+                sums[run] += [np.bincount(nearest, amount, len(clusters)) for amount in amounts]
+        for run, (clusters, _) in arrays.items():
+            keys = {"run": np.full_like(clusters, run), "cluster": clusters}
+            yield pa.record_batch({**keys, "weight": sums[run][0], "sums": to_lists(sums[run][1:].T)})
+
+    partials = points.mapInArrow(partial_sums, "run int, cluster int, weight double, sums array<double>")
+    mean = ", ".join(f"sum(sums[{place}]) / sum(weight)" for place in range(len(columns)))
+    means = partials.where("weight > 0").groupBy("run", "cluster").agg(F.expr(f"array({mean})")).collect()
+    return {run: {cluster: center for owner, cluster, center in means if owner == run} for run in runs}

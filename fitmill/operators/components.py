@@ -6,10 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fitmill.frames import small_table
 from fitmill.functions.vectors import weighted_sum
 from fitmill.operators.elastic_net import ElasticNet, LinearFit
 from fitmill.operators.moments import Moments, table_moments
-from fitmill.runtime import small_table
 
 # A share of the variance this small is floating-point noise along a direction in which the data does not vary.
 NOISE_SHARE = 1e-14

@@ -10,15 +10,15 @@ from enum import IntEnum
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
-from fitmill.functions.vectors import constant_array
+from fitmill import filesystem
+from fitmill.frames import small_table, with_costly_column
+from fitmill.functions.vectors import position_in
 from fitmill.operators.ordering import with_rank
-from fitmill.runtime import materialize, small_table
-from fitmill.sources import filesystem
+from fitmill.runtime import materialize
 
-# Up to this many values are searched in an array constant, commonest first. Larger vocabularies are joined.
+# Up to this many values are searched in a constant, commonest first. Larger vocabularies are joined.
 MAX_INLINE_VALUES = 1024
 VOCABULARY_SCHEMA = "column_name string, value string, n_rows bigint, value_index int"
 
@@ -40,12 +40,12 @@ class Vocabulary:
     Attributes:
         table: One row of `VOCABULARY_SCHEMA` per column and value.
         sizes: How many values each column has.
-        inline: Each column's values in order, or None if there are too many to hold.
+        inline: The values, in order, of each column that has few enough to hold.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
-    inline: Mapping[str, Sequence[str]] | None
+    inline: Mapping[str, Sequence[str]]
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
@@ -55,36 +55,31 @@ class Vocabulary:
 
     @classmethod
     def _from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        found = counts.limit(MAX_INLINE_VALUES + 1).collect()
-        if len(found) > MAX_INLINE_VALUES:
-            ranked = with_rank(counts, ["column_name"], [F.desc("n_rows"), "value"])
-            table = materialize(ranked.withColumn("value_index", (F.col("rank") - 1).cast("int")).drop("rank"))
-            return cls(table, dict.fromkeys(columns, 0) | dict(table.groupBy("column_name").count().collect()), None)
-
-        inline, numbered = {column: [] for column in columns}, []
-        for column, value, n_rows in sorted(found, key=lambda row: (-row.n_rows, row.value)):
-            numbered.append((column, value, n_rows, len(inline[column])))
-            inline[column].append(value)
-        sizes = {column: len(values) for column, values in inline.items()}
-        return cls(small_table(counts.sparkSession, numbered, VOCABULARY_SCHEMA), sizes, inline)
+        found = counts.take(MAX_INLINE_VALUES + 1)
+        if len(found) <= MAX_INLINE_VALUES:
+            inline = _in_order(found, columns)
+            numbered = [(*row, inline[row.column_name].index(row.value)) for row in found]
+            table = small_table(counts.sparkSession, numbered, VOCABULARY_SCHEMA).coalesce(1)
+            return cls(table, {column: len(values) for column, values in inline.items()}, inline)
+
+        ranked = with_rank(counts, ["column_name"], [F.desc("n_rows"), "value"])
+        table = materialize(ranked.withColumn("value_index", (F.col("rank") - 1).cast("int")).drop("rank"))
+        sizes = dict.fromkeys(columns, 0) | dict(table.groupBy("column_name").count().collect())
+        small = [column for column in columns if sizes[column] <= MAX_INLINE_VALUES]
+        return cls(table, sizes, _in_order(table.where(F.col("column_name").isin(small)).collect(), small))
 
     def index(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `<column>_index` for each column. With n known values, any other value and null get n."""
-        if self.inline is not None:
-            return rows.withColumns({index_name(column): self._inline_index(column) for column in columns})
+        positions = {}
         for column in columns:
-            known = self.values(column).toDF("_value", "_index")
-            rows = (
-                rows.join(known, F.col(column) == F.col("_value"), "left")
-                .withColumn(index_name(column), F.coalesce("_index", F.lit(self.sizes[column])))
-                .drop("_value", "_index")
-            )
-        return rows
-
-    def _inline_index(self, column: str) -> Column:
-        # A missing value has position 0, which wraps around to the number after the last.
-        position = F.coalesce(F.array_position(constant_array(self.inline[column], "string"), F.col(column)), F.lit(0))
-        return F.pmod(position - 1, self.sizes[column] + 1).cast("int")
+            name = index_name(column)
+            if column in self.inline:
+                positions[name] = position_in(self.inline[column], F.col(column))
+            else:
+                known = self.values(column).toDF("_value", name)
+                rows = rows.join(known, F.col(column) == F.col("_value"), "left").drop("_value")
+                positions[name] = F.coalesce(name, F.lit(self.sizes[column]))
+        return rows.withColumns(positions)
 
     def values(self, column: str) -> DataFrame:
         """One column's `value` and `value_index`."""
@@ -92,7 +87,7 @@ class Vocabulary:
 
     def save(self, path: str) -> None:
         """Store the vocabulary as a table in a new folder."""
-        (self.table if self.inline is None else self.table.coalesce(1)).write.parquet(path)
+        self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "Vocabulary":
@@ -100,6 +95,11 @@ class Vocabulary:
         return cls._from_counts(spark.read.schema(VOCABULARY_SCHEMA).parquet(path).drop("value_index"), columns)
 
 
+def _in_order(counts: Sequence[Row], columns: Sequence[str]) -> dict[str, list[str]]:
+    commonest_first = sorted(counts, key=lambda row: (-row.n_rows, row.value))
+    return {column: [row.value for row in commonest_first if row.column_name == column] for column in columns}
+
+
 class Slots(IntEnum):
     """How many slots a category's block has, relative to the number of its known values."""
 
@@ -126,6 +126,11 @@ class Encoding:
         """Size the blocks by the category values that occur in `rows`."""
         return cls(features, categories, Vocabulary.learn(rows, list(categories)))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the vocabulary belongs to."""
+        return self.vocabulary.table.sparkSession
+
     @property
     def measures(self) -> list[str]:
         """The numeric features."""
@@ -166,36 +171,34 @@ class Encoding:
             slot = self.slot(name) if name in self.categories else F.when(F.col(name) != 0, offset)
             slots.append(F.coalesce(slot, F.lit(-1)))
             values.append(slot.isNotNull().cast("double") if name in self.categories else F.col(name))
-        return self.index(rows).select(
+        return with_costly_column(self.index(rows), "slots", F.array_remove(F.array(*slots), -1)).select(
             *rows.columns,
             F.lit(self.width).alias("width"),
-            F.array_remove(F.array(*slots), -1).alias("slots"),
+            "slots",
             F.array_remove(F.array(*values), 0.0).alias("slot_values"),
         )
 
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Add the vector in the type that Spark's estimators take."""
-        inputs = {feature: f"_{feature}_block" for feature in self.categories if self.block_width(feature)}
-        # Every value without a slot becomes the block's last number, which the encoder leaves all zero.
-        positions = [
-            as_nominal(F.least(index_name(feature), F.lit(width)), f"{block}_position", width + 1)
-            for (feature, block), width in zip(inputs.items(), map(self.block_width, inputs), strict=True)
+        widths = {feature: width for feature in self.features if (width := self.block_width(feature))}
+        blocks = {feature: f"_{feature}_block" for feature in widths if feature in self.categories}
+        # Every value without a slot gets the number after the block's last, which the encoder leaves all zero.
+        positions = F.array(*(F.least(index_name(feature), F.lit(widths[feature])) for feature in blocks))
+        declared = [
+            as_nominal(F.get("_positions", place), f"{block}_position", widths[feature] + 1)
+            for place, (feature, block) in enumerate(blocks.items())
         ]
-        encoded = self.index(rows).select(*rows.columns, *positions)
-        if inputs:
-            blocks = list(inputs.values())
-            encoder = OneHotEncoder(inputCols=[f"{block}_position" for block in blocks], outputCols=blocks)
-            encoded = encoder.fit(encoded).transform(encoded)
-        parts = [inputs.get(feature, feature) for feature in self.features if self.block_width(feature)]
-        return VectorAssembler(inputCols=parts, outputCol=name).transform(encoded).select(*rows.columns, name)
+        indexed = with_costly_column(self.index(rows), "_positions", positions).select(*rows.columns, *declared)
+        encoder = OneHotEncoder(
+            inputCols=[f"{block}_position" for block in blocks.values()], outputCols=list(blocks.values())
+        )
+        assembler = VectorAssembler(inputCols=[blocks.get(feature, feature) for feature in widths], outputCol=name)
+        return assembler.transform(encoder.fit(indexed).transform(indexed)).select(*rows.columns, name)
 
     def slot_names(self) -> DataFrame:
         """`slot`, its `column_name` and its `feature` name, which for an indicator is `<category>=<value>`."""
-        names = small_table(
-            self.vocabulary.table.sparkSession,
-            [(self.offsets[name], name, name) for name in self.measures],
-            "slot int, column_name string, feature string",
-        )
+        measures = [(self.offsets[name], name, name) for name in self.measures]
+        names = small_table(self.spark, measures, "slot int, column_name string, feature string")
         for name in self.categories:
             values = self.vocabulary.values(name).withColumnRenamed("value_index", index_name(name))
             names = names.union(values.select(self.slot(name), F.lit(name), F.concat(F.lit(f"{name}="), "value")))
@@ -209,7 +212,7 @@ class Encoding:
             "categories": {name: slots.name for name, slots in self.categories.items()},
             "vocabulary_columns": list(self.vocabulary.sizes),
         }
-        filesystem.write_json(self.vocabulary.table.sparkSession, f"{path}/layout.json", layout)
+        filesystem.write_json(self.spark, f"{path}/layout.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":

@@ -11,9 +11,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill import filesystem
+from fitmill.frames import stack
 from fitmill.functions.batches import to_lists, to_matrix
 from fitmill.functions.sampling import SEED, uniform
 from fitmill.functions.vectors import dot
@@ -21,8 +22,6 @@ from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.metrics import total
 from fitmill.operators.ordering import with_row_number
 from fitmill.runtime import cached, concurrently, materialize, task_count
-from fitmill.sources import filesystem
-from fitmill.sources.outputs import Outputs
 
 ROWS_PER_BLOCK = 2_000_000
 # Spark's ALS keeps a buffer for every pair of blocks in each task.
@@ -53,19 +52,22 @@ class FactorModel:
     users: KeyedTable
     items: KeyedTable
 
-    def score(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add each pair's score, which is null if the user or the item is unknown."""
-        with_users = self.users.attach(pairs, "factors", "_user_factors", "left")
-        with_both = self.items.attach(with_users, "factors", "_item_factors", "left")
-        return with_both.select(*pairs.columns, dot("_user_factors", "_item_factors", self.users.width).alias(name))
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add each pair's score as `prediction`, which is null if the user or the item is unknown."""
+        return score_with_each([self], pairs).select(*pairs.columns, F.col("predictions")[0].alias("prediction"))
+
+    def vectors(self) -> DataFrame:
+        """Both sides in one table: `side` (the id column's name without `_id`), `id`, `n_rows` and `factors`."""
+        sides = {side.key.removesuffix("_id"): side.table for side in (self.users, self.items)}
+        return stack("side", sides).withColumnRenamed(self.users.key, "id")
 
     def save(self, path: str) -> None:
         """Store the vectors as the tables `users` and `items` in a new folder."""
-        spark = self.users.table.sparkSession
-        Outputs(spark, path).write_all(users=self.users.table, items=self.items.table)
-        sides = {"users": self.users, "items": self.items}
-        shapes = {name: {"key": side.key, "size": side.size, "width": side.width} for name, side in sides.items()}
-        filesystem.write_json(spark, f"{path}/shapes.json", shapes)
+        shapes = {}
+        for name, side in {"users": self.users, "items": self.items}.items():
+            side.table.write.parquet(f"{path}/{name}")
+            shapes[name] = {"key": side.key, "size": side.size, "width": side.width}
+        filesystem.write_json(self.users.table.sparkSession, f"{path}/shapes.json", shapes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -77,6 +79,25 @@ class FactorModel:
         return cls(**sides)
 
 
+def score_with_each(models: Sequence[FactorModel], pairs: DataFrame) -> DataFrame:
+    """Add `predictions`, a pair's scores under several models of the same rank, users and items; null if unknown."""
+    users, items = _side_by_side([model.users for model in models]), _side_by_side([model.items for model in models])
+    with_vectors = items.attach(users.attach(pairs, "factors", "_of_user", "left"), "factors", "_of_item", "left")
+    rank = models[0].users.width
+    scores = F.array(*(dot("_of_user", "_of_item", rank, start) for start in range(0, users.width, rank)))
+    known = F.col("_of_user").isNotNull() & F.col("_of_item").isNotNull()
+    return with_vectors.select(*pairs.columns, F.when(known, scores).alias("predictions"))
+
+
+def _side_by_side(sides: Sequence[KeyedTable]) -> KeyedTable:
+    """Concatenate each key's vectors, so that the far more numerous pairs are joined only once."""
+    table = sides[0].table
+    for side in sides[1:]:
+        more = side.table.select(side.key, F.col("factors").alias("more"))
+        table = table.join(more, side.key).withColumn("factors", F.concat("factors", "more")).drop("more")
+    return replace(sides[0], table=table, width=sum(side.width for side in sides))
+
+
 @dataclass(frozen=True)
 class Feedback:
     """The roles of a feedback table's columns: two 64-bit ids and a number, none of them null."""
@@ -170,8 +191,8 @@ class Feedback:
             total(weight).alias("weight"),
             total(target).alias("target"),
         )
-        # Ranges keep an ordinary user's pairs together, to be summed before the shuffle, and divide a hot user's.
-        pairs = materialize(pairs.repartitionByRange(self.user, self.item))
+        # Users outnumber items. Arranged by user, the pairs stay where they are, and only vectors and sums travel.
+        pairs = users.arrange(pairs)
 
         def fit(settings: AlsSettings) -> FactorModel:
             user_vectors = _random_start(users, settings)

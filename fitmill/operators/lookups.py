@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 48
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 100_000
 
 
@@ -31,19 +30,39 @@ class KeyedTable:
         A small table is broadcast. Otherwise frequent keys are salted, so that each is spread over many tasks.
         """
         value = F.col(column).alias(name or column)
-        if self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES:
+        if self._is_small:
             return rows.join(F.broadcast(self.table.select(self.key, value)), self.key, how)
+        salts = F.explode(F.sequence(F.lit(0), _n_salts() - 1)).alias(self._salt)
+        joined = self._salted(rows).join(self.table.select(self.key, value, salts), [self.key, self._salt], how)
+        return joined.drop(self._salt)
 
-        n_salts = F.ceil(F.col("n_rows") / ROWS_PER_SALT)
-        frequent = self.table.where(n_salts > 1).orderBy(F.desc("n_rows"), self.key).limit(MAX_SALTED_KEYS)
-        salted_rows = (
-            rows.join(F.broadcast(frequent.select(self.key, n_salts.alias("_n_salts"))), self.key, "left")
-            .withColumn("_salt", F.spark_partition_id() % F.coalesce("_n_salts", F.lit(1)))
-            .drop("_n_salts")
-        )
-        salted_table = self.table.select(self.key, value, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
-        return salted_rows.join(salted_table, [self.key, "_salt"], how).drop("_salt")
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay `rows` out by key, so that once they are cached, `attach` never has to shuffle or sort them."""
+        return self._salted(rows).repartition(self.key, self._salt).sortWithinPartitions(self.key, self._salt)
 
     def only(self, wanted: DataFrame) -> "KeyedTable":
         """The part of this table whose keys occur in `wanted`."""
         return replace(self, table=self.table.join(wanted.select(self.key), self.key, "left_semi"))
+
+    @property
+    def _is_small(self) -> bool:
+        return self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES
+
+    @property
+    def _salt(self) -> str:
+        return f"_{self.key}_salt"
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        """Divide a frequent key's rows by the task that holds them, which also separates identical rows."""
+        if self._salt in rows.columns:
+            return rows
+        frequent = self.table.where(_n_salts() > 1).orderBy(F.desc("n_rows"), self.key).limit(MAX_SALTED_KEYS)
+        return (
+            rows.join(F.broadcast(frequent.select(self.key, _n_salts().alias("_n_salts"))), self.key, "left")
+            .withColumn(self._salt, F.spark_partition_id() % F.coalesce("_n_salts", F.lit(1)))
+            .drop("_n_salts")
+        )
+
+
+def _n_salts() -> Column:
+    return F.ceil(F.col("n_rows") / ROWS_PER_SALT)

@@ -5,8 +5,7 @@ The classification measures all start from `confusion_counts`, so one pass over
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _ratio_or_zero(part: Column, whole: Column) -> Column:

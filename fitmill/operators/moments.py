@@ -12,11 +12,10 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from fitmill.frames import small_table
 from fitmill.functions.batches import stack_columns, to_lists, to_matrix
-from fitmill.runtime import small_table
 
 MOMENTS_SCHEMA = "group bigint, n_rows bigint, mean array<double>, scatter array<double>"
 MAX_WIDTH = 1024

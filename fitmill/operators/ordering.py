@@ -7,8 +7,7 @@ Each range is worked on alone and then shifted by what came before it, which tak
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fitmill.functions.vectors import constant_array
 from fitmill.runtime import materialize

@@ -1,24 +1,19 @@
 """Parse a `line` column into labelled feature vectors. A bad line never stops the job."""
 
-import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from fitmill.functions.fields import NUMBER_PATTERN, matches
+from fitmill.frames import with_costly_column
+from fitmill.functions.fields import NUMBER_PATTERN, all_finite, listed, whole
 
 OK = "ok"
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns behind a generator, which stops Spark from copying them into every filter on them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def _all_finite(numbers: Column) -> Column:
-    return ~(F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf))
+def _with_numbers(lines: DataFrame, numbers: Column) -> DataFrame:
+    """Convert comma-separated `numbers` to the array `_numbers`."""
+    return with_costly_column(lines, "_numbers", F.split(numbers, ",").try_cast("array<double>"))
 
 
 def split_fields(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -34,10 +29,10 @@ def parse_dense_lines(lines: DataFrame, n_features: int, classes: Sequence[int])
     lines get a label and features.
     """
     line, numbers = F.col("line"), F.col("_numbers")
-    well_formed = matches(line, f"{NUMBER_PATTERN}(?: *+, *+{NUMBER_PATTERN}){{{n_features}}}+")
-    parsed = _computed_once(lines, _numbers=F.when(well_formed, F.split(line, ",").cast("array<double>")))
+    well_formed = line.rlike(whole(listed(NUMBER_PATTERN, 1 + n_features)))
+    parsed = _with_numbers(lines, F.when(well_formed, line))
 
-    readable = numbers.isNotNull() & _all_finite(numbers)
+    readable = numbers.isNotNull() & all_finite(numbers)
     good = readable & numbers[0].isin(list(classes))
     status = (
         F.when(good, OK)
@@ -61,24 +56,16 @@ def parse_sparse_lines(lines: DataFrame, n_features: int, classes: Sequence[int]
     Indices start at 1 and must strictly ascend; omitted features are 0. Spark's own reader for this format fails
     on the first bad line and cannot carry a key.
     """
-    line, label, indices, values = F.col("line"), F.col("_label"), F.col("_indices"), F.col("_values")
-    well_formed = matches(line, f"{NUMBER_PATTERN}(?: ++[0-9]++:{NUMBER_PATTERN}){{0,{n_features}}}+")
-    parsed = _computed_once(
-        lines.where(well_formed),
-        _label=F.substring_index(F.ltrim(line), " ", 1).try_cast("double"),
-        # As doubles, absurdly long indices are out of range rather than an overflow.
-        _indices=F.regexp_extract_all(line, F.lit(" ([0-9]++):")).try_cast("array<double>"),
-        _values=F.regexp_extract_all(line, F.lit(":([^ ]++)")).try_cast("array<double>"),
+    # Offering each index once, in order, checks a line and finds each feature's place at the same time.
+    entries = "".join(f"(?: ++0*+{index}:({NUMBER_PATTERN}))?+" for index in range(1, n_features + 1))
+    pattern = whole(f"({NUMBER_PATTERN}){entries}")
+    with_gaps = F.regexp_replace("line", pattern, ",".join(f"${group}" for group in range(1, n_features + 2)))
+    parsed = _with_numbers(lines.where(F.col("line").rlike(pattern)), F.regexp_replace(with_gaps, ",(?=,|$)", ",0"))
+
+    numbers = F.col("_numbers")
+    return parsed.where(numbers[0].isin(list(classes)) & all_finite(numbers)).select(
+        *lines.columns, numbers[0].try_cast("int").alias("label"), F.slice(numbers, 2, n_features).alias("features")
     )
-    positions = [F.lit(float(index)) for index in range(1, n_features + 1)]
-    # The intersection lists each allowed index once and in ascending order.
-    ascending = F.array_intersect(F.array(*positions), indices) == indices
-    valid = parsed.where(label.isin(list(classes)) & ascending & _all_finite(values))
-    features = [
-        F.coalesce(F.get(values, F.array_position(indices, position).cast("int") - 1), F.lit(0.0))
-        for position in positions
-    ]
-    return valid.select(*lines.columns, label.try_cast("int").alias("label"), F.array(*features).alias("features"))
 
 
 def vector_elements(rows: DataFrame, column: str = "features") -> DataFrame:

@@ -2,25 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from fitmill.frames import small_table, stack
 from fitmill.operators.metrics import weighted_mean
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import materialize, small_table
+from fitmill.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # 2**15 hashes per sketch: smaller sets are counted exactly, larger ones with a standard error of 0.6%.
 SKETCH_BITS = 15
 
 
-def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Put like-shaped tables below each other, after a first column that tells which table a row is from."""
-    return reduce(DataFrame.union, (table.select(F.lit(label).alias(name), "*") for label, table in tables.items()))
-
-
 def _one_row_each(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
     """Aggregate like-shaped structs in one pass over `rows`, and give each a row of its own."""
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -7,9 +7,10 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill import filesystem
+from fitmill.frames import small_table
 from fitmill.functions.vectors import constant_array, weighted_sum
 from fitmill.operators import metrics
 from fitmill.operators.elastic_net import ElasticNet, LinearFit
@@ -17,7 +18,6 @@ from fitmill.operators.encoding import Encoding, Slots
 from fitmill.operators.moments import MAX_WIDTH, Moments, moments_by_fold
 from fitmill.operators.tuning import N_FOLDS, GridScores
 from fitmill.runtime import cached, concurrently
-from fitmill.sources import filesystem
 
 ITERATIVE_TOLERANCE = 1e-9
 
@@ -45,13 +45,14 @@ class RegressionModel:
     def coefficient_table(self) -> DataFrame:
         """The `coefficient` of every `feature`: the intercept, each measure and each known category value."""
         terms = self.encoding.slot_names().select("feature", self._coefficients()[F.col("slot")].alias("coefficient"))
-        return terms.union(terms.sparkSession.range(0, 1, 1, 1).select(F.lit("intercept"), F.lit(self.fit.intercept)))
+        intercept = [("intercept", self.fit.intercept)]
+        return small_table(self.encoding.spark, intercept, "feature string, coefficient double").union(terms)
 
     def save(self, path: str) -> None:
         """Store the whole model in a new folder."""
         self.encoding.save(f"{path}/encoding")
         weights = {"intercept": self.fit.intercept, "coefficients": self.fit.coefficients.tolist()}
-        filesystem.write_json(self.encoding.vocabulary.table.sparkSession, f"{path}/weights.json", weights)
+        filesystem.write_json(self.encoding.spark, f"{path}/weights.json", weights)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RegressionModel":

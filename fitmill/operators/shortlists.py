@@ -9,15 +9,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fitmill.frames import small_table
 from fitmill.functions.batches import to_matrix
 from fitmill.functions.sampling import uniform
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.matching import Candidates, MatchIndex, collect_vectors, match_schema
-from fitmill.runtime import MIN_TASKS, small_table
+from fitmill.runtime import MIN_TASKS
 
 N_DIRECTIONS = 128
 N_PROBES = 2_000

@@ -6,13 +6,13 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
+from fitmill.frames import collect_at_most, small_table
 from fitmill.functions.sampling import SEED
 from fitmill.operators.encoding import as_nominal
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import cached, concurrently, materialize, scratch_folder, small_table, training_layout
+from fitmill.runtime import cached, concurrently, materialize, scratch_folder, training_layout
 
 NODE_SCHEMA = "node_id int, feature int, threshold double, n_rows bigint, gini double, prediction int"
 # Deeper trees make expressions that Spark can no longer compile.
@@ -43,10 +43,7 @@ class Tree:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Tree":
         """Read a tree whose `table` was stored as Parquet."""
-        most = 2 ** (MAX_DEPTH + 1) - 1
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(path).take(most + 1)
-        if len(nodes) > most:
-            raise ValueError(f"{path} holds more nodes than a tree of depth {MAX_DEPTH}")
+        nodes = collect_at_most(spark.read.schema(NODE_SCHEMA).parquet(path), 2 ** (MAX_DEPTH + 1) - 1, "tree nodes")
         return cls(Node(*node) for node in nodes)
 
     @property

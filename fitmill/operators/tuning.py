@@ -7,7 +7,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fitmill.runtime import small_table
+from fitmill.frames import small_table
 
 N_FOLDS = 3
 _COLUMN_TYPES = {int: "int", float: "double", bool: "boolean"}

@@ -4,14 +4,14 @@ Most of these jobs train on standardised counts, under which only an above-avera
 `artist_weight_scaling_comparison` measures what that costs against raw counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fitmill.frames import stack
 from fitmill.functions.sampling import in_test, in_training, train_test_split
 from fitmill.operators.factorization import AlsSettings, FactorModel, Feedback
 from fitmill.operators.matching import best_first
 from fitmill.operators.metrics import total
-from fitmill.operators.profiling import Spread, describe_distributions, stack
+from fitmill.operators.profiling import Spread, describe_distributions
 from fitmill.operators.recommending import Recommender
 from fitmill.plans.plays import PAIR, pair_totals, ranked_history, usable_plays
 from fitmill.runtime import cached, concurrently, materialize
@@ -45,16 +45,13 @@ def _with_split(plays: DataFrame) -> DataFrame:
     return plays.withColumn("split", train_test_split([*PAIR, "weight"], TRAIN_SHARE))
 
 
-def _store(model: FactorModel, outputs: Outputs, count_name: str) -> DataFrame:
-    """Save a model, and list the vectors of the saved copy."""
-    model.save(outputs.path("model"))
-    stored = FactorModel.load(model.users.table.sparkSession, outputs.path("model"))
-    vectors = stack("side", {"user": stored.users.table, "artist": stored.items.table})
-    return vectors.toDF("side", "id", count_name, "factors")
-
-
 def artist_recommender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 10, featured_user: int = FEATURED_USER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 10,
+    featured_user: int = FEATURED_USER,
 ) -> DataFrame:
     """Learn from 80% of the standardised counts and recommend `k` catalogued artists, by name, to every listener.
 
@@ -90,13 +87,16 @@ def artist_pair_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 def artist_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Factorise each pair's total of positive raw counts, and store the vectors as `model`."""
     totals = pair_totals(usable_plays(spark, data_dir).where(F.col("weight") > 0))
-    return _store(TOTALS.fit(totals, SETTINGS), Outputs(spark, output_dir), "n_pairs")
+    path = Outputs(spark, output_dir).path("model")
+    TOTALS.fit(totals, SETTINGS).save(path)
+    return FactorModel.load(spark, path).vectors().withColumnRenamed("n_rows", "n_pairs")
 
 
 def artist_standardised_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Factorise all standardised counts, and store the vectors as the `model` from which requests are answered."""
-    model = STANDARDISED.fit(_standardised(usable_plays(spark, data_dir)), SETTINGS)
-    return _store(model, Outputs(spark, output_dir), "n_rows")
+    path = Outputs(spark, output_dir).path("model")
+    STANDARDISED.fit(_standardised(usable_plays(spark, data_dir)), SETTINGS).save(path)
+    return FactorModel.load(spark, path).vectors()
 
 
 def artist_recs_vs_history(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:

@@ -3,9 +3,9 @@
 from dataclasses import asdict
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fitmill.frames import small_table
 from fitmill.functions.fields import finite_number
 from fitmill.functions.sampling import in_test, in_training, random_fold, train_test_split
 from fitmill.operators import metrics
@@ -14,7 +14,7 @@ from fitmill.operators.elastic_net import ElasticNet
 from fitmill.operators.encoding import Encoding, Slots
 from fitmill.operators.regression import Regression, RegressionModel
 from fitmill.operators.tuning import N_FOLDS
-from fitmill.runtime import cached, small_table
+from fitmill.runtime import cached
 from fitmill.sources.catalog import AUTOS
 from fitmill.sources.outputs import Outputs
 

@@ -62,8 +62,8 @@ def sparse_vectors(table: str, keys: str, features: Sequence[str], extra_slots:
 def class_tallies(scored: str) -> str:
     """Per class of a table with `label` and `prediction`: `n_true`, `n_predicted` and `n_correct`."""
     return f"""
-    SELECT class AS label, count(*) FILTER (label = class) AS n_true, count(*) FILTER (prediction = class) AS n_predicted,
-           count(*) FILTER (label = prediction) AS n_correct
+    SELECT class AS label, count(*) FILTER (label = class) AS n_true,
+           count(*) FILTER (prediction = class) AS n_predicted, count(*) FILTER (label = prediction) AS n_correct
     FROM (SELECT label, prediction, unnest(list_distinct([label, prediction])) AS class FROM {scored})
     GROUP BY class"""
 

@@ -1,21 +1,15 @@
 """Group ships' passengers into segments and describe those."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fitmill.frames import small_table
 from fitmill.operators.cleaning import Required
-from fitmill.operators.clustering import (
-    Centers,
-    fit_kmeans,
-    fit_kmeans_each,
-    group_silhouettes,
-    overall_silhouette,
-    refine_clusters,
-)
+from fitmill.operators.clustering import Centers, fit_kmeans, fit_kmeans_each, refine_clusters
 from fitmill.operators.encoding import Vocabulary
 from fitmill.operators.metrics import total, weighted_mean
 from fitmill.operators.profiling import group_means
-from fitmill.runtime import cached, concurrently, materialize, small_table
+from fitmill.operators.silhouettes import group_silhouettes, overall_silhouette
+from fitmill.runtime import cached, concurrently, materialize
 from fitmill.sources.catalog import PASSENGERS
 from fitmill.sources.outputs import Outputs
 

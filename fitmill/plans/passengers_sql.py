@@ -29,7 +29,8 @@ classes AS (
     FROM points GROUP BY pclass),
 distances AS (
     SELECT pclass,
-           (SELECT ({_DISTANCE_TO_MEAN} + variance) * size / nullif(size - 1, 0) FROM classes WHERE class = pclass) AS a,
+           (SELECT ({_DISTANCE_TO_MEAN} + variance) * size / nullif(size - 1, 0)
+            FROM classes WHERE class = pclass) AS a,
            (SELECT min({_DISTANCE_TO_MEAN} + variance) FROM classes WHERE class <> pclass) AS b
     FROM points),
 scores AS (
@@ -45,7 +46,8 @@ segments AS (
     FROM points GROUP BY cluster
     UNION ALL
     SELECT nearest.n_moves + 1, nearest.cluster, count(*), {_MEANS}
-    FROM (SELECT *, (SELECT min(struct_pack(distance := {_DISTANCE_TO_MEAN}, cluster, n_moves)) FROM segments) AS nearest
+    FROM (SELECT *, (SELECT min(struct_pack(distance := {_DISTANCE_TO_MEAN}, cluster, n_moves))
+                     FROM segments) AS nearest
           FROM points)
     WHERE nearest.n_moves < 20 GROUP BY ALL)
 SELECT * EXCLUDE (n_moves) FROM segments WHERE n_moves = 20"""

@@ -1,11 +1,11 @@
 """Load, standardise and rank play counts, with the names from the artist catalogue."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.functions.fields import int32
 from fitmill.operators.ordering import top_per_group, top_rows, with_rank
 from fitmill.operators.profiling import Spread
+from fitmill.runtime import materialize
 from fitmill.sources.catalog import ARTISTS, PLAYS, REC_REQUESTS
 from fitmill.sources.outputs import Outputs
 
@@ -91,7 +91,8 @@ def listener_top_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> D
 
 
 def listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all that was played by the users who asked for artists, to judge their recommendations by."""
+    """List all that was played by the users who asked for artists, to hold their recommendations against."""
     askers = REC_REQUESTS.read(spark, data_dir).where(F.col("service") == "artist").select("user_id")
-    plays = usable_plays(spark, data_dir).join(askers, "user_id", "left_semi")
+    # Spark cannot split a hot key in a join that directly follows an aggregation, so the two are kept apart.
+    plays = usable_plays(spark, data_dir).join(materialize(askers.distinct()), "user_id", "left_semi")
     return ranked_history(plays, ARTISTS.read(spark, data_dir))

@@ -1,10 +1,10 @@
 """Reports across several datasets, for a look at the data before any model is trained."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fitmill.frames import stack
 from fitmill.functions.fields import finite_number, int32
-from fitmill.operators.profiling import approximate_distinct, describe_distributions, stack
+from fitmill.operators.profiling import approximate_distinct, describe_distributions
 from fitmill.plans import autos, census, passengers, rides
 from fitmill.plans.plays import usable_plays
 from fitmill.plans.ratings import usable_ratings

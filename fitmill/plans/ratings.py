@@ -1,14 +1,13 @@
 """Load, check, split and summarise star ratings and the movie catalogue."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill.frames import stack
 from fitmill.functions.fields import finite_number
 from fitmill.functions.sampling import train_test_split
 from fitmill.operators.baselines import leave_one_out_errors
 from fitmill.operators.cleaning import Required
 from fitmill.operators.ordering import with_row_number
-from fitmill.operators.profiling import stack
 from fitmill.sources.catalog import MOVIES, RATINGS
 from fitmill.sources.layouts import Delimited
 from fitmill.sources.outputs import Outputs

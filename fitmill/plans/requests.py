@@ -1,7 +1,6 @@
 """Calls for recommendations, as both services receive them."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 
 def answerable(requests: DataFrame, service: str) -> DataFrame:

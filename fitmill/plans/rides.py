@@ -2,9 +2,9 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill.frames import small_table
 from fitmill.functions.sampling import TEST, TRAIN, in_test, train_test_split
 from fitmill.operators import metrics
 from fitmill.operators.cleaning import Required
@@ -12,7 +12,6 @@ from fitmill.operators.components import Components
 from fitmill.operators.elastic_net import ElasticNet, fit_per_key
 from fitmill.operators.moments import Moments, correlation_matrix, moments_by_fold, table_moments
 from fitmill.operators.profiling import QUARTILES, approximate_quantiles
-from fitmill.runtime import small_table
 from fitmill.sources.catalog import RIDE_DAYS
 from fitmill.sources.outputs import Outputs
 

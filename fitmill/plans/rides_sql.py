@@ -8,7 +8,8 @@ COMPLETE_DAYS = complete_rows("ride_days", LABEL_AND_FEATURES)
 CORRELATION_MATRIX = f"""
 WITH names AS (SELECT {list(LABEL_AND_FEATURES)} AS every_name),
 pairs AS (
-    SELECT column_a, unnest(every_name) AS column_b FROM (SELECT unnest(every_name) AS column_a, every_name FROM names)),
+    SELECT column_a, unnest(every_name) AS column_b
+    FROM (SELECT unnest(every_name) AS column_a, every_name FROM names)),
 cells AS (
     SELECT record_no, unnest({list(LABEL_AND_FEATURES)}) AS name, unnest([{", ".join(LABEL_AND_FEATURES)}]) AS value
     FROM ({COMPLETE_DAYS})),

@@ -1,8 +1,11 @@
 """Tell grape varieties apart by 13 measurements, from comma-separated lines or from sparse LIBSVM lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from fitmill.frames import small_table
 from fitmill.functions.sampling import SEED, in_test, in_training, random_fold, train_test_split
 from fitmill.operators import metrics
 from fitmill.operators.clustering import fit_kmeans
@@ -11,7 +14,7 @@ from fitmill.operators.encoding import Vocabulary
 from fitmill.operators.parsing import OK, parse_dense_lines, parse_sparse_lines, split_fields, vector_elements
 from fitmill.operators.trees import Node, Tree, TreeSettings, best_stumps, fit_tree, fit_trees
 from fitmill.operators.tuning import N_FOLDS, GridScores, scores_by_fold
-from fitmill.runtime import cached, concurrently, small_table
+from fitmill.runtime import cached, concurrently, materialize
 from fitmill.sources.catalog import WINE_LINES, WINE_SPARSE_LINES
 from fitmill.sources.outputs import Outputs
 
@@ -158,31 +161,28 @@ def wine_tree_depth_tuning(spark: SparkSession, data_dir: str, output_dir: str |
     Also stores each depth's mean accuracy as `grid_scores`, and the `rules` of the winner refitted on all samples.
     """
     outputs, grid = Outputs(spark, output_dir), [SHALLOW, DEEP]
-    fold = F.col("fold")
     with cached(_samples(spark, data_dir).withColumn("fold", random_fold(["line_no"], N_FOLDS))) as rows:
-        trees = concurrently(
-            spark, lambda held: fit_trees(rows.where(fold != held), "line_no", "label", len(CLASSES), grid), range(N_FOLDS)
-        )
-        outcomes = [_out_of_fold(settings, by_fold) for settings, by_fold in zip(grid, zip(*trees), strict=True)]
-        accuracies = [metrics.accuracy("label", outcome["prediction"]) for outcome in outcomes]
-        scores = GridScores(grid, scores_by_fold(rows, accuracies, N_FOLDS), "accuracy", higher_is_better=True)
+        by_fold = concurrently(spark, lambda fold: _predict_fold(rows, fold, grid), range(N_FOLDS))
+        predictions = materialize(reduce(DataFrame.union, by_fold))
+        correct = (F.col("label") == F.col("prediction")).cast("double")
+        accuracies = [F.avg(F.when(F.col("max_depth") == settings.max_depth, correct)) for settings in grid]
+        scores = GridScores(grid, scores_by_fold(predictions, accuracies, N_FOLDS), "accuracy", higher_is_better=True)
         winner = fit_tree(rows, "line_no", "label", len(CLASSES), scores.best)
-
-        is_best = (F.col("max_depth") == scores.best.max_depth).alias("is_best")
-        predictions = rows.select("*", F.inline(F.array(*outcomes))).select(
-            "line_no", "max_depth", "label", "fold", "leaf", "prediction", is_best
-        )
-        stored = outputs.write_all(predictions=predictions, grid_scores=scores.table(spark), rules=winner.table(spark))
-    return stored["predictions"]
-
-
-def _out_of_fold(settings: TreeSettings, trees: tuple[Tree, ...]) -> Column:
-    """What the tree that never saw a row's fold makes of it."""
-    return F.struct(
-        F.lit(settings.max_depth).alias("max_depth"),
-        F.array(*(tree.leaf() for tree in trees))[F.col("fold")].alias("leaf"),
-        F.array(*(tree.predict() for tree in trees))[F.col("fold")].alias("prediction"),
+    return outputs.write_all(
+        predictions=predictions.withColumn("is_best", F.col("max_depth") == scores.best.max_depth),
+        grid_scores=scores.table(spark),
+        rules=winner.table(spark),
+    )["predictions"]
+
+
+def _predict_fold(rows: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> DataFrame:
+    """One fold's rows once per setting, classified by trees grown on the other folds."""
+    trees = fit_trees(rows.where(F.col("fold") != fold), "line_no", "label", len(CLASSES), grid)
+    scored = (
+        tree.transform(rows.where(F.col("fold") == fold)).withColumn("max_depth", F.lit(settings.max_depth))
+        for settings, tree in zip(grid, trees, strict=True)
     )
+    return reduce(DataFrame.union, scored).select("line_no", "max_depth", "label", "fold", "leaf", "prediction")
 
 
 def wine_decision_stumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from fitmill import filesystem
 from fitmill.operators.ordering import with_running_totals
 from fitmill.runtime import materialize
-from fitmill.sources import filesystem
 from fitmill.sources.layouts import Layout, Reader
 
 PARQUET = "parquet"

@@ -3,8 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameReader, functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -52,7 +51,7 @@ class Delimited:
         return records.select(*(records[f"`{self._in_header(name)}`"].alias(name) for name in schema.names), *extras)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write `rows` to a new folder, one partition after the other in the order of the file names."""
+        """Write `rows` to a new folder. The files' names sort in the order of the partitions, up to 100,000."""
         unwritable = "" if self.multiline else LINE_BREAKS
         if not self.quoted:
             unwritable += self.separator + "\0"

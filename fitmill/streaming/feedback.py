@@ -1,7 +1,6 @@
 """Keep the recommenders' training tables current as feedback arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.operators.ordering import top_per_group
 from fitmill.plans import plays, ratings

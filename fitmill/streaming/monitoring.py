@@ -1,8 +1,8 @@
 """Watch and refresh models as labelled data arrives. Each job publishes its current figures after every batch."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fitmill.frames import small_table
 from fitmill.functions.fields import utc_month
 from fitmill.operators import metrics
 from fitmill.operators.elastic_net import ElasticNet
@@ -16,7 +16,7 @@ from fitmill.operators.moments import (
     partial_moments,
 )
 from fitmill.plans import ratings, rides, wine
-from fitmill.runtime import cached, small_table
+from fitmill.runtime import cached
 from fitmill.sources.catalog import RATINGS, RIDE_DAYS, WINE_LINES
 from fitmill.streaming.sinks import BatchLog, drain
 
@@ -63,7 +63,8 @@ def stream_rating_error_by_month(
 ) -> DataFrame:
     """Track by UTC month how far arriving ratings lie from stored per-movie predictions, to see when to retrain.
 
-    `predictions_path` names a table stored by `movie_mean_predictions`. A late rating counts in its own month.
+    `predictions_path` names a table stored by `movie_mean_predictions`; ratings of other movies are left out.
+    A late rating counts in its own month.
     """
     stored = spark.read.parquet(predictions_path)
     predictions = KeyedTable("movie_id", stored, stored.count(), width=1)

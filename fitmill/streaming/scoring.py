@@ -1,7 +1,6 @@
 """Apply saved models to arriving records, and store each answer once."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.functions.fields import marker_to_null
 from fitmill.operators.cleaning import strip_leading_spaces

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fitmill import filesystem
 from fitmill.runtime import materialize
-from fitmill.sources import filesystem
 
 _COMMITTED = "_COMMITTED"
 

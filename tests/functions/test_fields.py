@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fitmill.frames import small_table
 from fitmill.functions.fields import finite_number, int32, is_present, marker_to_null, utc_month
-from fitmill.runtime import small_table
 from tests.awkward_rows import NOT_NUMBERS, ODD_THREES, ODD_TIMES
 
 

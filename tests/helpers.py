@@ -129,7 +129,9 @@ def slow_silhouettes(points, groups) -> np.ndarray:
     return scores
 
 
-def slow_solve_side(rows: pd.DataFrame, side: str, other: str, value: str, fixed: pd.Series, implicit: bool) -> pd.Series:
+def slow_solve_side(
+    rows: pd.DataFrame, side: str, other: str, value: str, fixed: pd.Series, implicit: bool
+) -> pd.Series:
     """Each key's best vector given the `fixed` vectors of the other side, with regularisation 0.1."""
     everyone = np.stack(fixed)
 

@@ -1,16 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fitmill.operators.forests import Classification, ForestSettings
+from fitmill.frames import small_table
+from fitmill.operators.forests import Classification, ForestModel, ForestSettings
 from fitmill.operators.trees import Node, TreeSettings, best_stumps, fit_tree
-from fitmill.runtime import small_table
 from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def planted(spark):
     """Rows whose class follows from two thresholds, with a third feature that is noise."""
-    rows = spark.range(3000).selectExpr("id", "double(id % 20) AS a", "double(id % 7) AS b", "double(hash(id)) AS noise")
+    rows = spark.range(3000).selectExpr("id", "id % 20D AS a", "id % 7D AS b", "double(hash(id)) AS noise")
     label = F.when(F.col("a") <= 8, 1).when(F.col("b") <= 2, 2).otherwise(3)
     return rows.withColumns({"features": F.array("a", "b", "noise"), "label": label})
 
@@ -52,7 +52,8 @@ def test_a_forest_is_repeatable_and_scores_unseen_values(planted):
     assert first.transform(rows.withColumn("kind", F.lit("new"))).where("prediction LIKE 'class _'").count() == 3000
 
 
-def test_a_forest_needs_rows(planted):
-    rows = planted.selectExpr("id", "a", "string(label) AS label").where("id < 0")
-    with pytest.raises(ValueError, match="classes"):
-        Classification("id", "label", ["a"], []).fit(rows, ForestSettings())
+@pytest.mark.parametrize("training, expected", [("id < 0", None), ("id = 0", "1")])
+def test_forests_of_one_row_and_of_none(spark, planted, output_dir, training, expected):
+    rows = planted.selectExpr("id", "a", "string(label) AS label")
+    Classification("id", "label", ["a"], []).fit(rows.where(training), ForestSettings()).save(output_dir)
+    assert ForestModel.load(spark, output_dir).transform(rows).first().prediction == expected

@@ -4,8 +4,9 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from fitmill.operators.clustering import Centers, fit_kmeans, group_silhouettes, overall_silhouette, refine_clusters
-from fitmill.runtime import small_table
+from fitmill.frames import small_table
+from fitmill.operators.clustering import Centers, fit_kmeans, refine_clusters
+from fitmill.operators.silhouettes import group_silhouettes, overall_silhouette
 from tests.helpers import frame
 
 XY = ["x", "y"]
@@ -65,3 +66,8 @@ def test_silhouette_equals_sparks_evaluator(blobs, as_on_a_cluster):
 def test_degenerate_silhouettes(spark, rows, expected):
     found = group_silhouettes(small_table(spark, rows, SCHEMA), XY, "planted")
     assert sorted(found.select("planted", "n_rows", "silhouette").collect()) == expected
+
+
+def test_far_outliers_do_not_cost_clusters(blobs):
+    outliers = small_table(blobs.sparkSession, [(10.0**power, 0, 0) for power in (7, 11, 15)], SCHEMA)
+    assert len(fit_kmeans(blobs.union(outliers), XY, 7, seed=3).points) == 7

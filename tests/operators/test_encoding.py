@@ -2,27 +2,28 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import StringIndexer
 
+from fitmill.frames import small_table
 from fitmill.operators import encoding
 from fitmill.operators.encoding import Encoding, Slots, Vocabulary
-from fitmill.runtime import small_table
 
 
 @pytest.fixture(autouse=True, params=["inline", "joined"])
 def vocabulary_size(request, monkeypatch):
     if request.param == "joined":
         request.getfixturevalue("as_on_a_cluster")
-        monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", 0)
+        monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", 1)
 
 
 def table_of(spark, kinds):
-    return small_table(spark, [(kind, "same", place) for place, kind in enumerate(kinds)], "kind string, one string, x double")
+    rows = [(kind, "same", place) for place, kind in enumerate(kinds)]
+    return small_table(spark, rows, "kind string, one string, x double")
 
 
 def test_numbering_equals_sparks_indexer(spark):
     training, others = table_of(spark, ["b", "a", "c", "c", None]), table_of(spark, ["a", "b", "c", "new", None])
     ours = Vocabulary.learn(training, ["kind"]).index(others, ["kind"]).orderBy("x")
-    theirs = StringIndexer(inputCol="kind", outputCol="kind_index", handleInvalid="keep").fit(training).transform(others)
-    assert ours.collect() == theirs.collect()
+    theirs = StringIndexer(inputCol="kind", outputCol="kind_index", handleInvalid="keep").fit(training)
+    assert ours.collect() == theirs.transform(others).collect()
 
 
 def test_ties_are_broken_by_code_point(spark):
@@ -40,7 +41,8 @@ def test_ties_are_broken_by_code_point(spark):
     ],
 )
 def test_both_forms_of_the_vector_from_a_saved_encoding(spark, output_dir, slots, expected):
-    Encoding.learn(table_of(spark, ["a", "a", ""]), ["kind", "x", "one"], {"kind": slots, "one": slots}).save(output_dir)
+    training = table_of(spark, ["a", "a", ""])
+    Encoding.learn(training, ["kind", "x", "one"], {"kind": slots, "one": slots}).save(output_dir)
     loaded = Encoding.load(spark, output_dir)
     rows = loaded.with_vector(loaded.with_sparse_entries(table_of(spark, ["a", "", "new"]))).orderBy("x").collect()
     for row, dense in zip(rows, np.array(expected), strict=True):

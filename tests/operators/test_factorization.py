@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fitmill.frames import small_table
 from fitmill.operators import factorization, lookups
 from fitmill.operators.factorization import AlsSettings, FactorModel, Feedback
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
-from fitmill.runtime import small_table
 from tests.helpers import frame, plan_of, slow_solve_side
 
 FEEDBACK = Feedback("user", "item", "value")
@@ -33,7 +33,8 @@ def either_solver(request, monkeypatch):
 def skewed():
     """Feedback with ids that are equal in their low 32 bits, a hot item and many copies of one row."""
     random = np.random.default_rng(0)
-    users, items = random.integers(-20, 20, 600) << 32, np.where(random.random(600) < 0.4, 7, random.integers(30, size=600))
+    users = random.integers(-20, 20, 600) << 32
+    items = np.where(random.random(600) < 0.4, 7, random.integers(30, size=600))
     rows = pd.DataFrame({"user": users, "item": items, "value": random.integers(-2, 6, 600).astype(float)})
     unloved = pd.DataFrame({"user": [5, 0], "item": [7, 99], "value": -1.0})
     return pd.concat([rows, unloved, *[rows[:1]] * 200], ignore_index=True)

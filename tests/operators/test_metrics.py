@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 
+from fitmill.frames import small_table
 from fitmill.operators import metrics
 from fitmill.operators.baselines import leave_one_out_errors, lookup_confusion_counts
-from fitmill.runtime import small_table
 from tests.helpers import assert_same_rows
 
 SCORED = "label double, prediction double"

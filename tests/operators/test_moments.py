@@ -4,11 +4,11 @@ import pytest
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import functions as F
 
+from fitmill.frames import small_table
 from fitmill.operators import moments
 from fitmill.operators.components import Components
 from fitmill.operators.elastic_net import ElasticNet
 from fitmill.operators.moments import Moments, collect_moments, correlation_matrix, moments_by_key, table_moments
-from fitmill.runtime import small_table
 from tests.helpers import frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")

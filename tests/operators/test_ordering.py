@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from fitmill.operators.ordering import top_per_group, top_rows, with_rank, with_row_number, with_running_totals
 from tests.helpers import assert_same_rows, frame, plan_of

@@ -3,8 +3,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fitmill.frames import small_table
 from fitmill.operators.profiling import Spread, approximate_distinct, approximate_quantiles, describe_distributions
-from fitmill.runtime import small_table
 from tests.helpers import assert_same_rows
 
 

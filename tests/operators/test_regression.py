@@ -1,8 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from hypothesis import given, settings, strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ def cars(spark):
     x, z, noise = random.normal(size=(3, 400))
     make, body = random.zipf(2, 400).clip(max=25), random.integers(3, size=400)
     columns = {"id": range(400), "x": x, "z": z + x, "make": make.astype(str), "body": body.astype(str)}
-    table = pd.DataFrame({**columns, "y": 50 * x + 20 * (make % 3) - 30 * body + 10 * noise, "fold": np.arange(400) % 3})
+    y = 50 * x + 20 * (make % 3) - 30 * body + 10 * noise
+    table = pd.DataFrame({**columns, "y": y, "fold": np.arange(400) % 3})
     return spark.createDataFrame(table).checkpoint()
 
 
@@ -58,7 +58,8 @@ def test_solution_equals_sparks_linear_regression(cars, l1_ratio):
     theirs = estimator.fit(VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(cars))
     found = Moments.of(frame(cars.select("y", "x", "z")).to_numpy())
     ours = ElasticNet(strength=2.0, l1_ratio=l1_ratio).solve(found)
-    np.testing.assert_allclose([ours.intercept, *ours.coefficients], [theirs.intercept, *theirs.coefficients], atol=1e-5)
+    np.testing.assert_allclose(ours.intercept, theirs.intercept, atol=1e-5)
+    np.testing.assert_allclose(ours.coefficients, theirs.coefficients, atol=1e-5)
     assert ours.errors(found) == pytest.approx((theirs.summary.rootMeanSquaredError, theirs.summary.r2))
 
 

@@ -23,7 +23,8 @@ def test_segmentation_and_its_reports(spark, tables, output_dir, points):
     assert (squared_distances(points, centers).argmin(axis=1) == result.cluster).all()
     assert cost_about_means(points, result.cluster) <= 0.12 * cost_about_means(points, np.zeros(len(points)))
 
-    assert stored(output_dir, "silhouette").silhouette[0] == pytest.approx(slow_silhouettes(points, result.cluster).mean())
+    silhouette = slow_silhouettes(points, result.cluster).mean()
+    assert stored(output_dir, "silhouette").silhouette[0] == pytest.approx(silhouette)
     np.testing.assert_allclose(stored(output_dir, "overall_means").iloc[0], [len(points), *points.mean()])
     profiles = stored(output_dir, "profiles").set_index("cluster").sort_index()
     assert profiles.pop("n_rows").equals(result.groupby("cluster").size())

@@ -9,7 +9,9 @@ FEATURES = list(rides.FEATURES)
 
 @pytest.fixture(scope="module")
 def days(duck):
-    return frame(duck.sql(f"SELECT * REPLACE (station_id::VARCHAR AS station_id) FROM ({rides_sql.COMPLETE_DAYS}) ORDER BY 1"))
+    # In pandas, a column of 64-bit ids with nulls would become floats.
+    columns = "* REPLACE (station_id::VARCHAR AS station_id)"
+    return frame(duck.sql(f"SELECT {columns} FROM ({rides_sql.COMPLETE_DAYS}) ORDER BY record_no"))
 
 
 def slow_predictions(days, trains, n_components=0):

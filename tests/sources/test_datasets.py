@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from fitmill.runtime import small_table
+from fitmill.frames import small_table
 from fitmill.sources import catalog
 from fitmill.sources.outputs import Outputs
 from tests.helpers import assert_same_rows

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fitmill import filesystem
 from fitmill.operators.factorization import FactorModel
 from fitmill.operators.forests import ForestModel
 from fitmill.operators.recommending import Recommender
 from fitmill.plans import artists, census, plays_sql, ratings, rides, rides_sql
 from fitmill.plans.requests import answerable
-from fitmill.sources import filesystem
 from fitmill.sources.catalog import ARTISTS, PLAYS, REC_REQUESTS
 from fitmill.streaming import feedback, feedback_sql, monitoring, monitoring_sql, scoring
 from fitmill.streaming.sinks import BatchLog
@@ -56,7 +56,8 @@ def test_play_totals(run_with_failures, duck):
 def test_play_totals_from_text_files_and_without_arrivals(spark, tables, duck, tmp_path, output_dir):
     PLAYS.export(PLAYS.read(spark, tables), str(tmp_path))
     for _ in range(2):
-        assert_matches_sql(feedback.stream_play_totals(spark, str(tmp_path), output_dir), duck, feedback_sql.PLAY_TOTALS)
+        result = feedback.stream_play_totals(spark, str(tmp_path), output_dir)
+        assert_matches_sql(result, duck, feedback_sql.PLAY_TOTALS)
 
 
 def test_wine_accuracy(spark, run_with_failures, duck, output_dir):
@@ -71,8 +72,9 @@ def test_wine_accuracy(spark, run_with_failures, duck, output_dir):
 
 def test_rating_error_by_month(spark, tables, run_with_failures, duck, tmp_path):
     ratings.movie_mean_predictions(spark, tables, str(tmp_path))
-    job, path = monitoring.stream_rating_error_by_month, str(tmp_path / "predictions")
-    assert_matches_sql(run_with_failures(job, "ratings", predictions_path=path), duck, monitoring_sql.RATING_ERROR_BY_MONTH)
+    path = str(tmp_path / "predictions")
+    result = run_with_failures(monitoring.stream_rating_error_by_month, "ratings", predictions_path=path)
+    assert_matches_sql(result, duck, monitoring_sql.RATING_ERROR_BY_MONTH)
 
 
 def test_ride_model(spark, run_with_failures, duck, output_dir):

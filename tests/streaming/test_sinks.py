@@ -3,7 +3,7 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fitmill.runtime import small_table
+from fitmill.frames import small_table
 from fitmill.streaming.sinks import BatchLog, MergedTable
 
 SCHEMA = "key int, amount bigint"
