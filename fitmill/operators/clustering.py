@@ -70,13 +70,13 @@ def fit_kmeans_each(rows: DataFrame, columns: Sequence[str], cluster_counts: Seq
 
 
 def refine_clusters(rows: DataFrame, columns: Sequence[str], start: Column, n_moves: int = MAX_ITERATIONS) -> Centers:
-    """Run k-means from the grouping `start`, a function of `columns`. Spark's estimator cannot be given one.
+    """Run k-means from the grouping `start`, which Spark's estimator cannot be given.
 
     Assigning rows to the returned centres is the last of `n_moves` moves. A cluster that runs empty stays gone.
     """
     mean = F.array(*(weighted_mean(F.col(name), "weight") for name in columns))
-    with cached(_distinct_points(rows, columns)) as points:
-        means = collect_at_most(points.groupBy(start).agg(mean), MAX_CLUSTERS, "clusters")
+    with cached(_distinct_points(rows.withColumn("cluster", start), [*columns, "cluster"])) as points:
+        means = collect_at_most(points.groupBy("cluster").agg(mean), MAX_CLUSTERS, "clusters")
         return _iterate(points, [Centers(columns, dict(means))], n_moves - 1, keep_empty=False)[0]
 
 
