@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from fitmill.operators.metrics import total
+from fitmill.operators.metrics import pooled_counts, total
 from fitmill.operators.ordering import top_per_group
 
 
@@ -13,7 +13,7 @@ def lookup_confusion_counts(rows: DataFrame, keys: Sequence[str], label: str) ->
     cells = rows.groupBy(F.struct(*keys).alias("cell"), F.col(label).alias("label")).agg(F.count("*").alias("n_rows"))
     commonest = top_per_group(cells, ["cell"], [F.desc("n_rows"), "label"], 1)
     predictions = commonest.select("cell", F.col("label").alias("prediction"))
-    return cells.join(predictions, "cell").groupBy("label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
+    return pooled_counts(cells.join(predictions, "cell"))
 
 
 def leave_one_out_errors(rows: DataFrame, key: str, value: str) -> DataFrame:

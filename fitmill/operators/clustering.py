@@ -13,7 +13,7 @@ from fitmill.frames import collect_at_most, small_table
 from fitmill.functions.batches import squared_distances, stack_columns, to_lists
 from fitmill.functions.vectors import constant_array, squared_distance
 from fitmill.operators.metrics import weighted_mean
-from fitmill.runtime import cached, concurrently, training_layout
+from fitmill.runtime import cached, concurrently, materialize, training_layout
 
 MAX_ITERATIONS = 20
 MAX_CLUSTERS = 1_000
@@ -50,7 +50,7 @@ class Centers:
 
 def _distinct_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Equal points move together, so the iterations need each only once, with its number of rows as `weight`."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("weight"))
+    return materialize(rows.groupBy(*columns).agg(F.count("*").alias("weight")))
 
 
 def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Centers:
@@ -58,8 +58,7 @@ def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Ce
 
     There are fewer than `k` centres only if there are fewer different points.
     """
-    with cached(_distinct_points(rows, columns)) as points:
-        return _fit_with_spark(points, columns, [k], seed, MAX_ITERATIONS)[0]
+    return _fit_with_spark(_distinct_points(rows, columns), columns, [k], seed, MAX_ITERATIONS)[0]
 
 
 def fit_kmeans_each(rows: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int) -> list[Centers]:

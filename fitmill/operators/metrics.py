@@ -4,9 +4,14 @@ The classification measures all start from `confusion_counts`, so one pass over
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from fitmill.frames import collect_at_most, small_table
+
+MAX_CLASSES = 1000
+
 
 def _ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
@@ -28,18 +33,20 @@ def confusion_counts(scored: DataFrame, label: str = "label", prediction: str =
     return scored.groupBy(*pair).agg(F.count("*").alias("n_rows"))
 
 
+def pooled_counts(counts: DataFrame) -> DataFrame:
+    """Add up confusion counts that list a combination more than once."""
+    return counts.groupBy("label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
+
+
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """Complete confusion counts to a square: every class that is ever true or predicted has a row and a column."""
-    cells = counts.agg(
-        F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("classes"),
-        F.map_from_entries(F.collect_list(F.struct(F.struct("label", "prediction"), "n_rows"))).alias("cells"),
-    )
-    n_rows = F.try_element_at("cells", F.struct("label", "prediction"))
-    return (
-        cells.withColumn("label", F.explode("classes"))
-        .withColumn("prediction", F.explode("classes"))
-        .select("label", "prediction", F.coalesce(n_rows, F.lit(0)).alias("n_rows"))
-    )
+    found = collect_at_most(counts, MAX_CLASSES**2, "combinations of classes")
+    cells = {(label, prediction): n_rows for label, prediction, n_rows in found}
+    classes = sorted({name for cell in cells for name in cell})
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"Found more than {MAX_CLASSES} classes")
+    square = [(*cell, cells.get(cell, 0)) for cell in product(classes, repeat=2)]
+    return small_table(counts.sparkSession, square, counts.schema.toDDL())
 
 
 def class_report(counts: DataFrame) -> DataFrame:

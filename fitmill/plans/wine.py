@@ -100,13 +100,13 @@ def _classify(samples: DataFrame, settings: TreeSettings, outputs: Outputs) -> D
     with cached(samples.withColumn("split", train_test_split(["line_no"], 0.7))) as rows:
         tree = fit_tree(rows.where(in_training()), "line_no", "label", len(CLASSES), settings)
         predictions = outputs.write("predictions", tree.transform(rows).drop("features"))
-    with cached(metrics.confusion_counts(predictions.where(in_test()))) as counts:
-        outputs.write_all(
-            rules=tree.table(samples.sparkSession),
-            test_summary=metrics.classification_summary(counts),
-            test_class_report=metrics.class_report(counts),
-            test_confusion_matrix=metrics.confusion_matrix(counts),
-        )
+    counts = materialize(metrics.confusion_counts(predictions.where(in_test())))
+    outputs.write_all(
+        rules=tree.table(samples.sparkSession),
+        test_summary=metrics.classification_summary(counts),
+        test_class_report=metrics.class_report(counts),
+        test_confusion_matrix=metrics.confusion_matrix(counts),
+    )
     return predictions
 
 
@@ -212,6 +212,5 @@ def wine_component_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with cached(samples):
         first, second = Components.fit(samples, names, k=2).scores()
-        projected = samples.select("line_no", "label", first.alias("pc1"), second.alias("pc2"))
-        centers = fit_kmeans(projected, ["pc1", "pc2"], N_VARIETIES, SEED)
-    return centers.assign(projected).drop("cost")
+        projected = materialize(samples.select("line_no", "label", first.alias("pc1"), second.alias("pc2")))
+    return fit_kmeans(projected, ["pc1", "pc2"], N_VARIETIES, SEED).assign(projected).drop("cost")

@@ -43,7 +43,7 @@ def stream_wine_accuracy(
         with cached(tree.transform(wine.parse_lines(lines)).drop("features")) as scored:
             quarantine.append(batch_id, wine.rejected(scored))
             counts = metrics.confusion_counts(scored).union(totals.read([batch_id - 1]))
-            totals.append(batch_id, counts.groupBy("label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
+            totals.append(batch_id, metrics.pooled_counts(counts))
         published.append(batch_id, _accuracy(totals.read([batch_id])))
 
     drain(WINE_LINES.read_stream(spark, data_dir).writeStream.foreachBatch(update), output_dir)
