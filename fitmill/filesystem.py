@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing `path` is a single file rather than a folder."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside `folder`; none if it does not exist."""
     system, location = _resolve(spark, folder)

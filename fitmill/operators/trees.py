@@ -12,7 +12,7 @@ from fitmill.frames import collect_at_most, small_table
 from fitmill.functions.sampling import SEED
 from fitmill.operators.encoding import as_nominal
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import cached, concurrently, materialize, scratch_folder, training_layout
+from fitmill.runtime import cached, materialize, scratch_folder, training_layout
 
 NODE_SCHEMA = "node_id int, feature int, threshold double, n_rows bigint, gini double, prediction int"
 # Deeper trees make expressions that Spark can no longer compile.
@@ -51,6 +51,15 @@ class Tree:
         """The number of splits on the longest path."""
         return max(self.nodes, default=1).bit_length() - 1
 
+    def cut_to(self, max_depth: int) -> "Tree":
+        """The top of this tree. Trees grow greedily, so it predicts like one grown only to `max_depth`."""
+        first_at_bottom = 2**max_depth
+        return Tree(
+            node if node.node_id < first_at_bottom else node._replace(feature=None, threshold=None)
+            for node in self.nodes.values()
+            if node.node_id < 2 * first_at_bottom
+        )
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The rules, one row per node."""
         return small_table(spark, self.nodes.values(), NODE_SCHEMA)
@@ -83,32 +92,22 @@ class TreeSettings:
     max_bins: int = 32
 
 
-def fit_trees(rows: DataFrame, key: str, label: str, n_classes: int, grid: Sequence[TreeSettings]) -> list[Tree]:
-    """Grow one tree per setting from `features` to `label`, a class from 0 to `n_classes - 1`.
+def fit_tree(rows: DataFrame, key: str, label: str, n_classes: int, settings: TreeSettings) -> Tree:
+    """Grow a tree from `features` to `label`, a class from 0 to `n_classes - 1`.
 
-    `key` identifies a row, and makes the trees independent of how the input is ordered or divided.
+    `key` identifies a row, and makes the tree independent of how the input is ordered or divided.
     """
-    if any(settings.max_depth > MAX_DEPTH for settings in grid):
+    if settings.max_depth > MAX_DEPTH:
         raise ValueError(f"Trees may be at most {MAX_DEPTH} deep")
-    spark = rows.sparkSession
     n_rows = rows.count()
     if not n_rows:
-        return [Tree([]) for _ in grid]
+        return Tree([])
     examples = training_layout(rows.select(key, label, "features"), [key], n_rows).select(
         as_nominal(F.col(label), "label", max(n_classes, 2)), array_to_vector("features").alias("features")
     )
-
-    def grow(settings: TreeSettings) -> Tree:
-        estimator = DecisionTreeClassifier(maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED)
-        return Tree(_rules_of(spark, estimator.fit(examples)))
-
     with cached(examples):
-        return concurrently(spark, grow, grid)
-
-
-def fit_tree(rows: DataFrame, key: str, label: str, n_classes: int, settings: TreeSettings) -> Tree:
-    """Grow a single tree; see `fit_trees`."""
-    return fit_trees(rows, key, label, n_classes, [settings])[0]
+        model = DecisionTreeClassifier(maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED).fit(examples)
+    return Tree(_rules_of(rows.sparkSession, model))
 
 
 def _rules_of(spark: SparkSession, model: DecisionTreeClassificationModel) -> Iterator[Node]:

@@ -21,13 +21,11 @@ __all__ = [
 PAIR = ["user_id", "artist_id"]
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("weight", int32(F.col("weight")))
-
-
 def usable(raw: DataFrame) -> DataFrame:
     """The rows of a table or stream that have both ids and a 32-bit integer as `weight`."""
-    return _typed(raw).dropna()
+    weight = F.col("weight")
+    complete = F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & int32(weight).isNotNull()
+    return raw.where(complete).withColumn("weight", weight.try_cast("int"))
 
 
 def usable_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def plays_row_ids(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def play_weight_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise every play count by the mean and deviation of the whole table. Unreadable counts stay null."""
-    plays = _typed(PLAYS.read(spark, data_dir))
+    plays = PLAYS.read(spark, data_dir).withColumn("weight", int32(F.col("weight")))
     spread = Spread.measure(plays, "weight")
     return plays.withColumns(
         {

@@ -12,7 +12,7 @@ from fitmill.operators.clustering import fit_kmeans
 from fitmill.operators.components import Components
 from fitmill.operators.encoding import Vocabulary
 from fitmill.operators.parsing import OK, parse_dense_lines, parse_sparse_lines, split_fields, vector_elements
-from fitmill.operators.trees import Node, Tree, TreeSettings, best_stumps, fit_tree, fit_trees
+from fitmill.operators.trees import Node, Tree, TreeSettings, best_stumps, fit_tree
 from fitmill.operators.tuning import N_FOLDS, GridScores, scores_by_fold
 from fitmill.runtime import cached, concurrently, materialize
 from fitmill.sources.catalog import WINE_LINES, WINE_SPARSE_LINES
@@ -176,12 +176,11 @@ def wine_tree_depth_tuning(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _predict_fold(rows: DataFrame, fold: int, grid: Sequence[TreeSettings]) -> DataFrame:
-    """One fold's rows once per setting, classified by trees grown on the other folds."""
-    trees = fit_trees(rows.where(F.col("fold") != fold), "line_no", "label", len(CLASSES), grid)
-    scored = (
-        tree.transform(rows.where(F.col("fold") == fold)).withColumn("max_depth", F.lit(settings.max_depth))
-        for settings, tree in zip(grid, trees, strict=True)
-    )
+    """One fold's rows once per depth, classified by the top of one tree grown on the other folds."""
+    depths = [settings.max_depth for settings in grid]
+    tree = fit_tree(rows.where(F.col("fold") != fold), "line_no", "label", len(CLASSES), TreeSettings(max(depths)))
+    held_out = rows.where(F.col("fold") == fold)
+    scored = (tree.cut_to(depth).transform(held_out).withColumn("max_depth", F.lit(depth)) for depth in depths)
     return reduce(DataFrame.union, scored).select("line_no", "max_depth", "label", "fold", "leaf", "prediction")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from fitmill import filesystem
-from fitmill.operators.ordering import with_running_totals
+from fitmill.frames import small_table
 from fitmill.runtime import materialize
 from fitmill.sources.layouts import Layout, Reader
 
@@ -44,15 +44,19 @@ class Dataset:
         """All records, from the first form that is present."""
         form = self._find_form(spark, data_dir)
         if self._lacks_numbers(form):
-            return self._read_and_number(spark, data_dir, form)
-        return self._load(spark.read, data_dir, form)
+            return self._read_and_number(spark, self.path(data_dir, form), form)
+        return self._load(spark.read, self.path(data_dir, form), form)
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The records as a stream, from a folder into which new files are delivered."""
+        """The records as a stream, which grows as new files are delivered into the dataset's folder."""
         form = self._find_form(spark, data_dir)
         if self._lacks_numbers(form):
             raise ValueError(f"A stream of {self.name} must carry {self.number_column}: use Parquet or numbered files")
-        return self._load(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), data_dir, form)
+        path = self.path(data_dir, form)
+        if filesystem.is_file(spark, path):
+            # Spark streams a single file only if a glob names it.
+            path = self.path(data_dir, "{" + form + "}")
+        return self._load(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), path, form)
 
     def export(self, rows: DataFrame, data_dir: str, form: str | None = None) -> None:
         """Write `rows` into a data folder as text files, by default in the first form."""
@@ -77,18 +81,22 @@ class Dataset:
         absent = self.number_column if self._lacks_numbers(form) else None
         return StructType([column for column in self.schema if column.name != absent])
 
-    def _load(self, reader: Reader, data_dir: str, form: str) -> DataFrame:
+    def _load(self, reader: Reader, path: str, form: str) -> DataFrame:
         if form == PARQUET:
-            return reader.schema(self.schema).parquet(self.path(data_dir))
-        return self.layouts[form].read(reader, self.path(data_dir, form), self.schema)
+            return reader.schema(self.schema).parquet(path)
+        return self.layouts[form].read(reader, path, self.schema)
 
-    def _read_and_number(self, spark: SparkSession, data_dir: str, form: str) -> DataFrame:
-        """Number records by file name and place in the file. Only one row per file split is sorted."""
-        fields = self._schema_of(form)
-        split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split")
+    def _read_and_number(self, spark: SparkSession, path: str, form: str) -> DataFrame:
+        """Number records by file name and place in the file. Only one row per file split is collected and sorted."""
+        origin = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset")
         arrival = F.monotonically_increasing_id().alias("_arrival")
-        records = materialize(self.layouts[form].read(spark.read, self.path(data_dir, form), fields, split, arrival))
-        splits = records.groupBy("_split").agg(F.count("*").alias("_size"), F.max("_arrival").alias("_last_arrival"))
-        splits = with_running_totals(splits, [], ["_split"], {"_last_number": F.col("_size")})
-        number = F.col("_last_number") - (F.col("_last_arrival") - F.col("_arrival"))
-        return records.join(splits, "_split").withColumn(self.number_column, number).select(*self.columns)
+        records = materialize(self.layouts[form].read(spark.read, path, self._schema_of(form), *origin, arrival))
+
+        splits = records.groupBy("_file", "_offset").agg(F.min("_arrival"), F.count("*")).collect()
+        shifts, next_number = [], 1
+        for file, offset, first_arrival, n_records in sorted(splits):
+            shifts.append((file, offset, next_number - first_arrival))
+            next_number += n_records
+        per_split = small_table(spark, shifts, "_file string, _offset bigint, _shift bigint")
+        shifted = records.join(per_split, ["_file", "_offset"])
+        return shifted.withColumn(self.number_column, F.col("_arrival") + F.col("_shift")).select(*self.columns)

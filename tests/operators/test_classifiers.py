@@ -30,6 +30,13 @@ def test_a_tree_does_not_depend_on_the_layout_of_its_input(spark):
     assert len(first) > 1 and first == second
 
 
+def test_a_cut_tree_predicts_like_a_shallow_one(planted):
+    rows = planted.withColumn("label", F.when(F.col("id") % 3 == 0, F.pmod(F.hash("id"), 4)).otherwise(F.col("label")))
+    shallow, deep = (fit_tree(rows, "id", "label", 4, TreeSettings(depth)) for depth in (4, 6))
+    assert deep.depth == 6 and deep.cut_to(4).depth == 4
+    assert rows.where(shallow.predict() != deep.cut_to(4).predict()).isEmpty()
+
+
 def test_trees_of_one_row_and_of_none(planted):
     lone = fit_tree(planted.where("id = 0"), "id", "label", 4, TreeSettings(max_depth=3))
     assert list(lone.nodes.values()) == [Node(1, n_rows=1, gini=0.0, prediction=1)]

@@ -60,6 +60,10 @@ def test_play_totals_from_text_files_and_without_arrivals(spark, tables, duck, t
         assert_matches_sql(result, duck, feedback_sql.PLAY_TOTALS)
 
 
+def test_a_single_file_can_be_streamed(spark, tables, duck, output_dir):
+    assert_matches_sql(feedback.stream_play_totals(spark, tables, output_dir), duck, feedback_sql.PLAY_TOTALS)
+
+
 def test_wine_accuracy(spark, run_with_failures, duck, output_dir):
     result = run_with_failures(monitoring.stream_wine_accuracy, "wine_lines")
     assert_matches_sql(result, duck, monitoring_sql.WINE_ACCURACY)
