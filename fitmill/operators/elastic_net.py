@@ -8,7 +8,8 @@ Spark's estimator reads the rows for every model that it fits. Here any number o
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +34,11 @@ class Errors(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class LinearFit:
-    """An intercept and coefficients on the features' own scales."""
+    """An intercept and coefficients on the features' own scales, and how many iterations it took to find them."""
 
     intercept: float
     coefficients: np.ndarray
+    n_iterations: int = 0
 
     def predict(self, features: Sequence[str]) -> Column:
         """The prediction from the named columns, one per coefficient."""
@@ -63,38 +65,49 @@ class ElasticNet:
     def solve(self, moments: Moments) -> LinearFit:
         """The model that minimises the objective. Constant features get 0; all do if the label is constant."""
         deviation = moments.deviation
-        coefficients = np.zeros(len(deviation) - 1)
+        coefficients, n_iterations = np.zeros(len(deviation) - 1), 0
         varying = np.flatnonzero(deviation)
         if deviation[0] and len(varying) > 1:
             scale = deviation[varying]
             correlation = moments.select(varying).covariance / np.outer(scale, scale)
             penalty = self.strength / scale[0]
             gram = correlation[1:, 1:] + penalty * (1 - self.l1_ratio) * np.eye(len(varying) - 1)
-            standardised = _minimise(gram, correlation[0, 1:], penalty * self.l1_ratio, self.max_iter)
+            standardised, n_iterations = _minimise(gram, correlation[0, 1:], penalty * self.l1_ratio, self.max_iter)
             coefficients[varying[1:] - 1] = standardised * scale[0] / scale[1:]
-        return LinearFit(float(moments.mean[0] - coefficients @ moments.mean[1:]), coefficients)
+        return LinearFit(float(moments.mean[0] - coefficients @ moments.mean[1:]), coefficients, n_iterations)
 
 
-def _minimise(gram: np.ndarray, target: np.ndarray, l1: float, max_iter: int) -> np.ndarray:
-    """Minimise `w'Gw / 2 - target'w + l1 * sum|w|`.
+def solve_each(moments: Moments, grid: Sequence[ElasticNet]) -> list[LinearFit]:
+    """One model per setting. Settings that differ only in a limit on iterations that is never reached share theirs."""
+    highest_limit = max(settings.max_iter for settings in grid)
+    solve = cache(lambda settings: settings.solve(moments))
+    longest_runs = (solve(replace(settings, max_iter=highest_limit)) for settings in grid)
+    return [
+        fit if fit.n_iterations <= settings.max_iter else solve(settings)
+        for settings, fit in zip(grid, longest_runs, strict=True)
+    ]
+
+
+def _minimise(gram: np.ndarray, target: np.ndarray, l1: float, max_iter: int) -> tuple[np.ndarray, int]:
+    """Minimise `w'Gw / 2 - target'w + l1 * sum|w|`, and count the iterations.
 
     An iteration is a sweep of coordinate descent, which picks the non-zero weights, and then Newton steps on
     those. Sweeps alone would need thousands of iterations on features that overlap.
     """
     weights = np.zeros(len(target))
-    for _ in range(max_iter):
+    for n_done in range(max_iter):
         pull = target - gram @ weights
         unexplained = np.where(weights != 0, np.abs(pull - l1 * np.sign(weights)), np.abs(pull) - l1)
         if not unexplained.max() > TOLERANCE:
-            break
+            return weights, n_done
         for j in np.flatnonzero(unexplained > TOLERANCE):
             free = pull[j] + gram[j, j] * weights[j]
-            shrunk = np.copysign(max(abs(free) - l1, 0.0), free) / gram[j, j]
+            shrunk = (free - min(max(free, -l1), l1)) / gram[j, j]
             pull -= gram[j] * (shrunk - weights[j])
             weights[j] = shrunk
         while _newton_step(gram, target, l1, weights):
             pass
-    return weights + 0.0
+    return weights, max_iter
 
 
 def _newton_step(gram: np.ndarray, target: np.ndarray, l1: float, weights: np.ndarray) -> bool:

@@ -227,15 +227,12 @@ def _solve_side(pairs: DataFrame, side: KeyedTable, fixed: KeyedTable, settings:
     key, rank, regularisation = side.key, settings.rank, settings.regularisation
     # Under implicit feedback every fixed vector counts for every key, whether or not the two form a pair.
     shared = fixed.table.agg(_summed_products("1", rank)).first()[0] if settings.implicit and fixed.size else 0.0
-    equations = (
-        fixed.attach(pairs, "factors")
-        .groupBy(key)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.greatest(F.sum("n_preferred"), F.lit(1)).alias("n_penalties"),
-            _summed_products("weight", rank).alias("products"),
-            F.array(*(F.expr(f"sum(target * factors[{i}])") for i in range(rank))).alias("targets"),
-        )
+    equations = side.aggregate(
+        fixed.attach(pairs, "factors"),
+        F.sum("n_rows").alias("n_rows"),
+        F.greatest(F.sum("n_preferred"), F.lit(1)).alias("n_penalties"),
+        _summed_products("weight", rank).alias("products"),
+        F.array(*(F.expr(f"sum(target * factors[{i}])") for i in range(rank))).alias("targets"),
     )
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ class KeyedTable:
         value = F.col(column).alias(name or column)
         if self._is_small:
             return rows.join(F.broadcast(self.table.select(self.key, value)), self.key, how)
-        salts = F.explode(F.sequence(F.lit(0), _n_salts() - 1)).alias(self._salt)
+        salts = F.explode(F.sequence(F.lit(0), _n_salts())).alias(self._salt)
         joined = self._salted(rows).join(self.table.select(self.key, value, salts), [self.key, self._salt], how)
         return joined.drop(self._salt)
 
@@ -40,6 +40,14 @@ class KeyedTable:
         """Lay `rows` out by key, so that once they are cached, `attach` never has to shuffle or sort them."""
         return self._salted(rows).repartition(self.key, self._salt).sortWithinPartitions(self.key, self._salt)
 
+    def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate `rows` by key. If they are arranged, only the partial results of frequent keys are shuffled."""
+        if self._salt not in rows.columns:
+            return rows.groupBy(self.key).agg(*aggregates)
+        undivided = F.col(self._salt) == 0
+        in_place = rows.where(undivided).groupBy(self.key, self._salt).agg(*aggregates).drop(self._salt)
+        return in_place.union(rows.where(~undivided).groupBy(self.key).agg(*aggregates))
+
     def only(self, wanted: DataFrame) -> "KeyedTable":
         """The part of this table whose keys occur in `wanted`."""
         return replace(self, table=self.table.join(wanted.select(self.key), self.key, "left_semi"))
@@ -56,13 +64,14 @@ class KeyedTable:
         """Divide a frequent key's rows by the task that holds them, which also separates identical rows."""
         if self._salt in rows.columns:
             return rows
-        frequent = self.table.where(_n_salts() > 1).orderBy(F.desc("n_rows"), self.key).limit(MAX_SALTED_KEYS)
+        frequent = self.table.where(_n_salts() > 0).orderBy(F.desc("n_rows"), self.key).limit(MAX_SALTED_KEYS)
         return (
             rows.join(F.broadcast(frequent.select(self.key, _n_salts().alias("_n_salts"))), self.key, "left")
-            .withColumn(self._salt, F.spark_partition_id() % F.coalesce("_n_salts", F.lit(1)))
+            .withColumn(self._salt, F.coalesce(1 + F.spark_partition_id() % F.col("_n_salts"), F.lit(0)))
             .drop("_n_salts")
         )
 
 
 def _n_salts() -> Column:
-    return F.ceil(F.col("n_rows") / ROWS_PER_SALT)
+    """A frequent key's rows get the salts from 1 to this number. For other keys it is 0, as is their salt."""
+    return F.floor(F.col("n_rows") / ROWS_PER_SALT)

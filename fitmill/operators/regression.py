@@ -13,7 +13,7 @@ from fitmill import filesystem
 from fitmill.frames import small_table
 from fitmill.functions.vectors import constant_array, weighted_sum
 from fitmill.operators import metrics
-from fitmill.operators.elastic_net import ElasticNet, LinearFit
+from fitmill.operators.elastic_net import ElasticNet, LinearFit, solve_each
 from fitmill.operators.encoding import Encoding, Slots
 from fitmill.operators.moments import MAX_WIDTH, Moments, moments_by_fold
 from fitmill.operators.tuning import N_FOLDS, GridScores
@@ -111,7 +111,7 @@ class Regression:
         is_number = np.arange(len(training.mean)) <= len(self.measures)
         encoded = np.flatnonzero(is_number | (training.mean > 0))
         training, held_out = training.select(encoded), folds[fold].select(encoded)
-        return [settings.solve(training).errors(held_out).rmse if training.n_rows else None for settings in grid]
+        return [fit.errors(held_out).rmse if training.n_rows else None for fit in solve_each(training, grid)]
 
     def _score_on_vectors(self, rows: DataFrame, fold: int, grid: Sequence[ElasticNet]) -> Sequence[float | None]:
         training, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 6
 MIN_TASKS = 8
+MAX_TASKS = 80_000
 TRAINING_ROWS_PER_TASK = 1_000_000
 
 Item = TypeVar("Item")
@@ -57,7 +58,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(n_rows: int, rows_per_task: int) -> int:
     """A partition count that depends on the data alone, so that seeded fits agree between clusters."""
-    return MIN_TASKS * max(1, math.ceil(n_rows / (MIN_TASKS * rows_per_task)))
+    return min(MIN_TASKS * max(1, math.ceil(n_rows / (MIN_TASKS * rows_per_task))), MAX_TASKS)
 
 
 def training_layout(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Files with line breaks inside fields cannot be divided between tasks, so none is allowed to grow large.
 MAX_RECORDS_PER_FILE = 500_000
 LINE_BREAKS = "\r\n"
-# Spark reads `""` as null unless some other text stands for null. Unicode reserves this one for internal use.
-_NEVER_IN_TEXT = chr(0xFFFF) * 2
+# Unicode reserves this character for internal use, so it can fill options that Spark offers no way to turn off.
+_UNUSED = chr(0xFDD0)
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -46,7 +46,8 @@ class Delimited:
         declared = StructType([StructField(self._in_header(column.name), column.dataType) for column in schema])
         options = {"multiLine": self.multiline, "enforceSchema": False, **self._shared_options()}
         if self.quoted:
-            options["nullValue"] = _NEVER_IN_TEXT
+            # Unless some other text stands for null, Spark reads `""` as null too.
+            options["nullValue"] = _UNUSED
         records = reader.schema(declared).options(**options).csv(path)
         return records.select(*(records[f"`{self._in_header(name)}`"].alias(name) for name in schema.names), *extras)
 
@@ -54,7 +55,7 @@ class Delimited:
         """Write `rows` to a new folder. The files' names sort in the order of the partitions, up to 100,000."""
         unwritable = "" if self.multiline else LINE_BREAKS
         if not self.quoted:
-            unwritable += self.separator + "\0"
+            unwritable += self.separator + _UNUSED
         fields = []
         for column in rows.schema:
             value = F.col(column.name)
@@ -75,7 +76,7 @@ class Delimited:
 
     def _shared_options(self) -> dict[str, str | bool]:
         options = {"sep": self.separator, "header": self.header, "encoding": "UTF-8"}
-        options |= {"quote": '"', "escape": '"'} if self.quoted else {"quote": ""}
+        options |= {"quote": '"', "escape": '"'} if self.quoted else {"quote": _UNUSED}
         if self.line_end:
             options["lineSep"] = self.line_end
         return options

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-NOT_NUMBERS = ["", " ", "?", "NaN", "inf", "1e999", "4d", "0x1p3", "1_0", "1,5", ".", "1e", "- 1", "\t4", "4\n", "٤"]
+NOT_NUMBERS = ["", " ", "- 1", "\t4", "4\n", "\u0664", *"? NaN inf 1e999 4d 0x1p3 1_0 1,5 . 1e".split()]
 ODD_THREES = [" 3 ", "+3", "3.", "03", "30e-1", ".3E+1", "0" * 400 + "3"]
 ODD_TEXTS = [
     "",
@@ -22,13 +22,14 @@ ODD_TEXTS = [
     "a\nb",
     "a\r\nb",
     "\ta",
+    "\0a\0",
     "a=b",
     "null",
-    "﻿a",
-    "é",
-    "é",
+    "\ufeffa",
+    "e\u0301",
+    "\u00e9",
     # These two sort one way by code point and the other way in UTF-16.
-    "～",
+    "\uff5e",
     "\U0001f600",
 ]
 LARGEST_ID = 2**63 - 1

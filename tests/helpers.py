@@ -72,7 +72,9 @@ def rmse(actual, predicted) -> float:
 
 def design_matrix(rows: pd.DataFrame, training: pd.DataFrame, measures, categories) -> pd.DataFrame:
     """The measures, and an indicator for each category value that occurs in `training`."""
-    indicators = {f"{name}={value}": rows[name] == value for name in categories for value in training[name].unique()}
+    # pandas' `unique` overlooks what follows a NUL character.
+    known = [(name, value) for name in categories for value in sorted(set(training[name]))]
+    indicators = {f"{name}={value}": rows[name] == value for name, value in known}
     return pd.concat([rows[list(measures)], pd.DataFrame(indicators)], axis=1).astype(float)
 
 

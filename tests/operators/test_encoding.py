@@ -27,7 +27,7 @@ def test_numbering_equals_sparks_indexer(spark):
 
 
 def test_ties_are_broken_by_code_point(spark):
-    kinds = ["", "B", "a", "～", "\U0001f600"]
+    kinds = ["", "B", "a", "\uff5e", "\U0001f600"]
     numbered = Vocabulary.learn(table_of(spark, kinds[::-1]), ["kind"]).values("kind").orderBy("value_index")
     assert [row.value for row in numbered.collect()] == kinds
 

@@ -10,6 +10,7 @@ from fitmill.operators import factorization, lookups
 from fitmill.operators.factorization import AlsSettings, FactorModel, Feedback
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
+from fitmill.runtime import cached
 from tests.helpers import frame, plan_of, slow_solve_side
 
 FEEDBACK = Feedback("user", "item", "value")
@@ -81,6 +82,18 @@ def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, salted):
     assert joined.task.value_counts().max() < 800
 
 
+def test_arranged_rows_are_joined_and_summed_where_they_lie(spark, salted):
+    rows = spark.range(0, 400, 1, 8).selectExpr("least(id, 100) AS key")
+    table = KeyedTable("key", rows.groupBy("key").agg(F.count("*").alias("n_rows")).checkpoint(), 101, width=0)
+    with cached(table.arrange(rows)) as arranged:
+        # Spark learns a cache's partitioning when it fills it.
+        assert arranged.count() == 400
+        joined, counted = table.attach(arranged, "n_rows"), table.aggregate(arranged, F.count("*"))
+        for result in (joined, counted):
+            assert "Exchange" not in plan_of(result).split("InMemoryTableScan")[0]
+        assert joined.count() == 400 and sorted(counted.collect()) == sorted(table.table.collect())
+
+
 def test_only_a_table_known_to_be_small_is_broadcast(spark, as_on_a_cluster):
     table = KeyedTable("id", spark.range(5).selectExpr("id", "1 AS n_rows", "id AS value"), 5, width=1)
     assert "SortMergeJoin" not in plan_of(table.attach(spark.range(9), "value"))

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from fitmill.operators import encoding, regression
-from fitmill.operators.elastic_net import ElasticNet
+from fitmill.operators.elastic_net import ElasticNet, solve_each
 from fitmill.operators.moments import Moments
 from fitmill.operators.regression import Regression, RegressionModel
 from fitmill.operators.tuning import GridScores
@@ -63,6 +63,16 @@ def test_solution_equals_sparks_linear_regression(cars, l1_ratio):
     assert ours.errors(found) == pytest.approx((theirs.summary.rootMeanSquaredError, theirs.summary.r2))
 
 
+def test_a_grid_shares_a_model_only_between_limits_that_are_not_reached():
+    random = np.random.default_rng(0)
+    found = Moments.of(random.normal(size=(50, 20)) @ random.normal(size=(20, 20)))
+    grid = [ElasticNet(max_iter, strength=0.01, l1_ratio=1.0) for max_iter in (1, 50, 100)]
+    fits = solve_each(found, grid)
+    assert fits[0] is not fits[1] is fits[2]
+    for penalty, fit in zip(grid, fits, strict=True):
+        assert fit.coefficients.tolist() == penalty.solve(found).coefficients.tolist()
+
+
 def test_a_constant_label_gets_no_coefficients():
     found = Moments.of(np.array([[0.1, 1], [0.1, 2], [0.1, 4]]))
     fit = ElasticNet().solve(found)

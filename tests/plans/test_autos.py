@@ -48,7 +48,7 @@ def test_coefficients_minimise_the_objective(spark, tables, cars):
 
 def test_training_summary(spark, tables, cars):
     error = rmse(cars.price, slow_predictions(cars, cars))
-    n_features = len(autos.MEASURES) + sum(cars[name].nunique() + 1 for name in autos.CATEGORIES)
+    n_features = len(autos.MEASURES) + sum(len(set(cars[name])) + 1 for name in autos.CATEGORIES)
     expected = len(cars), n_features, error, 1 - error**2 / cars.price.var(ddof=0)
     assert tuple(autos.auto_price_training_summary(spark, tables).first()) == pytest.approx(expected)
 
