@@ -113,6 +113,16 @@ def regression_errors(
     )
 
 
+def actual_vs_predicted(scored: DataFrame, label: str, by: Sequence[Column | str]) -> DataFrame:
+    """Per group, `n_rows`, `mean_actual`, `mean_predicted` and `rmse`: a chart that does not grow with the rows."""
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(label).alias("mean_actual"),
+        F.avg("prediction").alias("mean_predicted"),
+        rmse(label, F.col("prediction")).alias("rmse"),
+    )
+
+
 def errors_by_group(scored: DataFrame, columns: Sequence[str], label: str = "label") -> DataFrame:
     """Per column and value: `n_rows`, `n_test` (those with a `prediction`), `n_wrong` and their `error_rate`."""
     wrong = F.col("wrong")

@@ -1,7 +1,7 @@
 """Learn tastes from play counts as implicit feedback, and recommend artists.
 
 Most of these jobs train on standardised counts, under which only an above-average count is a preference.
-`artist_weight_scaling_comparison` measures what that costs against raw counts.
+`artist_weight_scaling_comparison` compares that with raw counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F

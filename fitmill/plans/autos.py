@@ -27,6 +27,7 @@ __all__ = [
     "auto_price_tuning",
     "auto_price_coefficients",
     "auto_price_training_summary",
+    "auto_price_actual_vs_predicted",
     "auto_price_cross_validation",
     "auto_price_saved_model_scoring",
 ]
@@ -149,6 +150,15 @@ def auto_price_training_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return small_table(spark, [summary], "n_rows bigint, n_features int, rmse double, r2 double")
 
 
+def auto_price_actual_vs_predicted(spark: SparkSession, data_dir: str, *, band_width: float = 2500.0) -> DataFrame:
+    """Average actual and predicted prices of held-out cars by predicted price band, to see where the model is off."""
+    cars = _with_split(_cars(AUTOS.read(spark, data_dir)))
+    with cached(cars.where(in_training())) as training:
+        model = PRICE.fit(training, PENALTY)
+    band = (F.floor(F.col("prediction") / band_width) * band_width).alias("band_start")
+    return metrics.actual_vs_predicted(model.transform(cars.where(in_test())), "price", [band])
+
+
 def auto_price_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare nine penalties by their held-out RMSE, with the cars dealt into three folds by their line number."""
     grid = [ElasticNet(strength=strength, l1_ratio=l1_ratio) for strength, l1_ratio in product(STRENGTHS, L1_RATIOS)]

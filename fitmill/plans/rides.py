@@ -141,9 +141,4 @@ def ride_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average actual and predicted ride counts by month, for a chart whose size does not grow with the table."""
     days = _days(spark, data_dir)
     prediction = PENALTY.solve(table_moments(days, LABEL_AND_FEATURES)).predict(FEATURES)
-    return days.groupBy("yr", "mnth").agg(
-        F.count("*").alias("n_rows"),
-        F.avg(LABEL).alias("mean_actual"),
-        F.avg(prediction).alias("mean_predicted"),
-        metrics.rmse(LABEL, prediction).alias("rmse"),
-    )
+    return metrics.actual_vs_predicted(days.withColumn("prediction", prediction), LABEL, ["yr", "mnth"])

@@ -49,14 +49,14 @@ AUTOS = Dataset(
 PASSENGERS = Dataset(
     "passengers",
     {"passenger_id": "bigint", **_text("survived pclass full_name sex age fare cabin embarked")},
-    {"csv": Delimited(multiline=True)},
+    {"csv": Delimited(optional=["full_name", "cabin"], multiline=True)},
 )
 
 _RIDE_FIELDS = _text("ride_date season yr mnth holiday weekday workingday weathersit temp atemp hum windspeed cnt")
 RIDE_DAYS = Dataset(
     "ride_days",
     {"record_no": "bigint", "station_id": "bigint", **_RIDE_FIELDS},
-    {"numbered.csv": Delimited(), "csv": Delimited()},
+    {"numbered.csv": Delimited(), "csv": Delimited(optional=["station_id", "ride_date"])},
     "record_no",
 )
 

@@ -1,6 +1,6 @@
 """Text file layouts. Each reads against a declared schema and writes files that it can read back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, functions as F
@@ -16,6 +16,10 @@ _UNUSED = chr(0xFDD0)
 Reader = DataFrameReader | DataStreamReader
 
 
+def _spelling(name: str) -> str:
+    return "".join(filter(str.isalnum, name.lower()))
+
+
 def _replace_each(text: Column, characters: str, substitute: str) -> Column:
     return F.translate(text, characters, substitute * len(characters))
 
@@ -25,8 +29,10 @@ class Delimited:
     """Fields separated by `separator`, in UTF-8. Null is an empty field, and spaces are always kept.
 
     Attributes:
-        header: Whether each file starts with the field names. A file whose names differ is refused.
+        header: Whether each file starts with the field names. Columns are then found by name, whatever its case and
+            punctuation, and other fields are ignored. Only streams must have exactly the declared fields.
         header_names: The header's name for each column that it spells differently.
+        optional: The columns that a header may lack; they are then null.
         quoted: Whether awkward fields are put in double quotes, with inner quotes doubled.
         multiline: Whether a quoted field may hold line breaks. Each file is then read by a single task.
         substitute: Written in place of every character that the layout cannot hold.
@@ -36,6 +42,7 @@ class Delimited:
     separator: str = ","
     header: bool = True
     header_names: Mapping[str, str] = field(default_factory=dict)
+    optional: Sequence[str] = ()
     quoted: bool = True
     multiline: bool = False
     substitute: str = "?"
@@ -43,13 +50,26 @@ class Delimited:
 
     def read(self, reader: Reader, path: str, schema: StructType, *extras: Column) -> DataFrame:
         """The files' records, with `extras` appended. A field that does not fit its type is null."""
-        declared = StructType([StructField(self._in_header(column.name), column.dataType) for column in schema])
         options = {"multiLine": self.multiline, "enforceSchema": False, **self._shared_options()}
         if self.quoted:
             # Unless some other text stands for null, Spark reads `""` as null too.
             options["nullValue"] = _UNUSED
-        records = reader.schema(declared).options(**options).csv(path)
-        return records.select(*(records[f"`{self._in_header(name)}`"].alias(name) for name in schema.names), *extras)
+        reader = reader.options(**options)
+        found = reader.csv(path).columns if self.header and isinstance(reader, DataFrameReader) else []
+        in_files = found or [self._in_header(name) for name in schema.names]
+
+        by_spelling = {_spelling(name): name for name in in_files}
+        types, columns = dict.fromkeys(in_files, StringType()), []
+        for column in schema:
+            if name := by_spelling.get(_spelling(self._in_header(column.name))):
+                types[name] = column.dataType
+                columns.append(F.col(f"`{name}`").alias(column.name))
+            elif column.name in self.optional:
+                columns.append(F.lit(None).cast(column.dataType).alias(column.name))
+            else:
+                raise ValueError(f"The header of {path} lacks {self._in_header(column.name)}")
+        declared = StructType([StructField(name, kind) for name, kind in types.items()])
+        return reader.schema(declared).csv(path).select(*columns, *extras)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write `rows` to a new folder. The files' names sort in the order of the partitions, up to 100,000."""

@@ -42,7 +42,7 @@ def stream_wine_accuracy(
     def update(lines: DataFrame, batch_id: int) -> None:
         with cached(tree.transform(wine.parse_lines(lines)).drop("features")) as scored:
             quarantine.append(batch_id, wine.rejected(scored))
-            counts = metrics.confusion_counts(scored).union(totals.read([batch_id - 1]))
+            counts = metrics.confusion_counts(scored).union(totals.read_before(batch_id))
             totals.append(batch_id, metrics.pooled_counts(counts))
         published.append(batch_id, _accuracy(totals.read([batch_id])))
 
@@ -75,7 +75,7 @@ def stream_rating_error_by_month(
         arrived = predictions.attach(ratings.usable(raw), "prediction").select(
             utc_month(F.col("rated_at")), F.lit(1), "rating", "prediction", F.col("rating") - F.col("prediction")
         )
-        months.append(batch_id, _pooled(months.read([batch_id - 1]).union(arrived).dropna(subset="month_start")))
+        months.append(batch_id, _pooled(months.read_before(batch_id).union(arrived).dropna(subset="month_start")))
 
     drain(RATINGS.read_stream(spark, data_dir).writeStream.foreachBatch(update), output_dir)
     return months.read_latest()
@@ -98,7 +98,7 @@ def stream_ride_model_refresh(spark: SparkSession, data_dir: str, output_dir: st
 
     def update(raw: DataFrame, batch_id: int) -> None:
         arrived = partial_moments(rides.COMPLETE.complete_rows(raw), rides.LABEL_AND_FEATURES, F.lit(0))
-        totals.append(batch_id, merge_moments(arrived.union(totals.read([batch_id - 1])), MERGE_LANES))
+        totals.append(batch_id, merge_moments(arrived.union(totals.read_before(batch_id)), MERGE_LANES))
         published.append(batch_id, _ridge_model(totals.read([batch_id])))
 
     drain(RIDE_DAYS.read_stream(spark, data_dir).writeStream.foreachBatch(update), output_dir)

@@ -51,13 +51,20 @@ class BatchLog:
         return next((batch_id for batch_id in reversed(self._begun()) if self._committed_attempt(batch_id)), -1)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        attempts = map(self._committed_attempt, self._begun() if batch_ids is None else batch_ids)
-        return self._spark.read.schema(self._schema).parquet(*filter(None, attempts))
+        """The rows of the given batches, which must all be stored; by default, of every stored batch."""
+        wanted = self._begun() if batch_ids is None else list(batch_ids)
+        attempts = [attempt for attempt in map(self._committed_attempt, wanted) if attempt]
+        if batch_ids is not None and len(attempts) < len(wanted):
+            raise FileNotFoundError(f"{self._path} lacks some of the batches {wanted}")
+        return self._spark.read.schema(self._schema).parquet(*attempts)
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of the batch before this one; none before the first."""
+        return self.read([batch_id - 1] if batch_id else [])
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch, for outputs that every batch publishes anew."""
-        return self.read([self.last_batch_id()])
+        return self.read_before(self.last_batch_id() + 1)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{batch_id:010d}"

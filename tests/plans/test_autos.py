@@ -91,3 +91,13 @@ def test_saved_model_prices_the_unpriced_cars(spark, tables, duck, output_dir, c
 
     again = autos.auto_price_saved_model_scoring(spark, tables, model_path=f"{output_dir}/model")
     assert frame(again.orderBy("line_no")).equals(result)
+
+
+def test_actual_against_predicted_by_band(spark, tables):
+    tested = frame(autos.auto_price_regression(spark, tables).where("split = 'test'"))
+    expected = [
+        (start, len(band), band.price.mean(), band.prediction.mean(), rmse(band.price, band.prediction))
+        for start, band in tested.groupby(tested.prediction // 2500 * 2500)
+    ]
+    result = frame(autos.auto_price_actual_vs_predicted(spark, tables).orderBy("band_start"))
+    np.testing.assert_allclose(result, expected)

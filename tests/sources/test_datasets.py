@@ -76,8 +76,23 @@ def test_a_malformed_id_spoils_only_its_own_field(spark, tmp_path):
     assert_same_rows(catalog.RATINGS.read(spark, str(tmp_path)).collect(), [(None, 2, "3.5", 9), (1, 2, None, None)])
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "movies.csv").write_text("movieId,genres,title\n1,Drama,A\n")
+def test_columns_are_found_by_their_header_names(spark, tmp_path):
+    lines = ["Fare,PassengerId,Survived,Pclass,Deck,Sex,Age,Embarked", '7.5,4,0,3,"A, aft",m,22,V']
+    (tmp_path / "passengers.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    assert catalog.PASSENGERS.read(spark, str(tmp_path)).collect() == [(4, "0", "3", None, "m", "22", "7.5", None, "V")]
+
+
+def test_a_header_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text("movieId,genres\n1,Drama\n")
+    with pytest.raises(ValueError, match="lacks title"):
+        catalog.MOVIES.read(spark, str(tmp_path))
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    folder = tmp_path / "movies.csv"
+    folder.mkdir()
+    (folder / "a").write_text("movieId,title,genres\n1,A,Drama\n")
+    (folder / "b").write_text("movieId,genres,title\n2,Drama,B\n")
     with pytest.raises(Exception, match="header does not conform"):
         catalog.MOVIES.read(spark, str(tmp_path)).collect()
 

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fitmill.frames import small_table
@@ -16,6 +17,8 @@ def test_a_log_ignores_unfinished_attempts_and_replays(spark, output_dir):
     log.append(0, small_table(spark, [(1, 100)], SCHEMA))
     small_table(spark, [(1, 1000)], SCHEMA).write.parquet(f"{output_dir}/0000000001/unfinished")
     assert log.read().collect() == log.read_latest().collect() == [(1, 1)]
+    with pytest.raises(FileNotFoundError):
+        log.read([0, 1])
     log.append(1, small_table(spark, [(2, 2)], SCHEMA))
     assert sorted(log.read().collect()) == [(1, 1), (2, 2)] and log.read_latest().collect() == [(2, 2)]
 
