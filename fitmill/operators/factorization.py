@@ -7,6 +7,7 @@ table too large, the same equations are summed by an ordinary aggregation, which
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -150,35 +151,12 @@ class Feedback:
     ) -> list[FactorModel]:
         # A key without a preferred entry has the zero vector and so no effect on the other side. It also has no
         # penalty, which can make its equations singular; it is therefore left out of the fit.
-        indexed = entries
         for side, name in ((users, "_user"), (items, "_item")):
-            indexed = replace(side, table=side.table.where("preferred")).attach(indexed, "index", name)
-        indexed = indexed.select(F.col("_user").cast("int"), F.col("_item").cast("int"), self.value)
-        n_blocks = task_count(entries.count(), ROWS_PER_BLOCK)
-
-        def restore_ids(side: KeyedTable, factors: DataFrame, rank: int) -> KeyedTable:
-            vector = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), rank))
-            table = side.table.join(factors.withColumnRenamed("id", "index"), "index", "left")
-            table = table.select(side.key, "n_rows", vector.alias("factors")).repartition(n_blocks, side.key)
-            return replace(side, table=materialize(table), width=rank)
-
-        def fit(settings: AlsSettings) -> FactorModel:
-            model = ALS(
-                userCol="_user",
-                itemCol="_item",
-                ratingCol=self.value,
-                rank=settings.rank,
-                maxIter=settings.iterations,
-                regParam=settings.regularisation,
-                implicitPrefs=settings.implicit,
-                numUserBlocks=n_blocks,
-                numItemBlocks=n_blocks,
-                seed=settings.seed,
-            ).fit(indexed)
-            sides = [(users, model.userFactors), (items, model.itemFactors)]
-            return FactorModel(*concurrently(entries.sparkSession, lambda s: restore_ids(*s, settings.rank), sides))
-
-        return concurrently(entries.sparkSession, fit, grid)
+            entries = replace(side, table=side.table.where("preferred")).attach(entries, "index", name)
+        indexed = entries.select(F.col("_user").cast("int"), F.col("_item").cast("int"), self.value)
+        with cached(indexed.toDF("user", "item", "rating")) as ratings:
+            n_blocks = task_count(ratings.count(), ROWS_PER_BLOCK)
+            return concurrently(entries.sparkSession, partial(_fit_with_spark, ratings, users, items, n_blocks), grid)
 
     def _fit_by_sums(
         self, entries: DataFrame, users: KeyedTable, items: KeyedTable, grid: Sequence[AlsSettings]
@@ -209,6 +187,29 @@ def _vector_schema(key: str) -> str:
     return f"`{key}` bigint, n_rows bigint, factors array<double>"
 
 
+def _fit_with_spark(
+    ratings: DataFrame, users: KeyedTable, items: KeyedTable, n_blocks: int, settings: AlsSettings
+) -> FactorModel:
+    model = ALS(
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularisation,
+        implicitPrefs=settings.implicit,
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
+        seed=settings.seed,
+    ).fit(ratings)
+
+    def with_ids(side: KeyedTable) -> KeyedTable:
+        factors = model.userFactors if side is users else model.itemFactors
+        vector = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), settings.rank))
+        table = side.table.join(factors.withColumnRenamed("id", "index"), "index", "left")
+        table = table.select(side.key, "n_rows", vector.alias("factors")).repartition(n_blocks, side.key)
+        return replace(side, table=materialize(table), width=settings.rank)
+
+    return FactorModel(*concurrently(ratings.sparkSession, with_ids, [users, items]))
+
+
 def _random_start(side: KeyedTable, settings: AlsSettings) -> KeyedTable:
     """Vectors that are a function of the id and the seed alone."""
     draws = [uniform([side.key], f"factor {i}", settings.seed) / settings.rank**0.5 for i in range(settings.rank)]

@@ -17,6 +17,7 @@ from fitmill.runtime import cached, materialize, scratch_folder, training_layout
 NODE_SCHEMA = "node_id int, feature int, threshold double, n_rows bigint, gini double, prediction int"
 # Deeper trees make expressions that Spark can no longer compile.
 MAX_DEPTH = 10
+# Impurities this close differ only by floating-point noise.
 GINI_TIE = 1e-12
 
 
@@ -105,9 +106,11 @@ def fit_tree(rows: DataFrame, key: str, label: str, n_classes: int, settings: Tr
     examples = training_layout(rows.select(key, label, "features"), [key], n_rows).select(
         as_nominal(F.col(label), "label", max(n_classes, 2)), array_to_vector("features").alias("features")
     )
+    estimator = DecisionTreeClassifier(
+        maxDepth=settings.max_depth, maxBins=settings.max_bins, minInfoGain=GINI_TIE, seed=SEED
+    )
     with cached(examples):
-        model = DecisionTreeClassifier(maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=SEED).fit(examples)
-    return Tree(_rules_of(rows.sparkSession, model))
+        return Tree(_rules_of(rows.sparkSession, estimator.fit(examples)))
 
 
 def _rules_of(spark: SparkSession, model: DecisionTreeClassificationModel) -> Iterator[Node]:

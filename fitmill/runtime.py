@@ -56,6 +56,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out to all cores if it would leave most of them idle. Larger scans are left as they are."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, key) if rows.rdd.getNumPartitions() < n_cores // 2 else rows
+
+
 def task_count(n_rows: int, rows_per_task: int) -> int:
     """A partition count that depends on the data alone, so that seeded fits agree between clusters."""
     return min(MIN_TASKS * max(1, math.ceil(n_rows / (MIN_TASKS * rows_per_task))), MAX_TASKS)

@@ -65,7 +65,7 @@ class Dataset:
 
     def path(self, data_dir: str, form: str = PARQUET) -> str:
         """Where the given form of this dataset lies."""
-        return f"{data_dir.rstrip('/')}/{self.name}.{form}"
+        return f"{data_dir}/{self.name}.{form}"
 
     def _find_form(self, spark: SparkSession, data_dir: str) -> str:
         forms = [PARQUET, *self.layouts]

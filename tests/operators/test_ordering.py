@@ -37,6 +37,16 @@ def test_row_numbers_follow_the_order_and_spread_a_mass_of_copies(skewed):
     assert numbered.task.value_counts().max() <= 1200
 
 
+def test_row_numbers_survive_the_loss_of_all_that_executors_hold(spark, skewed):
+    numbered = with_row_number(skewed, ["key"])
+    before = numbered.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    assert numbered.collect() == before
+
+
 def test_no_rows(skewed):
     nothing = skewed.where(F.col("id") < 0)
     assert with_row_number(nothing, ["id"]).count() == with_rank(nothing, ["key"], ["id"]).count() == 0
