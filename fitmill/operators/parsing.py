@@ -54,7 +54,7 @@ def parse_sparse_lines(lines: DataFrame, n_features: int, classes: Sequence[int]
     """The valid LIBSVM lines (`label index:value ...`), with their `label` and dense `features` added.
 
     Indices start at 1 and must strictly ascend; omitted features are 0. Spark's own reader for this format fails
-    on the first bad line and cannot carry a key.
+    on the first bad line and cannot carry a key. This one suits up to a few hundred features.
     """
     # Offering each index once, in order, checks a line and finds each feature's place at the same time.
     entries = "".join(f"(?: ++0*+{index}:({NUMBER_PATTERN}))?+" for index in range(1, n_features + 1))

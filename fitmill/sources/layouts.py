@@ -12,6 +12,8 @@ MAX_RECORDS_PER_FILE = 500_000
 LINE_BREAKS = "\r\n"
 # Unicode reserves this character for internal use, so it can fill options that Spark offers no way to turn off.
 _UNUSED = chr(0xFDD0)
+# Left unset, the last option makes the parser swallow a NUL character next to a quote.
+_DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -29,7 +31,7 @@ class Delimited:
     """Fields separated by `separator`, in UTF-8. Null is an empty field, and spaces are always kept.
 
     Attributes:
-        header: Whether each file starts with the field names. Columns are then found by name, whatever its case and
+        header: Whether each file starts with the field names. Columns are then found by name, ignoring case and
             punctuation, and other fields are ignored. Only streams must have exactly the declared fields.
         header_names: The header's name for each column that it spells differently.
         optional: The columns that a header may lack; they are then null.
@@ -96,7 +98,7 @@ class Delimited:
 
     def _shared_options(self) -> dict[str, str | bool]:
         options = {"sep": self.separator, "header": self.header, "encoding": "UTF-8"}
-        options |= {"quote": '"', "escape": '"'} if self.quoted else {"quote": _UNUSED}
+        options |= _DOUBLED_QUOTES if self.quoted else {"quote": _UNUSED}
         if self.line_end:
             options["lineSep"] = self.line_end
         return options

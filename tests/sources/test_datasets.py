@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -43,6 +44,29 @@ def test_export_loses_only_what_the_layout_cannot_hold(
     assert_same_rows(loaded.collect(), [tuple(map(as_written, row)) for row in table.collect()])
 
 
+@pytest.mark.parametrize(
+    "dataset, form, more_characters",
+    [
+        (catalog.MOVIES, "csv", ":\t\r\n"),
+        (catalog.CENSUS, "numbered.csv", ":\t\r\n"),
+        (catalog.RATINGS, "csv", ":\t"),
+        (catalog.RATINGS, "dat", "\t"),
+        (catalog.ARTISTS, "tsv", ":"),
+    ],
+    ids=lambda value: getattr(value, "name", None),
+)
+def test_random_punctuation_comes_back_unchanged(spark, output_dir, dataset, form, more_characters):
+    # The text is deliberate garbage, made up for this test.
+    draw, characters = random.Random(0), "\"\",, \\'#a\0\U0001f600" + more_characters
+
+    def field(kind, number):
+        return "".join(draw.choices(characters, k=draw.choice([1, 2, 3, 5, 130]))) if kind == "string" else number
+
+    rows = [tuple(field(kind, number) for kind in dataset.columns.values()) for number in range(5000)]
+    dataset.export(small_table(spark, rows, dataset.schema.toDDL()), output_dir, form)
+    assert sorted(dataset.read(spark, output_dir).collect()) == rows
+
+
 def test_plain_lines_are_numbered_across_files_and_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "200")
     configure("spark.sql.files.openCostInBytes", "0")
