@@ -127,8 +127,9 @@ def wine_tree_from_sparse_file(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def wine_tree_indexed_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the first field as a text label, number the labels by frequency and grow a depth-3 tree on 80%.
+    """Grow a depth-3 tree on 80% of the samples, with their text labels numbered by frequency.
 
+    The headerless files are read by position: the first field, exactly as written, is the label.
     Also stores the `labels` with their numbers, the tree's `rules` and `tree_size`, and the held-out weighted F1.
     """
     outputs = Outputs(spark, output_dir)
