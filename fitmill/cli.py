@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +29,15 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "fitmill") -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's own docstring."""
-    parser = argparse.ArgumentParser(prog="fitmill", description="Machine learning on tables with Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job with Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="the data folder")
         command.add_argument("--output", required=True, help="a new folder, or the one from which a stream resumes")
         command.add_argument("--show", type=int, default=10, help="rows to print of each table (default: 10)")
@@ -55,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, make sure that its result is stored, and print the start of every table it left."""
-    job, outputs = JOBS[arguments.job], Outputs(spark, arguments.output)
+    job, outputs = arguments.function, Outputs(spark, arguments.output)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, outputs.folder, **options)
@@ -75,9 +76,9 @@ def _stored_tables(spark: SparkSession, outputs: Outputs) -> dict[str, DataFrame
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "fitmill") -> None:
     """The program's entry point."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    run(build_session(f"fitmill {arguments.job}"), arguments)
+    run(build_session(f"{program} {arguments.job}"), arguments)

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` as a full URI, which means the same on every machine and to other libraries."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     system, location = _resolve(spark, path)

@@ -29,6 +29,14 @@ def stack(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (table.select(F.lit(label).alias(name), "*") for label, table in tables.items()))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of `rows`, whatever their case."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for an expression that is slow or long.
 

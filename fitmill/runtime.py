@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -47,6 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and free the shuffle files that this took.
+
+    Unlike a checkpoint, the table is compressed and its readers skip the columns that they do not need.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that reads them several times."""
@@ -59,7 +84,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a scan out to all cores if it would leave most of them idle. Larger scans are left as they are."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, key) if rows.rdd.getNumPartitions() < n_cores // 2 else rows
+    return rows.repartition(n_cores, key) if rows.rdd.getNumPartitions() <= n_cores // 2 else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
+    """Enough hash buckets for each to hold about `per_bucket` of `amount` at most, and for all cores to get some."""
+    return max(math.ceil(amount / per_bucket), 2 * spark.sparkContext.defaultParallelism)
 
 
 def task_count(n_rows: int, rows_per_task: int) -> int:

@@ -55,11 +55,18 @@ def as_on_a_cluster(configure):
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory):
+def sample_dir():
+    """The folder of sample tables at the chosen scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def tables(sample_dir, tmp_path_factory):
     """A data folder with the sample tables and some very awkward rows."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.001")
     folder = tmp_path_factory.mktemp("tables")
-    copy_with_awkward_rows(source, folder)
+    copy_with_awkward_rows(sample_dir, folder)
     return str(folder)
 
 
