@@ -9,18 +9,19 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from fitmill import filesystem
-from fitmill.plans import artists, autos, census, movies, passengers, plays, quality, ratings, rides, wine
+from fitmill.plans import artists, autos, census, movies, own_tables, passengers, plays, quality, ratings, rides, wine
 from fitmill.session import build_session
 from fitmill.sources.outputs import Outputs
-from fitmill.streaming import feedback, monitoring, scoring
+from fitmill.streaming import feedback, monitoring, scoring, tastes
+from fitmill.workflows.specifications import specified_job
 
 Job = Callable[..., DataFrame]
 
-BATCH_MODULES = (wine, census, autos, passengers, rides, ratings, plays, quality, movies, artists)
-STREAMING_MODULES = (feedback, scoring, monitoring)
+BATCH_MODULES = (wine, census, autos, passengers, rides, ratings, plays, quality, movies, artists, own_tables)
+STREAMING_MODULES = (feedback, scoring, monitoring, tastes)
 JOBS: dict[str, Job] = {
     name: getattr(module, name) for module in (*BATCH_MODULES, *STREAMING_MODULES) for name in module.__all__
-}
+} | {"specified_job": specified_job}
 SHOWN_WIDTH = 60
 
 

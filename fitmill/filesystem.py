@@ -6,32 +6,33 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, which means the same on every machine and to other libraries."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether an existing `path` is a single file rather than a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getFileStatus(location).isFile()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside `folder`; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -39,19 +40,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write a small document to a new file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(json.dumps(document, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
     """Read a small document."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())

@@ -26,10 +26,17 @@ class Required:
 
     def complete_rows(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The complete records: their numbers as doubles, their texts and the `keep` columns, in table order."""
+        return self._typed(raw.where(self.is_met()), keep)
+
+    def checked_rows(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like `complete_rows`, but all records stay, and `is_complete` tells which of them may be used."""
+        return self._typed(raw.withColumn("is_complete", self.is_met()), [*keep, "is_complete"])
+
+    def _typed(self, raw: DataFrame, keep: Sequence[str]) -> DataFrame:
         wanted = {*self.numbers, *self.texts, *keep}
-        # The default is never used. It declares the columns non-null, which spares later steps their null checks.
+        # No complete record gets the default. It declares the columns non-null, which spares later null checks.
         numbers = {name: F.coalesce(F.col(name).try_cast("double"), F.lit(0.0)) for name in self.numbers}
-        return raw.where(self.is_met()).select([name for name in raw.columns if name in wanted]).withColumns(numbers)
+        return raw.select([name for name in raw.columns if name in wanted]).withColumns(numbers)
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
         """One row: `n_raw`, `n_complete` and `n_dropped`."""

@@ -2,17 +2,19 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from fitmill.frames import collect_at_most, small_table
 from fitmill.functions.batches import squared_distances, stack_columns, to_lists
 from fitmill.functions.vectors import constant_array, squared_distance
 from fitmill.operators.metrics import weighted_mean
+from fitmill.operators.silhouettes import point_silhouettes
 from fitmill.runtime import cached, concurrently, materialize, training_layout
 
 MAX_ITERATIONS = 20
@@ -61,11 +63,21 @@ def fit_kmeans(rows: DataFrame, columns: Sequence[str], k: int, seed: int) -> Ce
     return _fit_with_spark(_distinct_points(rows, columns), columns, [k], seed, MAX_ITERATIONS)[0]
 
 
-def fit_kmeans_each(rows: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int) -> list[Centers]:
-    """Run k-means for each number of clusters. Spark picks the starts; then all runs share each pass."""
+class ScoredCenters(NamedTuple):
+    """A clustering with its rows' summed squared distances and mean silhouette, which needs two clusters."""
+
+    centers: Centers
+    cost: float = 0.0
+    silhouette: float | None = None
+
+
+def sweep_kmeans(
+    rows: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int
+) -> list[ScoredCenters]:
+    """Run and score k-means for each number of clusters. Spark picks the starts; then all runs share each pass."""
     with cached(_distinct_points(rows, columns)) as points:
         starts = _fit_with_spark(points, columns, cluster_counts, seed, n_iterations=1)
-        return _iterate(points, starts, MAX_ITERATIONS - 1, keep_empty=True)
+        return _score_each(points, _iterate(points, starts, MAX_ITERATIONS - 1, keep_empty=True))
 
 
 def refine_clusters(rows: DataFrame, columns: Sequence[str], start: Column, n_moves: int = MAX_ITERATIONS) -> Centers:
@@ -110,14 +122,15 @@ def _iterate(points: DataFrame, starts: Sequence[Centers], n_iterations: int, ke
         if not moving:
             break
         earlier = {run: runs[run] for run in moving}
-        for run, means in _cluster_means(points, earlier).items():
+        for run, clusters in _summarise_clusters(points, earlier).items():
+            means = {cluster.cluster: cluster.mean for cluster in clusters}
             runs[run] = replace(runs[run], points=runs[run].points | means if keep_empty else means)
         moving = [run for run in moving if runs[run] != earlier[run]]
     return runs
 
 
-def _cluster_means(points: DataFrame, runs: Mapping[int, Centers]) -> dict[int, dict[int, list[float]]]:
-    """Per run and non-empty cluster, the mean of the points nearest to its centre.
+def _summarise_clusters(points: DataFrame, runs: Mapping[int, Centers]) -> dict[int, list[Row]]:
+    """Per run and non-empty `cluster`, the `weight`, `mean` and `cost` of the points nearest to its centre.
 
     In NumPy the centres are data. As an expression they would be compiled anew in every iteration.
     """
@@ -125,18 +138,45 @@ def _cluster_means(points: DataFrame, runs: Mapping[int, Centers]) -> dict[int,
     arrays = {run: centers.as_arrays() for run, centers in runs.items()}
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {run: np.zeros((1 + len(columns), len(clusters))) for run, (clusters, _) in arrays.items()}
+        sums = {run: np.zeros((2 + len(columns), len(clusters))) for run, (clusters, _) in arrays.items()}
         for batch in batches:
             values, weights = stack_columns(batch, columns), batch["weight"].to_numpy()
             amounts = np.vstack([weights, values.T * weights])
             for run, (clusters, centers) in arrays.items():
-                nearest = squared_distances(values, centers).argmin(axis=1)
-                sums[run] += [np.bincount(nearest, amount, len(clusters)) for amount in amounts]
+                distances = squared_distances(values, centers)
+                nearest, costs = distances.argmin(axis=1), distances.min(axis=1) * weights
+                sums[run] += [np.bincount(nearest, amount, len(clusters)) for amount in (costs, *amounts)]
         for run, (clusters, _) in arrays.items():
-            keys = {"run": np.full_like(clusters, run), "cluster": clusters}
-            yield pa.record_batch({**keys, "weight": sums[run][0], "sums": to_lists(sums[run][1:].T)})
+            keys, (costs, weights) = {"run": np.full_like(clusters, run), "cluster": clusters}, sums[run][:2]
+            yield pa.record_batch({**keys, "cost": costs, "weight": weights, "sums": to_lists(sums[run][2:].T)})
 
-    partials = points.mapInArrow(partial_sums, "run int, cluster int, weight double, sums array<double>")
+    partials = points.mapInArrow(partial_sums, "run int, cluster int, cost double, weight double, sums array<double>")
     mean = ", ".join(f"sum(sums[{place}]) / sum(weight)" for place in range(len(columns)))
-    means = partials.where("weight > 0").groupBy("run", "cluster").agg(F.expr(f"array({mean})")).collect()
-    return {run: {cluster: center for owner, cluster, center in means if owner == run} for run in runs}
+    totals = [F.expr(f"array({mean}) AS mean"), *(F.sum(name).alias(name) for name in ("weight", "cost"))]
+    clusters = sorted(partials.where("weight > 0").groupBy("run", "cluster").agg(*totals).collect())
+    return {run: [cluster for cluster in clusters if cluster.run == run] for run in runs}
+
+
+def _score_each(points: DataFrame, runs: Sequence[Centers]) -> list[ScoredCenters]:
+    """Score all runs in two passes over the distinct points."""
+    if not runs or not runs[0].points:
+        return [ScoredCenters(centers) for centers in runs]
+    columns, summaries = runs[0].columns, _summarise_clusters(points, dict(enumerate(runs)))
+    shapes = {}
+    for run, clusters in summaries.items():
+        centers = np.array([runs[run].points[cluster.cluster] for cluster in clusters])
+        means, weights, costs = (np.array([cluster[name] for cluster in clusters]) for name in ("mean", "weight", "cost"))
+        if len(clusters) > 1:
+            shapes[run] = centers, means, weights, (costs / weights - np.square(means - centers).sum(axis=1)).clip(0)
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = stack_columns(batch, columns)
+            for run, (centers, means, weights, variances) in shapes.items():
+                own = squared_distances(values, centers).argmin(axis=1)
+                scores = point_silhouettes(squared_distances(values, means) + variances, own, weights[own])
+                yield pa.record_batch({"run": [run], "share": [scores @ batch["weight"].to_numpy() / weights.sum()]})
+
+    silhouettes = dict(points.mapInArrow(partial_sums, "run bigint, share double").groupBy("run").sum("share").collect())
+    costs = (sum(cluster.cost for cluster in clusters) for clusters in summaries.values())
+    return [ScoredCenters(runs[run], cost, silhouettes.get(run)) for run, cost in enumerate(costs)]

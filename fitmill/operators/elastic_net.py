@@ -7,7 +7,7 @@ The objective is that of Spark's `LinearRegression`, with s and t the deviations
 Spark's estimator reads the rows for every model that it fits. Here any number of models share one pass.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
@@ -19,10 +19,15 @@ from pyspark.sql import Column, DataFrame
 from fitmill.functions.batches import to_lists
 from fitmill.functions.vectors import weighted_sum
 from fitmill.operators.moments import Moments, from_batches, moments_by_key
+from fitmill.operators.sparse_moments import SparseMoments
 
 TOLERANCE = 1e-11
-# Added to the diagonal of each Newton system, which overlapping indicators would otherwise make singular.
+# Added to the curvature, which overlapping indicators would otherwise make 0 in some directions.
 DAMPING = 1e-10
+MAX_CONJUGATE_STEPS = 1000
+
+# The product of a matrix and a vector.
+Product = Callable[[np.ndarray], np.ndarray]
 
 
 class Errors(NamedTuple):
@@ -44,14 +49,13 @@ class LinearFit:
         """The prediction from the named columns, one per coefficient."""
         return weighted_sum(features, self.coefficients, self.intercept)
 
-    def errors(self, moments: Moments) -> Errors:
+    def errors(self, moments: Moments | SparseMoments) -> Errors:
         """The errors over the rows that `moments` summarises, whether or not the model was fitted on them."""
         if not moments.n_rows:
             return Errors(None, None)
-        residual = np.append(1.0, -self.coefficients)
-        covariance = moments.covariance
-        mse = max(residual @ covariance @ residual, 0.0) + (residual @ moments.mean - self.intercept) ** 2
-        return Errors(float(np.sqrt(mse)), float(1 - mse / covariance[0, 0]) if covariance[0, 0] else None)
+        residual, variance = np.append(1.0, -self.coefficients), moments.deviation[0] ** 2
+        mse = max(residual @ moments.covariance_times(residual), 0.0) + (residual @ moments.mean - self.intercept) ** 2
+        return Errors(float(np.sqrt(mse)), float(1 - mse / variance) if variance else None)
 
 
 @dataclass(frozen=True)
@@ -62,22 +66,29 @@ class ElasticNet:
     strength: float = 1.0
     l1_ratio: float = 0.8
 
-    def solve(self, moments: Moments) -> LinearFit:
+    def __post_init__(self):
+        if self.max_iter < 1 or not 0 <= self.strength < np.inf or not 0 <= self.l1_ratio <= 1:
+            raise ValueError("max_iter must be positive, strength not negative, and l1_ratio from 0 to 1")
+
+    def solve(self, moments: Moments | SparseMoments) -> LinearFit:
         """The model that minimises the objective. Constant features get 0; all do if the label is constant."""
         deviation = moments.deviation
         coefficients, n_iterations = np.zeros(len(deviation) - 1), 0
-        varying = np.flatnonzero(deviation)
-        if deviation[0] and len(varying) > 1:
-            scale = deviation[varying]
-            correlation = moments.select(varying).covariance / np.outer(scale, scale)
-            penalty = self.strength / scale[0]
-            gram = correlation[1:, 1:] + penalty * (1 - self.l1_ratio) * np.eye(len(varying) - 1)
-            standardised, n_iterations = _minimise(gram, correlation[0, 1:], penalty * self.l1_ratio, self.max_iter)
-            coefficients[varying[1:] - 1] = standardised * scale[0] / scale[1:]
+        if deviation[0] and deviation[1:].any():
+            scale = np.divide(1, deviation, out=np.zeros(len(deviation)), where=deviation > 0)
+            l1, l2 = self.strength * scale[0] * np.array([self.l1_ratio, 1 - self.l1_ratio])
+
+            def correlate(of_label: float, weights: np.ndarray) -> np.ndarray:
+                return (scale * moments.covariance_times(scale * np.concatenate([[of_label], weights])))[1:]
+
+            standardised, n_iterations = _minimise(
+                lambda weights: correlate(0, weights) + l2 * weights, correlate(1, coefficients), l1, self.max_iter
+            )
+            coefficients = standardised * deviation[0] * scale[1:]
         return LinearFit(float(moments.mean[0] - coefficients @ moments.mean[1:]), coefficients, n_iterations)
 
 
-def solve_each(moments: Moments, grid: Sequence[ElasticNet]) -> list[LinearFit]:
+def solve_each(moments: Moments | SparseMoments, grid: Sequence[ElasticNet]) -> list[LinearFit]:
     """One model per setting. Settings that differ only in a limit on iterations that is never reached share theirs."""
     highest_limit = max(settings.max_iter for settings in grid)
     solve = cache(lambda settings: settings.solve(moments))
@@ -88,46 +99,48 @@ def solve_each(moments: Moments, grid: Sequence[ElasticNet]) -> list[LinearFit]:
     ]
 
 
-def _minimise(gram: np.ndarray, target: np.ndarray, l1: float, max_iter: int) -> tuple[np.ndarray, int]:
+def _minimise(gram: Product, target: np.ndarray, l1: float, max_iter: int) -> tuple[np.ndarray, int]:
     """Minimise `w'Gw / 2 - target'w + l1 * sum|w|`, and count the iterations.
 
-    An iteration is a sweep of coordinate descent, which picks the non-zero weights, and then Newton steps on
-    those. Sweeps alone would need thousands of iterations on features that overlap.
+    An iteration gives a sign to every weight that is non-zero or is pulled away from 0. With signs fixed the objective
+    is a quadratic, which conjugate gradients minimise. Only products with G are needed, so it may be sparse and huge.
     """
     weights = np.zeros(len(target))
     for n_done in range(max_iter):
-        pull = target - gram @ weights
-        unexplained = np.where(weights != 0, np.abs(pull - l1 * np.sign(weights)), np.abs(pull) - l1)
-        if not unexplained.max() > TOLERANCE:
+        pull = target - gram(weights)
+        signs = np.where(weights != 0, np.sign(weights), np.sign(pull) * (np.abs(pull) > l1))
+        if not np.abs((pull - l1 * signs) * signs).max() > TOLERANCE:
             return weights, n_done
-        for j in np.flatnonzero(unexplained > TOLERANCE):
-            free = pull[j] + gram[j, j] * weights[j]
-            shrunk = (free - min(max(free, -l1), l1)) / gram[j, j]
-            pull -= gram[j] * (shrunk - weights[j])
-            weights[j] = shrunk
-        while _newton_step(gram, target, l1, weights):
+        while _descend(gram, target, l1, weights, signs):
             pass
     return weights, max_iter
 
 
-def _newton_step(gram: np.ndarray, target: np.ndarray, l1: float, weights: np.ndarray) -> bool:
-    """Move the non-zero `weights` towards their optimum without changing a sign. True if some stopped at 0."""
-    active = np.flatnonzero(weights)
-    block, current = gram[np.ix_(active, active)], weights[active]
-    linear = target[active] - l1 * np.sign(current)
-    step = np.linalg.solve(block + DAMPING * np.eye(len(active)), linear - block @ current)
-    crossing = current * (current + step) < 0
-    if not l1 or not crossing.any():
-        weights[active] += step
-        return False
-    # Try stopping wherever a weight reaches 0, with all that got there earlier held at 0.
-    reaches_zero = np.full(len(active), np.inf)
-    reaches_zero[crossing] = -current[crossing] / step[crossing]
-    lengths = np.append(reaches_zero[crossing], 1.0)[:, None]
-    trials = np.where(lengths >= reaches_zero, 0.0, current + lengths * step)
-    objectives = ((trials @ block / 2 - linear) * trials).sum(axis=1)
-    weights[active] = trials[objectives.argmin()]
-    return True
+def _descend(gram: Product, target: np.ndarray, l1: float, weights: np.ndarray, signs: np.ndarray) -> bool:
+    """Move the `weights` that have `signs` towards their optimum. True if some stopped at 0 and lost their sign."""
+    free, linear = (signs != 0) | (l1 == 0), target - l1 * signs
+    residual = (linear - gram(weights)) * free
+    direction, size = residual.copy(), residual @ residual
+    for _ in range(MAX_CONJUGATE_STEPS):
+        if not size > (TOLERANCE / 10) ** 2:
+            break
+        bent = gram(direction) * free + DAMPING * direction
+        length = size / (direction @ bent)
+        crossing = signs * (weights + length * direction) < 0
+        if l1 and crossing.any():
+            # Try stopping where the 1st, 4th, 16th ... weight reaches 0, with all that got there earlier held at 0.
+            reaches_zero = np.divide(-weights, direction, out=np.full(len(weights), np.inf), where=crossing)
+            stops = np.sort(reaches_zero[crossing])
+            stops = [*stops[4 ** np.arange((len(stops).bit_length() + 1) // 2) - 1], length]
+            trials = (np.where(stop >= reaches_zero, 0.0, weights + stop * direction) for stop in stops)
+            weights[:] = min(trials, key=lambda trial: (gram(trial - weights) / 2 - residual) @ (trial - weights))
+            signs[crossing & (weights == 0)] = 0
+            return True
+        weights += length * direction
+        residual -= length * bent
+        size, earlier_size = residual @ residual, size
+        direction = residual + size / earlier_size * direction
+    return False
 
 
 def fit_per_key(rows: DataFrame, key: str, label: str, features: Sequence[str], settings: ElasticNet) -> DataFrame:

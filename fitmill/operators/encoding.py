@@ -50,6 +50,8 @@ class Vocabulary:
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Count the non-null values of all `columns` in one aggregation."""
+        if not columns:
+            return cls(small_table(rows.sparkSession, [], VOCABULARY_SCHEMA), {}, {})
         values = rows.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
         return cls._from_counts(values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows")), columns)
 
@@ -180,6 +182,10 @@ class Encoding:
 
     def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
         """Add the vector in the type that Spark's estimators take."""
+        return self.assemble(self.index(rows), name).select(*rows.columns, name)
+
+    def assemble(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like `with_vector`, for rows that are already indexed."""
         widths = {feature: width for feature in self.features if (width := self.block_width(feature))}
         blocks = {feature: f"_{feature}_block" for feature in widths if feature in self.categories}
         # Every value without a slot gets the number after the block's last, which the encoder leaves all zero.
@@ -188,7 +194,7 @@ class Encoding:
             as_nominal(F.get("_positions", place), f"{block}_position", widths[feature] + 1)
             for place, (feature, block) in enumerate(blocks.items())
         ]
-        indexed = with_costly_column(self.index(rows), "_positions", positions).select(*rows.columns, *declared)
+        indexed = with_costly_column(rows, "_positions", positions).select(*rows.columns, *declared)
         encoder = OneHotEncoder(
             inputCols=[f"{block}_position" for block in blocks.values()], outputCols=list(blocks.values())
         )

@@ -1,49 +1,27 @@
 """Factorise explicit or implicit feedback into user and item vectors by alternating least squares.
 
-Spark's `ALS` does the work where it can. It takes 32-bit ids, so 64-bit ids are numbered for it and restored
-afterwards. It also holds all feedback on one user or item in one task. Where a key is too frequent for that, or the
-table too large, the same equations are summed by an ordinary aggregation, which has neither limit.
+Spark's `ALS` solves the same equations, but takes 32-bit ids, works in single precision and holds all feedback on one
+user or item in one task. The solver here has none of those limits, and is the only one at every size.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
-from fitmill.frames import stack
+from fitmill.frames import small_table, stack
 from fitmill.functions.batches import to_lists, to_matrix
-from fitmill.functions.sampling import SEED, uniform
 from fitmill.functions.vectors import dot
-from fitmill.operators.lookups import KeyedTable
-from fitmill.operators.metrics import total
-from fitmill.operators.ordering import with_row_number
+from fitmill.operators.least_squares import AMOUNTS, MESSAGE_SCHEMA, AlsSettings, Kind, Step, solve_equations
+from fitmill.operators.lookups import KeyedTable, frequent_keys
 from fitmill.runtime import cached, concurrently, materialize, task_count
+from fitmill.sources.versions import Versions
 
-ROWS_PER_BLOCK = 2_000_000
-# Spark's ALS keeps a buffer for every pair of blocks in each task.
-MAX_BLOCKS = 512
-
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """How to factorise. Each iteration solves the items and then the users.
-
-    Attributes:
-        regularisation: The penalty on a vector's squared length, per rating or per preferred entry.
-        implicit: Whether a value v means preference 1 if positive, else 0, with confidence 1 + |v| (Hu, Koren and
-            Volinsky, 2008). Pairs without feedback then have preference 0 with confidence 1.
-    """
-
-    regularisation: float = 0.1
-    rank: int = 10
-    iterations: int = 5
-    implicit: bool = False
-    seed: int = SEED
+ROWS_PER_BLOCK = 500_000
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -72,8 +50,8 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
-        """Read a saved model."""
-        sides = {}
+        """Read a saved model, or the latest of the versions that were published at `path`."""
+        path, sides = Versions(spark, path).latest() or path, {}
         for name, shape in filesystem.read_json(spark, f"{path}/shapes.json").items():
             table = spark.read.schema(_vector_schema(shape["key"])).parquet(f"{path}/{name}")
             sides[name] = KeyedTable(table=table, **shape)
@@ -112,137 +90,81 @@ class Feedback:
         return self.fit_each(rows, [settings])[0]
 
     def fit_each(self, rows: DataFrame, grid: Sequence[AlsSettings]) -> list[FactorModel]:
-        """Fit one model per setting, preparing the rows only once."""
+        """Fit one model per setting. The rows are shuffled once; after that, only vectors and sums travel."""
         if len({settings.implicit for settings in grid}) != 1:
             raise ValueError("The settings must all be explicit or all be implicit")
-        preferred = F.col(self.value) > 0 if grid[0].implicit else F.lit(True)
-        ids = [F.col(name).cast("bigint") for name in (self.user, self.item)]
-        with cached(rows.select(*ids, F.col(self.value).cast("double"), preferred.alias("preferred"))) as entries:
-            users, items, fits_blocks = self._number_keys(entries)
-            fit = self._fit_in_blocks if fits_blocks else self._fit_by_sums
-            return fit(entries, users, items, grid)
-
-    def _number_keys(self, entries: DataFrame) -> tuple[KeyedTable, KeyedTable, bool]:
-        """Give each user and item an `index`, and tell whether Spark's ALS can hold the feedback."""
-        sides = (F.struct(F.lit(name).alias("side"), F.col(name).alias("id")) for name in (self.user, self.item))
-        counts = (
-            entries.select(F.inline(F.array(*sides)), "preferred")
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("n_rows"), F.bool_or("preferred").alias("preferred"))
-        )
-        # Indices are dealt to blocks in turn, so numbering by frequency balances the blocks.
-        keys = with_row_number(counts, ["side", "n_rows", "id"], "index")
-        is_user = F.col("side") == self.user
-        n_users, n_items, n_rows, n_too_frequent, any_preferred = keys.agg(
-            F.count_if(is_user),
-            F.count_if(~is_user),
-            total(F.when(is_user, F.col("n_rows"))),
-            F.count_if(F.col("n_rows") > ROWS_PER_BLOCK),
-            F.bool_or("preferred"),
-        ).first()
+        with cached(self._entries(rows, grid[0].implicit)) as entries:
+            n_blocks = task_count(entries.count(), ROWS_PER_BLOCK)
+            at_users, at_items = self._deal_out(entries, n_blocks)
+            with cached(at_users), cached(at_items):
+                # Spark learns a cache's partitioning only when it fills it.
+                concurrently(rows.sparkSession, lambda blocks: blocks.count(), [at_users, at_items])
+                return concurrently(rows.sparkSession, partial(self._alternate, at_users, at_items, n_blocks), grid)
+
+    def fit_users(self, rows: DataFrame, items: KeyedTable, regularisation: float) -> DataFrame:
+        """The `n_rows` and best `factors` of each user, for ratings of items whose vectors stay as they are."""
+        settings, factors = AlsSettings(regularisation, items.width), [f"factors[{i}]" for i in range(items.width)]
+        terms = ["n_rows", "n_preferred", *(f"target * {factor}" for factor in factors)]
+        terms += [f"{one} * {other}" for i, one in enumerate(factors) for other in factors[i:]]
+        sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+        equations = items.attach(self._entries(rows, False), "factors").groupBy(self.user).agg(sums.alias("sums"))
+
+        def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                sums = to_matrix(batch["sums"])
+                solved = [batch[self.user], sums[:, 0].astype(int), to_lists(solve_equations(sums, settings))]
+                yield pa.record_batch(solved, [self.user, "n_rows", "factors"])
+
+        return equations.mapInArrow(solve, _vector_schema(self.user))
+
+    def _entries(self, rows: DataFrame, implicit: bool) -> DataFrame:
+        """Each row's ids and `AMOUNTS`, which say what it adds to the equations of both."""
+        value, one = F.col(self.value).cast("double"), F.lit(1.0)
+        preferred = (value > 0).cast("double")
+        amounts = (one, preferred, F.abs(value), preferred * (1 + value)) if implicit else (one, one, one, value)
+        ids = (F.col(name).cast("bigint") for name in (self.user, self.item))
+        return rows.select(*ids, *amounts).toDF(self.user, self.item, *AMOUNTS)
+
+    def _deal_out(self, entries: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+        """The entries that lie in their user's block, and those of frequent users, which lie in their item's."""
+
+        def block_of(key: str) -> Column:
+            return F.pmod(F.hash(key), n_blocks)
+
+        def in_blocks(chosen: DataFrame, own: str, other: str) -> DataFrame:
+            placed = chosen.select(block_of(own), own, other, block_of(other), *AMOUNTS)
+            placed = placed.toDF("block", "own", "other", "other_block", *AMOUNTS)
+            return placed.repartitionById(n_blocks, "block").sortWithinPartitions("block")
+
+        frequent = F.broadcast(materialize(frequent_keys(entries, self.user)))
+        pairs = entries.join(frequent, self.user, "left_semi").groupBy(self.user, self.item)
         return (
-            KeyedTable(self.user, keys.where(is_user).withColumnRenamed("id", self.user), n_users, 1),
-            KeyedTable(self.item, keys.where(~is_user).withColumnRenamed("id", self.item), n_items, 1),
-            bool(any_preferred) and not n_too_frequent and n_rows <= MAX_BLOCKS * ROWS_PER_BLOCK,
+            in_blocks(entries.join(frequent, self.user, "left_anti"), self.user, self.item),
+            in_blocks(pairs.agg(*(F.sum(name).alias(name) for name in AMOUNTS)), self.item, self.user),
         )
 
-    def _fit_in_blocks(
-        self, entries: DataFrame, users: KeyedTable, items: KeyedTable, grid: Sequence[AlsSettings]
-    ) -> list[FactorModel]:
-        # A key without a preferred entry has the zero vector and so no effect on the other side. It also has no
-        # penalty, which can make its equations singular; it is therefore left out of the fit.
-        for side, name in ((users, "_user"), (items, "_item")):
-            entries = replace(side, table=side.table.where("preferred")).attach(entries, "index", name)
-        indexed = entries.select(F.col("_user").cast("int"), F.col("_item").cast("int"), self.value)
-        with cached(indexed.toDF("user", "item", "rating")) as ratings:
-            n_blocks = task_count(ratings.count(), ROWS_PER_BLOCK)
-            return concurrently(entries.sparkSession, partial(_fit_with_spark, ratings, users, items, n_blocks), grid)
-
-    def _fit_by_sums(
-        self, entries: DataFrame, users: KeyedTable, items: KeyedTable, grid: Sequence[AlsSettings]
-    ) -> list[FactorModel]:
-        value = F.col(self.value)
-        weight, target = (F.abs(value), F.when(value > 0, 1 + value)) if grid[0].implicit else (F.lit(1.0), value)
-        pairs = entries.groupBy(self.user, self.item).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("preferred").alias("n_preferred"),
-            total(weight).alias("weight"),
-            total(target).alias("target"),
-        )
-        # Users outnumber items. Arranged by user, the pairs stay where they are, and only vectors and sums travel.
-        pairs = users.arrange(pairs)
+    def _alternate(self, at_users: DataFrame, at_items: DataFrame, n_blocks: int, settings: AlsSettings) -> FactorModel:
+        messages = small_table(at_users.sparkSession, [], MESSAGE_SCHEMA)
+        for iteration in range(settings.iterations + 1):
+            is_last = iteration == settings.iterations
+            for entries, result in ((at_items, Kind.ITEM_RESULT), (at_users, Kind.USER_RESULT)):
+                messages = _run(Step(settings, n_blocks, iteration == 0, result if is_last else None), entries, messages)
+            if is_last or (iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0):
+                messages = materialize(messages)
+        sizes = dict(messages.groupBy("kind").count().collect())
 
-        def fit(settings: AlsSettings) -> FactorModel:
-            user_vectors = _random_start(users, settings)
-            for _ in range(settings.iterations):
-                item_vectors = _solve_side(pairs, items, user_vectors, settings)
-                user_vectors = _solve_side(pairs, users, item_vectors, settings)
-            return FactorModel(user_vectors, item_vectors)
+        def side(key: str, kind: Kind) -> KeyedTable:
+            vectors = messages.where(F.col("kind") == kind.value)
+            vectors = vectors.select("id", F.col("numbers")[0].cast("bigint"), F.slice("numbers", 2, settings.rank))
+            return KeyedTable(key, vectors.toDF(key, "n_rows", "factors"), sizes.get(kind, 0), settings.rank)
 
-        with cached(pairs):
-            return concurrently(entries.sparkSession, fit, grid)
+        return FactorModel(side(self.user, Kind.USER_RESULT), side(self.item, Kind.ITEM_RESULT))
 
 
-def _vector_schema(key: str) -> str:
-    return f"`{key}` bigint, n_rows bigint, factors array<double>"
+def _run(step: Step, entries: DataFrame, messages: DataFrame) -> DataFrame:
+    blocks = entries.groupBy("block").cogroup(messages.repartitionById(step.n_blocks, "block").groupBy("block"))
+    return blocks.applyInArrow(lambda key, own, inbox: step.run(key[0].as_py(), own, inbox), MESSAGE_SCHEMA)
 
 
-def _fit_with_spark(
-    ratings: DataFrame, users: KeyedTable, items: KeyedTable, n_blocks: int, settings: AlsSettings
-) -> FactorModel:
-    model = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularisation,
-        implicitPrefs=settings.implicit,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(ratings)
-
-    def with_ids(side: KeyedTable) -> KeyedTable:
-        factors = model.userFactors if side is users else model.itemFactors
-        vector = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), settings.rank))
-        table = side.table.join(factors.withColumnRenamed("id", "index"), "index", "left")
-        table = table.select(side.key, "n_rows", vector.alias("factors")).repartition(n_blocks, side.key)
-        return replace(side, table=materialize(table), width=settings.rank)
-
-    return FactorModel(*concurrently(ratings.sparkSession, with_ids, [users, items]))
-
-
-def _random_start(side: KeyedTable, settings: AlsSettings) -> KeyedTable:
-    """Vectors that are a function of the id and the seed alone."""
-    draws = [uniform([side.key], f"factor {i}", settings.seed) / settings.rank**0.5 for i in range(settings.rank)]
-    table = side.table.select(side.key, "n_rows", F.array(*draws).alias("factors"))
-    return replace(side, table=table, width=settings.rank)
-
-
-def _summed_products(weight: str, rank: int) -> Column:
-    """An aggregate: the upper triangle of the weighted outer products of `factors`."""
-    sums = (f"sum({weight} * factors[{i}] * factors[{j}])" for i, j in zip(*np.triu_indices(rank)))
-    return F.expr(f"array({', '.join(sums)})")
-
-
-def _solve_side(pairs: DataFrame, side: KeyedTable, fixed: KeyedTable, settings: AlsSettings) -> KeyedTable:
-    """The best vector for each key of `side`, given the `fixed` vectors of the other side."""
-    key, rank, regularisation = side.key, settings.rank, settings.regularisation
-    # Under implicit feedback every fixed vector counts for every key, whether or not the two form a pair.
-    shared = fixed.table.agg(_summed_products("1", rank)).first()[0] if settings.implicit and fixed.size else 0.0
-    equations = side.aggregate(
-        fixed.attach(pairs, "factors"),
-        F.sum("n_rows").alias("n_rows"),
-        F.greatest(F.sum("n_preferred"), F.lit(1)).alias("n_penalties"),
-        _summed_products("weight", rank).alias("products"),
-        F.array(*(F.expr(f"sum(target * factors[{i}])") for i in range(rank))).alias("targets"),
-    )
-
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        i, j = np.triu_indices(rank)
-        for batch in filter(len, batches):
-            matrices = np.empty((len(batch), rank, rank))
-            matrices[:, i, j] = matrices[:, j, i] = to_matrix(batch["products"]) + shared
-            matrices += regularisation * batch["n_penalties"].to_numpy()[:, None, None] * np.eye(rank)
-            factors = np.linalg.solve(matrices, to_matrix(batch["targets"])[:, :, None])[:, :, 0]
-            yield batch.select([key, "n_rows"]).append_column("factors", to_lists(factors))
-
-    return replace(side, table=materialize(equations.mapInArrow(solve, _vector_schema(key))), width=rank)
+def _vector_schema(key: str) -> str:
+    return f"`{key}` bigint, n_rows bigint, factors array<double>"

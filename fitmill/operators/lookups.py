@@ -1,22 +1,32 @@
-"""Attach per-key numbers, such as a user's vector, to rows among which one key may be very frequent."""
+"""Attach per-key values, such as a user's vector or a title, to rows among which one key may be very frequent."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 250_000
-MAX_SALTED_KEYS = 100_000
+# Rather than exceed this number, salts take more rows each. So the list of frequent keys can always be broadcast.
+MAX_SALTS = 1_000_000
+
+
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every key that has more rows than one salt should take, with the `_n_salts` that it needs."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_n_rows"))
+    rows_per_salt = F.greatest(counts.agg(F.sum("_n_rows")).scalar() / MAX_SALTS, F.lit(ROWS_PER_SALT))
+    return counts.select(key, F.ceil(F.col("_n_rows") / rows_per_salt).alias("_n_salts")).where("_n_salts > 1")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row of numbers per key, with `n_rows`, the number of source rows that had that key.
+    """A table with one row per key, and what is known of its size.
 
     Attributes:
         size: An upper bound on the number of keys, from an exact count.
-        width: How many numbers a key has, apart from `n_rows`.
+        width: How many numbers a key has, or as many as would take the same room.
     """
 
     key: str
@@ -24,54 +34,41 @@ class KeyedTable:
     size: int
     width: int
 
+    @classmethod
+    def measure(cls, key: str, table: DataFrame) -> "KeyedTable":
+        """Count the rows and bytes of a table of numbers, texts and lists."""
+        size, row_bytes = table.agg(F.count("*"), F.avg(sum(map(_byte_size, table.schema)))).first()
+        return cls(key, table, size, math.ceil((row_bytes or 0) / 8))
+
     def attach(self, rows: DataFrame, column: str, name: str | None = None, how: str = "inner") -> DataFrame:
-        """Add this table's `column` to `rows`, optionally under another `name`.
+        """Add this table's `column` to `rows`, optionally under another `name`."""
+        return replace(self, table=self.table.select(self.key, F.col(column).alias(name or column))).join(rows, how)
 
-        A small table is broadcast. Otherwise frequent keys are salted, so that each is spread over many tasks.
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add all of this table's columns to `rows`.
+
+        A small table is broadcast. Otherwise the keys that are frequent in `rows` are salted, which spreads each over
+        many tasks with or without adaptive execution.
         """
-        value = F.col(column).alias(name or column)
-        if self._is_small:
-            return rows.join(F.broadcast(self.table.select(self.key, value)), self.key, how)
-        salts = F.explode(F.sequence(F.lit(0), _n_salts())).alias(self._salt)
-        joined = self._salted(rows).join(self.table.select(self.key, value, salts), [self.key, self._salt], how)
-        return joined.drop(self._salt)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay `rows` out by key, so that once they are cached, `attach` never has to shuffle or sort them."""
-        return self._salted(rows).repartition(self.key, self._salt).sortWithinPartitions(self.key, self._salt)
-
-    def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate `rows` by key. If they are arranged, only the partial results of frequent keys are shuffled."""
-        if self._salt not in rows.columns:
-            return rows.groupBy(self.key).agg(*aggregates)
-        undivided = F.col(self._salt) == 0
-        in_place = rows.where(undivided).groupBy(self.key, self._salt).agg(*aggregates).drop(self._salt)
-        return in_place.union(rows.where(~undivided).groupBy(self.key).agg(*aggregates))
+        if self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        frequent, n_salts = F.broadcast(frequent_keys(rows, self.key)), F.coalesce("_n_salts", F.lit(1))
+        # Hashing the number of the task that holds a row also separates identical rows.
+        content = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), n_salts)
+        salted = rows.join(frequent, self.key, "left").select(*rows.columns, salt.alias("_salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        copies = self.table.join(frequent, self.key, "left").select(*self.table.columns, every_salt.alias("_salt"))
+        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
 
     def only(self, wanted: DataFrame) -> "KeyedTable":
         """The part of this table whose keys occur in `wanted`."""
         return replace(self, table=self.table.join(wanted.select(self.key), self.key, "left_semi"))
 
-    @property
-    def _is_small(self) -> bool:
-        return self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES
-
-    @property
-    def _salt(self) -> str:
-        return f"_{self.key}_salt"
-
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        """Divide a frequent key's rows by the task that holds them, which also separates identical rows."""
-        if self._salt in rows.columns:
-            return rows
-        frequent = self.table.where(_n_salts() > 0).orderBy(F.desc("n_rows"), self.key).limit(MAX_SALTED_KEYS)
-        return (
-            rows.join(F.broadcast(frequent.select(self.key, _n_salts().alias("_n_salts"))), self.key, "left")
-            .withColumn(self._salt, F.coalesce(1 + F.spark_partition_id() % F.col("_n_salts"), F.lit(0)))
-            .drop("_n_salts")
-        )
-
-
-def _n_salts() -> Column:
-    """A frequent key's rows get the salts from 1 to this number. For other keys it is 0, as is their salt."""
-    return F.floor(F.col("n_rows") / ROWS_PER_SALT)
+
+def _byte_size(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType):
+        return 8 + F.coalesce(F.octet_length(column.name), F.lit(0))
+    if isinstance(column.dataType, ArrayType):
+        return 8 + 32 * F.coalesce(F.array_size(column.name), F.lit(0)).cast("bigint")
+    return F.lit(8)

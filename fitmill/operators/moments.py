@@ -41,22 +41,12 @@ class Moments:
         return cls(0, np.zeros(width), np.zeros((width, width)))
 
     @classmethod
-    def of(cls, values: np.ndarray, slots: np.ndarray | None = None, n_slots: int = 0) -> "Moments":
-        """The moments of `values`, followed by those of `n_slots` indicators, of which a row sets its `slots`."""
-        n_rows = len(values)
+    def of(cls, values: np.ndarray) -> "Moments":
+        """The moments of a matrix's columns."""
         shifted = values - values[0]
         shift = shifted.mean(axis=0)
         centred = shifted - shift
-        mean, scatter = values[0] + shift, centred.T @ centred
-        if slots is None:
-            return cls(n_rows, mean, scatter)
-
-        pairs = slots[:, :, None].astype(np.int64) * n_slots + slots[:, None, :]
-        together = np.bincount(pairs.ravel(), minlength=n_slots**2).reshape(n_slots, n_slots)
-        counts = together.diagonal()
-        mixed = np.stack([np.bincount(slots.ravel(), row.repeat(slots.shape[1]), n_slots) for row in centred.T])
-        among_slots = together - np.outer(counts, counts) / n_rows
-        return cls(n_rows, np.append(mean, counts / n_rows), np.block([[scatter, mixed], [mixed.T, among_slots]]))
+        return cls(len(values), values[0] + shift, centred.T @ centred)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
@@ -85,6 +75,10 @@ class Moments:
         """Each column's population standard deviation."""
         return np.sqrt(self.covariance.diagonal().clip(min=0))
 
+    def covariance_times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the population covariance matrix and a vector."""
+        return self.scatter @ vector / max(self.n_rows, 1)
+
 
 def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
     """The groups and moments in Arrow batches of `MOMENTS_SCHEMA`."""
@@ -113,36 +107,29 @@ def _merge_runs(entries: Iterable[tuple[int, Moments]]) -> Iterator[tuple[int, M
         yield group, reduce(operator.add, (moments for _, moments in run))
 
 
-def partial_moments(
-    rows: DataFrame, columns: Sequence[str], group: Column, slots: Sequence[Column] = (), n_slots: int = 0
-) -> DataFrame:
-    """Reduce the rows of every task to moments per `group`, an integer that is never null.
-
-    Each of `slots` names one of `n_slots` indicator columns that is 1 for the row; see `Moments.of`.
-    """
-    width = len(columns) + n_slots
+def partial_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+    """Reduce the rows of every task to moments per `group`, an integer that is never null."""
+    width = len(columns)
     if width > MAX_WIDTH:
         raise ValueError(f"Moments of {width} columns would be too large; the limit is {MAX_WIDTH}")
     value_names = [f"value_{i}" for i in range(len(columns))]
-    slot_names = [f"slot_{i}" for i in range(len(slots))]
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
         totals = {}
         for batch in filter(len, batches):
             groups, values = batch["group"].to_numpy(), stack_columns(batch, value_names)
-            set_slots = stack_columns(batch, slot_names) if slot_names else None
             order = np.argsort(groups, kind="stable")
             for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
                 key = int(groups[members[0]])
-                moments = Moments.of(values[members], set_slots[members] if slot_names else None, n_slots)
+                moments = Moments.of(values[members])
                 totals[key] = totals[key] + moments if key in totals else moments
             if len(totals) * width**2 > NUMBERS_PER_BATCH:
                 yield from totals.items()
                 totals = {}
         yield from totals.items()
 
-    inputs = rows.select(group.cast("bigint"), *(F.col(name).cast("double") for name in columns), *slots)
-    return inputs.toDF("group", *value_names, *slot_names).mapInArrow(
+    inputs = rows.select(group.cast("bigint"), *(F.col(name).cast("double") for name in columns))
+    return inputs.toDF("group", *value_names).mapInArrow(
         lambda batches: _to_batches(accumulate(batches)), MOMENTS_SCHEMA
     )
 
@@ -162,12 +149,10 @@ def collect_moments(table: DataFrame) -> dict[int, Moments]:
     return dict(_merge_runs(from_batches(table.toArrow().sort_by("group").to_batches())))
 
 
-def moments_by_fold(
-    rows: DataFrame, columns: Sequence[str], fold: Column, n_folds: int, slots: Sequence[Column] = (), n_slots: int = 0
-) -> list[Moments]:
+def moments_by_fold(rows: DataFrame, columns: Sequence[str], fold: Column, n_folds: int) -> list[Moments]:
     """The moments of folds 0 to `n_folds - 1`, in one pass."""
-    found = collect_moments(merge_moments(partial_moments(rows, columns, fold, slots, n_slots), MERGE_LANES))
-    return [found.get(index, Moments.empty(len(columns) + n_slots)) for index in range(n_folds)]
+    found = collect_moments(merge_moments(partial_moments(rows, columns, fold), MERGE_LANES))
+    return [found.get(index, Moments.empty(len(columns))) for index in range(n_folds)]
 
 
 def table_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:

@@ -4,11 +4,16 @@ A plain window sends all rows of a key to one task. Here the rows are cut into r
 Each range is worked on alone and then shifted by what came before it, which takes a row or two per range.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fitmill.functions.arrays import changes, offsets_of, runs
 from fitmill.functions.vectors import constant_array
 from fitmill.runtime import materialize
 
@@ -16,14 +21,18 @@ Order = Sequence[Column | str]
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort `rows` and add each one's `_range` and `_position`, which is consecutive within a range."""
+    """Sort `rows` into partitions that are ranges of the order."""
     # Sorting last by source partition lets a range end among identical rows, so a mass of copies is divided too.
-    ranged = (
+    return (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order, "_source")
         .sortWithinPartitions(*order)
         .drop("_source")
     )
+
+
+def _fixed(ranged: DataFrame) -> DataFrame:
+    """Add each row's `_range` and `_position`, which is consecutive within a range."""
     # Spark samples the range bounds anew on every run, so they have to be fixed before anything refers to them.
     return materialize(
         ranged.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
@@ -32,7 +41,7 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def with_row_number(rows: DataFrame, order: Order, name: str = "row_no") -> DataFrame:
     """Number all rows from 1, without gaps, in the given order. The result's partitions are in that order too."""
-    ranged = _in_ranges(rows, order)
+    ranged = _fixed(_in_ranges(rows, order))
     extents = ranged.groupBy("_range").agg(F.count("*"), F.min("_position")).collect()
     n_ranges = 1 + max((index for index, _, _ in extents), default=0)
     sizes, starts = [0] * n_ranges, [0] * n_ranges
@@ -44,37 +53,46 @@ def with_row_number(rows: DataFrame, order: Order, name: str = "row_no") -> Data
 
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, for each named amount, its sum over the group's rows up to and including this one.
+    """Add, for each named integer amount, its sum over the group's rows up to and including this one.
 
-    Rows that tie in `order` are taken one after the other. A null amount counts as 0.
+    Rows that tie in `order` are taken one after the other. A null amount counts as 0. The rows are shuffled once.
     """
+    # Only neighbouring rows are compared by this hash, so 64 bits are plenty.
+    group = F.xxhash64(F.lit(0), *keys, *(F.isnull(key) for key in keys))
     ranged = _in_ranges(rows, [*keys, *order]).withColumns(
-        {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    )
-    within_range = Window.partitionBy("_range", *keys).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({name: F.sum(name).over(within_range) for name in amounts}).alias("local")
-    carried = _carried_totals(ranged, keys, list(amounts)).alias("carried")
-
-    same_piece = [F.col(f"local.{name}").eqNullSafe(F.col(f"carried.{name}")) for name in ["_range", *keys]]
-    totals = [(F.col(f"local.{name}") + F.coalesce(f"carried.{name}", F.lit(0))).alias(name) for name in amounts]
-    kept = [f"local.{name}" for name in rows.columns if name not in amounts]
-    return local.join(F.broadcast(carried), same_piece, "left").select(*kept, *totals)
-
-
-def _carried_totals(ranged: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """What a group brings into a range from earlier ones, in at most two rows per range.
-
-    Only the first and the last group of a range can reach beyond it.
-    """
-    pieces = ranged.groupBy("_range", *keys).agg(
-        F.min("_position").alias("_position"), *(F.sum(name).alias(name) for name in amounts)
-    )
-    piece = F.struct("_position", *keys, *amounts)
-    edges = pieces.groupBy("_range").agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("edges"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return edges.select("_range", F.inline("edges")).select(
-        "_range", *keys, *(F.sum(name).over(earlier).alias(name) for name in amounts)
+        {"_group": group} | {name: F.coalesce(amount, F.lit(0)).cast("bigint") for name, amount in amounts.items()}
     )
+    local = _fixed(ranged.mapInArrow(partial(_total_within_range, list(amounts)), ranged.schema.toNullable()))
+
+    # A group that goes on into the next range brings along its totals at the end of this one.
+    ends = dict(local.groupBy("_range").agg(F.max_by(F.array("_group", *amounts), "_position")).collect())
+    carried = [[0] * (1 + len(amounts))]
+    for index in range(max(ends, default=0)):
+        before, end = carried[-1], ends.get(index)
+        goes_on = end and end[0] == before[0]
+        carried.append([end[0], *map(operator.add, end[1:], before[1:])] if goes_on else end or before)
+    brought = constant_array(carried, "array<bigint>")[F.col("_range")]
+    totals = [
+        (F.col(name) + F.when(F.col("_group") == brought[0], brought[place]).otherwise(0)).alias(name)
+        for place, name in enumerate(amounts, 1)
+    ]
+    return local.select(*(name for name in rows.columns if name not in amounts), *totals)
+
+
+def _total_within_range(amounts: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_group, last_totals = None, {}
+    for batch in filter(len, batches):
+        groups = batch["_group"].to_numpy()
+        starts, lengths = runs(changes(groups))
+        for name in amounts:
+            before = offsets_of(batch[name].to_numpy())
+            totals = before[1:] - np.repeat(before[starts], lengths)
+            if groups[0] == last_group:
+                totals[: lengths[0]] += last_totals[name]
+            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(totals))
+            last_totals[name] = totals[-1]
+        last_group = groups[-1]
+        yield batch
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:

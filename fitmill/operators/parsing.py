@@ -9,6 +9,7 @@ from fitmill.frames import with_costly_column
 from fitmill.functions.fields import NUMBER_PATTERN, all_finite, listed, whole
 
 OK = "ok"
+MAX_INDEX = 2**31 - 1
 
 
 def _with_numbers(lines: DataFrame, numbers: Column) -> DataFrame:
@@ -54,7 +55,7 @@ def parse_sparse_lines(lines: DataFrame, n_features: int, classes: Sequence[int]
     """The valid LIBSVM lines (`label index:value ...`), with their `label` and dense `features` added.
 
     Indices start at 1 and must strictly ascend; omitted features are 0. Spark's own reader for this format fails
-    on the first bad line and cannot carry a key. This one suits up to a few hundred features.
+    on the first bad line and cannot carry a key. For more than a few hundred features, use `parse_sparse_entries`.
     """
     # Offering each index once, in order, checks a line and finds each feature's place at the same time.
     entries = "".join(f"(?: ++0*+{index}:({NUMBER_PATTERN}))?+" for index in range(1, n_features + 1))
@@ -68,6 +69,22 @@ def parse_sparse_lines(lines: DataFrame, n_features: int, classes: Sequence[int]
     )
 
 
+def parse_sparse_entries(lines: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """The valid LIBSVM lines of any width, with their `label` and their non-zero `features` as a map from indices."""
+    well_formed = F.col("line").rlike(whole(f"{NUMBER_PATTERN}(?: ++[0-9]++:{NUMBER_PATTERN})*+"))
+    parsed = _with_numbers(lines.where(well_formed), F.regexp_replace(F.trim("line"), "[ :]+", ","))
+
+    numbers, indices = F.col("_numbers"), F.col("_indices")
+    parsed = with_costly_column(parsed, "_indices", F.filter(numbers, lambda _, place: place % 2 == 1))
+    values = F.filter(numbers, lambda _, place: (place % 2 == 0) & (place > 0))
+    rises = F.transform(indices, lambda index, place: index > F.coalesce(F.get(indices, place - 1), F.lit(0)))
+    in_order = ~F.array_contains(rises, False) & (F.coalesce(F.array_max(indices), F.lit(0)) <= MAX_INDEX)
+    features = F.map_filter(F.map_from_arrays(indices.cast("array<int>"), values), lambda _, value: value != 0)
+    return parsed.where(numbers[0].isin(list(classes)) & all_finite(numbers) & in_order).select(
+        *lines.columns, numbers[0].try_cast("int").alias("label"), features.alias("features")
+    )
+
+
 def vector_elements(rows: DataFrame, column: str = "features") -> DataFrame:
     """One row per element of an array column: `feature`, counted from 1, and `value`."""
     elements = rows.select("*", F.posexplode(column).alias("feature", "value")).drop(column)

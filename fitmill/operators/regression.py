@@ -6,20 +6,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
 from fitmill.frames import small_table
 from fitmill.functions.vectors import constant_array, weighted_sum
-from fitmill.operators import metrics
 from fitmill.operators.elastic_net import ElasticNet, LinearFit, solve_each
-from fitmill.operators.encoding import Encoding, Slots
-from fitmill.operators.moments import MAX_WIDTH, Moments, moments_by_fold
+from fitmill.operators.encoding import Encoding, Slots, index_name
+from fitmill.operators.lookups import KeyedTable
+from fitmill.operators.sparse_moments import SparseMoments, sparse_moments_by_fold
 from fitmill.operators.tuning import N_FOLDS, GridScores
-from fitmill.runtime import cached, concurrently
-
-ITERATIVE_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,21 +27,23 @@ class RegressionModel:
     fit: LinearFit
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `has_unseen` and `prediction`."""
-        return self.encoding.index(rows).select(
-            *rows.columns, self.encoding.has_unseen().alias("has_unseen"), self.predict().alias("prediction")
-        )
-
-    def predict(self) -> Column:
-        """The prediction for a row that the encoding has indexed. No feature vector is built for it."""
-        measures, offsets = self.encoding.measures, self.encoding.offsets
-        base = weighted_sum(measures, self.fit.coefficients[[offsets[name] for name in measures]], self.fit.intercept)
-        by_slot = self._coefficients()
-        return reduce(operator.add, (by_slot[self.encoding.slot(name)] for name in self.encoding.categories), base)
+        """Add `has_unseen` and `prediction`. Few coefficients are written into the plan, and many are joined."""
+        encoding, coefficients, offsets = self.encoding, self.fit.coefficients, self.encoding.offsets
+        weights = coefficients[[offsets[name] for name in encoding.measures]]
+        indexed, prediction = encoding.index(rows), weighted_sum(encoding.measures, weights, self.fit.intercept)
+        for name in encoding.categories:
+            block = coefficients[offsets[name] :][: encoding.block_width(name)]
+            if name in encoding.vocabulary.inline:
+                prediction += constant_array(block.tolist(), "double")[F.col(index_name(name))]
+            else:
+                indexed = self._numbered(index_name(name), block).attach(indexed, "coefficient", f"_of_{name}")
+                prediction += F.col(f"_of_{name}")
+        return indexed.select(*rows.columns, encoding.has_unseen().alias("has_unseen"), prediction.alias("prediction"))
 
     def coefficient_table(self) -> DataFrame:
         """The `coefficient` of every `feature`: the intercept, each measure and each known category value."""
-        terms = self.encoding.slot_names().select("feature", self._coefficients()[F.col("slot")].alias("coefficient"))
+        terms = self._numbered("slot", self.fit.coefficients).join(self.encoding.slot_names())
+        terms = terms.select("feature", "coefficient")
         intercept = [("intercept", self.fit.intercept)]
         return small_table(self.encoding.spark, intercept, "feature string, coefficient double").union(terms)
 
@@ -61,16 +60,16 @@ class RegressionModel:
         fit = LinearFit(weights["intercept"], np.array(weights["coefficients"]))
         return cls(Encoding.load(spark, f"{path}/encoding"), fit)
 
-    def _coefficients(self) -> Column:
-        return constant_array(self.fit.coefficients.tolist(), "double")
+    def _numbered(self, key: str, coefficients: np.ndarray) -> KeyedTable:
+        table = pa.table({key: np.arange(len(coefficients), dtype=np.int32), "coefficient": coefficients})
+        return KeyedTable(key, self.encoding.spark.createDataFrame(table), len(coefficients), 1)
 
 
 @dataclass(frozen=True)
 class Regression:
     """The task of predicting `label` from `measures` and one indicator per value of each of the `categories`.
 
-    While the features fit `MAX_WIDTH`, every model is solved from one pass of moments. Beyond that, Spark's
-    `LinearRegression` fits each model on sparse vectors.
+    At any number of features, all models are solved from one pass of sparse sums.
     """
 
     label: str
@@ -80,57 +79,24 @@ class Regression:
     def fit(self, rows: DataFrame, settings: ElasticNet) -> RegressionModel:
         """Learn the encoding and the coefficients from `rows`, in one pass each."""
         encoding = self._learn_encoding(rows)
-        if encoding.width >= MAX_WIDTH:
-            return self._fit_on_vectors(rows, encoding, [settings])[0]
         return RegressionModel(encoding, settings.solve(self._moments(rows, encoding, F.lit(0), 1)[0]))
 
     def cross_validate(self, rows: DataFrame, grid: Sequence[ElasticNet], n_folds: int = N_FOLDS) -> GridScores:
-        """The RMSE of every setting on every `fold`, with features and weights learned from the other folds."""
-        encoding = self._learn_encoding(rows)
-        if encoding.width >= MAX_WIDTH:
-            scores = [self._score_on_vectors(rows, fold, grid) for fold in range(n_folds)]
-        else:
-            folds = self._moments(rows, encoding, F.col("fold"), n_folds)
-            scores = [self._score_on_moments(folds, fold, grid) for fold in range(n_folds)]
+        """The RMSE of every setting on every `fold`, with features and weights learned from the other folds.
+
+        A value that only the held-out fold has is constant on the training side, so it counts as unseen.
+        """
+        folds, scores = self._moments(rows, self._learn_encoding(rows), F.col("fold"), n_folds), []
+        for held_out in folds:
+            training = reduce(operator.add, (moments for moments in folds if moments is not held_out))
+            scores.append([fit.errors(held_out).rmse if training.n_rows else None for fit in solve_each(training, grid)])
         return GridScores(grid, scores, "rmse")
 
     def _learn_encoding(self, rows: DataFrame) -> Encoding:
         blocks = dict.fromkeys(self.categories, Slots.SPARE_FOR_UNSEEN)
         return Encoding.learn(rows, [*self.measures, *self.categories], blocks)
 
-    def _moments(self, rows: DataFrame, encoding: Encoding, fold: Column, n_folds: int) -> list[Moments]:
+    def _moments(self, rows: DataFrame, encoding: Encoding, fold: Column, n_folds: int) -> list[SparseMoments]:
         """Per fold, the moments of the label and then of the encoding's slots."""
-        first_indicator = len(self.measures)
-        slots = [encoding.slot(name) - first_indicator for name in self.categories]
-        numbers = [self.label, *self.measures]
-        return moments_by_fold(encoding.index(rows), numbers, fold, n_folds, slots, encoding.width - first_indicator)
-
-    def _score_on_moments(self, folds: Sequence[Moments], fold: int, grid: Sequence[ElasticNet]) -> list[float | None]:
-        training = reduce(operator.add, (moments for index, moments in enumerate(folds) if index != fold))
-        # This fold's own encoding: only values that occur on its training side keep their indicator.
-        is_number = np.arange(len(training.mean)) <= len(self.measures)
-        encoded = np.flatnonzero(is_number | (training.mean > 0))
-        training, held_out = training.select(encoded), folds[fold].select(encoded)
-        return [fit.errors(held_out).rmse if training.n_rows else None for fit in solve_each(training, grid)]
-
-    def _score_on_vectors(self, rows: DataFrame, fold: int, grid: Sequence[ElasticNet]) -> Sequence[float | None]:
-        training, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        encoding = self._learn_encoding(training)
-        errors = [metrics.rmse(self.label, model.predict()) for model in self._fit_on_vectors(training, encoding, grid)]
-        return encoding.index(held_out).agg(*errors).first()
-
-    def _fit_on_vectors(self, rows: DataFrame, encoding: Encoding, grid: Sequence[ElasticNet]) -> list[RegressionModel]:
-        with cached(encoding.with_vector(rows).select(self.label, "features")) as vectors:
-
-            def fit(settings: ElasticNet) -> RegressionModel:
-                model = LinearRegression(
-                    labelCol=self.label,
-                    maxIter=settings.max_iter,
-                    regParam=settings.strength,
-                    elasticNetParam=settings.l1_ratio,
-                    solver="l-bfgs",
-                    tol=ITERATIVE_TOLERANCE,
-                ).fit(vectors)
-                return RegressionModel(encoding, LinearFit(model.intercept, model.coefficients.toArray()))
-
-            return concurrently(rows.sparkSession, fit, grid)
+        numbers, indicators = [self.label, *self.measures], [1 + encoding.slot(name) for name in self.categories]
+        return sparse_moments_by_fold(encoding.index(rows), numbers, indicators, 1 + encoding.width, fold, n_folds)

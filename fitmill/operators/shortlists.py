@@ -1,85 +1,33 @@
-"""Approximate top matches at a cost per query that does not grow with the number of candidates.
+"""Approximate top matches, by scoring only the start of each cone's list of candidates.
 
-Only a query's direction decides its ranking. A few typical directions each get an exact shortlist, and a query is
-scored against the shortlist of the direction nearest to its own. How long the shortlists have to be is measured on
-probe queries, whose exact answers are computed for that purpose.
+An exact search allows for the worst case, in which a query leans from its cone's direction straight towards a
+candidate. That is rare, so the angle can be taken for smaller than it is, and the search ends sooner. How much smaller
+is measured on probe queries, whose exact answers are computed for that purpose.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, functions as F
 
 from fitmill.frames import small_table
-from fitmill.functions.batches import to_matrix
-from fitmill.functions.sampling import uniform
 from fitmill.operators.lookups import KeyedTable
-from fitmill.operators.matching import Candidates, MatchIndex, collect_vectors, match_schema
+from fitmill.operators.matching import MatchIndex
 from fitmill.runtime import MIN_TASKS
 
-N_DIRECTIONS = 128
-N_PROBES = 2_000
-MAX_SHORTLIST = 2_048
-
-
-def approximate_matches(queries: DataFrame, key: str, candidates: KeyedTable, k: int, recall: float) -> DataFrame:
-    """Like `MatchIndex.search`, but only about the share `recall` of the entries belong to the exact answer.
-
-    If even the longest shortlists would miss that share, the search is exact.
-    """
-    spark, index = queries.sparkSession, MatchIndex(candidates)
-    _, drawn = collect_vectors(queries.orderBy(uniform([key], "probe"), key).limit(N_DIRECTIONS + N_PROBES), key)
-    directions, probes = np.split(drawn, [min(N_DIRECTIONS, len(drawn) // 8)])
-    if not len(directions) or not candidates.size:
-        return index.search(queries, key, k)
-    directions = directions / np.linalg.norm(directions, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-
-    rankings = _exact_lists(spark, index, candidates.key, directions, MAX_SHORTLIST)
-    answers = _exact_lists(spark, index, candidates.key, probes, k)
-    length = _needed_length(rankings[_nearest(probes, directions)], answers, recall)
-    if length > MAX_SHORTLIST:
-        return index.search(queries, key, k)
-    return _search_shortlists(queries, k, candidates, directions, rankings[:, : max(length, k)])
-
-
-def _nearest(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    return (vectors @ directions.T).argmax(axis=1)
-
-
-def _exact_lists(spark: SparkSession, index: MatchIndex, id_column: str, vectors: np.ndarray, k: int) -> np.ndarray:
-    """For each of a few vectors, the ids of its best candidates in order."""
-    queries = small_table(spark, enumerate(vectors), "place int, factors array<double>").repartition(MIN_TASKS, "place")
-    matches = index.search(queries, "place", k).toArrow().sort_by([("place", "ascending"), ("rank", "ascending")])
-    return matches[id_column].to_numpy().reshape(len(vectors), -1)
-
-
-def _needed_length(rankings: np.ndarray, answers: np.ndarray, recall: float) -> int:
-    """How far down their rankings the probes must look to find the share `recall` of their exact answers."""
-    found_at = rankings[:, None, :] == answers[:, :, None]
-    depths = np.where(found_at.any(axis=2), found_at.argmax(axis=2), MAX_SHORTLIST) + 1
-    return int(np.quantile(depths, recall, method="higher"))
-
-
-def _search_shortlists(
-    queries: DataFrame, k: int, candidates: KeyedTable, directions: np.ndarray, shortlists: np.ndarray
-) -> DataFrame:
-    spark = queries.sparkSession
-    listed = spark.createDataFrame(pa.table({candidates.key: np.unique(shortlists)}))
-    ids, vectors = collect_vectors(candidates.only(listed).table, candidates.key)
-    by_id = np.argsort(ids)
-    shared = spark.sparkContext.broadcast((shortlists, vectors[by_id[np.searchsorted(ids, shortlists, sorter=by_id)]]))
+N_LEVELS = 8
 
-    queries = queries.withColumn("k", F.lit(k))
-    schema = match_schema(queries, candidates.key)
-    arrow_schema = to_arrow_schema(schema)
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_direction = [Candidates(*shortlist) for shortlist in zip(*shared.value)]
-        for batch in filter(len, batches):
-            nearest = _nearest(to_matrix(batch["factors"]), directions)
-            for direction in np.unique(nearest):
-                yield from per_direction[direction].answer(batch.filter(nearest == direction), arrow_schema)
+def approximate_matches(queries: KeyedTable, candidates: KeyedTable, k: int, recall: float) -> DataFrame:
+    """Like `MatchIndex.search`, with the least caution at which the share `recall` of the entries is right."""
+    index = MatchIndex(candidates, queries)
+    probes = small_table(queries.table.sparkSession, enumerate(index.probes), "probe int, factors array<double>")
+    trials = probes.repartition(MIN_TASKS, "probe").withColumn("level", F.explode(F.lit(list(range(N_LEVELS + 1)))))
+    trials = trials.withColumn("trial", F.col("probe") * (N_LEVELS + 1) + F.col("level"))
+    found = index.search(trials, "trial", k, caution=F.col("level") / N_LEVELS)
 
-    return queries.mapInArrow(search, schema).drop("k")
+    # The last level is exact, so its lowest score tells which entries of the others are right.
+    entries = F.collect_list(F.struct("level", "score")).alias("entries")
+    to_reach = F.min(F.when(F.col("level") == N_LEVELS, F.col("score"))).alias("to_reach")
+    judged = found.groupBy("probe").agg(entries, to_reach).select("to_reach", F.inline("entries"))
+    recalls = dict(judged.groupBy("level").agg(F.avg((F.col("score") >= F.col("to_reach")).cast("double"))).collect())
+    level = np.min([level for level, reached in recalls.items() if reached >= recall], initial=N_LEVELS)
+    return index.search(queries.table.select(queries.key, "factors"), queries.key, k, caution=float(level / N_LEVELS))

@@ -40,14 +40,14 @@ def group_silhouettes(rows: DataFrame, columns: Sequence[str], group: str) -> Da
             for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
                 own = np.searchsorted(keys, part[group].to_numpy())
                 distances = squared_distances(stack_columns(part, columns), means) + variances
-                silhouettes = _point_silhouettes(distances, own, sizes[own])
+                silhouettes = point_silhouettes(distances, own, sizes[own])
                 yield pa.record_batch({group: part[group], "silhouette": silhouettes})
 
     scored = rows.select(*dict.fromkeys([group, *columns])).mapInArrow(score, f"{schema}, silhouette double")
     return scored.groupBy(group).agg(F.count("*").alias("n_rows"), F.avg("silhouette").alias("silhouette"))
 
 
-def _point_silhouettes(distances: np.ndarray, own: np.ndarray, own_size: np.ndarray) -> np.ndarray:
+def point_silhouettes(distances: np.ndarray, own: np.ndarray, own_size: np.ndarray) -> np.ndarray:
     """From each point's mean squared distance to every group, in its `own` group counting itself."""
     at_own = np.arange(len(own)), own
     within = distances[at_own] * own_size / np.maximum(own_size - 1, 1)

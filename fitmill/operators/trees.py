@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from fitmill.frames import collect_at_most, small_table
 from fitmill.functions.sampling import SEED
+from fitmill.functions.vectors import constant_array
 from fitmill.operators.encoding import as_nominal
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import cached, materialize, scratch_folder, training_layout
+from fitmill.runtime import cached, materialize, temporary_folder, training_layout
 
-NODE_SCHEMA = "node_id int, feature int, threshold double, n_rows bigint, gini double, prediction int"
+NODE_SCHEMA = (
+    "node_id int, feature int, threshold double, n_rows bigint, gini double, prediction int, class_counts array<bigint>"
+)
 # Deeper trees make expressions that Spark can no longer compile.
 MAX_DEPTH = 10
 # Impurities this close differ only by floating-point noise.
@@ -33,10 +36,26 @@ class Node(NamedTuple):
     n_rows: int | None = None
     gini: float | None = None
     prediction: int | None = None
+    class_counts: Sequence[int] | None = None
+
+    @classmethod
+    def of(cls, node_id: int, class_counts: Sequence[int]) -> "Node":
+        """A leaf with these training rows per class. A tie goes to the lowest class."""
+        n_rows = sum(class_counts)
+        gini = 1 - sum((count / n_rows) ** 2 for count in class_counts)
+        return cls(node_id, None, None, n_rows, gini, class_counts.index(max(class_counts)), class_counts)
+
+    @property
+    def shares(self) -> list[float] | None:
+        """Each class's share of the node's training rows, if those are known."""
+        return self.class_counts and [count / self.n_rows for count in self.class_counts]
 
 
 class Tree:
-    """A classifier over an array column called `features`. A tree without nodes predicts null."""
+    """A classifier over `features`: an array, or a map from one-based indices in which omitted ones are 0.
+
+    A tree without nodes predicts null.
+    """
 
     def __init__(self, nodes: Iterable[Node]):
         self.nodes = {node.node_id: node for node in sorted(nodes)}
@@ -74,15 +93,18 @@ class Tree:
         return self._descend(1, lambda node: node.prediction)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `leaf` and `prediction`."""
-        return rows.withColumns({"leaf": self.leaf(), "prediction": self.predict()})
+        """Add `leaf`, `prediction` and `probabilities`, the classes' shares of the leaf's training rows."""
+        shares = [self.nodes.get(node_id, Node(node_id)).shares for node_id in range(max(self.nodes, default=0) + 1)]
+        classified = rows.withColumns({"leaf": self.leaf(), "prediction": self.predict()})
+        return classified.withColumn("probabilities", constant_array(shares, "array<double>")[F.col("leaf")])
 
     def _descend(self, node_id: int, outcome: Callable[[Node], int | None]) -> Column:
         node = self.nodes.get(node_id)
         if node is None or node.feature is None:
             return F.lit(node and outcome(node)).cast("int")
         left, right = self._descend(2 * node_id, outcome), self._descend(2 * node_id + 1, outcome)
-        return F.when(F.col("features")[node.feature - 1] <= node.threshold, left).otherwise(right)
+        value = F.coalesce(F.element_at("features", node.feature), F.lit(0.0))
+        return F.when(value <= node.threshold, left).otherwise(right)
 
 
 @dataclass(frozen=True)
@@ -92,14 +114,16 @@ class TreeSettings:
     max_depth: int
     max_bins: int = 32
 
+    def __post_init__(self):
+        if self.max_depth > MAX_DEPTH:
+            raise ValueError(f"Trees may be at most {MAX_DEPTH} deep")
+
 
 def fit_tree(rows: DataFrame, key: str, label: str, n_classes: int, settings: TreeSettings) -> Tree:
     """Grow a tree from `features` to `label`, a class from 0 to `n_classes - 1`.
 
     `key` identifies a row, and makes the tree independent of how the input is ordered or divided.
     """
-    if settings.max_depth > MAX_DEPTH:
-        raise ValueError(f"Trees may be at most {MAX_DEPTH} deep")
     n_rows = rows.count()
     if not n_rows:
         return Tree([])
@@ -115,17 +139,14 @@ def fit_tree(rows: DataFrame, key: str, label: str, n_classes: int, settings: Tr
 
 def _rules_of(spark: SparkSession, model: DecisionTreeClassificationModel) -> Iterator[Node]:
     """Read a model's nodes from its saved form, the only public one that has their class counts."""
-    path = scratch_folder(spark)
-    model.save(path)
-    return _walk({saved.id: saved for saved in spark.read.parquet(f"{path}/data").collect()}, 0, 1)
+    with temporary_folder(spark) as path:
+        model.save(path)
+        return _walk({saved.id: saved for saved in spark.read.parquet(f"{path}/data").collect()}, 0, 1)
 
 
 def _walk(saved_nodes: Mapping[int, Row], saved_id: int, node_id: int) -> Iterator[Node]:
     saved = saved_nodes[saved_id]
-    counts = saved.impurityStats
-    n_rows = int(sum(counts))
-    gini = 1 - sum((count / n_rows) ** 2 for count in counts)
-    node = Node(node_id, n_rows=n_rows, gini=gini, prediction=counts.index(max(counts)))
+    node = Node.of(node_id, [int(count) for count in saved.impurityStats])
     if saved.leftChild < 0:
         yield node
         return
@@ -151,7 +172,7 @@ def best_stumps(elements: DataFrame, classes: Sequence[int]) -> DataFrame:
     running = with_running_totals(histogram, ["feature"], ["value"], {name: F.col(name) for name in names})
     left = [F.col(name) for name in names]
     right = [F.col(f"all_{name}") - F.col(name) for name in names]
-    gini = (_impurity_mass(left) + _impurity_mass(right)) / sum(left + right)
+    gini = (impurity_mass(left) + impurity_mass(right)) / sum(left + right)
     splits = materialize(
         running.join(F.broadcast(totals), "feature")
         .select("feature", "value", sum(left).alias("n_left"), sum(right).alias("n_right"), gini.alias("gini"))
@@ -173,6 +194,6 @@ def best_stumps(elements: DataFrame, classes: Sequence[int]) -> DataFrame:
     )
 
 
-def _impurity_mass(counts: Sequence[Column]) -> Column:
+def impurity_mass(counts: Sequence[Column]) -> Column:
     """The Gini impurity of a side with these class counts, times its size."""
     return sum(counts) - F.try_divide(sum(count**2 for count in counts), sum(counts))

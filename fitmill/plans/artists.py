@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.frames import stack
 from fitmill.functions.sampling import in_test, in_training, train_test_split
-from fitmill.operators.factorization import AlsSettings, FactorModel, Feedback
+from fitmill.operators.factorization import FactorModel, Feedback
+from fitmill.operators.least_squares import AlsSettings
 from fitmill.operators.matching import best_first
 from fitmill.operators.metrics import total
 from fitmill.operators.profiling import Spread, describe_distributions
@@ -17,6 +18,7 @@ from fitmill.plans.plays import PAIR, pair_totals, ranked_history, usable_plays
 from fitmill.runtime import cached, concurrently, materialize
 from fitmill.sources.catalog import ARTISTS
 from fitmill.sources.outputs import Outputs
+from fitmill.sources.versions import read_merged
 
 __all__ = [
     "artist_recommender",
@@ -84,11 +86,26 @@ def artist_pair_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     return predictions
 
 
-def artist_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Factorise each pair's total of positive raw counts, and store the vectors as `model`."""
-    totals = pair_totals(usable_plays(spark, data_dir).where(F.col("weight") > 0))
+def artist_factors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rank: int = SETTINGS.rank,
+    iterations: int = SETTINGS.iterations,
+    regularisation: float = SETTINGS.regularisation,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Factorise each pair's total of positive raw counts, and store the vectors as `model`.
+
+    With a `table_path`, the totals are the positive ones of the `play_totals` that `stream_play_totals` keeps there.
+    """
+    if table_path:
+        totals = read_merged(spark, table_path).where(F.col("total_weight") > 0)
+    else:
+        totals = pair_totals(usable_plays(spark, data_dir).where(F.col("weight") > 0))
     path = Outputs(spark, output_dir).path("model")
-    TOTALS.fit(totals, SETTINGS).save(path)
+    TOTALS.fit(totals, AlsSettings(regularisation, rank, iterations, implicit=True)).save(path)
     return FactorModel.load(spark, path).vectors().withColumnRenamed("n_rows", "n_pairs")
 
 

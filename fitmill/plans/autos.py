@@ -1,13 +1,13 @@
 """Estimate a car's price from five measures and five categories."""
 
-from dataclasses import asdict
+from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from fitmill.frames import small_table
 from fitmill.functions.fields import finite_number
-from fitmill.functions.sampling import in_test, in_training, random_fold, train_test_split
+from fitmill.functions.sampling import in_test, in_training, train_test_split
 from fitmill.operators import metrics
 from fitmill.operators.cleaning import Required, field_faults
 from fitmill.operators.elastic_net import ElasticNet
@@ -17,6 +17,7 @@ from fitmill.operators.tuning import N_FOLDS
 from fitmill.runtime import cached
 from fitmill.sources.catalog import AUTOS
 from fitmill.sources.outputs import Outputs
+from fitmill.workflows.tabular import Regress
 
 __all__ = [
     "autos_preview",
@@ -41,6 +42,7 @@ COMPLETE = Required(("price", *MEASURES), CATEGORIES)
 PRICE = Regression("price", MEASURES, CATEGORIES)
 PENALTY = ElasticNet(max_iter=100, strength=1.0, l1_ratio=0.8)
 TRAIN_SHARE = 0.8
+WORKFLOW = Regress(key="line_no", label="price", measures=MEASURES, categories=CATEGORIES, train_share=TRAIN_SHARE)
 
 # The values that tuning tries. Ties go to the earlier one.
 MAX_ITERS = (10, 50, 100)
@@ -70,8 +72,12 @@ def autos_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autos_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the modelling columns of the complete cars as the typed table `clean`, beside the `row_counts`."""
-    raw = AUTOS.read(spark, data_dir)
-    return Outputs(spark, output_dir).write_all(clean=_cars(raw), row_counts=COMPLETE.row_counts(raw))["clean"]
+    outputs, while_read = Outputs(spark, output_dir), Observation()
+    clean = outputs.write("clean", _cars(AUTOS.read(spark, data_dir).observe(while_read, F.count("*").alias("n_raw"))))
+    n_raw, n_complete = while_read.get["n_raw"], clean.count()
+    counts = [(n_raw, n_complete, n_raw - n_complete)]
+    outputs.write("row_counts", small_table(spark, counts, "n_raw bigint, n_complete bigint, n_dropped bigint"))
+    return clean
 
 
 def autos_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,29 +92,20 @@ def autos_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     return vectors.select("line_no", "width", "slots", "slot_values")
 
 
-def auto_price_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def auto_price_regression(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    strength: float = PENALTY.strength,
+    l1_ratio: float = PENALTY.l1_ratio,
+) -> DataFrame:
     """Fit the price model on 80% of the complete cars and predict all of them.
 
     Also stores the `model`, its `coefficients` and `model_size`, the `errors` per split and the `row_counts`.
     """
-    outputs, raw = Outputs(spark, output_dir), AUTOS.read(spark, data_dir)
-    with cached(_with_split(_cars(raw))) as cars:
-        model = PRICE.fit(cars.where(in_training()), PENALTY)
-        scored = model.transform(cars).select("line_no", "price", "split", "prediction")
-        predictions = outputs.write("predictions", scored)
-    model.save(outputs.path("model"))
-    outputs.write_all(
-        row_counts=predictions.agg(
-            raw.agg(F.count("*")).scalar().alias("n_raw"),
-            F.count("*").alias("n_complete"),
-            F.count_if(in_training()).alias("n_train"),
-            F.count_if(in_test()).alias("n_test"),
-        ),
-        errors=metrics.regression_errors(predictions, "price", by=["split"]),
-        coefficients=model.coefficient_table(),
-        model_size=small_table(spark, [(model.encoding.width,)], "n_features int"),
-    )
-    return predictions
+    workflow = replace(WORKFLOW, penalty=replace(PENALTY, strength=strength, l1_ratio=l1_ratio))
+    return workflow.run(AUTOS.read(spark, data_dir), Outputs(spark, output_dir))
 
 
 def auto_price_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,23 +113,8 @@ def auto_price_tuning(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Also stores the `grid_scores`, the `best_setting`, its `model` and that model's `errors` per split.
     """
-    outputs = Outputs(spark, output_dir)
     grid = [ElasticNet(*setting) for setting in product(MAX_ITERS, STRENGTHS, L1_RATIOS)]
-    fold = F.when(in_training(), random_fold(["line_no"], N_FOLDS))
-    with cached(_with_split(_cars(AUTOS.read(spark, data_dir))).withColumn("fold", fold)) as cars:
-        training = cars.where(in_training())
-        scores = PRICE.cross_validate(training, grid)
-        model = PRICE.fit(training, scores.best)
-        scored = model.transform(cars).select("line_no", "price", "split", "fold", "prediction")
-        best_setting = {name: F.lit(value) for name, value in asdict(scores.best).items()}
-        predictions = outputs.write("predictions", scored.withColumns(best_setting))
-    model.save(outputs.path("model"))
-    outputs.write_all(
-        grid_scores=scores.table(spark),
-        best_setting=scores.table(spark).where("is_best").drop("is_best"),
-        errors=metrics.regression_errors(predictions, "price", by=["split"]),
-    )
-    return predictions
+    return replace(WORKFLOW, grid=grid).run(AUTOS.read(spark, data_dir), Outputs(spark, output_dir))
 
 
 def auto_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

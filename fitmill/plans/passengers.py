@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.frames import small_table
 from fitmill.operators.cleaning import Required
-from fitmill.operators.clustering import Centers, fit_kmeans, fit_kmeans_each, refine_clusters
+from fitmill.operators.clustering import fit_kmeans, refine_clusters, sweep_kmeans
 from fitmill.operators.encoding import Vocabulary
-from fitmill.operators.metrics import total, weighted_mean
+from fitmill.operators.metrics import weighted_mean
 from fitmill.operators.profiling import group_means
 from fitmill.operators.silhouettes import group_silhouettes, overall_silhouette
-from fitmill.runtime import cached, concurrently, materialize
+from fitmill.runtime import cached, materialize
 from fitmill.sources.catalog import PASSENGERS
 from fitmill.sources.outputs import Outputs
+from fitmill.workflows.tabular import Segment
 
 __all__ = [
     "passenger_class_profile",
@@ -78,17 +79,10 @@ def passenger_segmentation(
     and the `members` of one segment.
     """
     outputs = Outputs(spark, output_dir)
-    with cached(_passengers(spark, data_dir)) as passengers:
-        points = _as_points(passengers)
-        centers = fit_kmeans(points, POINT, k, SEED)
-        segments = outputs.write("segments", centers.assign(points).drop("cost"))
-    outputs.write_all(
-        centers=centers.table(spark),
-        silhouette=group_silhouettes(segments, POINT, "cluster").agg(overall_silhouette().alias("silhouette")),
-        overall_means=group_means(segments, [], POINT),
-        profiles=group_means(segments, ["cluster"], POINT),
-        members=segments.where(F.col("cluster") == listed_cluster),
-    )
+    raw = PASSENGERS.read(spark, data_dir).withColumnsRenamed({"sex": "gender", "embarked": "boarded"})
+    workflow = Segment(key="passenger_id", measures=MEASURES, categories=("gender", "boarded"), k=k, seed=SEED)
+    segments = workflow.run(raw, outputs).drop("split")
+    outputs.write("members", segments.where(F.col("cluster") == listed_cluster))
     return segments
 
 
@@ -117,13 +111,6 @@ def passenger_segment_count_sweep(spark: SparkSession, data_dir: str, *, max_k:
     """Give the centres, cost and silhouette of k-means for each k from 2 up, to choose the number of segments."""
     cluster_counts = range(2, max_k + 1)
     with cached(_passengers(spark, data_dir)) as passengers:
-        points = _as_points(passengers)
-
-        def evaluate(centers: Centers) -> tuple:
-            assigned = centers.assign(points)
-            silhouette = group_silhouettes(assigned, POINT, "cluster").agg(overall_silhouette()).first()[0]
-            return list(centers.points.values()), assigned.agg(total("cost")).first()[0], silhouette
-
-        results = concurrently(spark, evaluate, fit_kmeans_each(points, POINT, cluster_counts, SEED))
-    sweep = [(k, *result) for k, result in zip(cluster_counts, results, strict=True)]
+        runs = sweep_kmeans(_as_points(passengers), POINT, cluster_counts, SEED)
+    sweep = [(k, list(run.centers.points.values()), *run[1:]) for k, run in zip(cluster_counts, runs, strict=True)]
     return small_table(spark, sweep, "k int, centers array<array<double>>, cost double, silhouette double")

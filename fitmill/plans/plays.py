@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.functions.fields import int32
+from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.ordering import top_per_group, top_rows, with_rank
 from fitmill.operators.profiling import Spread
 from fitmill.runtime import materialize
@@ -40,9 +41,11 @@ def pair_totals(plays: DataFrame) -> DataFrame:
 
 def ranked_history(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each listener's rows with a catalogued artist, by name and most played first."""
-    named = plays.join(artists.select("artist_id", "name"), "artist_id")
-    ranked = with_rank(named, ["user_id"], [F.desc("weight"), "artist_id"])
-    return ranked.select("user_id", F.col("rank").cast("int"), "artist_id", "name", "weight")
+    names = KeyedTable.measure("artist_id", artists.select("artist_id", "name"))
+    catalogued = KeyedTable("artist_id", artists.select("artist_id"), names.size, 0).join(plays)
+    # Names are attached after the sort, so that they are not shuffled with it.
+    ranked = with_rank(catalogued, ["user_id"], [F.desc("weight"), "artist_id"])
+    return names.join(ranked).select("user_id", F.col("rank").cast("int"), "artist_id", "name", "weight")
 
 
 def plays_tsv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,5 @@ def listener_top_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> D
 def listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all that was played by the users who asked for artists, to hold their recommendations against."""
     askers = REC_REQUESTS.read(spark, data_dir).where(F.col("service") == "artist").select("user_id")
-    # Spark cannot split a hot key in a join that directly follows an aggregation, so the two are kept apart.
-    plays = usable_plays(spark, data_dir).join(materialize(askers.distinct()), "user_id", "left_semi")
+    plays = KeyedTable.measure("user_id", materialize(askers.distinct())).join(usable_plays(spark, data_dir))
     return ranked_history(plays, ARTISTS.read(spark, data_dir))

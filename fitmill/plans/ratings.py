@@ -49,9 +49,10 @@ def movies_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_load_validated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check ratings against the half-star scale, and count the rows and users with each status.
 
-    Stores the good rows as the typed table `ratings`, and the others with their raw rating in `quarantine`.
+    Stores the table `ratings` with one folder per status: `status=ok` is the typed table, and the other folders are
+    the quarantine, in which a row keeps its `raw_rating`. The text is parsed once.
     """
-    stars, status = finite_number(F.col("rating")), F.col("status")
+    stars, is_ok = finite_number(F.col("rating")), F.col("status") == "ok"
     checked = RATINGS.read(spark, data_dir).withColumn(
         "status",
         F.when(~_has_both_ids(), "missing_id")
@@ -59,19 +60,17 @@ def ratings_load_validated(spark: SparkSession, data_dir: str, output_dir: str |
         .when(stars.isNull(), "bad_rating")
         .otherwise("off_scale"),
     )
-    stored = Outputs(spark, output_dir).write_all(
-        ratings=checked.where(status == "ok").withColumn("rating", F.col("rating").try_cast("double")).drop("status"),
-        quarantine=checked.where(status != "ok"),
-    )
-    statuses = stored["quarantine"].select("user_id", "status").union(stored["ratings"].select("user_id", F.lit("ok")))
-    return statuses.groupBy("status").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
+    rating = F.col("rating")
+    typed = checked.withColumns({"rating": F.when(is_ok, rating.try_cast("double")), "raw_rating": F.when(~is_ok, rating)})
+    stored = Outputs(spark, output_dir).write("ratings", typed, partition_by=["status"])
+    return stored.groupBy("status").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
 
 def ratings_sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the usable ratings by user, movie, time and stars, and write them as CSV files named in that order."""
     numbered = with_row_number(usable_ratings(spark, data_dir), ["user_id", "movie_id", "rated_at", "rating"])
     export = numbered.select("row_no", *RATINGS.columns)
-    Delimited().write(export, Outputs(spark, output_dir).path("ratings.csv"))
+    Delimited().write(export, Outputs(spark, output_dir).path("ratings.csv"), sorted_by="row_no")
     return export
 
 

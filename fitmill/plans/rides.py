@@ -5,7 +5,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill.frames import small_table
-from fitmill.functions.sampling import TEST, TRAIN, in_test, train_test_split
 from fitmill.operators import metrics
 from fitmill.operators.cleaning import Required
 from fitmill.operators.components import Components
@@ -14,6 +13,7 @@ from fitmill.operators.moments import Moments, correlation_matrix, moments_by_fo
 from fitmill.operators.profiling import QUARTILES, approximate_quantiles
 from fitmill.sources.catalog import RIDE_DAYS
 from fitmill.sources.outputs import Outputs
+from fitmill.workflows.tabular import CompareComponents
 
 __all__ = [
     "ride_quartiles_approx",
@@ -87,21 +87,10 @@ def ride_count_raw_vs_components(
 
     Also stores the components' `variance_shares` and both models' `errors` per split.
     """
-    days = _days(spark, data_dir).withColumn("split", train_test_split(["record_no"], TRAIN_SHARE))
-    training, test = _training_and_test_moments(days, in_test())
-    components = Components.from_moments(training, FEATURES, k)
-    fits = {"raw": PENALTY.solve(training), "components": components.regress(training, PENALTY)}
-
-    predictions = [fit.predict(FEATURES).alias(f"prediction_{name}") for name, fit in fits.items()]
-    errors = [
-        (name, split, moments.n_rows, *fit.errors(moments))
-        for (name, fit), (split, moments) in product(fits.items(), [(TRAIN, training), (TEST, test)])
-    ]
-    return Outputs(spark, output_dir).write_all(
-        predictions=days.select("record_no", LABEL, "split", *predictions),
-        variance_shares=components.variance_shares(spark),
-        errors=small_table(spark, errors, "inputs string, split string, n_rows bigint, rmse double, r2 double"),
-    )["predictions"]
+    workflow = CompareComponents(
+        key="record_no", label=LABEL, measures=FEATURES, k=k, penalty=PENALTY, train_share=TRAIN_SHARE
+    )
+    return workflow.run(RIDE_DAYS.read(spark, data_dir), Outputs(spark, output_dir))
 
 
 def ride_component_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

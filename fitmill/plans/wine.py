@@ -107,13 +107,14 @@ def _classify(samples: DataFrame, settings: TreeSettings, outputs: Outputs) -> D
         test_class_report=metrics.class_report(counts),
         test_confusion_matrix=metrics.confusion_matrix(counts),
     )
-    return predictions
+    return predictions.drop("probabilities")
 
 
 def wine_tree_from_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a depth-3 tree on 70% of the comma-separated samples and classify all of them.
 
-    Also stores the tree's `rules`, and for the held-out rows a summary, a class report and the confusion matrix.
+    Also stores the `predictions` with each class's probability, the tree's `rules`, and for the held-out rows a
+    summary, a class report and the confusion matrix.
     """
     return _classify(_samples(spark, data_dir), SHALLOW, Outputs(spark, output_dir))
 
@@ -121,7 +122,8 @@ def wine_tree_from_text(spark: SparkSession, data_dir: str, output_dir: str | No
 def wine_tree_from_sparse_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a depth-5 tree on 70% of the sparse samples and classify all of them.
 
-    Also stores the tree's `rules`, and for the held-out rows a summary, a class report and the confusion matrix.
+    Also stores the `predictions` with each class's probability, the tree's `rules`, and for the held-out rows a
+    summary, a class report and the confusion matrix.
     """
     return _classify(_sparse_samples(spark, data_dir), DEEP, Outputs(spark, output_dir))
 
@@ -147,13 +149,14 @@ def wine_tree_indexed_labels(spark: SparkSession, data_dir: str, output_dir: str
         tree_size=small_table(spark, [(tree.depth, len(tree.nodes))], "depth int, n_nodes int"),
         test_summary=metrics.classification_summary(test_counts),
     )
-    return predictions
+    return predictions.drop("probabilities")
 
 
 def wine_tree_rules(spark: SparkSession, data_dir: str, *, max_depth: int = SHALLOW.max_depth) -> DataFrame:
     """Grow a tree on all samples and return its rules, in the form that the scoring jobs accept as a stored tree."""
     with cached(_samples(spark, data_dir)) as samples:
-        return fit_tree(samples, "line_no", "label", len(CLASSES), TreeSettings(max_depth)).table(spark)
+        tree = fit_tree(samples, "line_no", "label", len(CLASSES), TreeSettings(max_depth))
+    return tree.table(spark).drop("class_counts")
 
 
 def wine_tree_depth_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fitmill import filesystem
+
 MAX_CONCURRENT_ACTIONS = 6
 MIN_TASKS = 8
 MAX_TASKS = 80_000
@@ -41,6 +43,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fitmill-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch path, which is removed with all that a block has put there."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        system, location = filesystem.resolve(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder. The copy keeps its partitions and survives lost executors."""
     shared_folder(rows.sparkSession)

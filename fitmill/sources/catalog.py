@@ -1,4 +1,4 @@
-"""The eleven inputs that the jobs read: their fields in file order, and the layouts of their source files."""
+"""The inputs that the jobs read: their fields in file order, and the layouts of their source files."""
 
 from fitmill.sources.dataset import Dataset
 from fitmill.sources.layouts import Delimited, Lines
@@ -8,15 +8,19 @@ def _text(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "string")
 
 
+def _comma_separated(**options) -> dict[str, Delimited]:
+    return {"csv": Delimited(**options), "multiline.csv": Delimited(multiline=True, **options)}
+
+
 def _tab_separated(**header_names: str) -> Delimited:
     return Delimited("\t", header_names=header_names, quoted=False, substitute=" ")
 
 
 _LINE_COLUMNS = {"line_no": "bigint", "line": "string"}
 WINE_LINES = Dataset("wine_lines", _LINE_COLUMNS, {"numbered.csv": Lines(","), "csv": Lines()}, "line_no")
-WINE_SPARSE_LINES = Dataset(
-    "wine_sparse_lines", _LINE_COLUMNS, {"numbered.libsvm": Lines(" "), "libsvm": Lines()}, "line_no"
-)
+_LIBSVM = {"numbered.libsvm": Lines(" "), "libsvm": Lines()}
+WINE_SPARSE_LINES = Dataset("wine_sparse_lines", _LINE_COLUMNS, _LIBSVM, "line_no")
+SPARSE_SAMPLES = Dataset("samples", _LINE_COLUMNS, _LIBSVM, "line_no")
 
 _CENSUS_FIELDS = _text(
     "age work_class fnlwgt education education_num marital_status occupation relationship race gender "
@@ -26,8 +30,9 @@ CENSUS = Dataset(
     "census",
     {"line_no": "bigint", **_CENSUS_FIELDS},
     {
+        "numbered.csv": Delimited(header=False),
         # Without a header, a line break inside the first record's quotes would be detected as the line ending.
-        "numbered.csv": Delimited(header=False, multiline=True, line_end="\n"),
+        "numbered.multiline.csv": Delimited(header=False, multiline=True, line_end="\n"),
         "csv": Delimited(header=False),
     },
     "line_no",
@@ -42,14 +47,18 @@ _AUTO_HEADER = {name: name.replace("_", "-") for name in ["line_no", *_AUTO_FIEL
 AUTOS = Dataset(
     "autos",
     {"line_no": "bigint", **_AUTO_FIELDS},
-    {"numbered.csv": Delimited(header_names=_AUTO_HEADER, multiline=True), "csv": Delimited(header_names=_AUTO_HEADER)},
+    {
+        "numbered.csv": Delimited(header_names=_AUTO_HEADER),
+        "numbered.multiline.csv": Delimited(header_names=_AUTO_HEADER, multiline=True),
+        "csv": Delimited(header_names=_AUTO_HEADER),
+    },
     "line_no",
 )
 
 PASSENGERS = Dataset(
     "passengers",
     {"passenger_id": "bigint", **_text("survived pclass full_name sex age fare cabin embarked")},
-    {"csv": Delimited(optional=["full_name", "cabin"], multiline=True)},
+    _comma_separated(optional=["full_name", "cabin"]),
 )
 
 _RIDE_FIELDS = _text("ride_date season yr mnth holiday weekday workingday weathersit temp atemp hum windspeed cnt")
@@ -72,7 +81,7 @@ RATINGS = Dataset(
 MOVIES = Dataset(
     "movies",
     {"movie_id": "bigint", "title": "string", "genres": "string"},
-    {"csv": Delimited(header_names={"movie_id": "movieId"}, multiline=True)},
+    _comma_separated(header_names={"movie_id": "movieId"}),
 )
 
 PLAYS = Dataset(

@@ -1,19 +1,19 @@
 """A named input with a declared schema, found in a data folder as a Parquet table or as text files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from fitmill import filesystem
 from fitmill.frames import small_table
-from fitmill.runtime import materialize
-from fitmill.sources.layouts import Layout, Reader
+from fitmill.sources.layouts import LINE_BREAKS, Layout, Reader
 
 PARQUET = "parquet"
-NUMBERED = "numbered."
+NUMBERED, MULTILINE = "numbered.", "multiline."
 MAX_BYTES_PER_BATCH = 256 * 2**30
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,8 @@ class Dataset:
     - `<name>.numbered.<extension>`: text records that start with their number.
     - `<name>.<extension>`: plain text records, which are numbered from 1 as they are read.
 
+    Files are divided between tasks, unless `multiline.` before the extension declares line breaks inside quotes.
+
     Attributes:
         columns: The type of each column, in file order. Fields that need checking are declared as strings.
         layouts: The layout of each text form, by what follows `<name>.` in its path.
@@ -59,14 +61,27 @@ class Dataset:
         return self._load(spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH), path, form)
 
     def export(self, rows: DataFrame, data_dir: str, form: str | None = None) -> None:
-        """Write `rows` into a data folder as text files, by default in the first form."""
-        form = form or next(iter(self.layouts))
+        """Write `rows` into a data folder as text files: in the first form, or the multiline one if they need it."""
+        form = form or self._form_for(rows)
         self.layouts[form].write(rows.select(self._schema_of(form).names), self.path(data_dir, form))
 
+    def describe(self, spark: SparkSession, data_dir: str) -> dict:
+        """Where a table or delimited files with a header lie and how they are laid out, as a specification's input."""
+        form = self._find_form(spark, data_dir)
+        layout = {"format": PARQUET} if form == PARQUET else {"format": "csv", **asdict(self.layouts[form])}
+        return {"path": self.path(data_dir, form), **layout}
+
     def path(self, data_dir: str, form: str = PARQUET) -> str:
         """Where the given form of this dataset lies."""
         return f"{data_dir}/{self.name}.{form}"
 
+    def _form_for(self, rows: DataFrame) -> str:
+        multiline = next((form for form in self.layouts if MULTILINE in form), None)
+        texts = F.concat_ws("", *(name for name, kind in self.columns.items() if kind == "string"))
+        if multiline and rows.agg(F.bool_or(texts.rlike(f"[{LINE_BREAKS}]"))).first()[0]:
+            return multiline
+        return next(iter(self.layouts))
+
     def _find_form(self, spark: SparkSession, data_dir: str) -> str:
         forms = [PARQUET, *self.layouts]
         for form in forms:
@@ -87,16 +102,25 @@ class Dataset:
         return self.layouts[form].read(reader, path, self.schema)
 
     def _read_and_number(self, spark: SparkSession, path: str, form: str) -> DataFrame:
-        """Number records by file name and place in the file. Only one row per file split is collected and sorted."""
-        origin = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_offset")
+        """Number records by file name and place in the file, without copying them.
+
+        A first pass counts the records of each file split and parses no field. Later passes shift the position that a
+        record has in its task, so they must get the same splits.
+        """
+        # By default the splits follow the number of live cores, which changes when an executor is lost.
+        if spark.conf.get(_MIN_SPLITS, None) is None:
+            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+        split = F.expr("struct(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS _split")
         arrival = F.monotonically_increasing_id().alias("_arrival")
-        records = materialize(self.layouts[form].read(spark.read, path, self._schema_of(form), *origin, arrival))
+        records = self.layouts[form].read(spark.read, path, self._schema_of(form), split, arrival)
 
-        splits = records.groupBy("_file", "_offset").agg(F.min("_arrival"), F.count("*")).collect()
         shifts, next_number = [], 1
-        for file, offset, first_arrival, n_records in sorted(splits):
-            shifts.append((file, offset, next_number - first_arrival))
-            next_number += n_records
-        per_split = small_table(spark, shifts, "_file string, _offset bigint, _shift bigint")
-        shifted = records.join(per_split, ["_file", "_offset"])
-        return shifted.withColumn(self.number_column, F.col("_arrival") + F.col("_shift")).select(*self.columns)
+        for place, first, last in sorted(records.groupBy("_split").agg(F.min("_arrival"), F.max("_arrival")).collect()):
+            shifts.append((place.asDict(), first, last, next_number - first))
+            next_number += last - first + 1
+        schema = f"_split {records.schema['_split'].dataType.simpleString()}, _first bigint, _last bigint, _shift bigint"
+        # Like Spark's own list of splits, this table has one row for each.
+        shifted = records.join(F.broadcast(small_table(spark, shifts, schema)), "_split", "left")
+        number = F.when(F.col("_arrival").between(F.col("_first"), F.col("_last")), F.col("_arrival") + F.col("_shift"))
+        changed = F.raise_error(f"The files or the splits of {path} changed while it was being read")
+        return shifted.withColumn(self.number_column, number.otherwise(changed)).select(*self.columns)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Files with line breaks inside fields cannot be divided between tasks, so none is allowed to grow large.
 MAX_RECORDS_PER_FILE = 500_000
+# Spark pads the numbers in file names to five digits, so more than this many would not sort.
+FILES_PER_RANGE = 100_000
 LINE_BREAKS = "\r\n"
 # Unicode reserves this character for internal use, so it can fill options that Spark offers no way to turn off.
 _UNUSED = chr(0xFDD0)
@@ -73,8 +75,11 @@ class Delimited:
         declared = StructType([StructField(name, kind) for name, kind in types.items()])
         return reader.schema(declared).csv(path).select(*columns, *extras)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write `rows` to a new folder. The files' names sort in the order of the partitions, up to 100,000."""
+    def write(self, rows: DataFrame, path: str, sorted_by: str | None = None) -> None:
+        """Write `rows` to a new folder.
+
+        If they are `sorted_by` a column, the files lie in numbered subfolders such that their paths sort in that order.
+        """
         unwritable = "" if self.multiline else LINE_BREAKS
         if not self.quoted:
             unwritable += self.separator + _UNUSED
@@ -84,7 +89,12 @@ class Delimited:
             if unwritable and isinstance(column.dataType, StringType):
                 value = _replace_each(value, unwritable, self.substitute)
             fields.append(value.alias(self._in_header(column.name)))
-        rows.select(*fields).write.options(
+        writer = rows.select(*fields).write
+        if sorted_by:
+            folder = F.format_string("%05d", F.floor(F.spark_partition_id() / FILES_PER_RANGE)).alias("range")
+            ranged = rows.select(*fields, folder).sortWithinPartitions("range", self._in_header(sorted_by))
+            writer = ranged.write.partitionBy("range")
+        writer.options(
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             emptyValue='""' if self.quoted else "",

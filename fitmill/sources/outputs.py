@@ -1,6 +1,7 @@
 """The folder in which a job leaves its tables, reports and models."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +24,9 @@ class Outputs:
         """Where the output called `name` lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` and return the stored table, which no longer depends on their lineage."""
-        rows.write.parquet(self.path(name))
+        rows.write.partitionBy(*partition_by).parquet(self.path(name))
         logger.info("Wrote %s", self.path(name))
         return self._spark.read.schema(rows.schema).parquet(self.path(name))
 

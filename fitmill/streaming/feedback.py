@@ -1,40 +1,52 @@
-"""Keep the recommenders' training tables current as feedback arrives."""
+"""Keep the recommenders' training tables current as feedback arrives. Other jobs read them with `read_merged`."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from fitmill.operators.ordering import top_per_group
 from fitmill.plans import plays, ratings
 from fitmill.sources.catalog import PLAYS, RATINGS
-from fitmill.streaming.sinks import BatchLog, MergedTable, drain
+from fitmill.sources.versions import MergedTable
+from fitmill.streaming.sinks import drain
 
 __all__ = ["stream_ratings_upsert", "stream_play_totals"]
 
 
-def _latest_ratings(rows: DataFrame) -> DataFrame:
-    newest_first = [F.desc_nulls_last("rated_at"), F.desc("rating")]
-    return top_per_group(rows, ["user_id", "movie_id"], newest_first, 1).drop("rank")
+def _latest_ratings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_per_group(rows, keys, [F.desc_nulls_last("rated_at"), F.desc("rating")], 1).drop("rank")
+
+
+def _summed_plays(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_rows", "total_weight")))
 
 
-def _summed_plays(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*plays.PAIR).agg(*(F.sum(name).alias(name) for name in ("n_rows", "total_weight")))
+def latest_ratings_table(spark: SparkSession, output_dir: str, schema: StructType, n_buckets: int | None) -> MergedTable:
+    """The table `latest_ratings` in a stream's output folder."""
+    return MergedTable(spark, f"{output_dir}/latest_ratings", schema, ["user_id", "movie_id"], _latest_ratings, n_buckets)
 
 
-def stream_ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Maintain each user's latest rating of each movie. A late arrival never replaces a newer rating.
+def stream_ratings_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str, *, n_buckets: int | None = None
+) -> DataFrame:
+    """Maintain `latest_ratings`, each user's latest rating of each movie. A late arrival never replaces a newer one.
 
     A rating without a time is older than any other, and among equally new ones the highest stands.
     """
     arriving = ratings.usable(RATINGS.read_stream(spark, data_dir))
-    table = MergedTable(BatchLog(spark, f"{output_dir}/latest_ratings", arriving.schema), _latest_ratings)
+    table = latest_ratings_table(spark, output_dir, arriving.schema, n_buckets)
     drain(arriving.writeStream.foreachBatch(table.merge_batch), output_dir)
     return table.read()
 
 
-def stream_play_totals(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Maintain the number of rows and the total play count of each pair of listener and artist."""
+def stream_play_totals(
+    spark: SparkSession, data_dir: str, output_dir: str, *, n_buckets: int | None = None
+) -> DataFrame:
+    """Maintain `play_totals`, the number of rows and the total play count of each pair of listener and artist."""
     arriving = plays.usable(PLAYS.read_stream(spark, data_dir)).select(
         *plays.PAIR, F.lit(1).cast("bigint").alias("n_rows"), F.col("weight").cast("bigint").alias("total_weight")
     )
-    table = MergedTable(BatchLog(spark, f"{output_dir}/play_totals", arriving.schema), _summed_plays)
+    table = MergedTable(spark, f"{output_dir}/play_totals", arriving.schema, plays.PAIR, _summed_plays, n_buckets)
     drain(arriving.writeStream.foreachBatch(table.merge_batch), output_dir)
     return table.read()

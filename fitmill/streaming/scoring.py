@@ -20,15 +20,17 @@ ANSWER_SCHEMA = "request_id bigint, rank int, user_id bigint, artist_id bigint,
 def stream_census_scoring(spark: SparkSession, data_dir: str, output_dir: str, *, model_path: str) -> DataFrame:
     """Classify arriving census records, with or without a label, and append them to the table `predictions`.
 
-    `model_path` names a forest stored by `census_forest_for_scoring` or another census job.
+    `model_path` names a forest stored by `census_forest_for_scoring` or another census job. The stored table also
+    has each class's probability.
     """
     records = strip_leading_spaces(CENSUS.read_stream(spark, data_dir))
     scored = ForestModel.load(spark, model_path).transform(census.SCORABLE.complete_rows(records, ["line_no", "label"]))
-    predictions = scored.select("line_no", marker_to_null(F.col("label")).alias("label"), "prediction")
+    label = marker_to_null(F.col("label")).alias("label")
+    predictions = scored.select("line_no", label, "prediction", "probabilities")
     # Spark's file sink lists the files of each finished batch, and readers of the folder see only those.
     path = f"{output_dir}/predictions"
     drain(predictions.writeStream.format("parquet").option("path", path), output_dir)
-    return spark.read.schema(predictions.schema).parquet(path)
+    return spark.read.schema(predictions.schema).parquet(path).drop("probabilities")
 
 
 def stream_artist_requests(

@@ -1,16 +1,13 @@
 """Parquet outputs for `foreachBatch` that a replayed batch cannot change twice."""
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fitmill import filesystem
 from fitmill.runtime import materialize
-
-_COMMITTED = "_COMMITTED"
+from fitmill.sources.versions import Versions
 
 
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
@@ -29,34 +26,26 @@ def evaluated_once(batch: DataFrame) -> DataFrame:
 
 
 class BatchLog:
-    """One table per batch, at `<path>/<batch id>/<attempt>`.
-
-    An attempt only counts once it holds a marker file. So a failed attempt is never read, nothing has to be
-    overwritten or renamed, and object stores are as safe as file systems.
-    """
+    """One table per batch, each a version in the folder `path`. A failed attempt is never read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._path, self._schema, self._versions = spark, path, schema, Versions(spark, path)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, unless an earlier run has done so."""
-        if self._committed_attempt(batch_id):
-            return
-        attempt = f"{self._folder(batch_id)}/{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
-        filesystem.touch(self._spark, f"{attempt}/{_COMMITTED}")
+        self._versions.commit(batch_id, rows.write.parquet)
 
     def last_batch_id(self) -> int:
         """The newest stored batch, or -1."""
-        return next((batch_id for batch_id in reversed(self._begun()) if self._committed_attempt(batch_id)), -1)
+        return max(self._versions.folders(), default=-1)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, which must all be stored; by default, of every stored batch."""
-        wanted = self._begun() if batch_ids is None else list(batch_ids)
-        attempts = [attempt for attempt in map(self._committed_attempt, wanted) if attempt]
-        if batch_ids is not None and len(attempts) < len(wanted):
+        folders = self._versions.folders()
+        wanted = list(folders if batch_ids is None else batch_ids)
+        if not folders.keys() >= set(wanted):
             raise FileNotFoundError(f"{self._path} lacks some of the batches {wanted}")
-        return self._spark.read.schema(self._schema).parquet(*attempts)
+        return self._spark.read.schema(self._schema).parquet(*map(folders.get, wanted))
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of the batch before this one; none before the first."""
@@ -65,48 +54,3 @@ class BatchLog:
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch, for outputs that every batch publishes anew."""
         return self.read_before(self.last_batch_id() + 1)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/{batch_id:010d}"
-
-    def _begun(self) -> list[int]:
-        return [int(name) for name in filesystem.children(self._spark, self._path) if name.isdigit()]
-
-    def _committed_attempt(self, batch_id: int) -> str | None:
-        folder = self._folder(batch_id)
-        attempts = (f"{folder}/{name}" for name in filesystem.children(self._spark, folder))
-        return next((path for path in attempts if filesystem.exists(self._spark, f"{path}/{_COMMITTED}")), None)
-
-
-class MergedTable:
-    """A keyed table into which batches are merged, without rewriting all of it each time.
-
-    Batches combine like the digits of a binary counter: every second one absorbs its predecessor, every fourth the
-    three before it, and so on. After n batches, a row has been rewritten at most log2(n) times, and the table
-    consists of at most log2(n) + 1 parts.
-
-    Args:
-        merge: Reduces rows to one per key. The order and grouping in which it meets them must not matter.
-    """
-
-    def __init__(self, log: BatchLog, merge: Callable[[DataFrame], DataFrame]):
-        self._log, self._merge = log, merge
-
-    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a batch into the table, unless an earlier run has done so."""
-        absorbed = set(_parts(batch_id - 1)) - set(_parts(batch_id))
-        self._log.append(batch_id, self._merge(rows.unionByName(self._log.read(absorbed))))
-
-    def read(self) -> DataFrame:
-        """The current table."""
-        parts = list(_parts(self._log.last_batch_id()))
-        rows = self._log.read(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
-
-
-def _parts(last_batch_id: int) -> Iterator[int]:
-    """The batches whose stored rows together cover batches 0 to `last_batch_id`, each exactly once."""
-    n_batches = last_batch_id + 1
-    while n_batches:
-        yield n_batches - 1
-        n_batches &= n_batches - 1

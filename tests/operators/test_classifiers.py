@@ -1,8 +1,12 @@
+import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fitmill.frames import small_table
 from fitmill.operators.forests import Classification, ForestModel, ForestSettings
+from fitmill.operators.sparse_trees import fit_sparse_tree
 from fitmill.operators.trees import Node, TreeSettings, best_stumps, fit_tree
 from tests.helpers import assert_same_rows
 
@@ -39,11 +43,32 @@ def test_a_cut_tree_predicts_like_a_shallow_one(planted):
 
 def test_trees_of_one_row_and_of_none(planted):
     lone = fit_tree(planted.where("id = 0"), "id", "label", 4, TreeSettings(max_depth=3))
-    assert list(lone.nodes.values()) == [Node(1, n_rows=1, gini=0.0, prediction=1)]
+    assert list(lone.nodes.values()) == [Node(1, n_rows=1, gini=0.0, prediction=1, class_counts=[0, 1, 0, 0])]
     none = fit_tree(planted.where("id < 0"), "id", "label", 4, TreeSettings(max_depth=3))
     assert none.transform(planted).first().prediction is None
 
 
+def test_dense_and_sparse_trees_give_sparks_probabilities(spark):
+    random = np.random.default_rng(0)
+    features = random.integers(-3, 4, (2000, 6)) * (random.random((2000, 6)) < 0.5)
+    labels = np.digitize(features @ [1, -0.8, 0.6, 0.4, 0, 0] + random.normal(size=2000), [-1, 1])
+    rows = small_table(spark, zip(range(2000), labels, features * 1.0), "id bigint, label bigint, features array<double>")
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    theirs = DecisionTreeClassifier(maxDepth=1).fit(vectors).transform(vectors).select("id", vector_to_array("probability"))
+    sparse = rows.withColumn("features", F.expr("map_filter(map_from_arrays(sequence(1, 6), features), (k, v) -> v != 0)"))
+
+    trees = [(fit_tree(rows, "id", "label", 3, TreeSettings(3)), rows), (fit_sparse_tree(sparse, "label", 3, TreeSettings(3)), sparse)]
+    for tree, table in trees:
+        assert_same_rows(tree.cut_to(1).transform(table).select("id", "probabilities").collect(), theirs.collect())
+    assert_same_rows(*(tree.transform(table).select("id", "prediction").collect() for tree, table in trees))
+
+
+def test_a_sparse_tree_bins_many_values(spark):
+    rows = spark.range(1, 1001).selectExpr("map(9, double(id)) AS features", "int(id > 333) AS label")
+    assert fit_sparse_tree(rows, "label", 2, TreeSettings(1, max_bins=12)).nodes[1][1:3] == (9, 300.5)
+    assert not fit_sparse_tree(rows.limit(0), "label", 2, TreeSettings(1)).nodes
+
+
 def test_stumps_take_the_lowest_of_tied_thresholds_and_skip_constants(spark, as_on_a_cluster):
     elements = [(1, value, label) for value, label in enumerate([0, 1, 1, 0])] + [(2, 5, label) for label in (0, 1)]
     stumps = best_stumps(small_table(spark, elements, "feature int, value double, label int"), [0, 1])
@@ -55,6 +80,9 @@ def test_a_forest_is_repeatable_and_scores_unseen_values(planted):
     task, size = Classification("id", "label", ["a", "noise"], ["kind"]), ForestSettings(max_depth=8, num_trees=10)
     first, second = (task.fit(layout, size) for layout in (rows, rows.repartition(3, "kind")))
     assert first.forest.featureImportances == second.forest.featureImportances
+    theirs = first.forest.transform(first.encoding.with_vector(rows, "_features")).select("id", vector_to_array("_probabilities"))
+    by_name = F.array(*(F.col("probabilities")[name] for name in first.classes))
+    assert_same_rows(first.transform(rows).select("id", by_name).collect(), theirs.collect())
     assert first.transform(rows).where("prediction = label").count() > 0.95 * 3000
     assert first.transform(rows.withColumn("kind", F.lit("new"))).where("prediction LIKE 'class _'").count() == 3000
 

@@ -1,35 +1,20 @@
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark.ml.recommendation import ALS
 
 from fitmill.frames import small_table
 from fitmill.operators import factorization, lookups
-from fitmill.operators.factorization import AlsSettings, FactorModel, Feedback
+from fitmill.operators.factorization import FactorModel, Feedback
+from fitmill.operators.least_squares import AlsSettings
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
-from fitmill.runtime import cached
-from tests.helpers import frame, plan_of, slow_solve_side
+from tests.helpers import frame, rmse, slow_solve_side
 
 FEEDBACK = Feedback("user", "item", "value")
 SCHEMA = "user bigint, item bigint, value double"
 
 
-@pytest.fixture
-def salted(monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
-
-
-@pytest.fixture(params=["blocks", "sums"])
-def either_solver(request, monkeypatch):
-    if request.param == "sums":
-        request.getfixturevalue("salted")
-        monkeypatch.setattr(factorization, "ROWS_PER_BLOCK", 1)
-
-
 @pytest.fixture(scope="module")
 def skewed():
     """Feedback with ids that are equal in their low 32 bits, a hot item and many copies of one row."""
@@ -46,17 +31,17 @@ def vectors_of(side: KeyedTable) -> pd.Series:
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_an_iteration_solves_the_items_and_then_the_users(spark, skewed, either_solver, implicit):
+def test_an_iteration_solves_the_items_and_then_the_users(spark, skewed, implicit):
     grid = [AlsSettings(rank=3, iterations=n, implicit=implicit) for n in (1, 2)]
     before, after = FEEDBACK.fit_each(small_table(spark, skewed.itertuples(index=False), SCHEMA), grid)
     items = slow_solve_side(skewed, "item", "user", "value", vectors_of(before.users), implicit)
     users = slow_solve_side(skewed, "user", "item", "value", items, implicit)
     for side, expected in ((after.items, items), (after.users, users)):
         assert dict(side.table.select(side.key, "n_rows").collect()) == skewed[side.key].value_counts().to_dict()
-        np.testing.assert_allclose(np.stack(vectors_of(side)), np.stack(expected), atol=1e-4)
+        np.testing.assert_allclose(np.stack(vectors_of(side)), np.stack(expected), atol=1e-9)
 
 
-def test_a_saved_model_recovers_a_planted_ranking_and_skips_strangers(spark, either_solver, output_dir):
+def test_a_saved_model_recovers_a_planted_ranking_and_skips_strangers(spark, output_dir):
     rows = small_table(spark, [(u, i, (1 + u % 3) * (1 + i) / 10) for u in range(30) for i in range(20)], SCHEMA)
     FEEDBACK.fit(rows, AlsSettings(regularisation=1e-6, rank=1, iterations=2)).save(output_dir)
     model = FactorModel.load(spark, output_dir)
@@ -73,28 +58,42 @@ def test_feedback_with_next_to_no_preferences(spark, rows):
     assert len(scores) == len(rows) and scores.get(2, 0) == 0
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, salted):
-    rows = spark.range(0, 3200, 1, 32).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key"))
-    counts = rows.where("key > 1").groupBy("key").agg(F.count("*").alias("n_rows"))
-    table = KeyedTable("key", counts.withColumn("twice", 2 * F.col("key")).checkpoint(), 1600, width=1)
-    joined = frame(table.attach(rows, "twice", how="left").withColumn("task", F.spark_partition_id()))
-    assert len(joined) == 3200 and joined.twice.equals((2.0 * joined.key).where(joined.key > 1))
-    assert joined.task.value_counts().max() < 800
-
-
-def test_arranged_rows_are_joined_and_summed_where_they_lie(spark, salted):
-    rows = spark.range(0, 400, 1, 8).selectExpr("least(id, 100) AS key")
-    table = KeyedTable("key", rows.groupBy("key").agg(F.count("*").alias("n_rows")).checkpoint(), 101, width=0)
-    with cached(table.arrange(rows)) as arranged:
-        # Spark learns a cache's partitioning when it fills it.
-        assert arranged.count() == 400
-        joined, counted = table.attach(arranged, "n_rows"), table.aggregate(arranged, F.count("*"))
-        for result in (joined, counted):
-            assert "Exchange" not in plan_of(result).split("InMemoryTableScan")[0]
-        assert joined.count() == 400 and sorted(counted.collect()) == sorted(table.table.collect())
+@pytest.mark.parametrize("implicit", [False, True])
+def test_splitting_hot_keys_over_more_blocks_changes_nothing(spark, skewed, monkeypatch, as_on_a_cluster, implicit):
+    hot_user = pd.DataFrame({"user": 3, "item": np.arange(400), "value": 2.0})
+    rows = small_table(spark, pd.concat([skewed, hot_user]).itertuples(index=False), SCHEMA)
+    settings, block_sizes, run = AlsSettings(rank=3, iterations=2, implicit=implicit), [], factorization._run
+    plain = FEEDBACK.fit(rows, settings)
 
+    def watched(step, entries, messages):
+        if step.is_start:
+            block_sizes.extend(size for _, size in entries.groupBy("block").count().collect())
+        return run(step, entries, messages)
 
-def test_only_a_table_known_to_be_small_is_broadcast(spark, as_on_a_cluster):
-    table = KeyedTable("id", spark.range(5).selectExpr("id", "1 AS n_rows", "id AS value"), 5, width=1)
-    assert "SortMergeJoin" not in plan_of(table.attach(spark.range(9), "value"))
-    assert "SortMergeJoin" in plan_of(replace(table, size=10**9).attach(spark.range(9), "value"))
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(factorization, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(factorization, "_run", watched)
+    split = FEEDBACK.fit(rows.repartition(3), settings)
+    assert max(block_sizes) < 120
+    for one, other in ((plain.users, split.users), (plain.items, split.items)):
+        np.testing.assert_allclose(np.stack(vectors_of(one)), np.stack(vectors_of(other)), atol=1e-9)
+
+
+def test_the_equations_and_the_fit_are_those_of_sparks_als(spark, skewed):
+    rows = small_table(spark, skewed.assign(user=skewed.user.rank(method="dense")).itertuples(index=False), SCHEMA)
+    theirs = ALS(rank=3, maxIter=10, regParam=0.1, ratingCol="value", seed=1, numUserBlocks=1, numItemBlocks=1).fit(rows)
+    items, users = (
+        KeyedTable(key, table.selectExpr(f"id AS {key}", "cast(features AS array<double>) AS factors"), 50, 3)
+        for key, table in (("item", theirs.itemFactors), ("user", theirs.userFactors))
+    )
+    refitted = KeyedTable("user", FEEDBACK.fit_users(rows, items, 0.1), 50, 3)
+    np.testing.assert_allclose(np.stack(vectors_of(refitted)), np.stack(vectors_of(users)), atol=1e-4)
+    ours = FEEDBACK.fit(rows, AlsSettings(rank=3, iterations=10))
+    errors = [rmse(scored.value, scored.prediction) for scored in map(frame, (ours.score(rows), theirs.transform(rows)))]
+    assert errors[0] == pytest.approx(errors[1], rel=0.1)
+
+
+@pytest.mark.parametrize("value", [1e39, -1e160, 1.7e308])
+def test_a_huge_rating_leaves_every_vector_finite(spark, skewed, value):
+    rows = small_table(spark, [*skewed.itertuples(index=False), (0, 7, value)], SCHEMA)
+    assert np.isfinite(np.stack(frame(FEEDBACK.fit(rows, AlsSettings(iterations=3)).vectors()).factors)).all()

@@ -9,6 +9,7 @@ from fitmill.operators import moments
 from fitmill.operators.components import Components
 from fitmill.operators.elastic_net import ElasticNet
 from fitmill.operators.moments import Moments, collect_moments, correlation_matrix, moments_by_key, table_moments
+from fitmill.operators.sparse_moments import sparse_moments_by_fold
 from tests.helpers import frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -28,12 +29,14 @@ def test_a_large_offset_costs_no_precision_and_a_constant_stays_constant(rows):
     np.testing.assert_allclose(found.covariance[:3, :3], np.cov(VALUES.T, ddof=0), atol=1e-6)
 
 
-def test_indicators_equal_their_dense_form():
+def test_sparse_moments_equal_their_dense_form(spark):
     slots = np.random.default_rng(1).integers(3, size=(600, 2)) + [0, 4]
-    merged = Moments.of(VALUES[:100], slots[:100], 8) + Moments.empty(11) + Moments.of(VALUES[100:], slots[100:], 8)
-    dense = np.hstack([VALUES, np.eye(8)[slots].sum(axis=1)])
-    np.testing.assert_allclose(merged.mean, dense.mean(axis=0))
-    np.testing.assert_allclose(merged.covariance, np.cov(dense.T, ddof=0), atol=1e-12)
+    table = spark.createDataFrame(pd.DataFrame(VALUES, columns=NAMES).assign(i=slots[:, 0], j=slots[:, 1]))
+    folds = sparse_moments_by_fold(table, NAMES, [F.col("i") + 3, F.col("j") + 3], 11, (F.col("a") > 1).cast("int"), 3)
+    merged, dense = folds[0] + folds[1] + folds[2], np.hstack([VALUES, np.eye(8)[slots].sum(axis=1)])
+    assert (merged.n_rows, folds[2].n_rows) == (600, 0)
+    np.testing.assert_allclose([merged.mean, merged.deviation], [dense.mean(axis=0), dense.std(axis=0)])
+    np.testing.assert_allclose(list(map(merged.covariance_times, np.eye(11))), np.cov(dense.T, ddof=0), atol=1e-12)
 
 
 def test_a_hot_key_is_split_and_merged_again(spark, configure, monkeypatch):

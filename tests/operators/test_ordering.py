@@ -22,6 +22,7 @@ def test_running_totals_equal_a_plain_window(skewed, keys):
     expected = skewed.withColumn("so_far", F.coalesce(F.sum("amount").over(window), F.lit(0)))
     actual = with_running_totals(skewed, keys, [F.desc("id")], {"so_far": F.col("amount")})
     assert_same_rows(actual.collect(), expected.collect())
+    assert "Exchange" not in plan_of(actual)
 
 
 def test_identical_rows_take_consecutive_ranks(skewed):
@@ -57,7 +58,7 @@ def test_top_per_group_never_shuffles_a_whole_group_to_one_task(skewed, k):
     expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     top = top_per_group(skewed, ["key"], ["id"], k)
     assert_same_rows(top.collect(), expected.where(F.col("rank") <= k).collect())
-    assert f"{k}, Partial" in plan_of(top) or "hashpartitioning(_range" in plan_of(top)
+    assert f"{k}, Partial" in plan_of(top) or "Exchange" not in plan_of(top)
 
 
 def test_top_rows_needs_no_full_sort(skewed):

@@ -6,12 +6,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from fitmill.operators import encoding, regression
 from fitmill.operators.elastic_net import ElasticNet, solve_each
 from fitmill.operators.moments import Moments
 from fitmill.operators.regression import Regression, RegressionModel
 from fitmill.operators.tuning import GridScores
-from tests.helpers import frame
+from tests.helpers import design_matrix, frame, rmse, slow_elastic_net
 
 TASK = Regression("y", ["x", "z"], ["make", "body"])
 
@@ -88,17 +87,32 @@ def test_a_saved_model_scores_unseen_values_as_nothing(spark, cars, output_dir):
     assert row.has_unseen and row.prediction == pytest.approx(expected)
 
 
-def test_a_vocabulary_too_wide_for_moments_gives_the_same_models(cars, monkeypatch):
-    grid = [ElasticNet(strength=0.5, l1_ratio=0.0), ElasticNet(strength=2.0, l1_ratio=0.5)]
+def test_cross_validation_equals_refitting_each_fold(cars):
+    rows, errors = frame(cars), []
+    for fold in range(3):
+        training, held_out = rows[rows.fold != fold], rows[rows.fold == fold]
+        features, unseen = (design_matrix(side, training, TASK.measures, TASK.categories) for side in (training, held_out))
+        intercept, coefficients = slow_elastic_net(features, training.y, 2.0, 0.5)
+        errors.append(rmse(held_out.y, intercept + unseen @ coefficients))
+    shifted = cars.withColumn("x", F.col("x") + 1e9)
+    assert TASK.cross_validate(shifted, [ElasticNet(100, 2.0, 0.5)]).means == pytest.approx([np.mean(errors)], rel=1e-5)
 
-    def outcomes():
-        predictions = frame(TASK.fit(cars, grid[1]).transform(cars).orderBy("id")).prediction
-        return [*TASK.cross_validate(cars, grid).means, *predictions]
 
-    from_moments = outcomes()
-    monkeypatch.setattr(regression, "MAX_WIDTH", 5)
-    monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", 5)
-    np.testing.assert_allclose(outcomes(), from_moments, atol=0.05)
+@pytest.mark.parametrize("l1_ratio", [0.0, 0.8, 1.0])
+def test_thousands_of_category_values_are_solved_to_the_optimum(spark, l1_ratio):
+    random = np.random.default_rng(0)
+    make, body, x = random.integers(2500, size=9000), random.integers(4, size=9000), random.normal(size=9000)
+    y = 3000 * x + 40 * (make % 50) + 500 * body + 300 * random.normal(size=9000)
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "z": x**2, "make": make.astype(str), "body": body.astype(str), "y": y}))
+    model = TASK.fit(rows, ElasticNet(l1_ratio=l1_ratio))
+    scored, terms = frame(model.transform(rows)), dict(model.coefficient_table().collect())
+
+    shares = scored.make.value_counts(normalize=True).sort_index()
+    scales = np.sqrt(shares * (1 - shares))
+    weights = scales * [terms[f"make={value}"] for value in shares.index]
+    pull = (scored.y - scored.prediction).groupby(scored.make).sum() / 9000 / scales - (1 - l1_ratio) * weights / y.std()
+    assert len(shares) > 2000 and (pull.abs() <= l1_ratio + 1e-5).all()
+    np.testing.assert_allclose(pull[weights != 0], l1_ratio * np.sign(weights[weights != 0]), atol=1e-5)
 
 
 def test_ties_go_to_the_earlier_setting_and_empty_folds_are_ignored():

@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from fitmill.operators.factorization import Feedback
 from fitmill.plans import artists, plays_sql
 from tests.helpers import assert_ranked, assert_share, frame, slow_solve_side, stored
 
@@ -86,3 +89,22 @@ def test_both_scalings_recover_far_more_than_chance(spark, tables, plays):
     assert sorted(result.scaling) == ["raw", "standardised"] and result.n_held_out.nunique() == 1
     assert result.recall.equals(result.n_recovered / result.n_held_out)
     assert (result.recall > 3 * 10 / plays.artist_id.nunique()).all()
+
+
+def test_recall_and_precision_match_scoring_all_pairs(spark, tables, plays, monkeypatch):
+    fits, fit = {}, Feedback.fit
+
+    def remembered(feedback, rows, settings):
+        fits[feedback] = frame(rows), fit(feedback, rows, replace(settings, iterations=2))
+        return fits[feedback][1]
+
+    monkeypatch.setattr(Feedback, "fit", remembered)
+    reported = artists.artist_weight_scaling_comparison(spark, tables).where("scaling = 'raw'").first()
+    training, model = fits[artists.TOTALS]
+    users, items = (frame(side.table).set_index(side.key).factors.sort_index() for side in (model.users, model.items))
+    scores = np.stack(users) @ np.stack(items).T
+    scores[users.index.get_indexer(training.user_id), items.index.get_indexer(training.artist_id)] = -np.inf
+    best = {(user, items.index[at]) for user, row in zip(users.index, scores) for at in np.argsort(-row, kind="stable")[:10]}
+    held_out = set(map(tuple, plays[plays.weight > 0][PAIR].values)) - set(map(tuple, training[PAIR].values))
+    assert reported.recall == pytest.approx(len(best & held_out) / len(held_out))
+    assert reported.precision == pytest.approx(len(best & held_out) / len(best))

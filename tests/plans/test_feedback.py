@@ -25,19 +25,21 @@ def test_split_is_fair_and_ignores_the_layout_of_the_input(spark, tables, duck,
     assert_same_rows(ratings.ratings_train_test_split(spark, output_dir).collect(), result.collect())
 
 
-def test_exported_files_are_in_order_by_name(spark, tables, output_dir, as_on_a_cluster):
+def test_exported_files_are_in_order_by_name(spark, tables, output_dir, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("fitmill.sources.layouts.FILES_PER_RANGE", 3)
     result = ratings.ratings_sorted_export(spark, tables, output_dir)
-    files = sorted(Path(output_dir, "ratings.csv").glob("*.csv"))
+    files = sorted(Path(output_dir, "ratings.csv").glob("*/*.csv"))
     exported = pd.concat(map(pd.read_csv, files), ignore_index=True)
-    assert len(files) > 1
+    assert len(files) > len({file.parent for file in files}) > 1
     pd.testing.assert_frame_equal(exported, frame(result.orderBy("row_no")))
 
 
 def test_validation_stores_every_row_on_one_side(spark, tables, output_dir):
     counts = dict(ratings.ratings_load_validated(spark, tables, output_dir).select("status", "n_rows").collect())
-    good = stored(output_dir, "ratings")
-    assert len(good) == counts.pop("ok") and good.rating.isin(ratings.HALF_STARS).all()
-    assert stored(output_dir, "quarantine").status.value_counts().to_dict() == counts
+    good, everything = stored(output_dir, "ratings/status=ok"), stored(output_dir, "ratings")
+    assert len(good) == counts["ok"] and good.rating.isin(ratings.HALF_STARS).all()
+    assert everything.status.value_counts().to_dict() == counts
+    assert everything.raw_rating[everything.status == "off_scale"].notna().all()
 
 
 def test_row_ids_are_unique_and_stored(spark, tables, output_dir):

@@ -13,10 +13,11 @@ from tests.helpers import assert_same_rows
 @pytest.mark.parametrize(
     "dataset, form, unwritable, substitute, keeps_empty_text",
     [
-        (catalog.AUTOS, "numbered.csv", "", "", True),
-        (catalog.CENSUS, "numbered.csv", "", "", True),
-        (catalog.PASSENGERS, "csv", "", "", True),
-        (catalog.MOVIES, "csv", "", "", True),
+        (catalog.AUTOS, None, "", "", True),
+        (catalog.CENSUS, None, "", "", True),
+        (catalog.PASSENGERS, None, "", "", True),
+        (catalog.PASSENGERS, "csv", "\r\n", "?", True),
+        (catalog.MOVIES, None, "", "", True),
         (catalog.REC_REQUESTS, "csv", "\r\n", "?", True),
         (catalog.RIDE_DAYS, "numbered.csv", "\r\n", "?", True),
         (catalog.RATINGS, "csv", "\r\n", "?", True),
@@ -47,8 +48,8 @@ def test_export_loses_only_what_the_layout_cannot_hold(
 @pytest.mark.parametrize(
     "dataset, form, more_characters",
     [
-        (catalog.MOVIES, "csv", ":\t\r\n"),
-        (catalog.CENSUS, "numbered.csv", ":\t\r\n"),
+        (catalog.MOVIES, "multiline.csv", ":\t\r\n"),
+        (catalog.CENSUS, "numbered.multiline.csv", ":\t\r\n"),
         (catalog.RATINGS, "csv", ":\t"),
         (catalog.RATINGS, "dat", "\t"),
         (catalog.ARTISTS, "tsv", ":"),
@@ -91,7 +92,7 @@ def test_quoted_catalogue_is_written_as_specified(spark, output_dir):
     movies = [(1, 'A "B", C', None), (2, " #\\ ", "x\ny")]
     table = small_table(spark, movies, "movie_id bigint, title string, genres string")
     catalog.MOVIES.export(table.coalesce(1), output_dir)
-    (file,) = Path(output_dir, "movies.csv").glob("*.csv")
+    (file,) = Path(output_dir, "movies.multiline.csv").glob("*.csv")
     assert file.read_text() == 'movieId,title,genres\n1,"A ""B"", C",\n2, #\\ ,"x\ny"\n'
 
 

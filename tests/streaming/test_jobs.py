@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,13 @@ from fitmill import filesystem
 from fitmill.operators.factorization import FactorModel
 from fitmill.operators.forests import ForestModel
 from fitmill.operators.recommending import Recommender
-from fitmill.plans import artists, census, plays_sql, ratings, rides, rides_sql
+from fitmill.plans import artists, census, movies, plays_sql, ratings, rides, rides_sql
 from fitmill.plans.requests import answerable
 from fitmill.sources.catalog import ARTISTS, PLAYS, REC_REQUESTS
-from fitmill.streaming import feedback, feedback_sql, monitoring, monitoring_sql, scoring
+from fitmill.sources.versions import read_merged
+from fitmill.streaming import feedback, feedback_sql, monitoring, monitoring_sql, scoring, tastes
 from fitmill.streaming.sinks import BatchLog
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, slow_elastic_net
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, rmse, slow_elastic_net, slow_solve_side
 
 
 @pytest.fixture
@@ -24,9 +26,9 @@ def run_with_failures(spark, tables, tmp_path, output_dir, monkeypatch):
     def fail(*_):
         raise OSError("simulated failure")
 
-    def run(job, table_name, uses_log=True, **options):
+    def run(job, table_name, uses_log=True, n_deliveries=3, after_each=lambda: None, after_crash=lambda: None, **options):
         table, landing = pq.read_table(f"{tables}/{table_name}.parquet"), tmp_path / f"{table_name}.parquet"
-        deliveries = np.array_split(np.random.default_rng(0).permutation(len(table)), 3)
+        deliveries = np.array_split(np.random.default_rng(0).permutation(len(table)), n_deliveries)
         landing.mkdir()
         for number, places in enumerate(deliveries):
             pq.write_table(table.take(places), landing / f"{number}.parquet")
@@ -35,7 +37,9 @@ def run_with_failures(spark, tables, tmp_path, output_dir, monkeypatch):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
                     patch.setattr(filesystem, "touch", fail)
                     job(spark, str(tmp_path), output_dir, **options)
+                after_crash()
             result = job(spark, str(tmp_path), output_dir, **options)
+            after_each()
             if number == 1:
                 # The job dies after storing this batch, but before Spark records that; so it will be replayed.
                 for name in ("1", ".1.crc"):
@@ -45,12 +49,57 @@ def run_with_failures(spark, tables, tmp_path, output_dir, monkeypatch):
     return run
 
 
-def test_latest_ratings(run_with_failures, duck):
-    assert_matches_sql(run_with_failures(feedback.stream_ratings_upsert, "ratings"), duck, feedback_sql.LATEST_RATINGS)
+@pytest.mark.parametrize(
+    "job, source, name, sql, train",
+    [
+        (feedback.stream_ratings_upsert, "ratings", "latest_ratings", feedback_sql.LATEST_RATINGS, movies.movie_factors),
+        (feedback.stream_play_totals, "plays", "play_totals", feedback_sql.PLAY_TOTALS, artists.artist_factors),
+    ],
+    ids=["ratings", "plays"],
+)
+def test_other_jobs_can_always_read_the_stored_table(spark, run_with_failures, tmp_path, output_dir, job, source, name, sql, train):
+    path, expected = f"{output_dir}/{name}", []
 
+    def check_unchanged():
+        assert_same_rows(read_merged(spark, path).collect(), expected)
 
-def test_play_totals(run_with_failures, duck):
-    assert_matches_sql(run_with_failures(feedback.stream_play_totals, "plays"), duck, feedback_sql.PLAY_TOTALS)
+    def check_current():
+        delivered = duckdb.connect()
+        delivered.execute(f"CREATE VIEW {source} AS FROM '{tmp_path}/{source}.parquet/*.parquet'")
+        expected[:] = delivered.execute(sql).fetchall()
+        check_unchanged()
+
+    result = run_with_failures(job, source, n_deliveries=5, after_each=check_current, after_crash=check_unchanged)
+    assert_same_rows(result.collect(), expected)
+    users = frame(train(spark, "unused", iterations=1, table_path=path).where("side = 'user'"))
+    assert users.iloc[:, 2].sum() == sum(source == "ratings" or row[3] > 0 for row in expected)
+
+
+def test_user_tastes_follow_the_latest_ratings(spark, tables, run_with_failures, duck, tmp_path):
+    earlier = ratings.usable_ratings(spark, tables).where("rated_at < 1704067200")
+    movies.STARS.fit(earlier, movies.SETTINGS).save(str(tmp_path / "model"))
+    result = frame(run_with_failures(tastes.stream_user_tastes, "ratings", model_path=str(tmp_path / "model")))
+    users, films = (result[result.side == side].set_index("id").sort_index() for side in ("user", "movie"))
+    latest = frame(duck.sql(feedback_sql.LATEST_RATINGS))
+    latest = latest[latest.movie_id.isin(films.index)]
+    assert users.n_ratings.to_dict() == latest.user_id.value_counts().to_dict()
+    expected = slow_solve_side(latest, "user_id", "movie_id", "rating", films.factors, implicit=False)
+    np.testing.assert_allclose(np.stack(users.factors), np.stack(expected), atol=1e-8)
+
+
+def test_the_better_model_is_published_and_outlasts_a_failed_run(spark, tables, duck, output_dir, monkeypatch):
+    result = tastes.movie_retrain_and_publish(spark, tables, output_dir)
+    later = f"SELECT user_id, movie_id, rating FROM ({feedback_sql.LATEST_RATINGS}) WHERE rated_at >= 1727740800"
+    assert_matches_sql(result.select("user_id", "movie_id", "rating"), duck, later)
+    shared = frame(result).dropna()
+    winner = min(["current", "candidate"], key=lambda name: rmse(shared.rating, shared[f"prediction_{name}"]))
+    assert set(shared.published) == {winner}
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(filesystem, "write_json", lambda *_: 1 / 0)
+        tastes.movie_retrain_and_publish(spark, tables, output_dir, current_until="2022-01-01", candidate_until="2023-01-01")
+    rescored = frame(FactorModel.load(spark, f"{output_dir}/published").score(result))
+    np.testing.assert_allclose(rescored.prediction, rescored[f"prediction_{winner}"])
 
 
 def test_play_totals_from_text_files_and_without_arrivals(spark, tables, duck, tmp_path, output_dir):

@@ -1,11 +1,7 @@
-from pathlib import Path
-
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fitmill.frames import small_table
-from fitmill.streaming.sinks import BatchLog, MergedTable
+from fitmill.streaming.sinks import BatchLog
 
 SCHEMA = "key int, amount bigint"
 
@@ -15,20 +11,9 @@ def test_a_log_ignores_unfinished_attempts_and_replays(spark, output_dir):
     assert log.read().collect() == log.read_latest().collect() == []
     log.append(0, small_table(spark, [(1, 1)], SCHEMA))
     log.append(0, small_table(spark, [(1, 100)], SCHEMA))
-    small_table(spark, [(1, 1000)], SCHEMA).write.parquet(f"{output_dir}/0000000001/unfinished")
+    small_table(spark, [(1, 1000)], SCHEMA).write.parquet(f"{output_dir}/0000000001-unfinished")
     assert log.read().collect() == log.read_latest().collect() == [(1, 1)]
     with pytest.raises(FileNotFoundError):
         log.read([0, 1])
     log.append(1, small_table(spark, [(2, 2)], SCHEMA))
     assert sorted(log.read().collect()) == [(1, 1), (2, 2)] and log.read_latest().collect() == [(2, 2)]
-
-
-def test_a_merged_table_is_right_after_every_batch_and_rewrites_little(spark, output_dir):
-    log = BatchLog(spark, output_dir, SCHEMA)
-    table = MergedTable(log, lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
-    for batch_id in range(11):
-        for _ in range(2):
-            table.merge_batch(small_table(spark, [(-1, 1), (batch_id, 5)], SCHEMA), batch_id)
-        assert dict(table.read().collect()) == {-1: batch_id + 1} | dict.fromkeys(range(batch_id + 1), 5)
-    written = pd.concat(map(pd.read_parquet, Path(output_dir).rglob("*.parquet")))
-    assert written.key[written.key >= 0].value_counts().max() == 4
