@@ -19,6 +19,7 @@ from fitmill.functions.batches import to_lists
 from fitmill.llm.columns import byte_count, text_function
 from fitmill.llm.components import connected_components
 from fitmill.llm.families import find_families
+from fitmill.llm.id_filter import may_be_among
 from fitmill.llm.kernels.count_rtree import SelfJoin, count_vectors, is_similar
 from fitmill.llm.kernels.texts import ShingleSets
 from fitmill.llm.shared_keys import KEYS_PER_BUCKET
@@ -67,14 +68,16 @@ class JaccardJoin:
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, that have the smallest id of their component."""
-        return docs.join(self.duplicates(docs).select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+        dropped = store(self.duplicates(docs).select("doc_id"))
+        is_suspect = may_be_among(dropped)
+        return docs.where(~is_suspect).unionByName(docs.where(is_suspect).join(dropped, "doc_id", "left_anti"))
 
     def duplicates(self, docs: DataFrame) -> DataFrame:
         """The `doc_id` and `component_id` of each document from which links lead to a smaller id."""
         texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
-        families = find_families(texts, self.shingle_words, self._threshold, self.keys_per_bucket)
-        members = store(texts.join(families, "doc_id").withColumn("weight", byte_count("text") + DOCUMENT_WEIGHT))
-        joined = store(self._join_tiles(members))
+        families = store(find_families(texts, self.shingle_words, self._threshold, self.keys_per_bucket))
+        members = store(texts.where(may_be_among(families)).withColumn("weight", byte_count("text") + DOCUMENT_WEIGHT))
+        joined = store(self._join_tiles(members, families))
 
         links = joined.where("doc_id != label").select("doc_id", "label", "is_split")
         found = links.where("NOT is_split").drop("is_split").distinct()
@@ -89,14 +92,15 @@ class JaccardJoin:
     def _threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _join_tiles(self, members: DataFrame) -> DataFrame:
+    def _join_tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
         """Each document's `label` within each of its tiles, and the points that split families need for blocks."""
-        sized = with_group_aggregates(members, ["family"], ["doc_id"], family_weight=(F.sum, "weight"))
+        weighed = members.groupBy("doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id")
+        sized = with_group_aggregates(store(weighed), ["family"], ["doc_id"], family_weight=(F.sum, "total"))
         n_tiles = F.ceil(F.col("family_weight") / self.tile_bytes)
         homed = sized.withColumns({"is_split": n_tiles > 1, "home": F.pmod(F.xxhash64("doc_id"), n_tiles)})
         visits = (F.col("home") > 0) & (F.pmod(F.hash("doc_id"), VISITOR_INTERVAL) == 0)
         tiles = F.when(visits, F.array("home", F.floor((F.col("home") - 1) / TILE_FAN_OUT))).otherwise(F.array("home"))
-        tiled = homed.withColumn("tile", F.explode(tiles)).groupBy("family", "tile")
+        tiled = homed.withColumn("tile", F.explode(tiles)).join(members, "doc_id").groupBy("family", "tile")
         return tiled.applyInArrow(lambda tile: self._join_tile(tile), f"{_LABELS}, is_split boolean, {_POINTS}")
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
