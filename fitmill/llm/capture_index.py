@@ -29,12 +29,15 @@ DIRECTORY_KEY_CHARACTERS = 256
 # A line is a key, a space and JSON, and keys hold no character up to the space. So the lines with a given key, or with
 # keys that begin with it, sort between that key and the key followed by one of these.
 _AFTER_EQUAL, _AFTER_PREFIX = "!", chr(0x10FFFF) * 2
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*+://)?+(?:[^/?#@]*+@)?+(?:www[0-9]*+\.)?+(\[[^]/?#]*+]|[^/?#:]*+)([^/?#]*+)/?([^?#]*+)\??([^#]*+)"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*+://)?+(?:[^/?#@]*+@)?+(?:www[0-9]*+\.)?+"  # Dropped: scheme, user and www.
+    r"(\[[^]/?#]*+]|[^/?#:]*+)([^/?#]*+)/?([^?#]*+)\??([^#]*+)"  # Host, port, path and query.
+)
 _DIRECTORY = "first_key string, file string, offset bigint, length bigint"
 
 
 def url_key(url: Column) -> Column:
-    """The canonical key of a URL: `https://www.Blog.Example.org:443/a/?y=2&x=1#top` gives `org,example,blog)/a?x=1&y=2`.
+    """A URL's canonical key: `https://www.Blog.Example.org:443/a/?y=2&x=1#top` gives `org,example,blog)/a?x=1&y=2`.
 
     Any string has a key. Null has that of the empty string.
     """
@@ -62,7 +65,8 @@ class CaptureIndex:
         spark = captures.sparkSession
         filesystem.write_json(spark, f"{folder}/schema.json", captures.schema.jsonValue())
         lines = store(captures.select(F.concat_ws(" ", url_key(F.col("url")), F.to_json(F.struct("*"))).alias("line")))
-        uri, block_size = filesystem.qualified(spark, folder), max(lines_per_block, math.ceil(lines.count() / MAX_BLOCKS))
+        uri = filesystem.qualified(spark, folder)
+        block_size = max(lines_per_block, math.ceil(lines.count() / MAX_BLOCKS))
 
         def write_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             name, entries = f"blocks/lines-{TaskContext.get().partitionId():08d}.cdxj.gz", []
@@ -104,11 +108,13 @@ class CaptureIndex:
             lines = None
             for batch in batches:
                 lines = lines or _read_block(uri, directory.value, batch["block"][0].as_py())
-                spans = (slice(bisect_left(lines, low), bisect_left(lines, low + ending)) for low in batch["low"].to_pylist())
+                lows = batch["low"].to_pylist()
+                spans = (slice(bisect_left(lines, low), bisect_left(lines, low + ending)) for low in lows)
                 found = [line.partition(" ")[2] for span in spans for line in lines[span]]
                 yield pa.record_batch({"json": pa.array(found, pa.string())})
 
-        wanted = keys.distinct().withColumn("blocks", F.arrow_udf(find_blocks, "array<int>").asNondeterministic()("low"))
+        blocks_of = F.arrow_udf(find_blocks, "array<int>").asNondeterministic()
+        wanted = keys.distinct().withColumn("blocks", blocks_of("low"))
         wanted = wanted.select("low", F.explode("blocks").alias("block"))
         found = wanted.groupBy("block").applyInArrow(search_block, "json string")
         schema = StructType.fromJson(filesystem.read_json(self.spark, f"{self.folder}/schema.json"))

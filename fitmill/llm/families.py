@@ -35,7 +35,8 @@ def find_families(docs: DataFrame, shingle_words: int, threshold: Fraction, keys
     n_records = total_bytes(docs, "text") / BYTES_PER_WORD * float(1 / threshold - 1) * 1.5 * GROUPS_PER_DIFFERENCE
     n_buckets = bucket_count(docs.sparkSession, n_records, keys_per_bucket)
     shared = signatures.shared_records(docs, n_records, n_buckets, keys_per_bucket).groupBy("bucket")
-    ties = store(shared.applyInArrow(lambda parcels: _owners(signatures.unpack(parcels)), "doc_id bigint, owner bigint"))
+    ties = shared.applyInArrow(lambda parcels: _owners(signatures.unpack(parcels)), "doc_id bigint, owner bigint")
+    ties = store(ties)
     roots = connected_components(ties).withColumnRenamed("node", "doc_id")
     members = ties.select("doc_id").distinct().join(roots, "doc_id", "left")
     return members.select("doc_id", F.coalesce("root", "doc_id").alias("family"))

@@ -128,10 +128,9 @@ class JaccardJoin:
         points = with_group_aggregates(points, ["label"], ["doc_id"], label_weight=(F.sum, "weight"))
         # A large component is a cluster with blocks of its own. The loose rest is cluster (0, 0), which sorts first.
         is_large = F.col("label_weight") > block_bytes
-        cluster = F.struct(*(F.when(is_large, F.col(name)).otherwise(0).alias(name) for name in ("label_weight", "label")))
-        placed = with_running_totals(
-            points.withColumn("cluster", cluster), ["family", "cluster"], ["n_shingles", "doc_id"], {"end": F.col("weight")}
-        )
+        identity = (F.when(is_large, F.col(name)).otherwise(0).alias(name) for name in ("label_weight", "label"))
+        points = points.withColumn("cluster", F.struct(*identity))
+        placed = with_running_totals(points, ["family", "cluster"], ["n_shingles", "doc_id"], {"end": F.col("weight")})
         block = F.struct("family", "cluster", F.ceil(F.col("end") / block_bytes).alias("number"))
         placed = store(placed.select("doc_id", "label", "n_shingles", "counts", block.alias("block")))
 

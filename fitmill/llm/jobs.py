@@ -1,4 +1,4 @@
-"""Each corpus operator as a job on a data folder with the Parquet tables `documents`, `labels`, `benchmark`, `pages`."""
+"""Each corpus operator as a job on a folder with the Parquet tables `documents`, `labels`, `benchmark` and `pages`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -55,7 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     The mix has one and a half times the words of the corpus and takes no word more than twice.
     """
     selection = TRAINING_MIX.select(read_documents(spark, data_dir))
-    return selection.select("doc_id", "size", "source_size", "target", "taken", "n_copies", "source", "shard", "quota")
+    return selection.drop("draw", "end", "ring_size", "read_from", "read_to")
 
 
 def hashed_shards(

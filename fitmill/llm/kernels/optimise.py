@@ -21,7 +21,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(log_sigmoid(values))
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_steps: int) -> np.ndarray:
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, n_steps: int
+) -> np.ndarray:
     """L-BFGS with a backtracking line search. `objective` gives the loss and its gradient at a point."""
     (loss, gradient), history = objective(point), deque(maxlen=HISTORY)
     for _ in range(n_steps):

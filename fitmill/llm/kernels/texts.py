@@ -24,7 +24,7 @@ def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a column into stretches of whole rows that exceed `max_bytes` by less than their last row."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    starts = offsets_of(pc.binary_length(_as_bytes(texts)).to_numpy())[:-1]
     cuts = np.flatnonzero(changes(starts // max_bytes))[1:]
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 

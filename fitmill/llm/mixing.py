@@ -74,24 +74,27 @@ class Mix:
         weights: Each source's weight, or a function that gives them for the sorted sources. Others weigh nothing.
         budget: The size of the mix as a multiple of the corpus. It falls short only if all sources reach their caps.
         max_repeats: How often a word may be taken, which caps each source's target.
+        max_block_words: The size of a block, unless the smallest target would then have fewer than `min_blocks`. A
+            source misses its target by about half a block.
     """
 
     weights: Weights
     budget: float = 1.0
     max_repeats: int = 1
-    block_words: int = 64
+    max_block_words: int = 1024
+    min_blocks: int = 500
     shard_words: int = 2**24
     seed: int = SEED
 
     def __post_init__(self):
-        if self.budget < 0 or min(self.max_repeats, self.block_words, self.shard_words) < 1:
+        if self.budget < 0 or min(self.max_repeats, self.max_block_words, self.min_blocks, self.shard_words) < 1:
             raise ValueError("The budget must not be negative, and repeats and sizes must be positive")
 
     def select(self, docs: DataFrame) -> DataFrame:
         """One row per document with its `size`, its source's `source_size` and `target`, and what is `taken`.
 
         `taken` counts words, repeats included, and `n_copies` rounds it to whole documents. `source`, `shard`,
-        `quota` and the positions on the ring follow, from which `blocks` lists the contents of each block.
+        `quota`, `block_words` and positions on the ring follow, from which `blocks` lists the contents of each block.
         """
         count_words = text_function(lambda texts: {"size": Words.of(texts, NON_BLANK, False).counts}, "size bigint")
         sized = store(docs.select("doc_id", "source", count_words("text")["size"].alias("size"), self._draw()))
@@ -110,7 +113,7 @@ class Mix:
         return placed.select(
             *("doc_id", "size", "source_size", "target", taken.alias("taken")),
             F.coalesce(F.round(F.try_divide(taken, "size")), F.lit(0)).cast("int").alias("n_copies"),
-            *("source", "shard", "quota", "draw", "end", "ring_size", "read_from", "read_to"),
+            *("source", "shard", "quota", "block_words", "draw", "end", "ring_size", "read_from", "read_to"),
         )
 
     def blocks(self, selection: DataFrame) -> DataFrame:
@@ -120,9 +123,9 @@ class Mix:
         """
         laps = selection.where("taken > 0").withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(self.max_repeats))))
         end = F.col("lap") * F.col("ring_size") + F.col("end") - F.col("read_from")
-        start, width = end - F.col("size"), self.block_words
+        start, width = end - F.col("size"), F.col("block_words")
         low, high = F.greatest(start, F.lit(0)), F.least(end, F.col("read_to") - F.col("read_from"))
-        numbers = F.sequence(_whole_times(low, F.lit(width)), _whole_times(high - 1, F.lit(width)))
+        numbers = F.sequence(_whole_times(low, width), _whole_times(high - 1, width))
         pieces = laps.where(low < high).withColumn("block", F.explode(numbers))
         low, high = F.greatest(low, F.col("block") * width), F.least(high, (F.col("block") + 1) * width)
         return pieces.select(
@@ -141,8 +144,8 @@ class Mix:
     def _draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "doc_id", "source", "text").alias("draw")
 
-    def _targets(self, source_sizes: Mapping[Source, int]) -> list[tuple]:
-        """Each source with its size, its target and its number of blocks."""
+    def _targets(self, source_sizes: Mapping[Source, int]) -> tuple[list[tuple], int]:
+        """Each source with its size, its target and its number of blocks, and the size of a block."""
         sources = sorted(source_sizes, key=lambda source: (source is None, source))
         given = self.weights(sources) if callable(self.weights) else self.weights
         weights = np.array([given.get(source, 0) for source in sources], float)
@@ -150,9 +153,10 @@ class Mix:
             raise ValueError("Weights must be finite and not negative")
         sizes = np.array([source_sizes[source] for source in sources], np.int64)
         targets = capped_shares(weights, self.max_repeats * sizes, self.budget * sizes.sum())
-        n_blocks = sainte_lague(targets, round(targets.sum() / self.block_words))
+        block_words = int(np.clip(targets[targets > 0].min(initial=np.inf) / self.min_blocks, 1, self.max_block_words))
+        n_blocks = sainte_lague(targets, round(targets.sum() / block_words))
         origins = ({"source": source} for source in sources)
-        return list(zip(origins, sizes.tolist(), targets.tolist(), n_blocks.tolist(), strict=True))
+        return list(zip(origins, sizes.tolist(), targets.tolist(), n_blocks.tolist(), strict=True)), block_words
 
     def _quotas(self, sharded: DataFrame, source_sizes: Mapping[Source, int]) -> DataFrame:
         """Per source and shard, the `quota` of blocks and the stretch of the unrolled ring that they cover.
@@ -161,15 +165,16 @@ class Mix:
         """
         origin = f"origin struct<source: {sharded.schema['source'].dataType.simpleString()}>"
         schema = f"{origin}, source_size bigint, target double, quota bigint"
-        targets = small_table(sharded.sparkSession, self._targets(source_sizes), schema)
+        targets, block_words = self._targets(source_sizes)
         rings = sharded.groupBy(F.struct("source").alias("origin"), "shard").agg(F.sum("size").alias("ring_size"))
-        rings = rings.join(targets, "origin")
+        rings = rings.join(small_table(sharded.sparkSession, targets, schema), "origin")
         quotas = rings.groupBy("origin").applyInArrow(_share_among_shards, rings.schema)
 
-        n_blocks = F.greatest(F.ceil(F.col("ring_size") / self.block_words), F.lit(1))
-        read_from = F.pmod(F.xxhash64(F.lit(self.seed), "origin", "shard"), n_blocks) * self.block_words
-        n_words = F.least(F.col("quota") * self.block_words, F.col("ring_size") * self.max_repeats)
-        return quotas.withColumns({"read_from": read_from, "read_to": read_from + n_words})
+        n_blocks = F.greatest(F.ceil(F.col("ring_size") / block_words), F.lit(1))
+        read_from = F.pmod(F.xxhash64(F.lit(self.seed), "origin", "shard"), n_blocks) * block_words
+        n_words = F.least(F.col("quota") * block_words, F.col("ring_size") * self.max_repeats)
+        positions = {"read_from": read_from, "read_to": read_from + n_words}
+        return quotas.withColumns({"block_words": F.lit(block_words), **positions})
 
 
 def _share_among_shards(rings: pa.Table) -> pa.Table:

@@ -23,7 +23,10 @@ LONG_WORD_BYTES = 15
 
 # Lower case, upper case, digit, part of a non-ASCII character, or other.
 _BYTE_CLASSES = np.array(
-    [(byte.islower(), byte.isupper(), byte.isdigit(), not byte.isascii(), True).index(True) for byte in map(int.to_bytes, range(256))]
+    [
+        (byte.islower(), byte.isupper(), byte.isdigit(), not byte.isascii(), True).index(True)
+        for byte in map(int.to_bytes, range(256))
+    ]
 )
 
 
@@ -167,7 +170,9 @@ def _thresholds(gaps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(gaps[0], np.exp(gaps[1:])))
 
 
-def cumulative_link_loss(merits: np.ndarray, gaps: np.ndarray, grades: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def cumulative_link_loss(
+    merits: np.ndarray, gaps: np.ndarray, grades: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean negative log-likelihood of the grades, and its derivatives by the merits and by the `gaps`."""
     bounds = np.concatenate([[-np.inf], _thresholds(gaps), [np.inf]])
     low, high = bounds[grades] - merits, bounds[grades + 1] - merits

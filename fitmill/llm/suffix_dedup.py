@@ -175,7 +175,8 @@ class SuffixDedup:
 
     def _passages(self, passages: pa.Table, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """New passages for stretches of window starts in the `texts` of `passages`."""
-        return _places(passages, texts, starts).append_column("text", texts.cut(starts, ends + self.window - 1).to_arrow())
+        contents = texts.cut(starts, ends + self.window - 1)
+        return _places(passages, texts, starts).append_column("text", contents.to_arrow())
 
     def _sort_buckets(self, passages: DataFrame, round_no: int) -> DataFrame:
         """Spans to remove, which have no `text`, and the passages that have to meet again."""
@@ -192,7 +193,8 @@ class SuffixDedup:
     def _sort_bucket(self, passages: pa.Table) -> pa.Table:
         texts = Texts.of(passages["text"])
         lengths, is_window = np.diff(texts.offsets), self._window_starts(texts)
-        seniority = np.repeat(np.unique_inverse(passages["doc_id"].to_numpy()).inverse_indices.astype(np.int32), lengths)
+        _, id_ranks = np.unique_inverse(passages["doc_id"].to_numpy())
+        seniority = np.repeat(id_ranks.astype(np.int32), lengths)
 
         sorter, is_repeat = SuffixSorter(texts.data, self.window), np.zeros(len(texts.data), bool)
         for suffixes in sorter.blocks(is_window):

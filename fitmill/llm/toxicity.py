@@ -232,7 +232,8 @@ def _count_units(family: int, units: np.ndarray, rows: np.ndarray, classes: np.n
     order = stable_order(cells)
     once_per_text = cells[order[changes(cells[order], rows[order])]]
     tables = [np.bincount(seen, minlength=2 * n_units).reshape(-1, 2).T for seen in (cells, once_per_text)]
-    return pa.record_batch([np.full(n_units, family), encoded.dictionary, *np.vstack(tables)], ["family", "unit", *_COUNTS])
+    columns = [np.full(n_units, family), encoded.dictionary, *np.vstack(tables)]
+    return pa.record_batch(columns, ["family", "unit", *_COUNTS])
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray, base_rate: float) -> tuple[float, float]:

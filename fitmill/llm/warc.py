@@ -94,7 +94,8 @@ class WarcWriter:
         if filesystem.children(spark, folder):
             raise FileExistsError(f"{folder} is not empty")
         payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-        pages = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+        url = F.make_valid_utf8("url").alias("url")
+        pages = pages.select(F.col("page_id").cast("bigint"), url, payload.alias("payload"))
         pages = pages.withColumn("content_key", F.sha2("payload", 256))
         summaries = store(pages.withColumn("n_bytes", F.length("payload")).drop("payload"))
 
@@ -163,7 +164,8 @@ def _describe_page(page: dict, copy_no: int, original: dict | None, date: str) -
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
     }
-    http = format_message("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http_headers = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    http = format_message("HTTP/1.1 200 OK", http_headers)
     original_id = original and _record_id(original["page_id"], original["url"], page["content_key"], date, 0)
     if original_id in (None, headers["WARC-Record-ID"]):
         return headers, http + payload

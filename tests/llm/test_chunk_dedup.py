@@ -19,13 +19,15 @@ def test_groups_match_the_sql(spark, corpus_dir):
 def test_chunks_rebuild_the_text_and_outlast_an_insertion(spark):
     prose = ". ".join(random_words(random.Random(1), 2000))
     texts = [prose, "A new start. " + prose, "?" * 700, *filter(None, AWKWARD_TEXTS)]
-    chunks = dict(documents(spark, enumerate(texts)).select("doc_id", content_defined_chunks(F.col("text"), 100)).collect())
+    docs = documents(spark, enumerate(texts))
+    chunks = dict(docs.select("doc_id", content_defined_chunks(docs.text, 100)).collect())
     assert ["".join(chunks[doc_id]) for doc_id in range(len(texts))] == texts
     assert 100 < len(chunks[0]) < 250 and chunks[1][-len(chunks[0]) + 2 :] == chunks[0][2:]
 
 
 def test_colliding_digests_and_repeated_rows_do_not_confuse_groups(spark):
-    rows = [(5, "ab.cd."), (1, "cd.ab."), (2, "ab.cd."), (2, "ab.cd."), (None, "cd.ab."), (3, "ab.ce."), (4, None), (6, "")]
+    rows = [(5, "ab.cd."), (1, "cd.ab."), (2, "ab.cd."), (2, "ab.cd."), (None, "cd.ab.")]
+    rows += [(3, "ab.ce."), (4, None), (6, "")]
     found = exact_duplicates(documents(spark, rows), chunk_bytes=1, digest=lambda chunk: F.lit(0))
     assert Counter(map(tuple, found.select("doc_id", "keep_id", "group_size", "kept").collect())) == Counter(
         [(5, 2, 3, False), (2, 2, 3, True), (2, 2, 3, False), (1, 1, 2, True), (None, 1, 2, False)]

@@ -24,10 +24,13 @@ def by_all_pairs(rows, n_words, percent):
     sets = []
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append((doc_id, {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}))
+        starts = range(max(len(words) - n_words + 1, bool(words)))
+        sets.append((doc_id, {tuple(words[start : start + n_words]) for start in starts}))
     linkable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
     roots = smallest_reachable(
-        (one, other) for (one, a), (other, b) in combinations(linkable, 2) if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
+        (one, other)
+        for (one, a), (other, b) in combinations(linkable, 2)
+        if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     )
     return Counter((doc_id, len(shingles), roots.get(doc_id, doc_id)) for doc_id, shingles in sets)
 

@@ -27,7 +27,9 @@ def test_no_rows_give_no_rows(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
 
 
-@pytest.mark.parametrize("job, label, accuracy", [(jobs.toxicity_scores, "toxic", 0.95), (jobs.quality_grades, "quality", 0.98)])
+@pytest.mark.parametrize(
+    "job, label, accuracy", [(jobs.toxicity_scores, "toxic", 0.95), (jobs.quality_grades, "quality", 0.98)]
+)
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path, job, label, accuracy):
     source = sample_dir.parent / "sf0.01"
     labels = pd.read_parquet(source / "labels.parquet")
@@ -54,5 +56,6 @@ def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
     scan = scanner((row.values() for row in pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()), 10)
     assert set(clean) == {row for row in distinct if not scan(row[1])[1]} != set(distinct)
     n_mixed, n_clean = (sum(len((text or "").split()) for _, text in rows) for rows in (mixed, clean))
-    assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2 and n_mixed == pytest.approx(1.5 * n_clean, rel=0.05)
+    assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
+    assert n_mixed == pytest.approx(1.5 * n_clean, rel=0.05)
     assert Counter(sharded) == Counter(mixed) and "shard_id" in docs.columns

@@ -48,11 +48,12 @@ def test_words_and_their_hashes_follow_the_pattern(alphabet, pattern, texts):
 
 
 @unhurried
-@given(st.lists(st.integers(0, 4), max_size=200), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4), max_size=8))
+@given(st.lists(st.integers(0, 4), max_size=200), st.lists(st.lists(st.integers(1, 5), min_size=1, max_size=4)))
 def test_fm_index_finds_every_occurrence(text, phrases):
     padded = np.array([phrase + [0] * (4 - len(phrase)) for phrase in phrases], np.int32).reshape(-1, 4)
     found = FmIndex(np.array([*text, 0], np.int32), 6).occurrences(padded)
-    expected = [(n, at) for n, phrase in enumerate(phrases) for at in range(len(text)) if text[at:][: len(phrase)] == phrase]
+    starts = range(len(text))
+    expected = [(n, at) for n, phrase in enumerate(phrases) for at in starts if text[at:][: len(phrase)] == phrase]
     assert sorted(zip(*found)) == expected
 
 
@@ -61,7 +62,7 @@ def test_the_cover_holds_every_difference():
 
 
 @unhurried
-@given(st.lists(st.sampled_from([b"a", b"ab" * 20, b"\x00" * 25, b"\xff", b"abc" * 17]), min_size=1, max_size=12), st.data())
+@given(st.lists(st.sampled_from([b"a", b"ab" * 20, b"\x00" * 25, b"\xff", b"abc" * 17]), min_size=1), st.data())
 def test_blocks_form_the_suffix_array(parts, data):
     text = b"".join(parts)
     depth = data.draw(st.sampled_from([8, 50, len(text)]))

@@ -38,29 +38,32 @@ def test_sources_reach_their_targets(spark, corpus_dir, corpus):
     mix = jobs.source_mix(spark, corpus_dir).toPandas()
     assert dict(zip(mix.doc_id, mix["size"])) == {doc_id: len((text or "").encode().split()) for doc_id, text in corpus}
     assert mix.taken.between(0, 2 * mix["size"]).all()
-    sources = mix.groupby("source", dropna=False).agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    totals = {"size": "sum", "source_size": "max", "target": "max", "taken": "sum"}
+    sources = mix.groupby("source", dropna=False).agg(totals)
     sizes = sources["size"].to_numpy()
     targets = reshared_targets(np.resize([5, 2, 1], len(sizes)), 2 * sizes, 1.5 * sizes.sum())
     assert sources.source_size.tolist() == sizes.tolist() and sources.target.tolist() == pytest.approx(targets)
-    assert sources.taken.tolist() == pytest.approx(targets, abs=jobs.TRAINING_MIX.block_words)
+    assert sources.taken.tolist() == pytest.approx(targets, rel=0.002, abs=1)
 
 
 @pytest.fixture
 def sourced(spark):
     rng = random.Random(1)
     rows = [(doc_id, "word " * rng.randrange(60)) for doc_id in range(300)] + [(7, "again again")] * 3 + [(None, None)]
-    return documents(spark, rows).withColumn("source", F.get(F.lit(["hot", "hot", "rare", None, "unlisted"]), F.expr("int(doc_id % 5)")))
+    source = F.get(F.lit(["hot", "hot", "rare", None, "unlisted"]), F.expr("int(doc_id % 5)"))
+    return documents(spark, rows).withColumn("source", source)
 
 
 def test_every_shard_fills_its_quota_with_equal_blocks(sourced):
-    mix = Mix({"hot": 1, "rare": 2, None: 1}, budget=1.0, max_repeats=4, block_words=16, shard_words=3000)
+    mix = Mix({"hot": 1, "rare": 2, None: 1}, max_repeats=4, max_block_words=16, min_blocks=1, shard_words=3000)
     selection = mix.select(sourced)
     chosen, pieces = (table.toPandas().fillna({"source": ""}) for table in (selection, mix.blocks(selection)))
     blocks = pieces.groupby(["source", "shard", "block"]).n_words.sum()
     quotas = chosen.groupby(["source", "shard"]).quota.max()
     assert chosen.shard.nunique() > 2 and set(blocks) == {16}
     assert blocks.groupby(["source", "shard"]).size().to_dict() == quotas[quotas > 0].to_dict()
-    assert pieces.groupby("doc_id").n_words.sum().to_dict() == chosen[chosen.taken > 0].groupby("doc_id").taken.sum().to_dict()
+    taken = chosen[chosen.taken > 0].groupby("doc_id").taken.sum()
+    assert pieces.groupby("doc_id").n_words.sum().to_dict() == taken.to_dict()
     shares = chosen.groupby("source").taken.sum() / chosen["size"].sum()
     assert shares.to_dict() == pytest.approx({"hot": 0.25, "rare": 0.5, "": 0.25, "unlisted": 0}, abs=0.005)
 

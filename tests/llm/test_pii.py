@@ -11,7 +11,8 @@ from tests.llm.corpus import documents
 
 def is_card(match):
     digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
-    return 14 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + place % 2), 10)) for place, d in enumerate(digits)) % 10 == 0
+    checksum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
+    return 14 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 PLAIN_RULES = {
@@ -50,14 +51,16 @@ def test_counts_and_digests_match_plain_patterns(spark, corpus_dir, corpus):
 
 def test_linear_patterns_find_what_plain_ones_find(spark):
     rng = random.Random(1)
-    parts = [*"@.-+ (_😀\n", "a@b.c", "1.2.3.4", "0000000000255.", "256.", "4111 1111 1111 1111", "12345", "+49 30 123456", "0"]
+    parts = [*"@.-+ (_😀\n", "a@b.c", "1.2.3.4", "0000000000255.", "256."]
+    parts += ["4111 1111 1111 1111", "12345", "+49 30 123456", "0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1500)] + [None, "x@y.zz, " * 400]
     for row in marked(spark, texts):
         assert [(s.kind, s.start, s.end) for s in row.spans if s.kind in PLAIN_RULES] == plain_spans(row.text)
 
 
 def test_long_runs_neither_stall_nor_overflow(spark):
-    texts = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 200_000, "a@" + "b." * 200_000, "+1" + " " * 300_000, "é a@b.cc" * 20_000]
+    texts = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 200_000, "a@" + "b." * 200_000, "+1" + " " * 300_000]
+    texts.append("é a@b.cc" * 20_000)
     assert [len(row.spans) for row in marked(spark, texts)] == [0, 0, 0, 1, 0, 20_000]
 
 

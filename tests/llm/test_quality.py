@@ -15,8 +15,10 @@ def test_loss_and_gradient_are_those_of_the_cumulative_link():
     point, grades = rng.normal(size=15), np.arange(12) % 4
     loss, *gradient = cumulative_link_loss(point[:12], point[12:], grades)
     bounds = np.array([-np.inf, *np.cumsum([point[12], *np.exp(point[13:])]), np.inf])
-    assert loss == pytest.approx(-np.log(sigmoid(bounds[grades + 1] - point[:12]) - sigmoid(bounds[grades] - point[:12])).mean())
-    slopes = [(cumulative_link_loss(moved[:12], moved[12:], grades)[0] - loss) / 1e-7 for moved in point + 1e-7 * np.eye(15)]
+    likelihoods = sigmoid(bounds[grades + 1] - point[:12]) - sigmoid(bounds[grades] - point[:12])
+    assert loss == pytest.approx(-np.log(likelihoods).mean())
+    nearby = point + 1e-7 * np.eye(15)
+    slopes = [(cumulative_link_loss(moved[:12], moved[12:], grades)[0] - loss) / 1e-7 for moved in nearby]
     assert np.concatenate(gradient) == pytest.approx(slopes, abs=1e-5)
 
 
@@ -29,15 +31,15 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
 def test_four_grades_are_learned_from_a_bounded_sample(spark, tmp_path):
     # The lower the grade, the more words are deliberately garbled.
     rng = random.Random(1)
-    rows = [
-        (doc_id, " ".join(word + "#!" * (rng.random() > 0.25 * (doc_id % 4 + 1)) for word in random_words(rng, 150, 500)))
-        for doc_id in range(800)
-    ]
+    rows = []
+    for doc_id in range(800):
+        words, intact_share = random_words(rng, 150, 500), 0.25 * (doc_id % 4 + 1)
+        rows.append((doc_id, " ".join(word + "#!" * (rng.random() > intact_share) for word in words)))
     docs = documents(spark, rows + [(None, text) for text in AWKWARD_TEXTS] + rows[:3])
-    ratings = small_table(spark, [(n, n % 4) for n in range(600)] + [(None, 1), (700, None)], "doc_id bigint, stars int")
-    OrdinalRegression(n_grades=4, feature_bits=14, max_examples=500, max_entries=80_000).fit(docs, ratings, "stars").save(
-        spark, f"{tmp_path}/model.json"
-    )
+    known = [(doc_id, doc_id % 4) for doc_id in range(600)] + [(None, 1), (700, None)]
+    ratings = small_table(spark, known, "doc_id bigint, stars int")
+    regression = OrdinalRegression(n_grades=4, feature_bits=14, max_examples=500, max_entries=80_000)
+    regression.fit(docs, ratings, "stars").save(spark, f"{tmp_path}/model.json")
     model = QualityModel.load(spark, f"{tmp_path}/model.json")
     graded = model.transform(docs, min_grade=2).toPandas()
 

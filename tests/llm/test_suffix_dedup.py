@@ -26,7 +26,8 @@ def by_listing_windows(rows, window):
 
 
 def assert_matches_listing(spark, dedup, rows):
-    found = Counter((row.doc_id, bytes(row.kept), len(row.spans)) for row in dedup.apply(documents(spark, rows)).collect())
+    results = dedup.apply(documents(spark, rows)).collect()
+    found = Counter((row.doc_id, bytes(row.kept), len(row.spans)) for row in results)
     assert found == Counter((doc_id, kept, n) for doc_id, _, kept, n in by_listing_windows(rows, dedup.window))
 
 

@@ -52,10 +52,12 @@ def test_awkward_pages_make_valid_archives(spark, output_dir):
     writer = WarcWriter(min_revisit_bytes=3)
     records = read_records(writer.write(pages, output_dir), output_dir).collect()
     assert Counter((row.page_id, row.refers_to, row.payload.decode()) for row in records) == Counter(
-        [(2, None, tricky), (2, 2, tricky), (None, 2, tricky), (9, 2, tricky), (3, None, "ab"), (4, None, "ab"), (5, None, "")]
+        [(2, None, tricky), (2, 2, tricky), (None, 2, tricky), (9, 2, tricky)]
+        + [(3, None, "ab"), (4, None, "ab"), (5, None, "")]
     )
-    by_id = {headers["WARC-Record-ID"]: headers for headers in stream_records(output_dir) if headers["WARC-Type"] != "warcinfo"}
-    targets = [by_id[headers["WARC-Refers-To"]]["WARC-Type"] for headers in by_id.values() if "WARC-Refers-To" in headers]
+    streamed = [headers for headers in stream_records(output_dir) if headers["WARC-Type"] != "warcinfo"]
+    by_id = {headers["WARC-Record-ID"]: headers for headers in streamed}
+    targets = [by_id[headers["WARC-Refers-To"]]["WARC-Type"] for headers in streamed if "WARC-Refers-To" in headers]
     assert len(by_id) == len(rows) and targets == ["response"] * 3
     with pytest.raises(FileExistsError):
         writer.write(pages, output_dir)
