@@ -165,7 +165,7 @@ def _score_each(points: DataFrame, runs: Sequence[Centers]) -> list[ScoredCenter
     shapes = {}
     for run, clusters in summaries.items():
         centers = np.array([runs[run].points[cluster.cluster] for cluster in clusters])
-        means, weights, costs = (np.array([cluster[name] for cluster in clusters]) for name in ("mean", "weight", "cost"))
+        _, _, means, weights, costs = map(np.array, zip(*clusters))
         if len(clusters) > 1:
             shapes[run] = centers, means, weights, (costs / weights - np.square(means - centers).sum(axis=1)).clip(0)
 
@@ -177,6 +177,7 @@ def _score_each(points: DataFrame, runs: Sequence[Centers]) -> list[ScoredCenter
                 scores = point_silhouettes(squared_distances(values, means) + variances, own, weights[own])
                 yield pa.record_batch({"run": [run], "share": [scores @ batch["weight"].to_numpy() / weights.sum()]})
 
-    silhouettes = dict(points.mapInArrow(partial_sums, "run bigint, share double").groupBy("run").sum("share").collect())
+    shares = points.mapInArrow(partial_sums, "run bigint, share double")
+    silhouettes = dict(shares.groupBy("run").sum("share").collect())
     costs = (sum(cluster.cost for cluster in clusters) for clusters in summaries.values())
     return [ScoredCenters(runs[run], cost, silhouettes.get(run)) for run, cost in enumerate(costs)]

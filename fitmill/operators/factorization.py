@@ -148,7 +148,8 @@ class Feedback:
         for iteration in range(settings.iterations + 1):
             is_last = iteration == settings.iterations
             for entries, result in ((at_items, Kind.ITEM_RESULT), (at_users, Kind.USER_RESULT)):
-                messages = _run(Step(settings, n_blocks, iteration == 0, result if is_last else None), entries, messages)
+                step = Step(settings, n_blocks, is_start=iteration == 0, result=result if is_last else None)
+                messages = _run(step, entries, messages)
             if is_last or (iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0):
                 messages = materialize(messages)
         sizes = dict(messages.groupBy("kind").count().collect())

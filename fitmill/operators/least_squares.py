@@ -139,7 +139,8 @@ class Step:
         ids, others = np.unique_inverse(entries["other"].to_numpy())
         blocks = np.empty(len(ids), np.int32)
         blocks[others] = entries["other_block"].to_numpy()
-        return _messages(Kind.EQUATIONS, blocks, block, ids, self._sum_equations(entries, others, len(ids), own_vectors).T)
+        sums = self._sum_equations(entries, others, len(ids), own_vectors)
+        return _messages(Kind.EQUATIONS, blocks, block, ids, sums.T)
 
     def _background(self, block: int, vectors: np.ndarray) -> pa.Table:
         """Under implicit feedback every vector counts for every key of the other side, paired with it or not."""

@@ -89,7 +89,8 @@ class Regression:
         folds, scores = self._moments(rows, self._learn_encoding(rows), F.col("fold"), n_folds), []
         for held_out in folds:
             training = reduce(operator.add, (moments for moments in folds if moments is not held_out))
-            scores.append([fit.errors(held_out).rmse if training.n_rows else None for fit in solve_each(training, grid)])
+            fits = solve_each(training, grid)
+            scores.append([fit.errors(held_out).rmse if training.n_rows else None for fit in fits])
         return GridScores(grid, scores, "rmse")
 
     def _learn_encoding(self, rows: DataFrame) -> Encoding:

@@ -65,7 +65,8 @@ def _best_splits(rows: DataFrame, label: str, nodes: Mapping[int, Sequence[int]]
     if not nodes:
         return []
     classes = range(len(next(iter(nodes.values()))))
-    entries = rows.where(F.col("node").isin(*nodes)).select("node", label, F.explode("features").alias("feature", "value"))
+    in_nodes = rows.where(F.col("node").isin(*nodes))
+    entries = in_nodes.select("node", label, F.explode("features").alias("feature", "value"))
     bin_of = {name: F.expr(f"filter(thresholds, threshold -> threshold >= {name})[0]") for name in ("value", "0")}
     histogram = (
         thresholds.join(entries)

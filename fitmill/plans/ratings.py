@@ -61,7 +61,9 @@ def ratings_load_validated(spark: SparkSession, data_dir: str, output_dir: str |
         .otherwise("off_scale"),
     )
     rating = F.col("rating")
-    typed = checked.withColumns({"rating": F.when(is_ok, rating.try_cast("double")), "raw_rating": F.when(~is_ok, rating)})
+    typed = checked.withColumns(
+        {"rating": F.when(is_ok, rating.try_cast("double")), "raw_rating": F.when(~is_ok, rating)}
+    )
     stored = Outputs(spark, output_dir).write("ratings", typed, partition_by=["status"])
     return stored.groupBy("status").agg(F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 

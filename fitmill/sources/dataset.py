@@ -118,7 +118,7 @@ class Dataset:
         for place, first, last in sorted(records.groupBy("_split").agg(F.min("_arrival"), F.max("_arrival")).collect()):
             shifts.append((place.asDict(), first, last, next_number - first))
             next_number += last - first + 1
-        schema = f"_split {records.schema['_split'].dataType.simpleString()}, _first bigint, _last bigint, _shift bigint"
+        schema = f"{records.select('_split').schema.toDDL()}, _first bigint, _last bigint, _shift bigint"
         # Like Spark's own list of splits, this table has one row for each.
         shifted = records.join(F.broadcast(small_table(spark, shifts, schema)), "_split", "left")
         number = F.when(F.col("_arrival").between(F.col("_first"), F.col("_last")), F.col("_arrival") + F.col("_shift"))

@@ -22,9 +22,12 @@ def _summed_plays(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_rows", "total_weight")))
 
 
-def latest_ratings_table(spark: SparkSession, output_dir: str, schema: StructType, n_buckets: int | None) -> MergedTable:
+def latest_ratings_table(
+    spark: SparkSession, output_dir: str, schema: StructType, n_buckets: int | None
+) -> MergedTable:
     """The table `latest_ratings` in a stream's output folder."""
-    return MergedTable(spark, f"{output_dir}/latest_ratings", schema, ["user_id", "movie_id"], _latest_ratings, n_buckets)
+    path = f"{output_dir}/latest_ratings"
+    return MergedTable(spark, path, schema, ["user_id", "movie_id"], _latest_ratings, n_buckets)
 
 
 def stream_ratings_upsert(

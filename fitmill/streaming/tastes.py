@@ -42,7 +42,8 @@ def movie_retrain_and_publish(
     table = stream_ratings_upsert(spark, data_dir, outputs.folder)
     dates = {"current": current_until, "candidate": candidate_until}
     ends = [int(datetime.fromisoformat(date).replace(tzinfo=UTC).timestamp()) for date in dates.values()]
-    fits = concurrently(spark, lambda end: movies.STARS.fit(table.where(F.col("rated_at") < end), movies.SETTINGS), ends)
+    histories = (table.where(F.col("rated_at") < end) for end in ends)
+    fits = concurrently(spark, lambda history: movies.STARS.fit(history, movies.SETTINGS), histories)
     models = dict(zip(dates, fits, strict=True))
 
     scored = table.where(F.col("rated_at") >= max(ends)).drop("rated_at")
@@ -90,7 +91,8 @@ def stream_user_tastes(
     items = FactorModel.load(spark, model_path).items
     arriving = ratings.usable(RATINGS.read_stream(spark, data_dir))
     latest = latest_ratings_table(spark, output_dir, arriving.schema, n_buckets)
-    tastes = MergedTable(spark, f"{output_dir}/user_tastes", StructType.fromDDL(TASTE_SCHEMA), ["user_id"], _newest, n_buckets)
+    schema = StructType.fromDDL(TASTE_SCHEMA)
+    tastes = MergedTable(spark, f"{output_dir}/user_tastes", schema, ["user_id"], _newest, n_buckets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest.merge_batch(batch, batch_id)

@@ -224,7 +224,8 @@ class Segment(Workflow):
             numbers = (F.col(index_name(name)).alias(name) for name in self.categories)
             points = vocabulary.index(rows, self.categories).select(self.key, *self.measures, *numbers, "split")
             centers = fit_kmeans(points.where(in_training()), self.features, self.k, self.seed)
-            segments = outputs.write_all(segments=centers.assign(points).drop("cost"), row_counts=row_counts)["segments"]
+            assigned = centers.assign(points).drop("cost")
+            segments = outputs.write_all(segments=assigned, row_counts=row_counts)["segments"]
         silhouettes = group_silhouettes(segments, self.features, "cluster")
         outputs.write_all(
             centers=centers.table(raw.sparkSession),

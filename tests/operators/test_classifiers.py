@@ -52,12 +52,18 @@ def test_dense_and_sparse_trees_give_sparks_probabilities(spark):
     random = np.random.default_rng(0)
     features = random.integers(-3, 4, (2000, 6)) * (random.random((2000, 6)) < 0.5)
     labels = np.digitize(features @ [1, -0.8, 0.6, 0.4, 0, 0] + random.normal(size=2000), [-1, 1])
-    rows = small_table(spark, zip(range(2000), labels, features * 1.0), "id bigint, label bigint, features array<double>")
+    schema = "id bigint, label bigint, features array<double>"
+    rows = small_table(spark, zip(range(2000), labels, features * 1.0), schema)
     vectors = rows.withColumn("features", array_to_vector("features"))
-    theirs = DecisionTreeClassifier(maxDepth=1).fit(vectors).transform(vectors).select("id", vector_to_array("probability"))
-    sparse = rows.withColumn("features", F.expr("map_filter(map_from_arrays(sequence(1, 6), features), (k, v) -> v != 0)"))
-
-    trees = [(fit_tree(rows, "id", "label", 3, TreeSettings(3)), rows), (fit_sparse_tree(sparse, "label", 3, TreeSettings(3)), sparse)]
+    stump = DecisionTreeClassifier(maxDepth=1).fit(vectors)
+    theirs = stump.transform(vectors).select("id", vector_to_array("probability"))
+    entries = F.expr("map_filter(map_from_arrays(sequence(1, 6), features), (index, value) -> value != 0)")
+    sparse, settings = rows.withColumn("features", entries), TreeSettings(3)
+
+    trees = [
+        (fit_tree(rows, "id", "label", 3, settings), rows),
+        (fit_sparse_tree(sparse, "label", 3, settings), sparse),
+    ]
     for tree, table in trees:
         assert_same_rows(tree.cut_to(1).transform(table).select("id", "probabilities").collect(), theirs.collect())
     assert_same_rows(*(tree.transform(table).select("id", "prediction").collect() for tree, table in trees))
@@ -80,7 +86,8 @@ def test_a_forest_is_repeatable_and_scores_unseen_values(planted):
     task, size = Classification("id", "label", ["a", "noise"], ["kind"]), ForestSettings(max_depth=8, num_trees=10)
     first, second = (task.fit(layout, size) for layout in (rows, rows.repartition(3, "kind")))
     assert first.forest.featureImportances == second.forest.featureImportances
-    theirs = first.forest.transform(first.encoding.with_vector(rows, "_features")).select("id", vector_to_array("_probabilities"))
+    vectors = first.encoding.with_vector(rows, "_features")
+    theirs = first.forest.transform(vectors).select("id", vector_to_array("_probabilities"))
     by_name = F.array(*(F.col("probabilities")[name] for name in first.classes))
     assert_same_rows(first.transform(rows).select("id", by_name).collect(), theirs.collect())
     assert first.transform(rows).where("prediction = label").count() > 0.95 * 3000

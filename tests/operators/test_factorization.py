@@ -81,7 +81,7 @@ def test_splitting_hot_keys_over_more_blocks_changes_nothing(spark, skewed, monk
 
 def test_the_equations_and_the_fit_are_those_of_sparks_als(spark, skewed):
     rows = small_table(spark, skewed.assign(user=skewed.user.rank(method="dense")).itertuples(index=False), SCHEMA)
-    theirs = ALS(rank=3, maxIter=10, regParam=0.1, ratingCol="value", seed=1, numUserBlocks=1, numItemBlocks=1).fit(rows)
+    theirs = ALS(rank=3, maxIter=10, regParam=0.1, ratingCol="value", seed=1).setNumBlocks(1).fit(rows)
     items, users = (
         KeyedTable(key, table.selectExpr(f"id AS {key}", "cast(features AS array<double>) AS factors"), 50, 3)
         for key, table in (("item", theirs.itemFactors), ("user", theirs.userFactors))
@@ -89,7 +89,8 @@ def test_the_equations_and_the_fit_are_those_of_sparks_als(spark, skewed):
     refitted = KeyedTable("user", FEEDBACK.fit_users(rows, items, 0.1), 50, 3)
     np.testing.assert_allclose(np.stack(vectors_of(refitted)), np.stack(vectors_of(users)), atol=1e-4)
     ours = FEEDBACK.fit(rows, AlsSettings(rank=3, iterations=10))
-    errors = [rmse(scored.value, scored.prediction) for scored in map(frame, (ours.score(rows), theirs.transform(rows)))]
+    predictions = map(frame, (ours.score(rows), theirs.transform(rows)))
+    errors = [rmse(scored.value, scored.prediction) for scored in predictions]
     assert errors[0] == pytest.approx(errors[1], rel=0.1)
 
 

@@ -48,7 +48,8 @@ def test_requests_are_spread_whoever_was_frequent_in_training(spark, salted, ske
     items = spark.range(5).selectExpr("id AS item", "1 AS n_rows", "array(double(id)) AS factors")
     model = FactorModel(KeyedTable("user", users, 3000, 1), KeyedTable("item", items, 5, 1))
     recommender = Recommender(model, items.selectExpr("item", "'title' AS title") if described else None)
-    answers = recommender.for_requests(skewed.selectExpr("id AS request_id", "key AS user", "1 + int(id = 3) AS num_recs"))
+    requests = skewed.selectExpr("id AS request_id", "key AS user", "1 + int(id = 3) AS num_recs")
+    answers = recommender.for_requests(requests)
     assert dict(answers.groupBy("item").count().collect()) == {4: 3000, 3: 1}
     assert largest_task_share(answers) < 0.25
 
@@ -63,5 +64,6 @@ def test_only_a_table_known_to_be_small_is_broadcast(spark, as_on_a_cluster):
 def test_group_aggregates_equal_a_window_without_its_hot_task(salted, skewed):
     found = with_group_aggregates(skewed, ["key"], ["id"], last=(F.max, "id"), size=(F.sum, F.lit(1)))
     group = Window.partitionBy("key")
-    assert sorted(found.collect()) == sorted(skewed.select("*", F.max("id").over(group), F.count("*").over(group)).collect())
+    expected = skewed.select("*", F.max("id").over(group), F.count("*").over(group))
+    assert sorted(found.collect()) == sorted(expected.collect())
     assert largest_task_share(found) < 0.25

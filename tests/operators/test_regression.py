@@ -91,7 +91,8 @@ def test_cross_validation_equals_refitting_each_fold(cars):
     rows, errors = frame(cars), []
     for fold in range(3):
         training, held_out = rows[rows.fold != fold], rows[rows.fold == fold]
-        features, unseen = (design_matrix(side, training, TASK.measures, TASK.categories) for side in (training, held_out))
+        features = design_matrix(training, training, TASK.measures, TASK.categories)
+        unseen = design_matrix(held_out, training, TASK.measures, TASK.categories)
         intercept, coefficients = slow_elastic_net(features, training.y, 2.0, 0.5)
         errors.append(rmse(held_out.y, intercept + unseen @ coefficients))
     shifted = cars.withColumn("x", F.col("x") + 1e9)
@@ -103,14 +104,16 @@ def test_thousands_of_category_values_are_solved_to_the_optimum(spark, l1_ratio)
     random = np.random.default_rng(0)
     make, body, x = random.integers(2500, size=9000), random.integers(4, size=9000), random.normal(size=9000)
     y = 3000 * x + 40 * (make % 50) + 500 * body + 300 * random.normal(size=9000)
-    rows = spark.createDataFrame(pd.DataFrame({"x": x, "z": x**2, "make": make.astype(str), "body": body.astype(str), "y": y}))
+    table = pd.DataFrame({"x": x, "z": x**2, "make": make.astype(str), "body": body.astype(str), "y": y})
+    rows = spark.createDataFrame(table)
     model = TASK.fit(rows, ElasticNet(l1_ratio=l1_ratio))
     scored, terms = frame(model.transform(rows)), dict(model.coefficient_table().collect())
 
     shares = scored.make.value_counts(normalize=True).sort_index()
     scales = np.sqrt(shares * (1 - shares))
     weights = scales * [terms[f"make={value}"] for value in shares.index]
-    pull = (scored.y - scored.prediction).groupby(scored.make).sum() / 9000 / scales - (1 - l1_ratio) * weights / y.std()
+    residuals = (scored.y - scored.prediction).groupby(scored.make).sum()
+    pull = residuals / 9000 / scales - (1 - l1_ratio) * weights / y.std()
     assert len(shares) > 2000 and (pull.abs() <= l1_ratio + 1e-5).all()
     np.testing.assert_allclose(pull[weights != 0], l1_ratio * np.sign(weights[weights != 0]), atol=1e-5)
 

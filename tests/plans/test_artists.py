@@ -104,7 +104,8 @@ def test_recall_and_precision_match_scoring_all_pairs(spark, tables, plays, monk
     users, items = (frame(side.table).set_index(side.key).factors.sort_index() for side in (model.users, model.items))
     scores = np.stack(users) @ np.stack(items).T
     scores[users.index.get_indexer(training.user_id), items.index.get_indexer(training.artist_id)] = -np.inf
-    best = {(user, items.index[at]) for user, row in zip(users.index, scores) for at in np.argsort(-row, kind="stable")[:10]}
+    top_ten = items.index.to_numpy()[np.argsort(-scores, kind="stable")[:, :10]]
+    best = {(user, artist) for user, listed in zip(users.index, top_ten) for artist in listed}
     held_out = set(map(tuple, plays[plays.weight > 0][PAIR].values)) - set(map(tuple, training[PAIR].values))
     assert reported.recall == pytest.approx(len(best & held_out) / len(held_out))
     assert reported.precision == pytest.approx(len(best & held_out) / len(best))

@@ -23,10 +23,13 @@ from tests.helpers import assert_matches_sql, assert_same_rows, frame, rmse, slo
 
 @pytest.fixture
 def run_with_failures(spark, tables, tmp_path, output_dir, monkeypatch):
+    def skip():
+        pass
+
     def fail(*_):
         raise OSError("simulated failure")
 
-    def run(job, table_name, uses_log=True, n_deliveries=3, after_each=lambda: None, after_crash=lambda: None, **options):
+    def run(job, table_name, uses_log=True, n_deliveries=3, after_each=skip, after_crash=skip, **options):
         table, landing = pq.read_table(f"{tables}/{table_name}.parquet"), tmp_path / f"{table_name}.parquet"
         deliveries = np.array_split(np.random.default_rng(0).permutation(len(table)), n_deliveries)
         landing.mkdir()
@@ -50,14 +53,15 @@ def run_with_failures(spark, tables, tmp_path, output_dir, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job, source, name, sql, train",
+    "job, source, name, train",
     [
-        (feedback.stream_ratings_upsert, "ratings", "latest_ratings", feedback_sql.LATEST_RATINGS, movies.movie_factors),
-        (feedback.stream_play_totals, "plays", "play_totals", feedback_sql.PLAY_TOTALS, artists.artist_factors),
+        (feedback.stream_ratings_upsert, "ratings", "latest_ratings", movies.movie_factors),
+        (feedback.stream_play_totals, "plays", "play_totals", artists.artist_factors),
     ],
     ids=["ratings", "plays"],
 )
-def test_other_jobs_can_always_read_the_stored_table(spark, run_with_failures, tmp_path, output_dir, job, source, name, sql, train):
+def test_other_jobs_can_always_read_the_table(spark, run_with_failures, tmp_path, output_dir, job, source, name, train):
+    sql = getattr(feedback_sql, name.upper())
     path, expected = f"{output_dir}/{name}", []
 
     def check_unchanged():
@@ -97,7 +101,7 @@ def test_the_better_model_is_published_and_outlasts_a_failed_run(spark, tables,
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(filesystem, "write_json", lambda *_: 1 / 0)
-        tastes.movie_retrain_and_publish(spark, tables, output_dir, current_until="2022-01-01", candidate_until="2023-01-01")
+        tastes.movie_retrain_and_publish(spark, tables, output_dir, candidate_until="2023-01-01")
     rescored = frame(FactorModel.load(spark, f"{output_dir}/published").score(result))
     np.testing.assert_allclose(rescored.prediction, rescored[f"prediction_{winner}"])
 

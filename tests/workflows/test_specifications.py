@@ -17,7 +17,8 @@ FLATS = {"key": "flat", "measures": ["area", "floor"]}
 def flats(tmp_path_factory):
     random, path = np.random.default_rng(0), tmp_path_factory.mktemp("flats") / "flats.csv"
     area, district = 40 + 50 * (np.arange(600) % 3) + random.normal(0, 3, 600), random.choice(["north", "south"], 600)
-    table = pd.DataFrame({"Flat": range(600), "area": area, "floor": random.integers(5, size=600), "district": district})
+    floor = random.integers(5, size=600)
+    table = pd.DataFrame({"Flat": range(600), "area": area, "floor": floor, "district": district})
     table = table.assign(rent=10 * area + 200 * (district == "north"), sold=np.where(area > 60, "yes", "no"))
     table.assign(area=table.area.astype(str).mask(table.Flat < 10, "?")).to_csv(path, sep=";", index=False)
     return {"input": {"path": str(path), "separator": ";"}, **FLATS}
@@ -35,7 +36,8 @@ def test_classification_from_a_json_file(spark, flats, tmp_path, output_dir):
 
 def test_tuned_regression(spark, flats, output_dir):
     grid = [{"strength": 50}, {"strength": 0}]
-    run_specification(spark, {**flats, "workflow": "regress", "label": "rent", "categories": ["district"], "grid": grid}, output_dir)
+    specification = {**flats, "workflow": "regress", "label": "rent", "categories": ["district"], "grid": grid}
+    run_specification(spark, specification, output_dir)
     terms = stored(output_dir, "coefficients").set_index("feature").coefficient
     assert stored(output_dir, "best_setting").strength.tolist() == [0]
     assert [terms["area"], terms["district=north"] - terms["district=south"]] == pytest.approx([10, 200])
@@ -55,7 +57,8 @@ def test_segmentation(spark, flats, output_dir):
 def test_recommendation_from_a_headerless_file(spark, tmp_path, output_dir):
     lines = [f"x|{reader}|{book}|{1 + book / 5}" for reader in range(40) for book in range(20)] + ["x|a|1|2", "x|1|1|?"]
     (tmp_path / "marks").write_text("\n".join(lines))
-    source = {"path": str(tmp_path / "marks"), "separator": "|", "header": False, "fields": ["note", "reader", "book", "mark"]}
+    source = {"path": str(tmp_path / "marks"), "separator": "|", "header": False}
+    source["fields"] = ["note", "reader", "book", "mark"]
     roles = {"workflow": "recommend", "input": source, "user": "reader", "item": "book", "value": "mark"}
     settings = {"k": 2, "train_share": 0.9, "factorisation": {"rank": 1, "regularisation": 0, "iterations": 6}}
     result = frame(run_specification(spark, roles | settings, output_dir))
