@@ -4,11 +4,12 @@ A text's evidence is its log-likelihood under the toxic model minus that under t
 curve, fitted on examples that the models had not seen, turns the evidence into a probability.
 
 Toxic examples are few, so two independent models would differ mostly by chance. Therefore an expression keeps its
-class's own count only if the classes clearly differ in it. Any other gets the count that both classes share, and
-cancels in the comparison. A rare word backs off to its stem if that is telling, and else to one shared symbol. Both
-models finally back off to the shared continuation counts.
+class's own count only if it is telling: clearly commoner in toxic documents. Any other gets the count that both classes
+share and cancels in the comparison, so no harmless boilerplate can outweigh an insult. A rare word backs off to its
+stem if that is telling, and else to one shared symbol. Both models finally back off to the shared continuation counts.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,8 @@ from fitmill.runtime import store
 
 DISCOUNT = 0.75
 STEM_BYTES = 6
-# An expression is telling if its G statistic has p < 0.001 and one class has it this many times as often.
-MIN_G_STATISTIC = 10.83
+# An expression is telling if toxic documents have it this many times as often, and if a count per class pays for its
+# extra parameter by the Bayesian information criterion.
 MIN_RATE_RATIO = 3
 # The calibration starts from this slope, and stays near it if there are few examples.
 PRIOR_SLOPE = 30.0
@@ -152,16 +153,11 @@ class KneserNeyClassifier:
     def fit(self, docs: DataFrame, labels: DataFrame, label: str) -> ToxicityModel:
         """Learn from the documents for which `labels` has a `doc_id` and a `label`, which is 0 unless toxic.
 
-        If a class has no examples, nothing is telling, and all texts get the same evidence.
+        Copies count once. If a class has no examples, nothing is telling, and all texts get the same evidence.
         """
         examples = labelled_examples(docs, labels, label, self.max_examples)
-        examples = store(
-            examples.select(
-                normalised("text").alias("text"),
-                (F.col("label") != 0).alias("is_toxic"),
-                (random_fold(["doc_id"], N_FOLDS) == 0).alias("calibrates"),
-            )
-        )
+        distinct = examples.select(normalised("text").alias("text"), (F.col("label") != 0).alias("is_toxic")).distinct()
+        examples = store(distinct.withColumn("calibrates", random_fold(["text"], N_FOLDS) == 0))
         trial = ToxicityModel(*self._fit_models(examples.where("NOT calibrates")))
         unseen = trial.transform(examples.where("calibrates")).select("evidence", "is_toxic").dropna().toArrow()
         unseen = unseen.sort_by([("evidence", "ascending"), ("is_toxic", "ascending")])
@@ -222,7 +218,7 @@ def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]]) -
     overall = (observed[ORDINARY] + observed[TOXIC]) / sum(totals)
     terms = [F.coalesce(count * F.log(rate / overall), F.lit(0.0)) for count, rate in zip(observed, rates, strict=True)]
     statistic = 2 * (terms[ORDINARY] + terms[TOXIC])
-    is_telling = (statistic >= MIN_G_STATISTIC) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
+    is_telling = (statistic >= math.log(sum(totals))) & (rates[TOXIC] >= MIN_RATE_RATIO * rates[ORDINARY])
     return counts.withColumns({"g_statistic": statistic, "is_telling": is_telling})
 
 
