@@ -22,11 +22,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def piece_numbers(offsets: np.ndarray) -> np.ndarray:
-    """For each element, the number of the piece in which it lies."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges of these starts and lengths, one after the other."""
     offsets = offsets_of(lengths)
@@ -48,48 +43,9 @@ def runs(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_first))
 
 
-def is_tied(is_first: np.ndarray) -> np.ndarray:
-    """Whether each element shares its run with another."""
-    tied = ~is_first
-    tied[:-1] |= ~is_first[1:]
-    return tied
-
-
-def stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal stretches of marked elements."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of non-negative integers. Sorting key and index as one number is several times faster."""
-    index_bits = len(keys).bit_length()
-    if not len(keys) or int(keys.max()).bit_length() + index_bits > 64:
-        return np.argsort(keys, kind="stable")
-    packed = keys.astype(np.uint64, copy=False) << index_bits
-    packed |= np.arange(len(keys), dtype=np.uint64)
-    packed.sort()
-    packed &= (1 << index_bits) - 1
-    return packed.view(np.int64)
-
-
-def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    ordered = np.sort(values)
-    starts, counts = runs(changes(ordered))
-    return ordered[starts], counts
-
-
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value among the keys, or -1."""
     if not len(sorted_keys):
         return np.full(len(wanted), -1)
     places = np.searchsorted(sorted_keys, wanted, "right") - 1
     return np.where(sorted_keys[places] == wanted, places, -1)
-
-
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of half-open spans, as ascending spans that neither overlap nor touch."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([ends[gaps], ends[-1:]])

@@ -39,9 +39,14 @@ class Required:
         return raw.select([name for name in raw.columns if name in wanted]).withColumns(numbers)
 
     def row_counts(self, raw: DataFrame) -> DataFrame:
-        """One row: `n_raw`, `n_complete` and `n_dropped`."""
-        counts = raw.agg(F.count("*").alias("n_raw"), F.count_if(self.is_met()).alias("n_complete"))
-        return counts.withColumn("n_dropped", F.col("n_raw") - F.col("n_complete"))
+        """How many of the records are complete; see `row_counts`."""
+        return row_counts(raw, self.is_met())
+
+
+def row_counts(rows: DataFrame, is_complete: Column) -> DataFrame:
+    """One row: `n_raw`, `n_complete` and `n_dropped`."""
+    counts = rows.agg(F.count("*").alias("n_raw"), F.count_if(is_complete).alias("n_complete"))
+    return counts.withColumn("n_dropped", F.col("n_raw") - F.col("n_complete"))
 
 
 def strip_leading_spaces(raw: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.frames import small_table
 from fitmill.functions.fields import finite_number
 from fitmill.functions.sampling import in_test, in_training, train_test_split
 from fitmill.operators import metrics
-from fitmill.operators.cleaning import Required, field_faults
+from fitmill.operators.cleaning import Required, field_faults, row_counts
 from fitmill.operators.elastic_net import ElasticNet
 from fitmill.operators.encoding import Encoding, Slots
 from fitmill.operators.regression import Regression, RegressionModel
@@ -72,12 +72,10 @@ def autos_missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autos_clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the modelling columns of the complete cars as the typed table `clean`, beside the `row_counts`."""
-    outputs, while_read = Outputs(spark, output_dir), Observation()
-    clean = outputs.write("clean", _cars(AUTOS.read(spark, data_dir).observe(while_read, F.count("*").alias("n_raw"))))
-    n_raw, n_complete = while_read.get["n_raw"], clean.count()
-    counts = [(n_raw, n_complete, n_raw - n_complete)]
-    outputs.write("row_counts", small_table(spark, counts, "n_raw bigint, n_complete bigint, n_dropped bigint"))
-    return clean
+    with cached(COMPLETE.checked_rows(AUTOS.read(spark, data_dir), keep=["line_no"])) as checked:
+        clean = checked.where("is_complete").select("line_no", "price", *FEATURES)
+        counts = row_counts(checked, F.col("is_complete"))
+        return Outputs(spark, output_dir).write_all(clean=clean, row_counts=counts)["clean"]
 
 
 def autos_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from fitmill import filesystem
 
@@ -110,6 +110,12 @@ def bucket_count(spark: SparkSession, amount: float, per_bucket: int) -> int:
     return max(math.ceil(amount / per_bucket), 2 * spark.sparkContext.defaultParallelism)
 
 
+def by_bucket(rows: DataFrame, n_buckets: int, bucket: str = "bucket") -> GroupedData:
+    """Group rows by their bucket's number, and deal the buckets out to tasks in turn, which a hash does less evenly."""
+    n_tasks = min(n_buckets, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(bucket, rows[bucket].cast("int")).repartitionById(n_tasks, bucket).groupBy(bucket)
+
+
 def task_count(n_rows: int, rows_per_task: int) -> int:
     """A partition count that depends on the data alone, so that seeded fits agree between clusters."""
     return min(MIN_TASKS * max(1, math.ceil(n_rows / (MIN_TASKS * rows_per_task))), MAX_TASKS)

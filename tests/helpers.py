@@ -22,6 +22,14 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_state(spark) -> None:
+    """Forget all shuffle outputs and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 2, tuple(map(_sort_key, value))

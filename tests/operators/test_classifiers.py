@@ -85,7 +85,7 @@ def test_a_forest_is_repeatable_and_scores_unseen_values(planted):
     rows = planted.selectExpr("id", "a", "noise", "string(b) AS kind", "concat('class ', label) AS label")
     task, size = Classification("id", "label", ["a", "noise"], ["kind"]), ForestSettings(max_depth=8, num_trees=10)
     first, second = (task.fit(layout, size) for layout in (rows, rows.repartition(3, "kind")))
-    assert first.forest.featureImportances == second.forest.featureImportances
+    assert first.forest.featureImportances == second.forest.featureImportances and not first.forest.hasSummary
     vectors = first.encoding.with_vector(rows, "_features")
     theirs = first.forest.transform(vectors).select("id", vector_to_array("_probabilities"))
     by_name = F.array(*(F.col("probabilities")[name] for name in first.classes))

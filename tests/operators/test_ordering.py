@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from fitmill.operators.ordering import top_per_group, top_rows, with_rank, with_row_number, with_running_totals
-from tests.helpers import assert_same_rows, frame, plan_of
+from tests.helpers import assert_same_rows, frame, lose_executor_state, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -41,10 +41,7 @@ def test_row_numbers_follow_the_order_and_spread_a_mass_of_copies(skewed):
 def test_row_numbers_survive_the_loss_of_all_that_executors_hold(spark, skewed):
     numbered = with_row_number(skewed, ["key"])
     before = numbered.collect()
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in spark._jsc.getPersistentRDDs().values():
-        rdd.unpersist(True)
+    lose_executor_state(spark)
     assert numbered.collect() == before
 
 

@@ -123,7 +123,7 @@ def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
 
 
 def test_a_missing_dataset_names_the_forms_it_could_have(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="autos.parquet, autos.numbered.csv, autos.csv"):
+    with pytest.raises(FileNotFoundError, match="autos.parquet, autos.numbered.csv, .*multiline.csv, autos.csv"):
         catalog.AUTOS.read(spark, str(tmp_path))
 
 
