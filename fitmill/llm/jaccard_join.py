@@ -3,9 +3,10 @@
 Documents are divided into families that no link crosses. A family that fits a tile is joined in one task: its count
 vectors are packed into an R-tree, summed coordinate minima bound the overlaps, and the surviving pairs are verified.
 
-A larger family is split over tiles that overlap a little, which already connects its dense groups. Its documents are
-then packed into blocks, the top level of an R-tree, and two blocks are joined only if their boxes allow a link that
-would connect something new. So a huge group of copies costs linear time, and pairs are never listed.
+A larger family is split over tiles. A few envoys of each group found there meet in further tiles, which connects its
+dense groups. Its documents are then packed into blocks, the top level of an R-tree, and two blocks are joined only if
+their boxes allow a link that would connect something new. So a huge group of copies costs linear time, and pairs are
+never listed.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from fitmill.functions.arrays import changes, ranges, runs
 from fitmill.functions.batches import to_lists
 from fitmill.llm.columns import byte_count, text_function
 from fitmill.llm.components import connected_components
@@ -25,17 +27,19 @@ from fitmill.llm.kernels.texts import ShingleSets
 from fitmill.llm.shared_keys import KEYS_PER_BUCKET
 from fitmill.operators.groups import with_group_aggregates
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import store
+from fitmill.runtime import shuffle_partitions, store
 
 # A document weighs this many bytes beyond its text, which also bounds the number of documents in a tile.
 DOCUMENT_WEIGHT = 1024
-# One document in this many also visits the tile above its own, in a tree of tiles with this fan-out.
-VISITOR_INTERVAL = 32
-TILE_FAN_OUT = 8
+# However long documents are, a tile has room for this many.
+MIN_TILE_DOCUMENTS = 16
+MAX_ENVOYS = 8
 BOX_GROUPS = 64
 
-_LABELS = "doc_id bigint, label bigint"
-_POINTS = "family bigint, weight bigint, n_shingles bigint, counts array<int>"
+_TILE_RESULT = (
+    "doc_id bigint, family bigint, weight bigint, is_split boolean, "
+    "label bigint, is_envoy boolean, n_shingles bigint, counts array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -76,14 +80,14 @@ class JaccardJoin:
         """The `doc_id` and `component_id` of each document from which links lead to a smaller id."""
         texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
         families = store(find_families(texts, self.shingle_words, self._threshold, self.keys_per_bucket))
-        members = store(texts.where(may_be_among(families)).withColumn("weight", byte_count("text") + DOCUMENT_WEIGHT))
-        joined = store(self._join_tiles(members, families))
+        weight = F.least(byte_count("text") + DOCUMENT_WEIGHT, F.lit(max(1, self.tile_bytes // MIN_TILE_DOCUMENTS)))
+        members = store(texts.where(may_be_among(families)).withColumn("weight", weight))
+        joined = self._join_tiles(members, families)
 
-        links = joined.where("doc_id != label").select("doc_id", "label", "is_split")
-        found = links.where("NOT is_split").drop("is_split").distinct()
-        points = joined.where("counts IS NOT NULL").drop("label", "is_split")
+        found = joined.where("doc_id != label AND NOT is_split").select("doc_id", "label").distinct()
+        points = joined.where("counts IS NOT NULL").drop("label", "is_split", "is_envoy")
         if not points.isEmpty():
-            roots = connected_components(links.where("is_split").drop("is_split")).toDF("doc_id", "label")
+            roots = self._connect_tiles(members, joined.where("is_split"))
             points = points.join(roots, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
             found = found.union(connected_components(roots.union(self._join_blocks(store(points), members))))
         return found.withColumnRenamed("label", "component_id")
@@ -93,34 +97,37 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _join_tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
-        """Each document's `label` within each of its tiles, and the points that split families need for blocks."""
+        """Each document's `label` within its tile, and for split families the envoys and the points for blocks."""
         weighed = members.groupBy("doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id")
         sized = with_group_aggregates(store(weighed), ["family"], ["doc_id"], family_weight=(F.sum, "total"))
         n_tiles = F.ceil(F.col("family_weight") / self.tile_bytes)
-        homed = sized.withColumns({"is_split": n_tiles > 1, "home": F.pmod(F.xxhash64("doc_id"), n_tiles)})
-        visits = (F.col("home") > 0) & (F.pmod(F.hash("doc_id"), VISITOR_INTERVAL) == 0)
-        tiles = F.when(visits, F.array("home", F.floor((F.col("home") - 1) / TILE_FAN_OUT))).otherwise(F.array("home"))
-        tiled = homed.withColumn("tile", F.explode(tiles)).join(members, "doc_id").groupBy("family", "tile")
-        return tiled.applyInArrow(lambda tile: self._join_tile(tile), f"{_LABELS}, is_split boolean, {_POINTS}")
+        tiled = sized.withColumns({"is_split": n_tiles > 1, "tile": F.pmod(F.xxhash64("doc_id", n_tiles), n_tiles)})
+        tiles = tiled.join(members, "doc_id").repartition(shuffle_partitions(members.sparkSession), "family", "tile")
+        return store(tiles.groupBy("family", "tile").applyInArrow(lambda tile: self._join_tile(tile), _TILE_RESULT))
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         sets, doc_ids = ShingleSets.of(tile["text"], self.shingle_words), tile["doc_id"].to_numpy()
-        counts = pa.nulls(len(tile), pa.list_(pa.int32()))
+        labels = SelfJoin(sets, self._threshold, doc_ids).merged_labels()
+        is_envoy, counts = np.zeros(len(tile), bool), pa.nulls(len(tile), pa.list_(pa.int32()))
         if tile["is_split"][0].as_py():
-            # Of equal sets, the first stands for all from here on.
-            stands = (sets.first_equal() == np.arange(len(tile))) & (tile["home"].to_numpy() == tile["tile"].to_numpy())
-            vectors = to_lists(count_vectors(sets, BOX_GROUPS).astype(np.int32))
-            counts = vectors.take(pa.array(np.arange(len(tile)), mask=~stands))
-        return pa.table(
-            {
-                "doc_id": doc_ids,
-                "label": SelfJoin(sets, self._threshold, doc_ids).merged_labels(),
-                **{name: tile[name] for name in ("is_split", "family", "weight")},
-                "n_shingles": sets.sizes,
-                "counts": counts,
-            }
-        )
+            by_label = np.lexsort((doc_ids, labels))
+            by_label = by_label[changes(doc_ids[by_label])]
+            starts, sizes = runs(changes(labels[by_label]))
+            is_envoy[by_label[ranges(starts, np.minimum(sizes // 2, MAX_ENVOYS))]] = True
+            # Of equal sets, only the first needs a point.
+            vectors, rows = to_lists(count_vectors(sets, BOX_GROUPS).astype(np.int32)), np.arange(len(tile))
+            counts = vectors.take(pa.array(rows, mask=sets.first_equal() != rows))
+        carried = {name: tile[name] for name in ("doc_id", "family", "weight", "is_split")}
+        return pa.table({**carried, "label": labels, "is_envoy": is_envoy, "n_shingles": sets.sizes, "counts": counts})
+
+    def _connect_tiles(self, members: DataFrame, joined: DataFrame) -> DataFrame:
+        """Each document's smallest `label` by the links in tiles and among envoys, of whom at most half go on."""
+        links = joined.select("doc_id", "label")
+        while not (envoys := joined.where("is_envoy").select("doc_id", "family")).isEmpty():
+            joined = self._join_tiles(members.where(may_be_among(envoys)), envoys)
+            links = links.union(joined.select("doc_id", "label"))
+        return connected_components(links).toDF("doc_id", "label")
 
     def _join_blocks(self, points: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of labels that links across tiles connect."""

@@ -6,10 +6,13 @@ from pathlib import Path
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitmill.llm import jobs
 from fitmill.runtime import store
+from tests.helpers import lose_executor_state
+from tests.llm.corpus import AWKWARD_TEXTS, documents
 from tests.llm.test_decontamination import scanner
 from tests.llm.test_jaccard_join import by_all_pairs
 
@@ -59,3 +62,22 @@ def test_each_pipeline_stage_takes_effect(spark, corpus_dir):
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
     assert n_mixed == pytest.approx(1.5 * n_clean, rel=0.05)
     assert Counter(sharded) == Counter(mixed) and "shard_id" in docs.columns
+
+
+def test_awkward_rows_and_columns_pass_through_every_stage(spark, corpus_dir):
+    rows = [*enumerate(AWKWARD_TEXTS * 2), (None, "no id"), (None, None)] * 2
+    docs = documents(spark, rows).withColumn("source", F.when(F.col("doc_id") > 3, "web"))
+    kept = {name: stage(spark, docs, corpus_dir) for name, stage in corpus_pipeline.STAGES}
+    ids = {name: Counter(row.doc_id for row in table.collect()) for name, table in kept.items()}
+    assert all(table.dtypes == docs.dtypes for name, table in kept.items() if name != "sharding")
+    assert ids["decontamination"] == ids["sharding"] == Counter(doc_id for doc_id, _ in rows) >= ids["quality"]
+    assert ids["sharding"] - ids["near_duplicates"] == dict.fromkeys([10, 11, 12, 13], 2)
+    assert set(ids["mixing"]) <= {None, 3, 4, 5, 6, 10, 11, 12, 13} and max(ids["mixing"].values()) == 4
+
+
+@pytest.mark.parametrize("job", [jobs.exact_duplicate_groups, jobs.source_mix, jobs.near_duplicate_groups])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, corpus_dir, job):
+    result = job(spark, corpus_dir)
+    before = sorted(result.collect())
+    lose_executor_state(spark)
+    assert sorted(result.collect()) == before
