@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,9 @@ from fitmill.frames import unused_name
 from fitmill.llm.kernels.texts import slices
 
 BLANKS = r"\x20\x09-\x0D"
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
+BATCH_BYTES = 2**23
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,11 +32,21 @@ def total_bytes(rows: DataFrame, text: str) -> int:
     return rows.agg(F.sum(byte_count(text))).first()[0] or 0
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of `BATCH_BYTES`, unless the session names a limit of its own.
+
+    Both sides hold several copies of a batch outside the heap, which at Spark's default overloads small executors.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def text_function(compute: Callable[..., dict], fields: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that gives a struct of `fields`, from a function of Arrow arrays that gives them by name.
 
     The first argument is the text. `compute` gets about `max_bytes` of it at a time, which bounds its memory.
     """
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

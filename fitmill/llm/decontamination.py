@@ -24,7 +24,7 @@ from fitmill.operators.ordering import with_running_totals
 from fitmill.runtime import store
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 4 * 2**20
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"

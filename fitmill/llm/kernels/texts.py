@@ -14,6 +14,9 @@ from fitmill.llm.kernels.arrays import GOLDEN_RATIO, changes, offsets_of, piece_
 NON_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
+# The arrays that this much text gives rise to still fit a core's cache.
+CACHE_BYTES = 2**17
+
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -22,7 +25,7 @@ def _as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
     return filled.combine_chunks() if isinstance(filled, pa.ChunkedArray) else filled
 
 
-def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int) -> Iterator[slice]:
     """Cut a column into stretches of whole rows that exceed `max_bytes` by less than their last row."""
     starts = offsets_of(pc.binary_length(_as_bytes(texts)).to_numpy())[:-1]
     cuts = np.flatnonzero(changes(starts // max_bytes))[1:]
@@ -128,6 +131,12 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, n_words: int) -> "ShingleSets":
         """Shingle blank-separated words with A to Z in lower case. Fewer words than `n_words` make one shingle."""
+        parts = [cls._of_slice(texts[rows], n_words) for rows in slices(texts, CACHE_BYTES)]
+        hashes, sizes = (np.concatenate(arrays) for arrays in zip(*((part.hashes, part.sizes) for part in parts)))
+        return cls(hashes, offsets_of(sizes))
+
+    @classmethod
+    def _of_slice(cls, texts: pa.Array | pa.ChunkedArray, n_words: int) -> "ShingleSets":
         words = Words.of(texts, NON_BLANK)
         # Zeros after each text fill up the only shingle of a short one.
         slots = words.offsets + (n_words - 1) * np.arange(len(words.offsets))

@@ -12,15 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from fitmill.functions.sampling import uniform
-from fitmill.llm.columns import SLICE_BYTES
+from fitmill.llm.columns import BATCH_BYTES, limit_batches
 from fitmill.llm.kernels.arrays import changes, find, runs, scramble, stable_order
-from fitmill.llm.kernels.texts import Texts, slices
+from fitmill.llm.kernels.texts import CACHE_BYTES, Texts, slices
 from fitmill.runtime import bucket_count
 
 Records = dict[str, np.ndarray]
 
 KEYS_PER_BUCKET = 2**19
-PARCEL_TEXT_BYTES = 8 * 2**20
 # A key is salted if it fills this share of a bucket. The sample is sized to meet such a key about this often.
 FREQUENT_SHARE = 1 / 16
 EXPECTED_SIGHTINGS = 128
@@ -67,6 +66,7 @@ class KeySource:
         `n_records` is an estimate that only sizes buckets.
         """
         spark = rows.sparkSession
+        limit_batches(spark)
         n_key_buckets = bucket_count(spark, n_records, keys_per_bucket)
         frequent = spark.sparkContext.broadcast(self._frequent_keys(rows, keys_per_bucket * FREQUENT_SHARE))
 
@@ -95,10 +95,12 @@ class KeySource:
 
     def _records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch in batches:
-            for lot in (batch[rows] for rows in slices(batch["text"], PARCEL_TEXT_BYTES)):
-                parts = [self.extract(lot[rows]) for rows in slices(lot["text"], SLICE_BYTES // 8)]
-                names = ["key", "doc_id", *self.fields]
-                yield {name: np.concatenate([part[name] for part in parts]).astype(self._types[name]) for name in names}
+            for lot in (batch[rows] for rows in slices(batch["text"], BATCH_BYTES)):
+                parts = [self._typed(self.extract(lot[rows])) for rows in slices(lot["text"], CACHE_BYTES)]
+                yield {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+
+    def _typed(self, records: Records) -> Records:
+        return {name: records[name].astype(self._types[name], copy=False) for name in ["key", "doc_id", *self.fields]}
 
     def _frequent_keys(self, rows: DataFrame, min_records: float) -> tuple[np.ndarray, np.ndarray]:
         """The ascending keys that seem to have `min_records` or more, and an owner for each."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
 from fitmill.functions.sampling import random_fold
-from fitmill.llm.columns import SLICE_BYTES, text_function, with_fields
+from fitmill.llm.columns import BATCH_BYTES, text_function, with_fields
 from fitmill.llm.examples import N_FOLDS, labelled_examples
 from fitmill.llm.kernels.arrays import changes, find, piece_numbers, stable_order
 from fitmill.llm.kernels.optimise import log_sigmoid, minimise, sigmoid
@@ -199,7 +199,7 @@ def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]]) -
 
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch[rows] for rows in slices(batch["text"], 4 * SLICE_BYTES)):
+            for part in (batch[rows] for rows in slices(batch["text"], BATCH_BYTES // 2)):
                 words = Words.of(part["text"], ALPHANUMERIC)
                 rows = piece_numbers(words.offsets)
                 classes = part["is_toxic"].to_numpy(zero_copy_only=False)[rows]
