@@ -136,7 +136,7 @@ class Feedback:
             placed = placed.toDF("block", "own", "other", "other_block", *AMOUNTS)
             return placed.repartitionById(n_blocks, "block").sortWithinPartitions("block")
 
-        frequent = F.broadcast(materialize(frequent_keys(entries, self.user)))
+        frequent = F.broadcast(frequent_keys(entries, self.user))
         pairs = entries.join(frequent, self.user, "left_semi").groupBy(self.user, self.item)
         return (
             in_blocks(entries.join(frequent, self.user, "left_anti"), self.user, self.item),

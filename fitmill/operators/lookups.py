@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from fitmill.runtime import materialize
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 250_000
@@ -14,8 +16,8 @@ MAX_SALTS = 1_000_000
 
 
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Every key that has more rows than one salt should take, with the `_n_salts` that it needs."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_n_rows"))
+    """Every key that has more rows than one salt should take, with the `_n_salts` that it needs. Takes one pass."""
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_n_rows")).where(F.col("_n_rows") > ROWS_PER_SALT))
     rows_per_salt = F.greatest(counts.agg(F.sum("_n_rows")).scalar() / MAX_SALTS, F.lit(ROWS_PER_SALT))
     return counts.select(key, F.ceil(F.col("_n_rows") / rows_per_salt).alias("_n_salts")).where("_n_salts > 1")
 
@@ -40,6 +42,11 @@ class KeyedTable:
         size, row_bytes = table.agg(F.count("*"), F.avg(sum(map(_byte_size, table.schema)))).first()
         return cls(key, table, size, math.ceil((row_bytes or 0) / 8))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES
+
     def attach(self, rows: DataFrame, column: str, name: str | None = None, how: str = "inner") -> DataFrame:
         """Add this table's `column` to `rows`, optionally under another `name`."""
         return replace(self, table=self.table.select(self.key, F.col(column).alias(name or column))).join(rows, how)
@@ -47,10 +54,10 @@ class KeyedTable:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add all of this table's columns to `rows`.
 
-        A small table is broadcast. Otherwise the keys that are frequent in `rows` are salted, which spreads each over
-        many tasks with or without adaptive execution.
+        A small table is broadcast. Otherwise a first pass finds the keys that are frequent in `rows`, and salting
+        spreads each over many tasks, with or without adaptive execution.
         """
-        if self.size * (ROW_OVERHEAD_BYTES + 8 * self.width) <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
         frequent, n_salts = F.broadcast(frequent_keys(rows, self.key)), F.coalesce("_n_salts", F.lit(1))
         # Hashing the number of the task that holds a row also separates identical rows.
