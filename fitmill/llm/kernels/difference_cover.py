@@ -9,13 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from fitmill.llm.kernels.arrays import changes, is_tied, offsets_of, runs, stable_order
-from fitmill.llm.kernels.texts import eight_bytes
+from fitmill.functions.arrays import changes, offsets_of, runs
+from fitmill.llm.kernels.arrays import is_tied, stable_order
 
 # A perfect difference set: every residue modulo 21 is the difference of two of these five.
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
-SUFFIXES_PER_BLOCK = 50_000
+SUFFIXES_PER_BLOCK = 20_000
 
 _IS_COVERED = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
 _STEPS_TO_COVER = (_IS_COVERED[:, None] & _IS_COVERED[None, :]).argmax(axis=2)
@@ -25,48 +25,52 @@ class SuffixSorter:
     """Orders suffixes of `data` by at least their first `depth` bytes, as if zeros followed the data."""
 
     def __init__(self, data: np.ndarray, depth: int):
-        self._chunks = eight_bytes(data, padding=depth + 2 * PERIOD).byteswap()
+        self._data = np.concatenate([data, np.zeros(depth + 3 * PERIOD, np.uint8)])
         self._ranks = self._rank_cover(len(data) + PERIOD, depth)
 
     def blocks(self, wanted: np.ndarray, block_size: int = SUFFIXES_PER_BLOCK) -> Iterator[np.ndarray]:
-        """The suffix array of the marked positions, in consecutive blocks of which one is in memory at a time.
+        """The suffix array of the marked positions, in consecutive blocks that are sorted one at a time.
 
         Suffixes with the same first two bytes share a block.
         """
-        heads = (self._chunks[: len(wanted)] >> 48).astype(np.uint16)
-        counts = np.bincount(heads[wanted], minlength=1 << 16)
-        block_of_head = np.cumsum(changes(offsets_of(counts)[:-1] // block_size))
-        block_of_suffix = block_of_head.astype(np.min_scalar_type(block_of_head[-1]))[heads] * wanted
-        for block in np.unique(block_of_head[counts > 0]).tolist():
-            suffixes = self._sort_by_head(np.flatnonzero(block_of_suffix == block))
-            yield self._resolve_ties(suffixes, self.prefix_changes(suffixes, PERIOD))
+        for suffixes, is_first in self._sort_by_head(np.flatnonzero(wanted), block_size):
+            yield self._resolve_ties(suffixes, is_first)
 
     def prefix_changes(self, suffixes: np.ndarray, length: int) -> np.ndarray:
         """Whether each suffix differs from the one before it within the first `length` bytes."""
-        return changes(*(self._bytes(suffixes, start, min(8, length - start)) for start in range(0, length, 8)))
-
-    def _bytes(self, suffixes: np.ndarray, start: int, count: int) -> np.ndarray:
-        return self._chunks[start:][suffixes] >> (64 - 8 * count)
-
-    def _sort_by_head(self, suffixes: np.ndarray) -> np.ndarray:
-        """A radix sort by the first `PERIOD` bytes, taking as many at a time as fit into a number beside an index."""
-        width = (64 - len(suffixes).bit_length()) // 8
-        for start in reversed(range(0, PERIOD, width)):
-            suffixes = suffixes[stable_order(self._bytes(suffixes, start, min(width, PERIOD - start)))]
-        return suffixes
+        return changes(*self._prefixes(suffixes, length).view(np.uint64).T)
+
+    def _prefixes(self, suffixes: np.ndarray, length: int) -> np.ndarray:
+        """One row per suffix with its first `length` bytes, filled up with zeros to a multiple of eight."""
+        width = length + -length % 8
+        windows = np.ndarray(len(self._data) - width + 1, f"V{width}", self._data, strides=(1,))
+        prefixes = windows[suffixes].view(np.uint8).reshape(-1, width)
+        prefixes.view("<u8")[:, -1] &= 256 ** (8 + length - width) - 1
+        return prefixes
+
+    def _sort_by_head(self, suffixes: np.ndarray, block_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of suffixes in the order of their first `PERIOD` bytes, and where those bytes change."""
+        heads = np.ndarray(len(self._data) - 1, ">u2", self._data, strides=(1,)).astype(np.uint16)[suffixes]
+        starts = np.unique(offsets_of(np.bincount(heads))[:-1])
+        for block in np.split(suffixes[stable_order(heads)], starts[changes(starts // block_size)])[1:]:
+            # A radix sort, taking as many bytes at a time as fit into a number beside an index.
+            prefixes, order = self._prefixes(block, PERIOD + 8), np.arange(len(block))
+            width, digits = (64 - len(block).bit_length()) // 8, []
+            for start in reversed(range(0, PERIOD, width)):
+                digits.append(prefixes[:, start : start + 8].view(">u8")[:, 0] >> 64 - 8 * min(width, PERIOD - start))
+                order = order[stable_order(digits[-1][order])]
+            yield block[order], changes(*(digit[order] for digit in digits))
 
     def _rank_cover(self, end: int, depth: int) -> np.ndarray:
         """Rank the covered suffixes by prefix doubling; whole periods further on, a suffix is covered again."""
         covered = np.add.outer(np.arange(0, end, PERIOD), COVER).ravel()
-        covered = self._sort_by_head(covered[covered < end])
-        ranks = np.zeros(end + 1, np.int32)
-        ranks[covered] = np.cumsum(self.prefix_changes(covered, PERIOD)) - 1
-        known = PERIOD
+        covered, ranks, known = covered[covered < end], np.zeros(end + 1, np.int32), PERIOD
+        in_order, is_first = map(np.concatenate, zip(*self._sort_by_head(covered, SUFFIXES_PER_BLOCK)))
+        ranks[in_order] = np.cumsum(is_first) - 1
         while known < depth:
             keys = ranks[covered].astype(np.int64) * len(covered) + ranks[np.minimum(covered + known, end)]
-            by_key = stable_order(keys)
-            covered, known = covered[by_key], 2 * known
-            ranks[covered] = np.cumsum(changes(keys[by_key])) - 1
+            by_key, known = stable_order(keys), 2 * known
+            ranks[covered[by_key]] = np.cumsum(changes(keys[by_key])) - 1
         return ranks
 
     def _resolve_ties(self, suffixes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
@@ -76,7 +80,7 @@ class SuffixSorter:
         while len(slots):
             tied, (starts, sizes) = suffixes[slots], runs(is_first)
             pivots = tied[starts + sizes // 2]
-            steps = _STEPS_TO_COVER[tied % PERIOD, np.repeat(pivots % PERIOD, sizes)]
+            steps = _STEPS_TO_COVER.take(np.repeat(pivots % PERIOD * PERIOD, sizes) + tied - tied // PERIOD * PERIOD)
             sides = np.sign(self._ranks[tied + steps] - self._ranks[np.repeat(pivots, sizes) + steps])
             parts = np.repeat(3 * starts + 1, sizes) + sides
             by_part = stable_order(parts)

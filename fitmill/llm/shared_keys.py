@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from fitmill.functions.arrays import changes, find, runs, scramble
 from fitmill.functions.sampling import uniform
 from fitmill.llm.columns import BATCH_BYTES, limit_batches
-from fitmill.llm.kernels.arrays import changes, find, runs, scramble, stable_order
+from fitmill.llm.kernels.arrays import stable_order
 from fitmill.llm.kernels.texts import CACHE_BYTES, Texts, slices
-from fitmill.runtime import bucket_count
+from fitmill.runtime import bucket_count, by_bucket
 
 Records = dict[str, np.ndarray]
 
@@ -82,7 +83,7 @@ class KeySource:
             return pa.Table.from_batches([pack(shared, bucket_of(self.holder_of(shared), n_buckets))])
 
         sent = rows.mapInArrow(send, _parcel_schema(["key", "doc_id", *self.fields]))
-        return sent.groupBy("bucket").applyInArrow(compare, _parcel_schema(self._types))
+        return by_bucket(sent, n_key_buckets).applyInArrow(compare, _parcel_schema(self._types))
 
     def unpack(self, parcels: pa.Table) -> Records:
         """The records in some parcels, with those fields that the parcels still have."""

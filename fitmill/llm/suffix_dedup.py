@@ -8,7 +8,7 @@ across the network, so the suffixes are first dealt into buckets in such a way t
 2. A window whose anchor no other document has cannot be repeated. The others go to the bucket of their anchor's
    owner. A copied passage has one owner throughout, so it travels in one piece.
 3. Each bucket's suffixes are sorted block by block with a difference cover, and compared byte for byte.
-4. An owner with too much text is split over several buckets. What stands first in each meets again in another round.
+4. An owner with too much text is split over several buckets. What stands first in each meets again at the next level.
 
 Fingerprints only route text, so their collisions cannot change the result.
 """
@@ -21,14 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from fitmill.functions.arrays import GOLDEN_RATIO, changes, ranges, runs, scramble
 from fitmill.llm.columns import total_bytes, with_fields
-from fitmill.llm.kernels.arrays import GOLDEN_RATIO, changes, ranges, runs, scramble, stretches
+from fitmill.llm.kernels.arrays import stretches
 from fitmill.llm.kernels.difference_cover import SuffixSorter
 from fitmill.llm.kernels.texts import Texts, eight_bytes
 from fitmill.llm.shared_keys import KEYS_PER_BUCKET, KeySource, Records, bucket_of
 from fitmill.llm.spans import cut_spans
 from fitmill.operators.groups import with_group_aggregates
-from fitmill.runtime import bucket_count, store
+from fitmill.runtime import bucket_count, by_bucket, store
 
 SEED_BYTES = 7
 MIN_WINDOW = SEED_BYTES + 1
@@ -72,10 +73,10 @@ class SuffixDedup:
     def repeated_spans(self, docs: DataFrame) -> DataFrame:
         """Byte spans, which may overlap, that together cover what is removed: `doc_id`, `version`, `start`, `end`."""
         passages, removed = self._pieces(_versioned(docs)), []
-        for round_no in count():
-            # After the first round each window is its own anchor, which divides what a common anchor had gathered.
-            stride = 1 if round_no else min((self.window - SEED_BYTES + 1) // 2, MAX_STRIDE)
-            verdicts = store(self._sort_buckets(store(self._shared_passages(passages, stride)), round_no))
+        for level in count():
+            # After the first level each window is its own anchor, which divides what a common anchor had gathered.
+            stride = 1 if level else min((self.window - SEED_BYTES + 1) // 2, MAX_STRIDE)
+            verdicts = store(self._sort_buckets(store(self._shared_passages(passages, stride)), level))
             removed.append(verdicts.where(F.col("text").isNull()).drop("text"))
             passages = verdicts.where(F.col("text").isNotNull()).drop("end")
             if passages.isEmpty():
@@ -83,7 +84,7 @@ class SuffixDedup:
 
     @property
     def _piece_windows(self) -> int:
-        """So few that all different windows of a piece, each cut out alone, fill under half a part. Rounds shrink."""
+        """So few that all different windows of a piece, each cut out alone, fill under half a part. Levels shrink."""
         return self.bucket_bytes // (5 * self.window)
 
     def _pieces(self, texts: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ class SuffixDedup:
             return self._cut_out(bucket, anchors.unpack(parcels))
 
         routed = passages.withColumn("bucket", F.arrow_udf(route, "bigint")("doc_id", "start"))
-        together = routed.groupBy("bucket").cogroup(store(shared.drop("key", "n_holders")).groupBy("bucket"))
+        together = by_bucket(routed, n_buckets).cogroup(by_bucket(store(shared.drop("key", "n_holders")), n_buckets))
         return together.applyInArrow(cut, f"{_PASSAGE}, owner bigint")
 
     def _anchors(self, stride: int, passages: pa.RecordBatch) -> Records:
@@ -178,17 +179,17 @@ class SuffixDedup:
         contents = texts.cut(starts, ends + self.window - 1)
         return _places(passages, texts, starts).append_column("text", contents.to_arrow())
 
-    def _sort_buckets(self, passages: DataFrame, round_no: int) -> DataFrame:
+    def _sort_buckets(self, passages: DataFrame, level: int) -> DataFrame:
         """Spans to remove, which have no `text`, and the passages that have to meet again."""
-        # Only a document's repeats of itself outlast a few rounds. Growing parts then bring the rounds to an end.
-        part_bytes = (self.bucket_bytes // 2) << max(0, round_no - 1)
+        # Only a document's repeats of itself outlast a few levels. Growing parts then bring those to an end.
+        part_bytes = (self.bucket_bytes // 2) << max(0, level - 1)
         sized = with_group_aggregates(passages, ["owner"], ["doc_id", "start"], n_bytes=(F.sum, F.length("text")))
         n_parts = F.ceil(F.col("n_bytes") / part_bytes)
-        part = F.pmod(F.xxhash64(F.lit(round_no), "doc_id", "start"), n_parts)
+        part = F.pmod(F.xxhash64(F.lit(level), "doc_id", "start"), n_parts)
         n_buckets = bucket_count(passages.sparkSession, total_bytes(passages, "text"), self.bucket_bytes)
         bucket = F.pmod(F.pmod(F.xxhash64("owner"), n_buckets) + part, n_buckets)
         dealt = sized.withColumns({"is_split": n_parts > 1, "bucket": bucket}).drop("owner", "n_bytes")
-        return dealt.groupBy("bucket").applyInArrow(lambda bucket: self._sort_bucket(bucket), f"{_PASSAGE}, end bigint")
+        return by_bucket(dealt, n_buckets).applyInArrow(lambda own: self._sort_bucket(own), f"{_PASSAGE}, end bigint")
 
     def _sort_bucket(self, passages: pa.Table) -> pa.Table:
         texts = Texts.of(passages["text"])

@@ -49,7 +49,7 @@ def test_matches_of_exactly_a_window_count(spark, window):
     assert_matches_listing(spark, SuffixDedup(window), rows)
 
 
-def test_hot_passages_are_split_over_buckets_and_rounds(spark):
+def test_hot_passages_are_split_over_buckets_and_levels(spark):
     rng = random.Random(1)
     common, copied = random_words(rng, 30), random_words(rng, 80)
     texts = [" ".join(random_words(rng, 5) + common + random_words(rng, 5)) for _ in range(200)]
