@@ -138,14 +138,6 @@ DETECTORS = (
         0.3,
         ("phone", "tel", "call", "mobile", "fax"),
     ),
-    Detector(
-        "secret",
-        r"""(?<== ?["']?)[A-Za-z0-9_+/-]{12,}+""",
-        lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
-        0.3,
-        ("password", "passwd", "token", "secret", "key"),
-        hint="=",
-    ),
 )
 
 

@@ -1,4 +1,4 @@
-"""All names, numbers and secrets here are made up."""
+"""All addresses and numbers here are made up."""
 
 import hashlib
 import random
@@ -74,7 +74,6 @@ def test_checksums_and_context_decide(spark):
         "sample SSN 123-45-6789": "sample SSN 123-45-6789",
         "SSN 666-45-6789": "SSN 666-45-6789",
         "Call (212) 555-0100 or +1 (212) 555-0101": "Call <LOCAL_PHONE> or <PHONE>",
-        'token = "0a1b2c3d4e5f6a7b" x=0a1b': 'token = "<SECRET>" x=0a1b',
         "to 4111111111111111@10.0.0.1.org!": "to <EMAIL>!",
         "": "",
         None: None,
