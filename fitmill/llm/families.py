@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from fitmill.functions.arrays import changes, offsets_of, ranges, runs, scramble
 from fitmill.llm.columns import total_bytes
 from fitmill.llm.components import connected_components
-from fitmill.llm.kernels.arrays import changes, offsets_of, piece_numbers, ranges, runs, scramble
+from fitmill.llm.kernels.arrays import piece_numbers
 from fitmill.llm.kernels.texts import ShingleSets
 from fitmill.llm.shared_keys import KeySource, Records
-from fitmill.runtime import bucket_count, store
+from fitmill.runtime import bucket_count, by_bucket, store
 
 # More groups than necessary let a document pass over its commonest signatures, such as those of boilerplate.
 GROUPS_PER_DIFFERENCE = 1.5
@@ -34,7 +35,7 @@ def find_families(docs: DataFrame, shingle_words: int, threshold: Fraction, keys
     )
     n_records = total_bytes(docs, "text") / BYTES_PER_WORD * float(1 / threshold - 1) * 1.5 * GROUPS_PER_DIFFERENCE
     n_buckets = bucket_count(docs.sparkSession, n_records, keys_per_bucket)
-    shared = signatures.shared_records(docs, n_records, n_buckets, keys_per_bucket).groupBy("bucket")
+    shared = by_bucket(signatures.shared_records(docs, n_records, n_buckets, keys_per_bucket), n_buckets)
     ties = shared.applyInArrow(lambda parcels: _owners(signatures.unpack(parcels)), "doc_id bigint, owner bigint")
     ties = store(ties)
     roots = connected_components(ties).withColumnRenamed("node", "doc_id")
