@@ -116,7 +116,7 @@ class CaptureIndex:
         blocks_of = F.arrow_udf(find_blocks, "array<int>").asNondeterministic()
         wanted = keys.distinct().withColumn("blocks", blocks_of("low"))
         wanted = wanted.select("low", F.explode("blocks").alias("block"))
-        found = wanted.groupBy("block").applyInArrow(search_block, "json string")
+        found = task_files.group_reads(wanted, "block").applyInArrow(search_block, "json string")
         schema = StructType.fromJson(filesystem.read_json(self.spark, f"{self.folder}/schema.json"))
         return found.select(F.inline(F.array(F.from_json("json", schema))))
 

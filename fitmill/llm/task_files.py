@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, GroupedData
+
+from fitmill.runtime import shuffle_partitions
 
 COMPRESSION_LEVEL = 3
 _GZIP = 16 + zlib.MAX_WBITS
@@ -42,3 +45,8 @@ def append_member(stream: pa.NativeFile, content: bytes) -> dict[str, int]:
 def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
     """The content of one gzip member, by a single range read."""
     return zlib.decompress(file.read_at(length, offset), _GZIP)
+
+
+def group_reads(places: DataFrame, key: str) -> GroupedData:
+    """Group rows that point into files. They are so small that Spark would otherwise give them all to a few tasks."""
+    return places.repartition(shuffle_partitions(places.sparkSession), key).groupBy(key)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from fitmill import filesystem
 from fitmill.llm import task_files
 from fitmill.operators.groups import aggregates_per_part, with_group_aggregates
-from fitmill.runtime import bucket_count, store
+from fitmill.runtime import bucket_count, by_bucket, store
 
 RESPONSE, REVISIT = "response", "revisit"
 UNKNOWN_URL = "about:blank"
@@ -101,7 +101,8 @@ class WarcWriter:
 
         # A record's headers take about a kilobyte.
         n_bytes = summaries.agg(F.sum(F.col("n_bytes").cast("bigint") + 1024)).first()[0] or 0
-        archive = F.pmod(F.xxhash64("page_id", "url", "content_key"), bucket_count(spark, n_bytes, self.archive_bytes))
+        n_archives = bucket_count(spark, n_bytes, self.archive_bytes)
+        archive = F.pmod(F.xxhash64("page_id", "url", "content_key"), n_archives)
         originals = aggregates_per_part(
             summaries.where(F.col("n_bytes") >= self.min_revisit_bytes).withColumn("archive", archive),
             ["content_key"],
@@ -117,7 +118,8 @@ class WarcWriter:
         def write_archive(members: pa.Table, repeated: pa.Table) -> pa.Table:
             return pa.Table.from_pylist(list(_write_archive(uri, date, members, repeated)), schema)
 
-        grouped = pages.withColumn("archive", archive).groupBy("archive").cogroup(originals.groupBy("archive"))
+        contents = by_bucket(pages.withColumn("archive", archive), n_archives, "archive")
+        grouped = contents.cogroup(by_bucket(originals, n_archives, "archive"))
         captures = store(grouped.applyInArrow(write_archive, _CAPTURE))
         stored_here = F.when(F.col("record_type") == RESPONSE, F.col("location"))
         captures = with_group_aggregates(captures, ["content_key"], ["location"], payload_location=(F.min, stored_here))
@@ -169,7 +171,7 @@ def _describe_page(page: dict, copy_no: int, original: dict | None, date: str) -
     original_id = original and _record_id(original["page_id"], original["url"], page["content_key"], date, 0)
     if original_id in (None, headers["WARC-Record-ID"]):
         return headers, http + payload
-    reference = {
+    revisit = {
         "WARC-Type": REVISIT,
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": original_id,
@@ -177,7 +179,7 @@ def _describe_page(page: dict, copy_no: int, original: dict | None, date: str) -
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return headers | reference, http
+    return headers | revisit, http
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -208,7 +210,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                         records.append(_checked_row(headers, payload))
                     yield pa.RecordBatch.from_pylist(records, schema)
 
-    return captures.select("location.*", "payload_location").groupBy("file").applyInArrow(read_archive, _RECORD)
+    places = captures.select("location.*", "payload_location")
+    return task_files.group_reads(places, "file").applyInArrow(read_archive, _RECORD)
 
 
 def _read_record(archive: pa.NativeFile, offset: int, length: int) -> tuple[dict[str, str], bytes]:
