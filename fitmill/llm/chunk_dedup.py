@@ -112,3 +112,9 @@ def exact_duplicates(
         "text_sha256",
         F.size("recipe").alias("n_chunks"),
     )
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, less those of every id whose text a smaller id has too."""
+    dropped = exact_duplicates(docs).where(F.col("doc_id") != F.col("keep_id")).select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").to(docs.schema)

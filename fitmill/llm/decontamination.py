@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fitmill.frames import unused_name
+from fitmill.functions.arrays import changes, offsets_of, ranges, runs
 from fitmill.llm.columns import byte_count, lists_by_row, structs, text_function, with_fields
-from fitmill.llm.kernels.arrays import changes, offsets_of, piece_numbers, ranges, runs, tally
+from fitmill.llm.kernels.arrays import piece_numbers, tally
 from fitmill.llm.kernels.fm_index import SEPARATOR, FmIndex
 from fitmill.llm.kernels.texts import ALPHANUMERIC, Words
 from fitmill.llm.spans import cut_spans, merge_by_row, unpack_spans

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill import filesystem
 from fitmill.llm.capture_index import CaptureIndex
 from fitmill.llm.chunk_dedup import exact_duplicates
 from fitmill.llm.columns import byte_count
@@ -15,7 +16,6 @@ from fitmill.llm.sharding import SHARD_BYTES, Directory
 from fitmill.llm.suffix_dedup import SuffixDedup
 from fitmill.llm.toxicity import KneserNeyClassifier
 from fitmill.llm.warc import WarcWriter, read_records
-from fitmill.runtime import spread
 from fitmill.sources.outputs import Outputs
 
 __all__ = [
@@ -31,6 +31,7 @@ __all__ = [
     "near_duplicate_groups",
 ]
 
+MIN_BYTES_PER_CORE = 3 * 2**20
 TRAINING_MIX = Mix(repeating_weights([5, 2, 1]), budget=1.5, max_repeats=2)
 
 
@@ -41,7 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out to all cores even if they lie in one small file."""
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = filesystem.size_of(spark, f"{data_dir}/documents.parquet") < n_cores * MIN_BYTES_PER_CORE
+    return docs.repartition(n_cores, "doc_id") if is_small else docs
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,8 @@
-"""Vectorised building blocks for ragged, sorted and hashed arrays."""
+"""Sorting and span helpers, beyond those of `fitmill.functions.arrays`."""
 
 import numpy as np
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of 64-bit integers in which every input bit affects every output bit."""
-    mixed = values.astype(np.uint64, copy=False) + GOLDEN_RATIO
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS, strict=True):
-        mixed ^= mixed >> shift
-        mixed *= multiplier
-    mixed ^= mixed >> 31
-    return mixed
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive pieces of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+from fitmill.functions.arrays import changes, runs
 
 
 def piece_numbers(offsets: np.ndarray) -> np.ndarray:
@@ -27,27 +10,6 @@ def piece_numbers(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The ranges of these starts and lengths, one after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first or differs from the one before it."""
-    changed = np.zeros(len(columns[0]), bool)
-    changed[:1] = True
-    for column in columns:
-        changed[1:] |= column[1:] != column[:-1]
-    return changed
-
-
-def runs(is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs whose first elements are marked."""
-    starts = np.flatnonzero(is_first)
-    return starts, np.diff(starts, append=len(is_first))
-
-
 def is_tied(is_first: np.ndarray) -> np.ndarray:
     """Whether each element shares its run with another."""
     tied = ~is_first
@@ -80,14 +42,6 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], counts
 
 
-def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value among the keys, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(wanted), -1)
-    places = np.searchsorted(sorted_keys, wanted, "right") - 1
-    return np.where(sorted_keys[places] == wanted, places, -1)
-
-
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ascending spans that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -11,7 +11,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from fitmill.llm.kernels.arrays import changes, is_tied, piece_numbers, ranges
+from fitmill.functions.arrays import changes, ranges
+from fitmill.llm.kernels.arrays import is_tied, piece_numbers
 from fitmill.llm.kernels.texts import ShingleSets
 
 LEAF_SIZE = 32

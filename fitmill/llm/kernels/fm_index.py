@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from fitmill.llm.kernels.arrays import changes, is_tied, offsets_of, ranges, stable_order
+from fitmill.functions.arrays import changes, offsets_of, ranges
+from fitmill.llm.kernels.arrays import is_tied, stable_order
 
 SEPARATOR = 0
 SAMPLE_INTERVAL = 8

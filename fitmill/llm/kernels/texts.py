@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fitmill.llm.kernels.arrays import GOLDEN_RATIO, changes, offsets_of, piece_numbers, ranges, scramble, stretches
+from fitmill.functions.arrays import GOLDEN_RATIO, changes, offsets_of, ranges, scramble
+from fitmill.llm.kernels.arrays import piece_numbers, stretches
 
 # For each byte, whether it belongs to a word. All bytes of non-ASCII characters do.
 NON_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))

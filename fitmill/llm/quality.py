@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
+from fitmill.functions.arrays import GOLDEN_RATIO, changes, scramble
 from fitmill.llm.columns import lists_by_row, text_function, with_fields
 from fitmill.llm.examples import labelled_examples
-from fitmill.llm.kernels.arrays import GOLDEN_RATIO, changes, piece_numbers, scramble, stable_order, tally
+from fitmill.llm.kernels.arrays import piece_numbers, stable_order, tally
 from fitmill.llm.kernels.optimise import log_sigmoid, minimise, sigmoid
 from fitmill.llm.kernels.texts import NON_BLANK, Words, hash_bytes
 from fitmill.runtime import store

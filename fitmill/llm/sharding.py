@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from fitmill.functions.arrays import changes, offsets_of
 from fitmill.llm.columns import byte_count, structs, with_fields
-from fitmill.llm.kernels.arrays import changes, offsets_of
 from fitmill.runtime import store
 
 SHARD_BYTES = 64 * 2**20

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
+from fitmill.functions.arrays import offsets_of
 from fitmill.llm.columns import lists_by_row, structs, text_function
-from fitmill.llm.kernels.arrays import merge_spans, offsets_of
+from fitmill.llm.kernels.arrays import merge_spans
 from fitmill.llm.kernels.texts import Texts
 
 CUT_FIELDS = "kept binary, spans array<struct<start: bigint, end: bigint>>"

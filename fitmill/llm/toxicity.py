@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
+from fitmill.functions.arrays import changes, find
 from fitmill.functions.sampling import random_fold
 from fitmill.llm.columns import BATCH_BYTES, text_function, with_fields
 from fitmill.llm.examples import N_FOLDS, labelled_examples
-from fitmill.llm.kernels.arrays import changes, find, piece_numbers, stable_order
+from fitmill.llm.kernels.arrays import piece_numbers, stable_order
 from fitmill.llm.kernels.optimise import log_sigmoid, minimise, sigmoid
 from fitmill.llm.kernels.texts import ALPHANUMERIC, Words, slices
 from fitmill.runtime import store

@@ -5,7 +5,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from fitmill.llm import jobs, jobs_sql
-from fitmill.llm.chunk_dedup import content_defined_chunks, exact_duplicates
+from fitmill.llm.chunk_dedup import content_defined_chunks, drop_exact_duplicates, exact_duplicates
 from tests.helpers import assert_matches_sql
 from tests.llm.corpus import AWKWARD_TEXTS, documents, random_words
 
@@ -33,3 +33,8 @@ def test_colliding_digests_and_repeated_rows_do_not_confuse_groups(spark):
         [(5, 2, 3, False), (2, 2, 3, True), (2, 2, 3, False), (1, 1, 2, True), (None, 1, 2, False)]
         + [(3, 3, 1, True), (4, 4, 2, True), (6, 4, 2, False)]
     )
+
+
+def test_the_kept_rows_come_back_unchanged(spark):
+    docs = documents(spark, [(2, "a\tb"), (1, "a \n b"), (3, " a b")])
+    assert sorted(drop_exact_duplicates(docs).collect()) == sorted(docs.where("doc_id != 2").collect())

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from fitmill.llm.kernels.arrays import merge_spans, offsets_of, scramble, stable_order, stretches
+from fitmill.functions.arrays import offsets_of, scramble
+from fitmill.llm.kernels.arrays import merge_spans, stable_order, stretches
 from fitmill.llm.kernels.count_rtree import SelfJoin
 from fitmill.llm.kernels.difference_cover import COVER, PERIOD, SuffixSorter
 from fitmill.llm.kernels.fm_index import FmIndex
