@@ -17,7 +17,7 @@ from fitmill.functions.batches import to_lists, to_matrix
 from fitmill.functions.vectors import dot
 from fitmill.operators.least_squares import AMOUNTS, MESSAGE_SCHEMA, AlsSettings, Kind, Step, solve_equations
 from fitmill.operators.lookups import KeyedTable, frequent_keys
-from fitmill.runtime import cached, concurrently, materialize, task_count
+from fitmill.runtime import cached, concurrently, materialize, planned_once, task_count
 from fitmill.sources.versions import Versions
 
 ROWS_PER_BLOCK = 500_000
@@ -93,13 +93,14 @@ class Feedback:
         """Fit one model per setting. The rows are shuffled once; after that, only vectors and sums travel."""
         if len({settings.implicit for settings in grid}) != 1:
             raise ValueError("The settings must all be explicit or all be implicit")
-        with cached(self._entries(rows, grid[0].implicit)) as entries:
-            n_blocks = task_count(entries.count(), ROWS_PER_BLOCK)
-            at_users, at_items = self._deal_out(entries, n_blocks)
-            with cached(at_users), cached(at_items):
-                # Spark learns a cache's partitioning only when it fills it.
-                concurrently(rows.sparkSession, lambda blocks: blocks.count(), [at_users, at_items])
-                return concurrently(rows.sparkSession, partial(self._alternate, at_users, at_items, n_blocks), grid)
+        # Every step's plan holds that of the rows, so theirs is cut short.
+        entries = self._entries(materialize(rows.select(self.user, self.item, self.value)), grid[0].implicit)
+        n_blocks = task_count(entries.count(), ROWS_PER_BLOCK)
+        at_users, at_items = self._deal_out(entries, n_blocks)
+        with cached(at_users), cached(at_items):
+            # Spark learns a cache's partitioning only when it fills it.
+            concurrently(rows.sparkSession, lambda blocks: blocks.count(), [at_users, at_items])
+            return concurrently(rows.sparkSession, partial(self._alternate, at_users, at_items, n_blocks), grid)
 
     def fit_users(self, rows: DataFrame, items: KeyedTable, regularisation: float) -> DataFrame:
         """The `n_rows` and best `factors` of each user, for ratings of items whose vectors stay as they are."""
@@ -151,7 +152,7 @@ class Feedback:
                 step = Step(settings, n_blocks, is_start=iteration == 0, result=result if is_last else None)
                 messages = _run(step, entries, messages)
             if is_last or (iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0):
-                messages = materialize(messages)
+                messages = materialize(planned_once(messages))
         sizes = dict(messages.groupBy("kind").count().collect())
 
         def side(key: str, kind: Kind) -> KeyedTable:

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ MIN_TASKS = 8
 MAX_TASKS = 80_000
 TRAINING_ROWS_PER_TASK = 1_000_000
 
+_PLANNING = threading.Lock()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,7 +60,8 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder. The copy keeps its partitions and survives lost executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Spark can otherwise fail to join the copy with its own source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -85,6 +89,13 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """Fix the plan of `rows` now. Adaptive execution would plan a long chain of shuffles anew after every stage."""
+    with _PLANNING, configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows._jdf.queryExecution().executedPlan()
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that reads them several times."""

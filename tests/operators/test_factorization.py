@@ -59,7 +59,7 @@ def test_feedback_with_next_to_no_preferences(spark, rows):
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_splitting_hot_keys_over_more_blocks_changes_nothing(spark, skewed, monkeypatch, as_on_a_cluster, implicit):
+def test_splitting_hot_keys_over_more_blocks_changes_nothing(spark, skewed, monkeypatch, configure, implicit):
     hot_user = pd.DataFrame({"user": 3, "item": np.arange(400), "value": 2.0})
     rows = small_table(spark, pd.concat([skewed, hot_user]).itertuples(index=False), SCHEMA)
     settings, block_sizes, run = AlsSettings(rank=3, iterations=2, implicit=implicit), [], factorization._run
@@ -70,6 +70,7 @@ def test_splitting_hot_keys_over_more_blocks_changes_nothing(spark, skewed, monk
             block_sizes.extend(size for _, size in entries.groupBy("block").count().collect())
         return run(step, entries, messages)
 
+    configure("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(factorization, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(factorization, "_run", watched)
