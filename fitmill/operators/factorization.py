@@ -108,15 +108,15 @@ class Feedback:
         terms = ["n_rows", "n_preferred", *(f"target * {factor}" for factor in factors)]
         terms += [f"{one} * {other}" for i, one in enumerate(factors) for other in factors[i:]]
         sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-        equations = items.attach(self._entries(rows, False), "factors").groupBy(self.user).agg(sums.alias("sums"))
+        user, rated = self.user, items.attach(self._entries(rows, False), "factors")
 
         def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                sums = to_matrix(batch["sums"])
-                solved = [batch[self.user], sums[:, 0].astype(int), to_lists(solve_equations(sums, settings))]
-                yield pa.record_batch(solved, [self.user, "n_rows", "factors"])
+                equations = to_matrix(batch["sums"])
+                vectors = to_lists(solve_equations(equations, settings))
+                yield pa.record_batch({user: batch[user], "n_rows": equations[:, 0].astype(int), "factors": vectors})
 
-        return equations.mapInArrow(solve, _vector_schema(self.user))
+        return rated.groupBy(user).agg(sums.alias("sums")).mapInArrow(solve, _vector_schema(user))
 
     def _entries(self, rows: DataFrame, implicit: bool) -> DataFrame:
         """Each row's ids and `AMOUNTS`, which say what it adds to the equations of both."""
@@ -145,7 +145,8 @@ class Feedback:
         )
 
     def _alternate(self, at_users: DataFrame, at_items: DataFrame, n_blocks: int, settings: AlsSettings) -> FactorModel:
-        messages = small_table(at_users.sparkSession, [], MESSAGE_SCHEMA)
+        # The first step ignores this message. Beside an empty table, Spark would shuffle the entries once more.
+        messages = small_table(at_users.sparkSession, [(Kind.BACKGROUND.value, 0, 0, 0, [])], MESSAGE_SCHEMA)
         for iteration in range(settings.iterations + 1):
             is_last = iteration == settings.iterations
             for entries, result in ((at_items, Kind.ITEM_RESULT), (at_users, Kind.USER_RESULT)):
