@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from fitmill.frames import with_costly_column
 from fitmill.functions.arrays import GOLDEN_RATIO, changes, ranges, runs, scramble
 from fitmill.llm.columns import total_bytes, with_fields
 from fitmill.llm.kernels.arrays import stretches
@@ -93,7 +94,8 @@ class SuffixDedup:
         long_enough = texts.where(F.col("doc_id").isNotNull() & (last_start >= 0))
         cut = long_enough.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(step))))
         piece = F.substring("text", F.col("start").cast("int") + 1, step + self.window - 1)
-        return cut.select("doc_id", "version", "start", piece.alias("text"))
+        # Cutting at once keeps Spark from carrying the whole text along with each of its pieces.
+        return with_costly_column(cut, "text", piece).select("doc_id", "version", "start", "text")
 
     def _piece_of(self, records: Records) -> np.ndarray:
         pieces = (records["start"] // self._piece_windows).astype(np.uint64)

@@ -56,3 +56,9 @@ def test_hot_passages_are_split_over_buckets_and_levels(spark):
     texts += [" ".join(edited(rng, copied, n % 3)) for n in range(200)] + ["ab" * 3000] * 2
     rows = list(zip(rng.sample(range(10**12), len(texts)), texts))
     assert_matches_listing(spark, SuffixDedup(bucket_bytes=30_000, keys_per_bucket=1000), rows)
+
+
+def test_a_text_of_many_pieces_is_not_copied_for_each(spark):
+    text = random.Random(1).randbytes(5_000_000).hex()
+    results = SuffixDedup().apply(documents(spark, [(2, text), (1, text[1000:500_000])])).select("doc_id", "spans")
+    assert dict(results.collect()) == {1: [], 2: [(1000, 500_000)]}
