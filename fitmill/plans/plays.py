@@ -39,9 +39,13 @@ def pair_totals(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), F.sum("weight").alias("total_weight"))
 
 
+def _names(artists: DataFrame) -> KeyedTable:
+    return KeyedTable.measure("artist_id", artists.select("artist_id", "name"))
+
+
 def ranked_history(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each listener's rows with a catalogued artist, by name and most played first."""
-    names = KeyedTable.measure("artist_id", artists.select("artist_id", "name"))
+    names = _names(artists)
     catalogued = KeyedTable("artist_id", artists.select("artist_id"), names.size, 0).join(plays)
     # Names are attached after the sort, so that they are not shuffled with it.
     ranked = with_rank(catalogued, ["user_id"], [F.desc("weight"), "artist_id"])
@@ -51,7 +55,7 @@ def ranked_history(plays: DataFrame, artists: DataFrame) -> DataFrame:
 def plays_tsv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the usable play counts of catalogued artists, with name and page. Empty text counts as no value."""
     texts = (F.nullif(name, F.lit("")).alias(name) for name in ("name", "url"))
-    named = usable_plays(spark, data_dir).join(ARTISTS.read(spark, data_dir), "artist_id")
+    named = KeyedTable.measure("artist_id", ARTISTS.read(spark, data_dir)).join(usable_plays(spark, data_dir))
     return named.select(*PAIR, "weight", *texts)
 
 
@@ -79,14 +83,13 @@ def play_weight_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_plays(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
     """List the largest play counts with their artists' names. These extremes dominate the standard deviation."""
-    named = usable_plays(spark, data_dir).join(ARTISTS.read(spark, data_dir).select("artist_id", "name"), "artist_id")
+    named = _names(ARTISTS.read(spark, data_dir)).join(usable_plays(spark, data_dir))
     return top_rows(named, [F.desc("weight"), *PAIR], k).select("rank", *PAIR, "name", "weight")
 
 
 def listener_top_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Name each listener's most played artists, a pair's rows taken together."""
-    names = ARTISTS.read(spark, data_dir).select("artist_id", "name")
-    totals = pair_totals(usable_plays(spark, data_dir)).join(names, "artist_id")
+    totals = _names(ARTISTS.read(spark, data_dir)).join(pair_totals(usable_plays(spark, data_dir)))
     top = top_per_group(totals, ["user_id"], [F.desc("total_weight"), "artist_id"], k)
     return top.select("user_id", "rank", "artist_id", "name", "total_weight")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Catalogue joins carry no hints: Spark broadcasts a side that it finds small, and splits hot keys otherwise.
+    # Some joins carry no hints: Spark broadcasts a side that it finds small, and splits hot keys otherwise.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

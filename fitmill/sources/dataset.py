@@ -69,7 +69,8 @@ class Dataset:
         """Where a table or delimited files with a header lie and how they are laid out, as a specification's input."""
         form = self._find_form(spark, data_dir)
         layout = {"format": PARQUET} if form == PARQUET else {"format": "csv", **asdict(self.layouts[form])}
-        return {"path": self.path(data_dir, form), **layout}
+        types = {name: kind for name, kind in self.columns.items() if kind != "string"}
+        return {"path": self.path(data_dir, form), "types": types, **layout}
 
     def path(self, data_dir: str, form: str = PARQUET) -> str:
         """Where the given form of this dataset lies."""

@@ -4,7 +4,8 @@
      "key": "flat_id", "label": "sold", "measures": ["area"], "categories": ["district"], "forest": {"num_trees": 40}}
 
 `input` takes a `path`, a `format` (`csv` or `parquet`) and the fields of `layouts.Delimited`. Files without a header
-also need `fields`, the names of all their columns. The other entries are the fields of the workflow's class.
+also need `fields`, the names of all their columns. Columns are read as text unless `types` gives their Spark type; a
+key must have the same type in two inputs for them to be split alike. The other entries are the fields of the workflow.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from dataclasses import MISSING, fields, is_dataclass
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fitmill import filesystem
 from fitmill.sources.dataset import PARQUET
@@ -56,10 +57,12 @@ def _read_input(spark: SparkSession, source: dict, wanted: Sequence[str]) -> Dat
         raise ValueError("The input needs a path, and csv or parquet as its format")
     if kind == PARQUET:
         return spark.read.parquet(path)
+    types = source.pop("types", {})
     layout = _build(Delimited, source)
     if not layout.header and not names:
         raise ValueError("Files without a header need the names of their fields")
-    return layout.read(spark.read, path, StructType([StructField(name, StringType()) for name in names or wanted]))
+    columns = (f"`{name}` {types.get(name, 'string')}" for name in names or wanted)
+    return layout.read(spark.read, path, StructType.fromDDL(", ".join(columns)))
 
 
 def _build(kind: type, value: object):
