@@ -2,16 +2,20 @@
 
 A shard holds the documents whose hash begins with its prefix. A shard that is too large splits on the next bit, and
 no other is touched. So when a corpus grows, only the documents of the shards that overflow move.
+
+No bit of the hash tells apart rows with the same id. If they alone are too large, further bits come from their order.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fitmill.functions.arrays import changes, offsets_of
-from fitmill.llm.columns import byte_count, structs, with_fields
+from fitmill.llm.columns import byte_count, limit_batches, structs, with_fields
+from fitmill.operators.groups import with_group_aggregates
+from fitmill.operators.ordering import with_running_totals
 from fitmill.runtime import store
 
 SHARD_BYTES = 64 * 2**20
@@ -38,18 +42,20 @@ class Directory:
     starts: np.ndarray
     depths: np.ndarray
     sizes: np.ndarray
+    max_bytes: int = SHARD_BYTES
 
     @classmethod
     def fit(cls, docs: DataFrame, max_bytes: int = SHARD_BYTES) -> "Directory":
         """The directory that a single shard grows into for `docs`."""
-        return cls(*np.zeros((3, 1), np.int64)).grow(docs, max_bytes)
+        return cls(*np.zeros((3, 1), np.int64), max_bytes).grow(docs)
 
-    def grow(self, docs: DataFrame, max_bytes: int = SHARD_BYTES) -> "Directory":
-        """Split the shards for which `docs`, the whole corpus, has more than `max_bytes` of text, until all fit.
+    def grow(self, docs: DataFrame, max_bytes: int | None = None) -> "Directory":
+        """Split the shards for which `docs`, the whole corpus, has too much text, until each fits or holds one id.
 
-        Rows with the same id stay together. If they alone exceed the limit, they get an oversized shard of their own.
-        The texts are read once. Later passes read hashes and sizes, and return a few sums per shard.
+        The limit stays as it was unless `max_bytes` names another. The texts are read once. Later passes read hashes
+        and sizes, and return a few sums per shard.
         """
+        max_bytes = self.max_bytes if max_bytes is None else max_bytes
         if max_bytes < 1:
             raise ValueError("The byte limit must be positive")
         entries = store(docs.select(document_hash().alias("hash"), byte_count("text").alias("n_bytes")))
@@ -69,8 +75,12 @@ class Directory:
         """Add `shard_id`, `shard_depth`, `shard_bytes` and `shard_prefix`, the leading bits that the shard shares.
 
         In binary, the id is a 1 followed by the prefix, so a shard keeps its id for as long as it does not split.
+        Rows with the same id stay together if they fit. Only a single text beyond the limit gets an oversized shard.
         """
         placed = with_fields(docs, self._shard_of(docs.sparkSession, document_hash()))
+        if self.sizes.max() > self.max_bytes:
+            fits = F.col("shard_bytes") <= self.max_bytes
+            placed = placed.where(fits).union(_subdivided(placed.where(~fits), self.max_bytes))
         return placed.withColumn("shard_prefix", F.substring(F.bin("shard_id"), 2, HASH_BITS))
 
     def arrange(self, docs: DataFrame) -> DataFrame:
@@ -81,14 +91,15 @@ class Directory:
         """Store one Parquet file per shard in `folder/shards`, and this directory beside it. Returns the shards."""
         spark, arranged = docs.sparkSession, self.arrange(docs)
         arranged.write.partitionBy("shard_id").parquet(f"{folder}/shards")
-        spark.createDataFrame(pa.table(vars(self))).write.parquet(f"{folder}/directory")
+        entries = pa.table(vars(self) | {"max_bytes": np.full(len(self.starts), self.max_bytes)})
+        spark.createDataFrame(entries).write.parquet(f"{folder}/directory")
         return spark.read.schema(arranged.schema).parquet(f"{folder}/shards")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Directory":
         """The directory of shards that were written to `folder`."""
         stored = spark.read.parquet(f"{folder}/directory").toArrow().sort_by("starts")
-        return cls(**{name: stored[name].to_numpy() for name in stored.column_names})
+        return cls(*(stored[name].to_numpy() for name in ("starts", "depths", "sizes")), stored["max_bytes"][0].as_py())
 
     def _shard_of(self, spark: SparkSession, hashes: Column, depths: np.ndarray | None = None) -> Column:
         """Look hashes up by their leading bits. With `depths`, a shard is subdivided to that many bits."""
@@ -128,7 +139,30 @@ class Directory:
             oversized[oversized] = low[bounds[:-1][oversized]] < high[bounds[1:][oversized] - 1]
             splits = oversized & (depths < known_depths)
             if not splits.any():
-                return Directory(starts, depths, sizes), oversized
+                return Directory(starts, depths, sizes, max_bytes), oversized
             parents = np.repeat(np.arange(len(starts)), 1 + splits)
             depths, known_depths = (depths + splits)[parents], known_depths[parents]
             starts = starts[parents] + np.where(changes(parents), 0, 1 << (HASH_BITS - depths))
+
+
+def _subdivided(placed: DataFrame, max_bytes: int) -> DataFrame:
+    """Cut oversized shards into parts that fit, and append each part's number to the prefix.
+
+    Rows lie end to end, longest first, and a part has those that start in the same stretch of half the limit. A text
+    that is longer than such a stretch counts as exactly one, and so stays alone.
+    """
+    limit_batches(placed.sparkSession)
+    stretch = max(1, max_bytes // 2)
+    rows = placed.select("shard_id", byte_count("text").alias("n_bytes"), F.struct("*").alias("row"))
+    weight, order = F.least("n_bytes", F.lit(stretch)), [F.desc("n_bytes"), F.xxhash64("row.text")]
+    rows = with_running_totals(rows, ["shard_id"], order, {"end": weight})
+    rows = rows.withColumn("part", F.call_function("div", F.col("end") - weight, F.lit(stretch)))
+    rows = with_group_aggregates(rows, ["shard_id"], ["part"], last_part=(F.max, "part"))
+    n_bits = F.when(F.col("last_part") > 0, F.length(F.bin("last_part"))).otherwise(0)
+    row = (
+        F.col("row")
+        .withField("shard_id", F.call_function("shiftleft", F.col("shard_id"), n_bits) + F.col("part"))
+        .withField("shard_depth", F.col("row.shard_depth") + n_bits)
+        .withField("shard_bytes", F.sum("n_bytes").over(Window.partitionBy("shard_id", "part")))
+    )
+    return rows.select(row.alias("row")).select("row.*")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 from fitmill.llm import jobs
 from fitmill.llm.columns import byte_count
@@ -33,7 +34,7 @@ def test_a_stored_directory_grows_without_moving_other_shards(spark, output_dir)
     before = {row.doc_id: row.shard_prefix for row in Directory.fit(earlier, 2000).write(earlier, output_dir).collect()}
     stored = Directory.load(spark, output_dir)
     demand = Counter(row.shard_prefix for row in stored.assign(docs).collect())
-    after = {row.doc_id: row.shard_prefix for row in stored.grow(docs, 2000).assign(docs).collect()}
+    after = {row.doc_id: row.shard_prefix for row in stored.grow(docs).assign(docs).collect()}
     assert max(Counter(after.values()).values()) <= 20 < max(demand.values())
     assert all(after[doc_id].startswith(prefix) for doc_id, prefix in before.items())
     assert all((after[doc_id] == prefix) == (demand[prefix] <= 20) for doc_id, prefix in before.items())
@@ -46,3 +47,17 @@ def test_written_shards_hold_every_document_in_one_file_each(spark, corpus_dir,
     assert len(shards.inputFiles()) == listed.shard_id.nunique() > 4
     assert listed.groupby("shard_id").n_bytes.transform("sum").eq(listed.shard_bytes).all()
     assert listed.shard_bytes.max() <= 100_000
+
+
+def test_the_rows_of_a_very_frequent_id_are_split_until_they_fit(spark, output_dir, as_on_a_cluster):
+    rng = random.Random(1)
+    rows = [(doc_id, "x" * 50) for doc_id in range(300)] + [(7, "copy" * 10)] * 300 + [(None, "no id" * 9)] * 200
+    rows += [(9, "é" * rng.randrange(1000)) for _ in range(40)] + [(9, text) for text in AWKWARD_TEXTS]
+    docs = documents(spark, rows)
+    written = Directory.fit(docs, 2000).write(docs, output_dir).withColumn("n_bytes", byte_count("text"))
+    assert Counter(map(tuple, written.select("doc_id", "text").collect())) == Counter(rows)
+    shards = written.toPandas().groupby(["shard_prefix", "shard_depth", "shard_id", "shard_bytes"]).n_bytes
+    for (prefix, depth, shard_id, n_bytes), sizes in shards:
+        assert (len(prefix), int(f"1{prefix}", 2), sizes.sum()) == (depth, shard_id, n_bytes)
+        assert n_bytes <= 2000 or len(sizes) == 1
+    assert not any(later[0].startswith(earlier[0]) for earlier, later in pairwise(sorted(shards.groups)))
