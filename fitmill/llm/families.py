@@ -17,7 +17,8 @@ from fitmill.llm.columns import total_bytes
 from fitmill.llm.components import connected_components
 from fitmill.llm.kernels.arrays import piece_numbers
 from fitmill.llm.kernels.texts import ShingleSets
-from fitmill.llm.shared_keys import KeySource, Records
+from fitmill.llm.parcels import Records
+from fitmill.llm.shared_keys import KeySource
 from fitmill.runtime import bucket_count, by_bucket, store
 
 # More groups than necessary let a document pass over its commonest signatures, such as those of boilerplate.

@@ -1,7 +1,7 @@
 """Find the hashed keys that several documents hold, and name one owner for each.
 
-Documents give off many small records, most of whose keys turn out to be unique. So records travel in parcels: one row
-carries, column by column, all records that a slice of text sends to the same bucket.
+Documents give off many small records, most of whose keys turn out to be unique. They travel in parcels to the bucket of
+their key, and those that are shared go on to the bucket of their holder.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,18 +9,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from fitmill.functions.arrays import changes, find, runs, scramble
 from fitmill.functions.sampling import uniform
 from fitmill.llm.columns import BATCH_BYTES, limit_batches
-from fitmill.llm.kernels.arrays import stable_order
-from fitmill.llm.kernels.texts import CACHE_BYTES, Texts, slices
+from fitmill.llm.kernels.texts import CACHE_BYTES, slices
+from fitmill.llm.parcels import Records, Route, unpack
 from fitmill.runtime import bucket_count, by_bucket
 
-Records = dict[str, np.ndarray]
-
 KEYS_PER_BUCKET = 2**19
+# A bucket's worth of records is packed into parcels of at least this many on average.
+RECORDS_PER_PARCEL = 64
 # A key is salted if it fills this share of a bucket. The sample is sized to meet such a key about this often.
 FREQUENT_SHARE = 1 / 16
 EXPECTED_SIGHTINGS = 128
@@ -28,18 +29,6 @@ EXPECTED_SIGHTINGS = 128
 MAX_SALTED_KEYS = 1_000_000
 
 
-def pack(records: Records, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the records."""
-    order = stable_order(buckets)
-    starts = np.flatnonzero(changes(buckets[order]))
-    offsets = np.append(starts, len(order))
-    columns = {
-        name: Texts(values[order].view(np.uint8), offsets * values.itemsize).to_arrow()
-        for name, values in records.items()
-    }
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **columns})
-
-
 def bucket_of(holders: np.ndarray, n_buckets: int) -> np.ndarray:
     """The bucket in which the shared records of these holders are returned."""
     return (scramble(holders) % n_buckets).view(np.int64)
@@ -68,31 +57,40 @@ class KeySource:
         """
         spark = rows.sparkSession
         limit_batches(spark)
-        n_key_buckets = bucket_count(spark, n_records, keys_per_bucket)
         frequent = spark.sparkContext.broadcast(self._frequent_keys(rows, keys_per_bucket * FREQUENT_SHARE))
 
+        def salted_keys(records: Records) -> np.ndarray:
+            keys = records["key"].copy()
+            salted = np.flatnonzero(find(frequent.value[0], keys) >= 0)
+            keys[salted] += scramble(self.holder_of(_select(records, salted)))
+            return keys
+
+        fan_out = max(2, keys_per_bucket // RECORDS_PER_PARCEL)
+        to_keys = Route(self._sent_types, salted_keys, bucket_count(spark, n_records, keys_per_bucket), fan_out)
+        to_holders = Route(self._types, lambda records: scramble(self.holder_of(records)), n_buckets, fan_out)
+
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in self._records(batches):
-                routes = records["key"].copy()
-                salted = np.flatnonzero(find(frequent.value[0], routes) >= 0)
-                routes[salted] += scramble(self.holder_of(_select(records, salted)))
-                yield pack(records, routes % n_key_buckets)
+                yield to_keys.send(records, TaskContext.get().partitionId())
 
         def compare(parcels: pa.Table) -> pa.Table:
             shared = self._keep_shared(self.unpack(parcels), *frequent.value)
-            return pa.Table.from_batches([pack(shared, bucket_of(self.holder_of(shared), n_buckets))])
+            return pa.Table.from_batches([to_holders.send(shared, parcels["bucket"][0].as_py())])
 
-        sent = rows.mapInArrow(send, _parcel_schema(["key", "doc_id", *self.fields]))
-        return by_bucket(sent, n_key_buckets).applyInArrow(compare, _parcel_schema(self._types))
+        sent = to_keys.deliver(rows.mapInArrow(send, to_keys.schema))
+        return to_holders.deliver(by_bucket(sent, to_keys.n_buckets).applyInArrow(compare, to_holders.schema))
 
     def unpack(self, parcels: pa.Table) -> Records:
         """The records in some parcels, with those fields that the parcels still have."""
-        names = [name for name in parcels.column_names if name in self._types]
-        return {name: Texts.of(parcels[name]).data.view(self._types[name]) for name in names}
+        return unpack(parcels, self._types)
+
+    @property
+    def _sent_types(self) -> dict[str, type]:
+        return {"key": np.uint64, "doc_id": np.int64, **self.fields}
 
     @property
     def _types(self) -> dict[str, type]:
-        return {"key": np.uint64, "doc_id": np.int64, **self.fields, "owner": np.int64, "n_holders": np.int32}
+        return self._sent_types | {"owner": np.int64, "n_holders": np.int32}
 
     def _records(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         for batch in batches:
@@ -101,7 +99,7 @@ class KeySource:
                 yield {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
 
     def _typed(self, records: Records) -> Records:
-        return {name: records[name].astype(self._types[name], copy=False) for name in ["key", "doc_id", *self.fields]}
+        return {name: records[name].astype(kind, copy=False) for name, kind in self._sent_types.items()}
 
     def _frequent_keys(self, rows: DataFrame, min_records: float) -> tuple[np.ndarray, np.ndarray]:
         """The ascending keys that seem to have `min_records` or more, and an owner for each."""
@@ -135,7 +133,3 @@ class KeySource:
 
 def _select(records: Records, chosen: np.ndarray) -> Records:
     return {name: values[chosen] for name, values in records.items()}
-
-
-def _parcel_schema(names: Iterable[str]) -> str:
-    return ", ".join(["bucket bigint", *(f"{name} binary" for name in names)])

@@ -27,7 +27,8 @@ from fitmill.llm.columns import total_bytes, with_fields
 from fitmill.llm.kernels.arrays import stretches
 from fitmill.llm.kernels.difference_cover import SuffixSorter
 from fitmill.llm.kernels.texts import Texts, eight_bytes
-from fitmill.llm.shared_keys import KEYS_PER_BUCKET, KeySource, Records, bucket_of
+from fitmill.llm.parcels import Records
+from fitmill.llm.shared_keys import KEYS_PER_BUCKET, KeySource, bucket_of
 from fitmill.llm.spans import cut_spans
 from fitmill.operators.groups import with_group_aggregates
 from fitmill.runtime import bucket_count, by_bucket, store
