@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fitmill import filesystem
-from fitmill.functions.arrays import changes, find
+from fitmill.functions.arrays import changes, find, runs
 from fitmill.functions.sampling import random_fold
 from fitmill.llm.columns import BATCH_BYTES, text_function, with_fields
 from fitmill.llm.examples import N_FOLDS, labelled_examples
@@ -35,10 +35,14 @@ MIN_RATE_RATIO = 3
 # The calibration starts from this slope, and stays near it if there are few examples.
 PRIOR_SLOPE = 30.0
 CALIBRATION_STEPS = 100
+# The model is broadcast, so one with more words or bigrams than this is refused.
+MAX_MODEL_ENTRIES = 4_000_000
 
 RARE, START, N_RESERVED = 0, 1, 2
 ORDINARY, TOXIC = 0, 1
 _COUNTS = ("n_ordinary", "n_toxic", "ordinary_docs", "toxic_docs")
+# Weights are summed as integers, in this many parts of an occurrence, so that the order of the rows does not matter.
+_WHOLE = 2**16
 
 
 def normalised(text: Column | str) -> Column:
@@ -46,8 +50,8 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{N}\p{M}\p{So}]", " ")
 
 
-def _stems(words: Words) -> np.ndarray:
-    return ~words.hashes(STEM_BYTES)
+def _words_and_stems(words: Words) -> list[np.ndarray]:
+    return [words.hashes().view(np.int64), ~words.hashes(STEM_BYTES).view(np.int64)]
 
 
 @dataclass(frozen=True)
@@ -65,44 +69,76 @@ class Vocabulary:
 
     def bigrams(self, words: Words) -> np.ndarray:
         """Each word's cell in a table of contexts by symbols."""
-        places = find(self.hashes, words.hashes().view(np.int64))
-        places[places < 0] = find(self.hashes, _stems(words).view(np.int64)[places < 0])
+        hashes, stems = _words_and_stems(words)
+        places = find(self.hashes, hashes)
+        places[places < 0] = find(self.hashes, stems[places < 0])
         symbols = np.append(self.symbols, RARE)[places]
         contexts = np.roll(np.where(symbols < self.n_contexts, symbols, RARE), 1)
         contexts[words.offsets[:-1][words.counts > 0]] = START
         return contexts * self.shape[1] + symbols
 
 
-def kneser_ney(counts: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
-    """P(symbol | context) for both classes, from their bigram `counts` by class, context and symbol.
+@dataclass(frozen=True)
+class BigramModels:
+    """P(symbol | context) = kept[bigram] + freed[context] * unigrams[symbol], in arrays with one row per class.
+
+    Attributes:
+        cells: The ascending cells of the bigrams that were seen. Any other has kept nothing.
+    """
+
+    cells: np.ndarray
+    kept: np.ndarray
+    freed: np.ndarray
+    unigrams: np.ndarray
+
+    def probabilities(self, cells: np.ndarray) -> np.ndarray:
+        """Both classes' probabilities of the given bigrams."""
+        (contexts, symbols), places = np.divmod(cells, self.unigrams.shape[1]), find(self.cells, cells)
+        probabilities = self.freed[:, contexts] * self.unigrams[:, symbols]
+        probabilities[:, places >= 0] += self.kept[:, places[places >= 0]]
+        return probabilities
+
+    def log_ratios(self, cells: np.ndarray) -> np.ndarray:
+        """The toxic log-likelihood of each bigram minus the ordinary one."""
+        encoded = pa.array(cells).dictionary_encode()
+        probabilities = self.probabilities(encoded.dictionary.to_numpy())
+        return np.log(probabilities[TOXIC] / probabilities[ORDINARY])[encoded.indices.to_numpy()]
+
+
+def kneser_ney(shape: tuple[int, int], cells: np.ndarray, counts: np.ndarray, is_telling: np.ndarray) -> BigramModels:
+    """Smooth both classes' `counts` of the ascending `cells` of a table of contexts by symbols.
 
     Where a bigram is telling, a class uses its own count, scaled up to the size of both. Elsewhere it uses their sum.
     """
-    shared = counts.sum(axis=0)
-    continuations = (shared > 0).sum(axis=0) + 1.0
+    (n_contexts, n_symbols), shared = shape, counts.sum(axis=0)
+    contexts, symbols = np.divmod(cells, n_symbols)
+    shared_continuations = np.bincount(symbols, shared.clip(0, 1), n_symbols) + 1.0
     models = []
     for own in counts:
         seen = np.where(is_telling, own, shared)
         scales = np.where(is_telling, (shared.sum() + 1) / (own.sum() + 1), 1)
-        n_contexts = (scales * (seen > 0)).sum(axis=0)
-        unigrams = _interpolate(n_contexts, 1, continuations / continuations.sum())
-        models.append(_interpolate(seen, scales, unigrams))
-    return np.stack(models)
+        continuations = np.bincount(symbols, scales * seen.clip(0, 1), n_symbols)
+        kept, freed = _discount(continuations, 1, np.zeros(n_symbols, np.int64), 1)
+        unigrams = kept + freed * shared_continuations / shared_continuations.sum()
+        models.append((*_discount(seen, scales, contexts, n_contexts), unigrams))
+    return BigramModels(cells, *map(np.stack, zip(*models, strict=True)))
 
 
-def _interpolate(counts: np.ndarray, scales: np.ndarray | int, backoff: np.ndarray) -> np.ndarray:
-    """Discount each count, and deal the freed mass out by the `backoff` distribution."""
-    totals = np.maximum((scales * counts).sum(axis=-1, keepdims=True), 1)
-    kept = scales * np.maximum(counts - DISCOUNT, 0) / totals
-    return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
+def _discount(
+    counts: np.ndarray, scales: np.ndarray | int, contexts: np.ndarray, n_contexts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each discounted count keeps, and the mass that this frees in each context."""
+    totals = np.maximum(np.bincount(contexts, scales * counts, n_contexts), 1)
+    kept = scales * np.maximum(counts - DISCOUNT, 0) / totals[contexts]
+    return kept, 1.0 - np.bincount(contexts, kept, n_contexts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log ratio of the two models for every bigram, and the curve that turns evidence into a probability."""
+    """The two language models, and the curve that turns their evidence into a probability."""
 
     vocabulary: Vocabulary
-    log_ratios: np.ndarray
+    models: BigramModels
     slope: float = PRIOR_SLOPE
     intercept: float = 0.0
     base_rate: float = 0.5
@@ -112,12 +148,12 @@ class ToxicityModel:
 
         Every row is judged alone, by its whole text. A text without words has no evidence and scores the base rate.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((vars(self.vocabulary), self.log_ratios))
+        shared = docs.sparkSession.sparkContext.broadcast((vars(self.vocabulary), vars(self.models)))
         slope, intercept, base_rate = self.slope, self.intercept, self.base_rate
 
         def score(texts: pa.Array) -> dict:
-            (vocabulary, log_ratios), words = shared.value, Words.of(texts, ALPHANUMERIC)
-            per_word = log_ratios[Vocabulary(**vocabulary).bigrams(words)]
+            (vocabulary, models), words = shared.value, Words.of(texts, ALPHANUMERIC)
+            per_word = BigramModels(**models).log_ratios(Vocabulary(**vocabulary).bigrams(words))
             evidence = np.bincount(piece_numbers(words.offsets), per_word, len(texts)) / np.maximum(words.counts, 1)
             scores = np.where(words.counts > 0, sigmoid(slope * evidence + intercept), base_rate)
             return {"evidence": pa.array(evidence, mask=words.counts == 0), "score": scores}
@@ -126,7 +162,8 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new file."""
-        fields = {name: value for name, value in vars(self).items() if name != "vocabulary"} | vars(self.vocabulary)
+        curve = {"slope": self.slope, "intercept": self.intercept, "base_rate": self.base_rate}
+        fields = vars(self.vocabulary) | vars(self.models) | curve
         filesystem.write_json(spark, path, {name: np.asarray(value).tolist() for name, value in fields.items()})
 
     @classmethod
@@ -134,22 +171,27 @@ class ToxicityModel:
         """Read a saved model."""
         fields = filesystem.read_json(spark, path)
         hashes, symbols = (np.array(fields.pop(name), np.int64) for name in ("hashes", "symbols"))
-        return cls(Vocabulary(hashes, symbols, fields.pop("n_contexts")), np.array(fields.pop("log_ratios")), **fields)
+        tables = [np.array(fields.pop(name)) for name in ("kept", "freed", "unigrams")]
+        models = BigramModels(np.array(fields.pop("cells"), np.int64), *tables)
+        return cls(Vocabulary(hashes, symbols, fields.pop("n_contexts")), models, **fields)
 
 
 @dataclass(frozen=True)
 class KneserNeyClassifier:
     """How to learn a `ToxicityModel`. Counting is distributed, and only tables of the model's size are collected.
 
+    Every telling word and stem gets a symbol, so the model grows with what the examples show.
+
     Attributes:
         max_examples: The most labelled documents to learn from; beyond it, a random sample.
         n_contexts: How many of the commonest words are told apart as contexts.
-        max_telling: How many telling words and stems get symbols of their own, the clearest first.
+        example_weight: A longer example is counted whole, but scaled down to weigh this many words. So a few huge
+            documents with wrong labels cannot drown the others.
     """
 
     max_examples: int = 500_000
     n_contexts: int = 256
-    max_telling: int = 4096
+    example_weight: int = 2000
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str) -> ToxicityModel:
         """Learn from the documents for which `labels` has a `doc_id` and a `label`, which is 0 unless toxic.
@@ -168,32 +210,34 @@ class KneserNeyClassifier:
         curve = _calibrate(unseen["evidence"].to_numpy(), unseen["is_toxic"].to_numpy(), base_rate)
         return ToxicityModel(*self._fit_models(examples), *curve, base_rate)
 
-    def _fit_models(self, examples: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    def _fit_models(self, examples: DataFrame) -> tuple[Vocabulary, BigramModels]:
         vocabulary, telling_symbols = self._choose_vocabulary(examples)
-        bigrams = _count(examples, lambda words: [vocabulary.bigrams(words)])
-        bigrams = bigrams.select("unit", "n_ordinary", "n_toxic", "is_telling").toArrow()
-        cells = np.unravel_index(bigrams["unit"].to_numpy(), vocabulary.shape)
-        counts, is_telling = np.zeros((2, *vocabulary.shape)), np.zeros(vocabulary.shape, bool)
-        counts[ORDINARY][cells], counts[TOXIC][cells] = bigrams["n_ordinary"].to_numpy(), bigrams["n_toxic"].to_numpy()
-        is_telling[cells] = bigrams["is_telling"].to_numpy()
-        is_telling[:, telling_symbols] = True
-        models = kneser_ney(counts, is_telling)
-        return vocabulary, np.log(models[TOXIC] / models[ORDINARY]).ravel()
-
-    def _choose_vocabulary(self, examples: DataFrame) -> tuple[Vocabulary, list[int]]:
+        bigrams = _count(examples, lambda words: [vocabulary.bigrams(words)], self.example_weight)
+        cells, *counts, is_telling = _collect(bigrams.select("unit", "n_ordinary", "n_toxic", "is_telling"))
+        is_telling = is_telling | np.isin(cells % vocabulary.shape[1], telling_symbols)
+        return vocabulary, kneser_ney(vocabulary.shape, cells, np.stack(counts), is_telling)
+
+    def _choose_vocabulary(self, examples: DataFrame) -> tuple[Vocabulary, np.ndarray]:
         """The commonest words, then the telling words and stems. Also returns the symbols of the latter."""
-        units = _count(examples, lambda words: [words.hashes().view(np.int64), _stems(words).view(np.int64)])
+        units = _count(examples, _words_and_stems, self.example_weight)
         common = units.where("family = 0").orderBy(F.desc(F.col("ordinary_docs") + F.col("toxic_docs")), "unit")
-        common = [row.unit for row in common.select("unit").take(self.n_contexts)]
-        telling = units.where("is_telling").orderBy(F.desc("g_statistic"), "unit")
-        telling = [row.unit for row in telling.select("unit").take(self.max_telling)]
-        symbols = {unit: symbol for symbol, unit in enumerate(dict.fromkeys(common + telling), N_RESERVED)}
-        hashes, numbers = np.array(sorted(symbols.items()), np.int64).reshape(-1, 2).T.copy()
-        return Vocabulary(hashes, numbers, len(common) + N_RESERVED), [symbols[unit] for unit in telling]
+        (common,) = _collect(common.select("unit").limit(self.n_contexts))
+        (telling,) = _collect(units.where("is_telling").select("unit"))
+        hashes, places = np.unique(np.append(common, np.setdiff1d(telling, common)), return_index=True)
+        vocabulary = Vocabulary(hashes, places + N_RESERVED, len(common) + N_RESERVED)
+        return vocabulary, vocabulary.symbols[find(hashes, telling)]
+
+
+def _collect(entries: DataFrame) -> list[np.ndarray]:
+    """The columns of a part of the model, by ascending `unit`."""
+    table = entries.limit(MAX_MODEL_ENTRIES + 1).toArrow()
+    if len(table) > MAX_MODEL_ENTRIES:
+        raise ValueError(f"The model needs more than {MAX_MODEL_ENTRIES} entries; use fewer examples or contexts")
+    return [column.to_numpy() for column in table.sort_by("unit").columns]
 
 
-def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]]) -> DataFrame:
-    """Count occurrences and documents per class for each `unit`, and test whether it `is_telling`.
+def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]], example_weight: int) -> DataFrame:
+    """Count weighted occurrences and documents per class for each `unit`, and test whether it `is_telling`.
 
     `units_of` gives one or more families of units, each with one unit per word.
     """
@@ -204,12 +248,13 @@ def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]]) -
                 words = Words.of(part["text"], ALPHANUMERIC)
                 rows = piece_numbers(words.offsets)
                 classes = part["is_toxic"].to_numpy(zero_copy_only=False)[rows]
+                weights = _WHOLE * example_weight // np.maximum(words.counts, example_weight)
                 for family, units in enumerate(units_of(words)):
-                    yield _count_units(family, units, rows, classes)
+                    yield _count_units(family, units, rows, classes, weights.clip(1))
 
     schema = ", ".join(f"{name} bigint" for name in ("family", "unit", *_COUNTS))
     counts = examples.select("text", "is_toxic").mapInArrow(count_in_task, schema).groupBy("family", "unit")
-    counts = store(counts.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    counts = store(counts.agg(*((F.sum(name) / _WHOLE).alias(name) for name in _COUNTS)))
 
     observed = [F.col("ordinary_docs"), F.col("toxic_docs")]
     totals = [total or 0 for total in counts.agg(*map(F.sum, observed)).first()]
@@ -223,13 +268,16 @@ def _count(examples: DataFrame, units_of: Callable[[Words], list[np.ndarray]]) -
     return counts.withColumns({"g_statistic": statistic, "is_telling": is_telling})
 
 
-def _count_units(family: int, units: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> pa.RecordBatch:
+def _count_units(
+    family: int, units: np.ndarray, rows: np.ndarray, classes: np.ndarray, row_weights: np.ndarray
+) -> pa.RecordBatch:
     encoded = pa.array(units).dictionary_encode()
     cells, n_units = 2 * encoded.indices.to_numpy() + classes, len(encoded.dictionary)
     order = stable_order(cells)
-    once_per_text = cells[order[changes(cells[order], rows[order])]]
-    tables = [np.bincount(seen, minlength=2 * n_units).reshape(-1, 2).T for seen in (cells, once_per_text)]
-    columns = [np.full(n_units, family), encoded.dictionary, *np.vstack(tables)]
+    starts, n_in_text = runs(changes(cells[order], rows[order]))
+    cells, in_text = cells[order[starts]], n_in_text * row_weights[rows[order[starts]]]
+    tables = [np.bincount(cells, amount, 2 * n_units).reshape(-1, 2).T for amount in (in_text, in_text.clip(0, _WHOLE))]
+    columns = [np.full(n_units, family), encoded.dictionary, *np.vstack(tables).astype(np.int64)]
     return pa.record_batch(columns, ["family", "unit", *_COUNTS])
 
 

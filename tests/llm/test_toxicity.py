@@ -8,19 +8,33 @@ from fitmill.llm.toxicity import KneserNeyClassifier, ToxicityModel, kneser_ney
 from tests.llm.corpus import AWKWARD_TEXTS, documents, random_words
 
 
+def smoothed(counts, is_telling):
+    """Every bigram's probability, from full tables of classes by contexts by symbols."""
+    cells = np.flatnonzero(counts.sum(axis=0))
+    models = kneser_ney(is_telling.shape, cells, counts.reshape(2, -1)[:, cells], is_telling.ravel()[cells])
+    return models.probabilities(np.arange(is_telling.size)).reshape(counts.shape)
+
+
+def fitted(spark, examples):
+    """A model of (text, label) pairs."""
+    texts, labels = zip(*examples)
+    labels = small_table(spark, enumerate(labels), "doc_id bigint, toxic int")
+    return KneserNeyClassifier().fit(documents(spark, enumerate(texts)), labels, "toxic")
+
+
 def test_models_are_distributions_that_differ_only_in_telling_bigrams():
     counts = np.random.default_rng(1).poisson([[[2.0]], [[0.3]]], (2, 5, 9)).astype(float)
     counts[:, 4] = counts[:, :, 8] = 0
-    models = kneser_ney(counts, np.arange(45).reshape(5, 9) % 4 == 0)
+    models = smoothed(counts, np.arange(45).reshape(5, 9) % 4 == 0)
     assert models.min() > 0 and models.sum(axis=2) == pytest.approx(np.ones((2, 5)))
-    assert not np.allclose(*models) and np.allclose(*kneser_ney(counts, np.zeros((5, 9), bool)))
+    assert not np.allclose(*models) and np.allclose(*smoothed(counts, np.zeros((5, 9), bool)))
 
 
 def test_backoff_counts_contexts_rather_than_occurrences():
     counts = np.array([[[100, 1, 0], [0, 1, 0], [0, 1, 0], [0, 0, 4]], np.zeros((4, 3))])
     unigrams = (np.array([1, 3, 1]) - 0.75) / 5 + 3 * 0.75 / 5 * np.array([2, 4, 2]) / 8
     expected = np.array([0, 0, 3.25]) / 4 + 0.75 / 4 * unigrams
-    assert kneser_ney(counts, np.zeros((4, 3), bool))[0, 3] == pytest.approx(expected)
+    assert smoothed(counts, np.zeros((4, 3), bool))[0, 3] == pytest.approx(expected)
 
 
 def test_words_stems_and_phrases_are_learned(spark, tmp_path):
@@ -41,3 +55,30 @@ def test_words_stems_and_phrases_are_learned(spark, tmp_path):
     assert ((unseen.score >= 0.5) == (unseen.doc_id % 5 == 0)).mean() > 0.98
     assert len(scored) == docs.count() and scored.score.between(0, 1).all()
     assert scored[scored.evidence.isna()].score.tolist() == pytest.approx([0.2] * 3, abs=0.01)
+
+
+def test_huge_examples_with_wrong_labels_do_not_drown_the_others(spark):
+    # The insult is made up.
+    rng = random.Random(1)
+
+    def text(n_words, n_insults):
+        words = random_words(rng, n_words, 20_000) + ["gröbnik"] * n_insults
+        return " ".join(rng.sample(words, len(words)))
+
+    examples = [(text(200, 5 * label), label) for label in [1, 0, 0, 0] * 100]
+    model = fitted(spark, examples[:300] + [(text(200_000, 0), 1) for _ in range(4)])
+    scored = model.transform(small_table(spark, examples[300:], "text string, toxic int")).collect()
+    assert all((row.score >= 0.5) == row.toxic for row in scored)
+
+
+def test_every_telling_word_is_learned_or_the_model_is_refused(spark, monkeypatch):
+    # The insults are made up.
+    rng, insults = random.Random(1), [f"x{number}" for number in range(6000)]
+    toxic = [rng.sample(insults[start : start + 100], 100) for start in range(0, len(insults), 100) for _ in range(12)]
+    ordinary = [random_words(rng, 100, 20_000) for _ in range(3 * len(toxic))]
+    examples = [(" ".join(words), label) for label, texts in enumerate([ordinary, toxic]) for words in texts]
+    scored = fitted(spark, examples).transform(documents(spark, enumerate(f"{word} " * 3 for word in insults)))
+    assert scored.where("evidence > 1").count() == len(insults)
+    monkeypatch.setattr("fitmill.llm.toxicity.MAX_MODEL_ENTRIES", 1000)
+    with pytest.raises(ValueError, match="more than 1000 entries"):
+        fitted(spark, examples)
