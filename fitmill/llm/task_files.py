@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, GroupedData
 from fitmill.runtime import shuffle_partitions
 
 COMPRESSION_LEVEL = 3
+INFLATE_BYTES = 2**14
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -47,6 +48,23 @@ def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
     return zlib.decompress(file.read_at(length, offset), _GZIP)
 
 
+def stream_members(uri: str) -> Iterator[tuple[dict[str, int], bytes]]:
+    """The `offset` and `length` of each gzip member of a file, and its content. Only one is held at a time."""
+    system, path = _resolve(uri)
+    with system.open_input_stream(path, compression=None, buffer_size=2**20) as stream:
+        offset, pending = 0, b""
+        while pending := pending or stream.read(INFLATE_BYTES):
+            inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+            while not inflater.eof:
+                if not (compressed := pending or stream.read(INFLATE_BYTES)):
+                    raise ValueError(f"{uri} is cut off in the gzip member at offset {offset}")
+                parts.append(inflater.decompress(compressed))
+                pending = inflater.unused_data
+                length += len(compressed) - len(pending)
+            yield {"offset": offset, "length": length}, b"".join(parts)
+            offset += length
+
+
 def group_reads(places: DataFrame, key: str) -> GroupedData:
     """Group rows that point into files. They are so small that Spark would otherwise give them all to a few tasks."""
     return places.repartition(shuffle_partitions(places.sparkSession), key).groupBy(key)

@@ -1,4 +1,7 @@
-"""Write web pages into WARC 1.1 archives with each distinct payload stored once, and read records back by range."""
+"""Write web pages into WARC 1.1 archives with each distinct payload stored once, and read records back by range.
+
+Both writing archives and scanning existing ones give captures, which a `CaptureIndex` makes searchable by URL.
+"""
 
 import base64
 import hashlib
@@ -9,9 +12,10 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +32,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
+# Some servers end their header lines without a carriage return.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
+_BASE32_SHA1 = re.compile("SHA-?1:([A-Z2-7]{32})")
 _CAPTURE = (
     "page_id bigint, url string, captured_at string, record_type string, payload_digest string, content_key string, "
     "location struct<file: string, offset: bigint, length: bigint>"
@@ -49,11 +56,16 @@ def format_message(first_line: str, headers: Mapping[str, object], body: bytes =
     return _LINE_END.join(lines).encode() + _BLANK_LINE + body
 
 
-def parse_message(message: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers of a message, and as much of its body as `Content-Length` names."""
-    head, _, body = message.partition(_BLANK_LINE)
-    headers = dict(line.split(": ", 1) for line in head.decode().split(_LINE_END)[1:])
-    return headers, body[: int(headers["Content-Length"])]
+def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The headers of one WARC record, with names in lower case, and its payload as stored, without an HTTP head."""
+    head, _, rest = record.partition(_BLANK_LINE)
+    fields = (line.partition(":") for line in head.decode(errors="replace").split(_LINE_END)[1:])
+    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    length = int(headers["content-length"])
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError(f"Record {headers.get('warc-record-id')} does not fill exactly one gzip member")
+    is_http = headers.get("content-type", "").startswith("application/http")
+    return headers, rest[_END_OF_HTTP_HEAD.search(rest, 0, length).end() if is_http else 0 : length]
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -120,10 +132,42 @@ class WarcWriter:
 
         contents = by_bucket(pages.withColumn("archive", archive), n_archives, "archive")
         grouped = contents.cogroup(by_bucket(originals, n_archives, "archive"))
-        captures = store(grouped.applyInArrow(write_archive, _CAPTURE))
-        stored_here = F.when(F.col("record_type") == RESPONSE, F.col("location"))
-        captures = with_group_aggregates(captures, ["content_key"], ["location"], payload_location=(F.min, stored_here))
-        return captures.withColumn("payload_location", F.coalesce(stored_here, "payload_location")).drop("content_key")
+        return _with_payload_locations(grouped.applyInArrow(write_archive, _CAPTURE))
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures in a folder of existing `.warc.gz` files, as `WarcWriter.write` gives them.
+
+    Tasks stream whole files, in which each record has to be a gzip member; a damaged file raises an error. Records
+    other than responses and revisits are passed over. A revisit is traced by its payload digest, and has a null
+    `payload_location` if no response in the folder has that digest. Other programs' records have no `page_id`.
+    """
+    uri, schema = filesystem.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(_CAPTURE))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            for captures in batched(_scan_archive(uri, name), RECORDS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(captures, schema)
+
+    # Spark lists the files and packs them into tasks by size, but reads none of their content here.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    return _with_payload_locations(files.select("_metadata.file_name").mapInArrow(scan, _CAPTURE))
+
+
+def _scan_archive(folder: str, name: str) -> Iterator[dict]:
+    for place, record in task_files.stream_members(f"{folder}/{name}"):
+        headers, payload = parse_record(record)
+        if headers["warc-type"] in (RESPONSE, REVISIT):
+            row = _checked_row(headers, payload if headers["warc-type"] == RESPONSE else None)
+            key = headers.get("warc-payload-digest") or f"sha1:{row['payload_digest'] or ''}"
+            yield row | {"payload": None, "content_key": key.upper(), "location": {"file": name, **place}}
+
+
+def _with_payload_locations(captures: DataFrame) -> DataFrame:
+    """Replace each capture's `content_key` by the location of a response with that key."""
+    captures, stored_here = store(captures), F.when(F.col("record_type") == RESPONSE, F.col("location"))
+    traced = with_group_aggregates(captures, ["content_key"], ["location"], payload_location=(F.min, stored_here))
+    return traced.withColumn("payload_location", F.coalesce(stored_here, "payload_location")).drop("content_key")
 
 
 def _record_id(*identity: object) -> str:
@@ -186,7 +230,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Fetch the records of some captures by range reads, one archive at a time.
 
     Returns `page_id`, `url`, `captured_at`, `record_type`, `refers_to`, `payload_digest` and the full `payload`, all
-    from the archives. A revisit's payload comes from its response. A payload that fails its digest raises an error.
+    from the archives. A revisit's payload comes from its response, and is null without one. A payload that fails its
+    base32 SHA-1 digest raises an error.
     """
     uri = filesystem.qualified(captures.sparkSession, folder)
     schema = to_arrow_schema(StructType.fromDDL(_RECORD))
@@ -195,7 +240,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
         @lru_cache(maxsize=16)
         def payload_at(file: str, offset: int, length: int) -> bytes:
             with task_files.open_for_ranges(f"{uri}/{file}") as other:
-                return _read_record(other, offset, length)[1]
+                return parse_record(task_files.read_member(other, offset, length))[1]
 
         with ExitStack() as files:
             archive = None
@@ -204,9 +249,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 for start in range(0, len(batch), RECORDS_PER_BATCH):
                     records = []
                     for capture in batch.slice(start, RECORDS_PER_BATCH).to_pylist():
-                        headers, payload = _read_record(archive, capture["offset"], capture["length"])
-                        if headers["WARC-Type"] == REVISIT:
-                            payload = payload_at(**capture["payload_location"])
+                        record = task_files.read_member(archive, capture["offset"], capture["length"])
+                        headers, payload = parse_record(record)
+                        if headers["warc-type"] == REVISIT:
+                            payload = capture["payload_location"] and payload_at(**capture["payload_location"])
                         records.append(_checked_row(headers, payload))
                     yield pa.RecordBatch.from_pylist(records, schema)
 
@@ -214,21 +260,19 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     return task_files.group_reads(places, "file").applyInArrow(read_archive, _RECORD)
 
 
-def _read_record(archive: pa.NativeFile, offset: int, length: int) -> tuple[dict[str, str], bytes]:
-    headers, block = parse_message(task_files.read_member(archive, offset, length))
-    return headers, parse_message(block)[1]
-
-
-def _checked_row(headers: Mapping[str, str], payload: bytes) -> dict:
-    digest = base32_sha1(payload)
-    if headers["WARC-Payload-Digest"] != f"sha1:{digest}":
-        raise ValueError(f"The payload of record {headers['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
+def _checked_row(headers: Mapping[str, str], payload: bytes | None) -> dict:
+    declared = _BASE32_SHA1.fullmatch(headers.get("warc-payload-digest", "").upper())
+    digest = (declared and declared[1]) if payload is None else base32_sha1(payload)
+    if declared and declared[1] != digest:
+        raise ValueError(f"The payload of record {headers['warc-record-id']} does not match its digest")
+    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("page-id", "refers-to-page-id"))
+    url = headers["warc-target-uri"]
     return {
         "page_id": page_id,
-        "url": headers["WARC-Target-URI"],
-        "captured_at": headers["WARC-Date"],
-        "record_type": headers["WARC-Type"],
+        # WARC 1.0 puts the URL in angle brackets.
+        "url": url[1:-1] if url.startswith("<") and url.endswith(">") else url,
+        "captured_at": headers["warc-date"],
+        "record_type": headers["warc-type"],
         "refers_to": refers_to,
         "payload_digest": digest,
         "payload": payload,

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitmill.frames import small_table
-from fitmill.llm import jobs
+from fitmill.llm import jobs, task_files
 from fitmill.llm.capture_index import CaptureIndex, url_key
-from fitmill.llm.warc import WarcWriter, read_records
+from fitmill.llm.warc import WarcWriter, parse_record, read_records, scan_archives
 
 
 def stream_records(folder):
@@ -50,7 +51,9 @@ def test_awkward_pages_make_valid_archives(spark, output_dir):
     rows += [(3, "http://b.org", "ab"), (4, "http://b.org", "ab"), (5, "http://c.org", None)]
     pages = small_table(spark, rows, "page_id bigint, url string, html string").withColumn("payload", F.lit(1))
     writer = WarcWriter(min_revisit_bytes=3)
-    records = read_records(writer.write(pages, output_dir), output_dir).collect()
+    captures = writer.write(pages, output_dir)
+    assert Counter(scan_archives(spark, output_dir).drop("url").collect()) == Counter(captures.drop("url").collect())
+    records = read_records(captures, output_dir).collect()
     assert Counter((row.page_id, row.refers_to, row.payload.decode()) for row in records) == Counter(
         [(2, None, tricky), (2, 2, tricky), (None, 2, tricky), (9, 2, tricky)]
         + [(3, None, "ab"), (4, None, "ab"), (5, None, "")]
@@ -87,3 +90,40 @@ def test_lookups_span_blocks_and_read_no_others(spark, output_dir, as_on_a_clust
     assert sorted(row.id for row in index.captures_of(wanted).collect()) == [12, *range(200, 300), 301]
     under = index.captures_under(strings(spark, "prefix", ["org,example,s3)"]))
     assert sorted(row.id for row in under.collect()) == list(range(3, 200, 7))
+
+
+def crawled(kind, url, block, *headers):
+    """A made-up record in the manner of other crawlers."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Target-URI: <{url}>", "WARC-Date: 2020-01-01T00:00:00Z", *headers]
+    lines += [f"WARC-Record-ID: <urn:{kind}:{url}>", "Content-Type: application/http", f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs_are_indexed_and_read(spark, tmp_path, output_dir):
+    image, head = random.Random(1).randbytes(100_000), b"HTTP/1.0 200 OK\nServer: caf\xe9\n\n"
+    known, unknown = (f"WARC-Payload-Digest: sha1:{digest(content)}" for content in (image, b"elsewhere"))
+    archives = {
+        "first crawl": [
+            crawled("request", "http://a.org/", b"GET / HTTP/1.0\r\n\r\n"),
+            crawled("response", "http://a.org/", head + image, known),
+            crawled("response", "http://b.org/", head + b"one\r\n\r\ntwo"),
+        ],
+        "second": [crawled("revisit", "http://c.org/", head, known), crawled("revisit", "http://d.org/", b"", unknown)],
+        "empty": [],
+    }
+    for name, records in archives.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    index = CaptureIndex.build(scan_archives(spark, str(tmp_path)), output_dir)
+    records = read_records(index.captures_under(strings(spark, "prefix", ["org,"])), str(tmp_path))
+    expected = zip((f"http://{site}.org/" for site in "abcd"), [image, b"one\r\n\r\ntwo", image, None])
+    assert sorted(records.select("url", "payload").collect()) == list(expected)
+
+
+def test_damaged_archives_are_refused(tmp_path):
+    record = crawled("response", "http://a.org/", b"HTTP/1.1 200 OK\r\n\r\ntext")
+    # The file is deliberately cut short.
+    (tmp_path / "cut.warc.gz").write_bytes((gzip.compress(record) * 2)[:-5])
+    with pytest.raises(ValueError, match="cut off"):
+        list(task_files.stream_members((tmp_path / "cut.warc.gz").as_uri()))
+    with pytest.raises(ValueError, match="exactly one gzip member"):
+        parse_record(record * 2)
