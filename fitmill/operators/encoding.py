@@ -13,8 +13,9 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from fitmill import filesystem
-from fitmill.frames import small_table, with_costly_column
+from fitmill.frames import small_table, unused_name, with_costly_column
 from fitmill.functions.vectors import position_in
+from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.ordering import with_rank
 from fitmill.runtime import materialize
 
@@ -78,8 +79,9 @@ class Vocabulary:
             if column in self.inline:
                 positions[name] = position_in(self.inline[column], F.col(column))
             else:
-                known = self.values(column).toDF("_value", name)
-                rows = rows.join(known, F.col(column) == F.col("_value"), "left").drop("_value")
+                value = unused_name(rows, "value")
+                known = KeyedTable.measure(value, self.values(column).toDF(value, name))
+                rows = known.join(rows.withColumn(value, F.col(column)), "left").drop(value)
                 positions[name] = F.coalesce(name, F.lit(self.sizes[column]))
         return rows.withColumns(positions)
 

@@ -55,14 +55,18 @@ class KeyedTable:
         """Add all of this table's columns to `rows`.
 
         A small table is broadcast. Otherwise a first pass finds the keys that are frequent in `rows`, and salting
-        spreads each over many tasks, with or without adaptive execution.
+        spreads each over many tasks, with or without adaptive execution. Rows without a key are spread too. A stream
+        cannot be counted beforehand, so it is salted only if it is joined inside `foreachBatch`.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if rows.isStreaming:
+            return rows.join(self.table, self.key, how)
         frequent, n_salts = F.broadcast(frequent_keys(rows, self.key)), F.coalesce("_n_salts", F.lit(1))
         # Hashing the number of the task that holds a row also separates identical rows.
         content = [name for name, kind in rows.dtypes if "map<" not in kind]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), n_salts)
+        draw = F.xxhash64(F.spark_partition_id(), *content)
+        salt = F.when(F.col(self.key).isNull(), draw).otherwise(F.pmod(draw, n_salts))
         salted = rows.join(frequent, self.key, "left").select(*rows.columns, salt.alias("_salt"))
         every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
         copies = self.table.join(frequent, self.key, "left").select(*self.table.columns, every_salt.alias("_salt"))

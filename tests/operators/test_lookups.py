@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from fitmill.operators import lookups
+from fitmill.operators.encoding import Vocabulary
 from fitmill.operators.factorization import FactorModel
 from fitmill.operators.groups import with_group_aggregates
 from fitmill.operators.lookups import KeyedTable, frequent_keys
@@ -37,6 +38,16 @@ def test_salting_spreads_identical_rows_and_keeps_every_row(spark, salted, skewe
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("hot, index", [("1", 0), ("unseen", 2000), (None, 2000)])
+def test_a_large_vocabulary_spreads_a_hot_value_whether_known_or_not(salted, skewed, hot, index):
+    rows = skewed.select("id", F.when(F.col("key") == 0, hot).otherwise(F.col("key").cast("string")).alias("kind"))
+    indexed = Vocabulary.learn(rows.where("id % 3 != 0"), ["kind"]).index(rows, ["kind"])
+    found = frame(indexed)
+    assert indexed.columns == ["id", "kind", "kind_index"] and len(found) == 3000
+    assert found.kind_index[found.id % 3 == 0].eq(index).all()
+    assert largest_task_share(indexed) < 0.25
+
+
 def test_salts_grow_rather_than_exceed_their_number(salted, skewed, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_SALTS", 30)
     assert frequent_keys(skewed.withColumn("key", F.col("key") % 75), "key").collect() == [(0, 10)]
