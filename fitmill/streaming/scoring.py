@@ -49,4 +49,5 @@ def stream_artist_requests(
 
     # There is no watermark: the state store remembers every request id, so that no repeat is too late to be known.
     drain(answerable(REC_REQUESTS.read_stream(spark, data_dir), "artist").writeStream.foreachBatch(answer), output_dir)
+    answers.compact()
     return answers.read()

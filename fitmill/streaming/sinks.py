@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from fitmill.runtime import materialize
 from fitmill.sources.versions import Versions
 
+BATCHES_PER_SEGMENT = 100
+
 
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
     """Run a stream from its checkpoint in `output_dir` until it has handled all that has arrived."""
@@ -30,6 +32,8 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark, self._path, self._schema, self._versions = spark, path, schema, Versions(spark, path)
+        # A segment is numbered by its last batch, and holds all batches since the segment before it.
+        self._segments = Versions(spark, f"{path}/segments")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows, unless an earlier run has done so."""
@@ -39,13 +43,21 @@ class BatchLog:
         """The newest stored batch, or -1."""
         return max(self._versions.folders(), default=-1)
 
+    def compact(self, min_batches: int = BATCHES_PER_SEGMENT) -> None:
+        """Once enough new batches have gathered, copy them into a segment of few files. No row is copied twice."""
+        loose = self._batches_after(self._segments.folders())
+        if loose and len(loose) >= min_batches:
+            self._segments.commit(max(loose), self._scan(loose.values()).hint("rebalance").write.parquet)
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, which must all be stored; by default, of every stored batch."""
-        folders = self._versions.folders()
-        wanted = list(folders if batch_ids is None else batch_ids)
+        if batch_ids is None:
+            segments = self._segments.folders()
+            return self._scan([*segments.values(), *self._batches_after(segments).values()])
+        folders, wanted = self._versions.folders(), list(batch_ids)
         if not folders.keys() >= set(wanted):
             raise FileNotFoundError(f"{self._path} lacks some of the batches {wanted}")
-        return self._spark.read.schema(self._schema).parquet(*map(folders.get, wanted))
+        return self._scan(map(folders.get, wanted))
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of the batch before this one; none before the first."""
@@ -54,3 +66,10 @@ class BatchLog:
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch, for outputs that every batch publishes anew."""
         return self.read_before(self.last_batch_id() + 1)
+
+    def _batches_after(self, segments: Iterable[int]) -> dict[int, str]:
+        last_copied = max(segments, default=-1)
+        return {batch_id: folder for batch_id, folder in self._versions.folders().items() if batch_id > last_copied}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)

@@ -17,3 +17,14 @@ def test_a_log_ignores_unfinished_attempts_and_replays(spark, output_dir):
         log.read([0, 1])
     log.append(1, small_table(spark, [(2, 2)], SCHEMA))
     assert sorted(log.read().collect()) == [(1, 1), (2, 2)] and log.read_latest().collect() == [(2, 2)]
+
+
+def test_compaction_keeps_every_row_once_in_fewer_files(spark, output_dir):
+    log = BatchLog(spark, output_dir, SCHEMA)
+    small_table(spark, [(0, 1000)], SCHEMA).write.parquet(f"{output_dir}/segments/0000000002-unfinished")
+    for batch_id in [*range(7), 2]:
+        log.append(batch_id, small_table(spark, [(batch_id, 1)], SCHEMA))
+        log.compact(min_batches=3)
+    whole = BatchLog(spark, output_dir, SCHEMA).read()
+    assert sorted(whole.collect()) == [(batch_id, 1) for batch_id in range(7)] and len(whole.inputFiles()) == 3
+    assert log.read([1]).collect() == [(1, 1)] and log.read_latest().collect() == [(6, 1)]
