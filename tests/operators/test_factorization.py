@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from fitmill.frames import small_table
 from fitmill.operators import factorization, lookups
 from fitmill.operators.factorization import FactorModel, Feedback
-from fitmill.operators.least_squares import AlsSettings
+from fitmill.operators.least_squares import AlsSettings, Kind
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
 from tests.helpers import frame, rmse, slow_solve_side
@@ -99,3 +101,35 @@ def test_the_equations_and_the_fit_are_those_of_sparks_als(spark, skewed):
 def test_a_huge_rating_leaves_every_vector_finite(spark, skewed, value):
     rows = small_table(spark, [*skewed.itertuples(index=False), (0, 7, value)], SCHEMA)
     assert np.isfinite(np.stack(frame(FEEDBACK.fit(rows, AlsSettings(iterations=3)).vectors()).factors)).all()
+
+
+def test_rare_items_get_vectors_instead_of_sums_and_the_same_fit(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id % 101 AS user", "id % 200 AS item", "id % 5 + 1D AS value")
+    settings, kinds, run = AlsSettings(rank=3, iterations=1), [], factorization._run
+
+    def watched(step, entries, messages):
+        if step.result == Kind.ITEM_RESULT:
+            kinds.append({row.kind for row in messages.collect()})
+        return run(step, entries, messages)
+
+    monkeypatch.setattr(factorization, "_run", watched)
+    mirrored = FEEDBACK.fit(rows, settings)
+    monkeypatch.setattr(factorization, "MIRRORED_ROWS_PER_BLOCK", 0)
+    summed = FEEDBACK.fit(rows, settings)
+    assert kinds == [{Kind.VECTOR}, {Kind.EQUATIONS}]
+    np.testing.assert_allclose(np.stack(vectors_of(mirrored.users)), np.stack(vectors_of(summed.users)), atol=1e-9)
+
+
+def test_more_iterations_leave_no_more_checkpoints(spark, skewed, monkeypatch):
+    monkeypatch.setattr(factorization, "ITERATIONS_PER_CHECKPOINT", 1)
+    rows = small_table(spark, skewed.itertuples(index=False), SCHEMA)
+    folder, seen, run = Path(spark.conf.get("spark.checkpoint.dir")), [], factorization._run
+
+    def watched(*arguments):
+        seen.append(set(folder.glob("*/rdd-*")))
+        return run(*arguments)
+
+    monkeypatch.setattr(factorization, "_run", watched)
+    model = FEEDBACK.fit(rows, AlsSettings(rank=2, iterations=3))
+    assert max(len(checkpoints - seen[0]) for checkpoints in seen) == 1
+    assert len(vectors_of(model.users)) == skewed.user.nunique()

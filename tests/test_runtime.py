@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
-from fitmill.runtime import cached, concurrently, scratch_folder, shared_folder
+from fitmill.runtime import cached, concurrently, configured, scratch_folder, shared_folder, store, temporary_checkpoint
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
@@ -29,3 +31,26 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     results = concurrently(spark, lambda n: (spark.range(n).count(), context.getLocalProperty("team")), range(9))
     context.setLocalProperty("team", None)
     assert results == [(n, "pricing") for n in range(9)]
+
+
+def test_overlapping_changes_of_a_setting_restore_it_last(spark):
+    name = "spark.sql.shuffle.partitions"
+    own, (first, second) = spark.conf.get(name), (configured(spark, {name: "3"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name) == own
+
+
+def test_code_that_stores_tables_can_travel_to_tasks(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert cloudpickle.loads(cloudpickle.dumps(store)).__name__ == "store"
+
+
+def test_a_temporary_checkpoint_is_removed(spark):
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.glob("*/rdd-*"))
+    with temporary_checkpoint(spark.range(10).repartition(2)) as rows:
+        assert rows.count() == 10 and set(folder.glob("*/rdd-*")) - earlier
+    assert not set(folder.glob("*/rdd-*")) - earlier
