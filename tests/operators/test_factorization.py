@@ -133,3 +133,19 @@ def test_more_iterations_leave_no_more_checkpoints(spark, skewed, monkeypatch):
     model = FEEDBACK.fit(rows, AlsSettings(rank=2, iterations=3))
     assert max(len(checkpoints - seen[0]) for checkpoints in seen) == 1
     assert len(vectors_of(model.users)) == skewed.user.nunique()
+
+
+def test_predictions_outlast_the_models_that_made_them(spark, skewed, monkeypatch):
+    rows = small_table(spark, skewed.itertuples(index=False), SCHEMA)
+    folder, held, expected = Path(spark.conf.get("spark.checkpoint.dir")), set(), []
+    score_with_each = factorization.score_with_each
+
+    def watched(models, pairs):
+        held.update(folder.glob("*/rdd-*"))
+        expected.extend(score_with_each(models, pairs).collect())
+        return score_with_each(models, pairs)
+
+    monkeypatch.setattr(factorization, "score_with_each", watched)
+    predicted = FEEDBACK.predict_each(rows, [AlsSettings(penalty, 2, 1) for penalty in (0.1, 1.0)], rows)
+    assert len(held - set(folder.glob("*/rdd-*"))) >= 2
+    assert len(expected) == len(skewed) and sorted(predicted.collect()) == sorted(expected)
