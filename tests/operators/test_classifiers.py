@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -5,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fitmill.frames import small_table
+from fitmill.operators import forests
 from fitmill.operators.forests import Classification, ForestModel, ForestSettings
 from fitmill.operators.sparse_trees import fit_sparse_tree
 from fitmill.operators.trees import Node, TreeSettings, best_stumps, fit_tree
@@ -99,3 +102,17 @@ def test_forests_of_one_row_and_of_none(spark, planted, output_dir, training, ex
     rows = planted.selectExpr("id", "a", "string(label) AS label")
     Classification("id", "label", ["a"], []).fit(rows.where(training), ForestSettings()).save(output_dir)
     assert ForestModel.load(spark, output_dir).transform(rows).first().prediction == expected
+
+
+def test_the_folds_of_a_large_table_are_fitted_one_at_a_time(planted, monkeypatch):
+    rows = planted.selectExpr("id", "a", "string(a > 8) AS label", "id % 2 AS fold")
+    threads, fit_each = set(), Classification._fit_each
+
+    def watched(*arguments):
+        threads.add(threading.current_thread())
+        return fit_each(*arguments)
+
+    monkeypatch.setattr(forests, "MAX_ROWS_FOR_CONCURRENT_FOLDS", 1000)
+    monkeypatch.setattr(Classification, "_fit_each", watched)
+    scores = Classification("id", "label", ["a"], []).cross_validate(rows, [ForestSettings(1, 1)], 2)
+    assert threads == {threading.current_thread()} and scores.means[0] > 0.85
