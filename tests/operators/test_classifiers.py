@@ -116,3 +116,19 @@ def test_the_folds_of_a_large_table_are_fitted_one_at_a_time(planted, monkeypatc
     monkeypatch.setattr(Classification, "_fit_each", watched)
     scores = Classification("id", "label", ["a"], []).cross_validate(rows, [ForestSettings(1, 1)], 2)
     assert threads == {threading.current_thread()} and scores.means[0] > 0.85
+
+
+def test_wider_rows_are_dealt_out_to_more_tasks(planted, monkeypatch):
+    rows = planted.selectExpr("id", "a", "string(id % 150) AS kind", "string(label) AS label")
+    n_tasks, training_layout = [], forests.training_layout
+
+    def watched(*arguments):
+        laid_out = training_layout(*arguments)
+        n_tasks.append(laid_out.rdd.getNumPartitions())
+        return laid_out
+
+    monkeypatch.setattr(forests, "BINNED_BYTES_PER_TASK", 200_000)
+    monkeypatch.setattr(forests, "training_layout", watched)
+    for categories in ([], ["kind"]):
+        Classification("id", "label", ["a"], categories).fit(rows, ForestSettings(1, 2))
+    assert n_tasks == [8, 16]
