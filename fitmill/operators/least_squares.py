@@ -29,6 +29,7 @@ NUMBERS_PER_MESSAGE = 32_768
 AMOUNTS = ("n_rows", "n_preferred", "weight", "target")
 KEYS_PER_SOLVE = 4096
 ENTRIES_PER_SUM = 8192
+SUMS_IN_MEMORY = 1_000_000
 # This share of a matrix's trace is added to its diagonal, where the penalty would be lost beside a huge value.
 DAMPING = 1e-14
 
@@ -144,11 +145,21 @@ class Step:
         self, entries: pa.Table, inbox: pa.Table, ids: np.ndarray, own: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The row counts and new vectors of the sorted `ids`, among which `own` is each entry's place."""
-        sums = self._sum_equations(entries, own, len(ids), *self._fixed_vectors(entries, inbox))
-        for _, asked_ids, partial_sums in _unpack(inbox, Kind.EQUATIONS):
-            sums[np.searchsorted(ids, asked_ids)] += partial_sums
+        fixed, places = self._fixed_vectors(entries, inbox)
+        received = [(np.searchsorted(ids, asked), sums) for _, asked, sums in _unpack(inbox, Kind.EQUATIONS)]
         background = sum(products[0] for _, _, products in _unpack(inbox, Kind.BACKGROUND))
-        return sums[:, 0].copy(), solve_equations(sums, self.settings, background)
+        n_rows, vectors = np.empty(len(ids)), np.empty((len(ids), self.settings.rank))
+        n_together = max(1, SUMS_IN_MEMORY // self._n_sums)
+        for start in range(0, len(ids), n_together):
+            end = min(start + n_together, len(ids))
+            chosen = (start <= own) & (own < end)
+            amounts = entries.select(AMOUNTS).filter(chosen)
+            sums = self._sum_equations(amounts, own[chosen] - start, end - start, fixed, places[chosen])
+            for keys, partial_sums in received:
+                within = (start <= keys) & (keys < end)
+                sums[keys[within] - start] += partial_sums[within]
+            n_rows[start:end], vectors[start:end] = sums[:, 0], solve_equations(sums, self.settings, background)
+        return n_rows, vectors
 
     def _fixed_vectors(self, entries: pa.Table, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The vectors that have arrived, and for each entry the place of the one at its other end."""

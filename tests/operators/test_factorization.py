@@ -1,14 +1,16 @@
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from fitmill.frames import small_table
 from fitmill.operators import factorization, lookups
 from fitmill.operators.factorization import FactorModel, Feedback
-from fitmill.operators.least_squares import AlsSettings, Kind
+from fitmill.operators.least_squares import AMOUNTS, AlsSettings, Kind, Step
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
 from tests.helpers import frame, rmse, slow_solve_side
@@ -149,3 +151,20 @@ def test_predictions_outlast_the_models_that_made_them(spark, skewed, monkeypatc
     predicted = FEEDBACK.predict_each(rows, [AlsSettings(penalty, 2, 1) for penalty in (0.1, 1.0)], rows)
     assert len(held - set(folder.glob("*/rdd-*"))) >= 2
     assert len(expected) == len(skewed) and sorted(predicted.collect()) == sorted(expected)
+
+
+def test_a_block_never_holds_the_equations_of_all_its_users():
+    n_rows, settings = 200_000, AlsSettings()
+    ids = {"own": np.arange(n_rows), "other": np.arange(n_rows) % 20, "other_block": np.zeros(n_rows, np.int32)}
+    entries = pa.table(ids | {"is_mirrored": np.zeros(n_rows, bool)} | dict.fromkeys(AMOUNTS, np.ones(n_rows)))
+    columns = dict.fromkeys(["kind", "block", "sender"], pa.int32()) | dict.fromkeys(["ids", "numbers"], pa.binary())
+    messages = Step(settings, 1, is_start=True).run(0, entries, pa.schema(columns).empty_table())
+    messages = Step(settings, 1).run(0, entries[:0], messages)
+    tracemalloc.start()
+    try:
+        solved = Step(settings, 1, result=Kind.USER_RESULT).run(0, entries, messages)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 400 * n_rows
+    np.testing.assert_allclose(solved["factors"][:20].to_pylist(), solved["factors"][-20:].to_pylist())
