@@ -174,12 +174,12 @@ class Step:
         n_rows, n_preferred, weight, target = (entries[name].to_numpy() for name in AMOUNTS)
         rank, sums = self.settings.rank, np.zeros((n_keys, self._n_sums))
         sums[:, 0], sums[:, 1] = np.bincount(keys, n_rows, n_keys), np.bincount(keys, n_preferred, n_keys)
-        # Row 0 of a key's product holds its targets, and the rows below hold its symmetric matrix.
-        i, j = np.triu_indices(rank + 1, -1, rank)
+        triangle = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
         for some, rows in _equally_frequent(keys, n_keys):
-            fixed = vectors[places[rows]]
-            weighted = np.concatenate([target[rows, None], weight[rows, None] * fixed], axis=2)
-            sums[some, 2:] += (weighted.transpose(0, 2, 1) @ fixed)[:, i, j]
+            fixed = vectors.take(places.take(rows), axis=0)
+            targets = (target.take(rows)[:, None] @ fixed)[:, 0]
+            products = np.einsum("ke,kef->kef", weight.take(rows), fixed).transpose(0, 2, 1) @ fixed
+            sums[some, 2:] += np.hstack([targets, products.reshape(len(some), -1).take(triangle, axis=1)])
         return sums
 
     def _partial_equations(self, block: int, entries: pa.Table, vectors: np.ndarray, own: np.ndarray) -> pa.Table:
@@ -199,7 +199,8 @@ class Step:
 
 def _equally_frequent(keys: np.ndarray, n_keys: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All entries in pieces of at most `ENTRIES_PER_SUM`: some keys, and for each a row of its entries' positions."""
-    by_key, counts = np.argsort(keys, kind="stable"), np.bincount(keys, minlength=n_keys)
+    # Sorting each key with its position as one number is faster than a stable `argsort`.
+    by_key, counts = np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF, np.bincount(keys, minlength=n_keys)
     firsts, by_count = offsets_of(counts), np.argsort(counts, kind="stable")
     for start, length in zip(*runs(changes(counts[by_count])), strict=True):
         alike, count = by_count[start : start + length], counts[by_count[start]]

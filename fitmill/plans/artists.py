@@ -15,7 +15,7 @@ from fitmill.operators.metrics import total
 from fitmill.operators.profiling import Spread, describe_distributions
 from fitmill.operators.recommending import Recommender
 from fitmill.plans.plays import PAIR, pair_totals, ranked_history, usable_plays
-from fitmill.runtime import cached, concurrently, materialize
+from fitmill.runtime import cached, concurrently, store
 from fitmill.sources.catalog import ARTISTS
 from fitmill.sources.outputs import Outputs
 from fitmill.sources.versions import read_merged
@@ -143,7 +143,7 @@ def artist_weight_scaling_comparison(spark: SparkSession, data_dir: str, *, k: i
     held-out pairs that were recommended, and `precision` the share of recommendations that were held-out pairs.
     """
     totals = pair_totals(usable_plays(spark, data_dir).where(F.col("weight") > 0))
-    pairs = materialize(totals.withColumn("split", train_test_split(PAIR, TRAIN_SHARE)))
+    pairs = store(totals.withColumn("split", train_test_split(PAIR, TRAIN_SHARE)))
     training = _standardised(pairs.where(in_training()), "total_weight")
     held_out = pairs.where(in_test()).select(*PAIR, "split")
 

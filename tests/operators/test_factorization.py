@@ -17,6 +17,9 @@ from tests.helpers import frame, rmse, slow_solve_side
 
 FEEDBACK = Feedback("user", "item", "value")
 SCHEMA = "user bigint, item bigint, value double"
+NO_MESSAGES = pa.schema(
+    dict.fromkeys(["kind", "block", "sender"], pa.int32()) | dict.fromkeys(["ids", "numbers"], pa.binary())
+).empty_table()
 
 
 @pytest.fixture(scope="module")
@@ -157,8 +160,7 @@ def test_a_block_never_holds_the_equations_of_all_its_users():
     n_rows, settings = 200_000, AlsSettings()
     ids = {"own": np.arange(n_rows), "other": np.arange(n_rows) % 20, "other_block": np.zeros(n_rows, np.int32)}
     entries = pa.table(ids | {"is_mirrored": np.zeros(n_rows, bool)} | dict.fromkeys(AMOUNTS, np.ones(n_rows)))
-    columns = dict.fromkeys(["kind", "block", "sender"], pa.int32()) | dict.fromkeys(["ids", "numbers"], pa.binary())
-    messages = Step(settings, 1, is_start=True).run(0, entries, pa.schema(columns).empty_table())
+    messages = Step(settings, 1, is_start=True).run(0, entries, NO_MESSAGES)
     messages = Step(settings, 1).run(0, entries[:0], messages)
     tracemalloc.start()
     try:
@@ -168,3 +170,12 @@ def test_a_block_never_holds_the_equations_of_all_its_users():
         tracemalloc.stop()
     assert peak < 400 * n_rows
     np.testing.assert_allclose(solved["factors"][:20].to_pylist(), solved["factors"][-20:].to_pylist())
+
+
+def test_a_block_sends_few_messages_however_many_items_it_has():
+    items = np.arange(1000)
+    ids = {"own": items % 7, "other": items, "other_block": (items % 4).astype(np.int32)}
+    entries = pa.table(ids | {"is_mirrored": np.zeros(1000, bool)} | dict.fromkeys(AMOUNTS, np.ones(1000)))
+    messages = Step(AlsSettings(rank=3), 4, is_start=True).run(0, entries, NO_MESSAGES)
+    assert messages["block"].to_pylist() == [0, 1, 2, 3]
+    assert np.frombuffer(messages["ids"][1].as_py(), np.int64).tolist() == items[1::4].tolist()
