@@ -32,6 +32,8 @@ from fitmill.runtime import (
 from fitmill.sources.versions import Versions
 
 ROWS_PER_BLOCK = 500_000
+# The size of a block in which every row carries its item's vector.
+NUMBERS_PER_BLOCK = 2_000_000
 ITERATIONS_PER_CHECKPOINT = 5
 # Messages stay on disk until the next checkpoint, which comes sooner once iterations have gone over so many rows.
 ROWS_PER_CHECKPOINT = 10_000_000
@@ -129,12 +131,38 @@ class Feedback:
             return concurrently(rows.sparkSession, alternate, grid)
 
     def fit_users(self, rows: DataFrame, items: KeyedTable, regularisation: float) -> DataFrame:
-        """The `n_rows` and best `factors` of each user, for ratings of items whose vectors stay as they are."""
-        settings, factors = AlsSettings(regularisation, items.width), [f"factors[{i}]" for i in range(items.width)]
+        """The `n_rows` and best `factors` of each user, for ratings of items whose vectors stay as they are.
+
+        Ratings are shuffled, as they are far narrower than their equations. Only frequent users' are summed first.
+        """
+        settings, user = AlsSettings(regularisation, items.width), self.user
+        entries = self._entries(store(rows.select(user, self.item, self.value)), False)
+        n_blocks, frequent = task_count(entries.count(), NUMBERS_PER_BLOCK // items.width), frequent_keys(entries, user)
+
+        def in_blocks(chosen: DataFrame) -> DataFrame:
+            return chosen.withColumn("_block", F.pmod(F.hash(user), n_blocks)).repartitionById(n_blocks, "_block")
+
+        def solve(rated: pa.Table) -> pa.Table:
+            ids, n_rows, vectors = Step(settings, n_blocks).solve_alone(rated, user)
+            return pa.table({user: ids, "n_rows": n_rows.astype(int), "factors": to_lists(vectors)})
+
+        others = entries.join(F.broadcast(frequent), user, "left_anti")
+        if items.is_small:
+            rated = items.attach(in_blocks(others).sortWithinPartitions("_block"), "factors")
+        else:
+            rated = in_blocks(items.attach(others, "factors"))
+        vectors = rated.groupBy("_block").applyInArrow(solve, _vector_schema(user))
+        if frequent.isEmpty():
+            return vectors
+        of_frequent = items.attach(entries.join(F.broadcast(frequent), user, "left_semi"), "factors")
+        return vectors.union(self._solve_from_sums(of_frequent, settings))
+
+    def _solve_from_sums(self, rated: DataFrame, settings: AlsSettings) -> DataFrame:
+        """Solve users from entries with their items' `factors`, which every task adds up where they lie."""
+        user, factors = self.user, [f"factors[{i}]" for i in range(settings.rank)]
         terms = ["n_rows", "n_preferred", *(f"target * {factor}" for factor in factors)]
         terms += [f"{one} * {other}" for i, one in enumerate(factors) for other in factors[i:]]
         sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-        user, rated = self.user, items.attach(self._entries(rows, False), "factors")
 
         def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):

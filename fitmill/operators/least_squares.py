@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fitmill.functions.arrays import changes, offsets_of, runs, scramble
-from fitmill.functions.batches import to_lists
+from fitmill.functions.batches import to_lists, to_matrix
 from fitmill.functions.sampling import SEED
 
 # A message has 64-bit `ids`, and equally many doubles in `numbers` for each of them.
@@ -129,6 +129,11 @@ class Step:
             outbox.append(self._background(block, vectors))
         return pa.concat_tables([messages.cast(outbox[-1].schema) for messages in outbox])
 
+    def solve_alone(self, entries: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids, row counts and vectors of keys whose entries are all here, with the `factors` at their other end."""
+        ids, own = np.unique_inverse(entries[key].to_numpy())
+        return ids, *self._solve_keys(entries, own, len(ids), to_matrix(entries["factors"]), np.arange(len(entries)))
+
     @property
     def _n_products(self) -> int:
         return self.settings.rank * (self.settings.rank + 1) // 2
@@ -148,10 +153,23 @@ class Step:
         fixed, places = self._fixed_vectors(entries, inbox)
         received = [(np.searchsorted(ids, asked), sums) for _, asked, sums in _unpack(inbox, Kind.EQUATIONS)]
         background = sum(products[0] for _, _, products in _unpack(inbox, Kind.BACKGROUND))
-        n_rows, vectors = np.empty(len(ids)), np.empty((len(ids), self.settings.rank))
+        return self._solve_keys(entries, own, len(ids), fixed, places, received, background)
+
+    def _solve_keys(
+        self,
+        entries: pa.Table,
+        own: np.ndarray,
+        n_keys: int,
+        fixed: np.ndarray,
+        places: np.ndarray,
+        received: Sequence[tuple[np.ndarray, np.ndarray]] = (),
+        background: np.ndarray | float = 0.0,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sum and solve a range of keys at a time. `received` has keys and their partial sums from other blocks."""
+        n_rows, vectors = np.empty(n_keys), np.empty((n_keys, self.settings.rank))
         n_together = max(1, SUMS_IN_MEMORY // self._n_sums)
-        for start in range(0, len(ids), n_together):
-            end = min(start + n_together, len(ids))
+        for start in range(0, n_keys, n_together):
+            end = min(start + n_together, n_keys)
             chosen = (start <= own) & (own < end)
             amounts = entries.select(AMOUNTS).filter(chosen)
             sums = self._sum_equations(amounts, own[chosen] - start, end - start, fixed, places[chosen])

@@ -13,7 +13,7 @@ from fitmill.operators.factorization import FactorModel, Feedback
 from fitmill.operators.least_squares import AMOUNTS, AlsSettings, Kind, Step
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.recommending import Recommender
-from tests.helpers import frame, rmse, slow_solve_side
+from tests.helpers import frame, plan_of, rmse, slow_solve_side
 
 FEEDBACK = Feedback("user", "item", "value")
 SCHEMA = "user bigint, item bigint, value double"
@@ -179,3 +179,18 @@ def test_a_block_sends_few_messages_however_many_items_it_has():
     messages = Step(AlsSettings(rank=3), 4, is_start=True).run(0, entries, NO_MESSAGES)
     assert messages["block"].to_pylist() == [0, 1, 2, 3]
     assert np.frombuffer(messages["ids"][1].as_py(), np.int64).tolist() == items[1::4].tolist()
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_refitting_users_shuffles_sums_only_for_frequent_ones(spark, skewed, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    vectors = pd.Series(list(np.random.default_rng(0).normal(size=(100, 3))))
+    items = KeyedTable("item", small_table(spark, vectors.items(), "item bigint, factors array<double>"), 100, 3)
+    users = FEEDBACK.fit_users(small_table(spark, skewed.itertuples(index=False), SCHEMA), items, 0.1)
+    assert ("partial_sum((target" in plan_of(users)) == is_large
+    found = frame(users).set_index("user").sort_index()
+    assert found.n_rows.to_dict() == skewed.user.value_counts().to_dict()
+    expected = slow_solve_side(skewed, "user", "item", "value", vectors, False)
+    np.testing.assert_allclose(np.stack(found.factors), np.stack(expected), atol=1e-9)
