@@ -10,7 +10,7 @@ from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, functions as F
 
 from fitmill import filesystem
 
@@ -165,18 +165,20 @@ def cached_as_planned(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out anew if it would leave most cores idle, or give its tasks too many rows to cache.
+    """Deal a scan out anew if it would leave most cores idle, or give any task too many rows to cache.
 
-    A split's bytes bound the rows of a text file, but not those of a compressed Parquet table. These are therefore
-    counted, which decodes no column as long as `rows` are not filtered.
+    A split's bytes bound the rows of a text file, but a Parquet row group of any size goes to one split as a whole.
+    Such splits' rows are therefore counted, which decodes no column as long as `rows` are not filtered.
     """
     n_cores, n_splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if n_splits <= n_cores // 2:
         return rows.repartition(n_cores, key)
     if not any(".parquet" in path for path in rows.inputFiles()):
         return rows
-    n_tasks = min(math.ceil(rows.count() / CACHED_ROWS_PER_TASK), MAX_TASKS)
-    return rows.repartition(n_tasks, key) if 0 < n_splits <= n_tasks // 2 else rows
+    n_rows, largest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or largest < 2 * CACHED_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(n_cores, min(math.ceil(n_rows / CACHED_ROWS_PER_TASK), MAX_TASKS)), key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
