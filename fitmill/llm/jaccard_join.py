@@ -27,7 +27,7 @@ from fitmill.llm.kernels.texts import ShingleSets
 from fitmill.llm.shared_keys import KEYS_PER_BUCKET
 from fitmill.operators.groups import with_group_aggregates
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import shuffle_partitions, store
+from fitmill.runtime import configured, shuffle_partitions, store, store_in_parts
 
 # A document weighs this many bytes beyond its text, which also bounds the number of documents in a tile.
 DOCUMENT_WEIGHT = 1024
@@ -81,7 +81,7 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).dropna()
         families = store(find_families(texts, self.shingle_words, self._threshold, self.keys_per_bucket))
         weight = F.least(byte_count("text") + DOCUMENT_WEIGHT, F.lit(max(1, self.tile_bytes // MIN_TILE_DOCUMENTS)))
-        members = store(texts.where(may_be_among(families)).withColumn("weight", weight))
+        members = store_in_parts(texts.where(may_be_among(families)).withColumn("weight", weight), families.count())
         joined = self._join_tiles(members, families)
 
         found = joined.where("doc_id != label AND NOT is_split").select("doc_id", "label").distinct()
@@ -98,12 +98,17 @@ class JaccardJoin:
 
     def _join_tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
         """Each document's `label` within its tile, and for split families the envoys and the points for blocks."""
-        weighed = members.groupBy("doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id")
+        spark = members.sparkSession
+        weighed = members.groupBy("part", "doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id")
         sized = with_group_aggregates(store(weighed), ["family"], ["doc_id"], family_weight=(F.sum, "total"))
         n_tiles = F.ceil(F.col("family_weight") / self.tile_bytes)
         tiled = sized.withColumns({"is_split": n_tiles > 1, "tile": F.pmod(F.xxhash64("doc_id", n_tiles), n_tiles)})
-        tiles = tiled.join(members, "doc_id").repartition(shuffle_partitions(members.sparkSession), "family", "tile")
-        return store(tiles.groupBy("family", "tile").applyInArrow(lambda tile: self._join_tile(tile), _TILE_RESULT))
+        # Tile numbers travel to the parts that hold the texts, so a text is shuffled only once, into its tile.
+        texts = members.join(store(tiled).hint("shuffle_hash"), ["part", "doc_id"])
+        tiles = texts.repartition(shuffle_partitions(spark), "family", "tile").groupBy("family", "tile")
+        # This lets `part` alone place the join. It would undo the salting of families too, hence `tiled` is stored.
+        with configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            return store(tiles.applyInArrow(lambda tile: self._join_tile(tile), _TILE_RESULT))
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")

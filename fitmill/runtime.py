@@ -19,8 +19,11 @@ MIN_TASKS = 8
 MAX_TASKS = 80_000
 TRAINING_ROWS_PER_TASK = 1_000_000
 CACHED_ROWS_PER_TASK = 1_000_000
+# A power of two, so that each task's first row begins a part.
+ROWS_PER_PART = 2**17
 
 _PLANNING = threading.Lock()
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -93,11 +96,31 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(spark, _FREE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_in_parts(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Like `store`, but each stretch of a task's rows is a numbered `part`, by which the table is bucketed.
+
+    Writing takes no shuffle, and a join on `part` can leave these rows where they are and move only the other side.
+    `n_rows` is an estimate that only sizes buckets.
+    """
+    spark = rows.sparkSession
+    n_buckets = min(max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_PART)), MAX_TASKS)
+    parts = rows.withColumn("part", F.floor(F.monotonically_increasing_id() / ROWS_PER_PART))
+    # Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files.
+    name = f"spark_catalog.default.fitmill_{uuid.uuid4().hex}"
+    # Most tasks write a single part, and need not sort their rows by bucket if they may open a second file.
+    with configured(spark, _FREE_SHUFFLES | {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        parts.write.bucketBy(n_buckets, "part").saveAsTable(name, format="parquet", path=scratch_folder(spark))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. Blocks in different threads may end in any order."""

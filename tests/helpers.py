@@ -22,6 +22,21 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(table) -> list[list[str]]:
+    """The names of the columns in each shuffle of a DataFrame's initial plan."""
+
+    def each(sequence):
+        return (sequence.apply(place) for place in range(sequence.size()))
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange":
+            yield [column.name() for column in each(node.output())]
+        for child in [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else each(node.children()):
+            yield from shuffles(child)
+
+    return list(shuffles(table._jdf.queryExecution().executedPlan()))
+
+
 def lose_executor_state(spark) -> None:
     """Forget all shuffle outputs and cached blocks, as if every executor had been replaced."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -3,11 +3,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fitmill.frames import small_table
 from fitmill.llm import jobs
 from fitmill.llm.components import connected_components
 from fitmill.llm.jaccard_join import JaccardJoin
+from fitmill.runtime import materialize
+from tests.helpers import shuffled_columns
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, random_words
 
 
@@ -35,6 +38,19 @@ def by_all_pairs(rows, n_words, percent):
     return Counter((doc_id, len(shingles), roots.get(doc_id, doc_id)) for doc_id, shingles in sets)
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The columns of each shuffle behind the tables that are stored from now on."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        found.extend(shuffled_columns(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return found
+
+
 def test_components_of_paths_and_hubs(spark):
     rng = random.Random(1)
     path = rng.sample(range(100), 24)
@@ -60,6 +76,23 @@ def test_pairs_at_the_threshold_link(spark, n_words, percent):
     assert Counter(map(tuple, found)) == by_all_pairs(rows, n_words, percent)
 
 
+def test_texts_are_shuffled_once_without_a_broadcast(spark, as_on_a_cluster, shuffles):
+    rng = random.Random(2)
+    texts = [" ".join(random_words(rng, 40)) for _ in range(10)]
+    rows = list(enumerate((texts + AWKWARD_TEXTS) * 2))
+    # The rows of one id lie in several partitions, and connect texts that are unlike each other.
+    rows += [(-1, text) for text in texts[:6]] + [rows[7]] * 3 + [(None, texts[8])]
+    found = JaccardJoin(3, 0.9).classify(materialize(documents(spark, rows))).collect()
+    assert Counter(map(tuple, found)) == by_all_pairs(rows, 3, 90)
+    assert sum("text" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "no id"), (3, "all alone")]])
+def test_a_corpus_without_links(spark, rows):
+    found = JaccardJoin(3, 0.9).classify(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == by_all_pairs(rows, 3, 90)
+
+
 def test_a_split_family_loses_no_link(spark):
     rng = random.Random(1)
     base = random_words(rng, 120)

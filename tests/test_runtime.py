@@ -4,7 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from fitmill import runtime
 from fitmill.runtime import cached, concurrently, configured, scratch_folder, shared_folder, store, temporary_checkpoint
+from tests.helpers import shuffled_columns
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
@@ -18,6 +20,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(session)
 
 
+def test_stored_parts_are_bounded_and_leave_the_catalog_as_it_was(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_PART", 16)
+    listed = spark.catalog.listTables()
+    parts = runtime.store_in_parts(spark.range(320, numPartitions=2), 320)
+    assert spark.catalog.listTables() == listed
+    assert sorted(row.id for row in parts.collect()) == list(range(320))
+    assert all(shared_folder(spark) in path for path in parts.inputFiles())
+    sizes = parts.groupBy("part").count()
+    assert not shuffled_columns(sizes) and sizes.rdd.getNumPartitions() == 20
+    assert {size for _, size in sizes.collect()} == {16}
+
+
 def test_a_cache_is_released_after_a_failure(spark):
     with pytest.raises(KeyError), cached(spark.range(3)) as rows:
         assert rows.storageLevel.useMemory
