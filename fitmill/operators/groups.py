Sum and rank listener_top_artists in one shuffle

Symptom: listener_top_artists shuffled 85 MB for 0.01 GB of play counts.
Evidence: Nearly every row moved by listener and artist for the totals (36 MB), and most moved again by listener, with their names, for the ranks (49 MB).
Fix: Gather each listener's rows once, in tasks sized by the row count, and sum, name and rank them there. A counting scan finds dominant listeners, whose rows stay divided between tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 288 -> 297 s, shuffle 1.09 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 504 -> 127 MB; at 6 GB of input CPU 1000 -> 836 s, shuffle 7.12 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.14 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 773 -> 436 MB; with hot keys, at 1 GB of input CPU 283 -> 218 s, shuffle 0.79 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.33 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 337 -> 119 MB.

@@ -1,11 +1,14 @@
-"""Give each row the aggregates of its group, where one group may hold a large share of all rows."""
+"""Aggregate and transform groups of rows, where one group may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fitmill.frames import unused_name
-from fitmill.runtime import shuffle_partitions
+from fitmill.runtime import shuffle_partitions, task_count
+
+ROWS_PER_TASK = 250_000
+N_SLOTS = 4096
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -32,3 +35,20 @@ def with_group_aggregates(
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.lit(salt), *spread_by), shuffle_partitions(rows.sparkSession)))
     totals = aggregates_per_part(salted, keys, salt, **aggregates)
     return salted.join(totals, [*keys, salt]).select(*rows.columns, *aggregates)
+
+
+def transform_groups(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`steps(rows)`, for steps that never combine rows of different keys. They share a single shuffle by `key`.
+
+    A first pass counts the rows by hash slots of the key. A slot that exceeds the average by a task's share may hold
+    a huge group. Its rows are not gathered but take the steps' own shuffles, before which Spark combines rows.
+    """
+    slot = F.pmod(F.xxhash64(key), N_SLOTS)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = task_count(n_rows, ROWS_PER_TASK)
+    crowded = [number for number, size in sizes.items() if size > n_rows / N_SLOTS + n_rows / n_tasks]
+    if not crowded:
+        return steps(rows.repartition(n_tasks, key))
+    gathered = rows.where(~slot.isin(crowded)).repartition(n_tasks, key)
+    return steps(gathered).unionByName(steps(rows.where(slot.isin(crowded))))

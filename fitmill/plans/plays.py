@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fitmill.functions.fields import int32
+from fitmill.operators.groups import transform_groups
 from fitmill.operators.lookups import KeyedTable
 from fitmill.operators.ordering import top_per_group, top_rows, with_rank
 from fitmill.operators.profiling import Spread
@@ -89,8 +90,13 @@ def top_plays(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
 
 def listener_top_artists(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Name each listener's most played artists, a pair's rows taken together."""
-    totals = _names(ARTISTS.read(spark, data_dir)).join(pair_totals(usable_plays(spark, data_dir)))
-    top = top_per_group(totals, ["user_id"], [F.desc("total_weight"), "artist_id"], k)
+    names, plays = _names(ARTISTS.read(spark, data_dir)), usable_plays(spark, data_dir)
+
+    def most_played(rows: DataFrame) -> DataFrame:
+        return top_per_group(names.join(pair_totals(rows)), ["user_id"], [F.desc("total_weight"), "artist_id"], k)
+
+    # A catalogue too large to broadcast is joined by artist, which would scatter a listener's gathered rows again.
+    top = transform_groups(plays, "user_id", most_played) if names.is_small else most_played(plays)
     return top.select("user_id", "rank", "artist_id", "name", "total_weight")
 
 

@@ -23,7 +23,7 @@ def plan_of(table) -> str:
 
 
 def shuffled_columns(table) -> list[list[str]]:
-    """The names of the columns in each shuffle of a DataFrame's initial plan."""
+    """The names of the columns in each shuffle of a DataFrame's plan: as it ran, if the rows have been collected."""
 
     def each(sequence):
         return (sequence.apply(place) for place in range(sequence.size()))
@@ -31,7 +31,11 @@ def shuffled_columns(table) -> list[list[str]]:
     def shuffles(node):
         if node.nodeName() == "Exchange":
             yield [column.name() for column in each(node.output())]
-        for child in [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else each(node.children()):
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            yield from shuffles(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for child in each(node.children()):
             yield from shuffles(child)
 
     return list(shuffles(table._jdf.queryExecution().executedPlan()))

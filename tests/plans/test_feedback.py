@@ -5,8 +5,10 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from fitmill.frames import small_table
+from fitmill.operators import lookups
 from fitmill.plans import plays, plays_sql, quality, ratings, ratings_sql
-from fitmill.sources.catalog import PLAYS, RATINGS
+from fitmill.sources.catalog import ARTISTS, PLAYS, RATINGS
 from tests.helpers import assert_same_rows, assert_share, frame, stored
 
 
@@ -50,6 +52,21 @@ def test_row_ids_are_unique_and_stored(spark, tables, output_dir):
     assert_same_rows(spark.read.parquet(f"{output_dir}/plays").collect(), result.collect())
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [lookups.MAX_BROADCAST_BYTES, 0])
+def test_top_artists_of_odd_rows_and_a_dominant_listener(spark, output_dir, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    # Made up for the test: artist 2 is listed twice, artist 9 not at all, and some counts are unreadable.
+    artists = [(1, "one", None), (2, "two", None), (2, "two", None), (3, None, None), (4, "one", None)]
+    rows = [(7, 1, "1")] * 200 + [(7, 9, "900"), (7, 4, "200"), (7, 3, "0")]
+    rows += [(8, 9, "50"), (8, 1, "3"), (8, 1, "3"), (8, 2, "5"), (8, 4, "4"), (6, 9, "1")]
+    rows += [(None, 1, "1"), (8, None, "1"), (8, 4, None), (8, 4, "7.5")]
+    small_table(spark, artists, "artist_id bigint, name string, url string").write.parquet(ARTISTS.path(output_dir))
+    small_table(spark, rows, "user_id bigint, artist_id bigint, weight string").write.parquet(PLAYS.path(output_dir))
+    expected = [(7, 1, 1, "one", 200), (7, 2, 4, "one", 200), (7, 3, 3, None, 0)]
+    expected += [(8, 1, 1, "one", 6), (8, 2, 2, "two", 5), (8, 3, 2, "two", 5)]
+    assert_same_rows(plays.listener_top_artists(spark, output_dir, k=3).collect(), expected)
+
+
 def test_size_estimates_are_close(spark, tables, duck):
     sizes = {row.dataset: row[1:] for row in quality.feedback_size_approx(spark, tables).collect()}
     sources = {"ratings": (ratings_sql.USABLE_RATINGS, "movie_id"), "plays": (plays_sql.USABLE_PLAYS, "artist_id")}

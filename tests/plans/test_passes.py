@@ -10,7 +10,7 @@ from fitmill.operators.least_squares import AlsSettings
 from fitmill.plans import autos, movies, plays, ratings, rides
 from fitmill.runtime import materialize
 from fitmill.sources.dataset import Dataset
-from tests.helpers import plan_of
+from tests.helpers import plan_of, shuffled_columns
 
 
 def metered(rows):
@@ -71,6 +71,12 @@ def test_a_history_is_sorted_once_and_without_its_names(spark, tables, monkeypat
     assert len(re.findall(r"\bExchange", sort)) == 1 and "name#" not in sort
 
 
+def test_top_artists_take_one_shuffle_without_names(spark, sample_dir, as_on_a_cluster):
+    top = plays.listener_top_artists(spark, str(sample_dir))
+    assert top.collect()
+    assert shuffled_columns(top) == [["user_id", "artist_id", "weight"]]
+
+
 def test_each_step_of_a_factorisation_shuffles_only_its_messages(spark, tables, monkeypatch):
     plans = record_plans(monkeypatch, factorization)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
