@@ -25,18 +25,20 @@ from fitmill.runtime import bucket_count, by_bucket, store
 GROUPS_PER_DIFFERENCE = 1.5
 MIN_GROUPS = 16
 BYTES_PER_WORD = 6
+# Every signature repeats what share of its groups the document can spare. Rounding that down loses no pair.
+SHARE_STEPS = 256
 
 
 def find_families(docs: DataFrame, shingle_words: int, threshold: Fraction, keys_per_bucket: int) -> DataFrame:
     """The `doc_id` and `family` of each document that may be similar to another."""
     signatures = KeySource(
-        {"level": np.uint8, "n_members": np.int8, "n_spare": np.int32},
+        {"level": np.uint8, "n_members": np.int8, "spare_share": np.uint8},
         partial(_signatures, shingle_words, threshold),
         lambda records: records["doc_id"],
     )
     n_records = total_bytes(docs, "text") / BYTES_PER_WORD * float(1 / threshold - 1) * 1.5 * GROUPS_PER_DIFFERENCE
     n_buckets = bucket_count(docs.sparkSession, n_records, keys_per_bucket)
-    shared = by_bucket(signatures.shared_records(docs, n_records, n_buckets, keys_per_bucket), n_buckets)
+    shared = by_bucket(signatures.shared_records(docs, n_records, n_buckets, keys_per_bucket).drop("key"), n_buckets)
     ties = shared.applyInArrow(lambda parcels: _owners(signatures.unpack(parcels)), "doc_id bigint, owner bigint")
     ties = store(ties)
     roots = connected_components(ties).withColumnRenamed("node", "doc_id")
@@ -61,7 +63,7 @@ def _level(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def _signatures(shingle_words: int, threshold: Fraction, docs: pa.RecordBatch) -> Records:
-    """Each document's signatures at every level at which it may meet a partner. It can do without `n_spare`."""
+    """Each document's signatures at every level at which it may meet a partner. It can do without `spare_share`."""
     sets = ShingleSets.of(docs["text"], shingle_words)
     lowest, highest = _level(sets.sizes, threshold), _level(_largest_partner(sets.sizes, threshold), threshold)
     n_levels = np.where(sets.sizes > 0, highest - lowest + 1, 0)
@@ -84,7 +86,7 @@ def _signatures(shingle_words: int, threshold: Fraction, docs: pa.RecordBatch) -
         "doc_id": docs["doc_id"].to_numpy()[rows][entries[sent]],
         "level": levels[entries[sent]],
         "n_members": np.minimum(n_members[sent], 2),
-        "n_spare": np.maximum(n_spare, 0)[entries[sent]],
+        "spare_share": (np.maximum(n_spare, 0) * SHARE_STEPS // n_groups)[entries[sent]],
     }
 
 
@@ -92,11 +94,13 @@ def _owners(shared: Records) -> pa.Table:
     """Tie each document to the owners of its shared signatures, apart from the spare ones that rank last.
 
     All documents rank signatures alike: rare before common, and last those of single shingles, which unrelated texts
-    share by chance.
+    share by chance. Signatures that tie in this order have the same owner, so their keys are not needed.
     """
-    order = np.lexsort((shared["key"], shared["n_holders"], -shared["n_members"], shared["level"], shared["doc_id"]))
+    order = np.lexsort((shared["owner"], shared["n_holders"], -shared["n_members"], shared["level"], shared["doc_id"]))
     starts, counts = runs(changes(shared["doc_id"][order], shared["level"][order]))
-    n_needed = np.maximum(counts - np.minimum.reduceat(shared["n_spare"][order], starts), 0)
+    n_groups = 1 << shared["level"][order[starts]].astype(np.int64)
+    n_spare = np.minimum.reduceat(shared["spare_share"][order], starts) * n_groups // SHARE_STEPS
+    n_needed = np.maximum(counts - n_spare, 0)
     needed = order[ranges(starts, n_needed)]
     ties = pa.table({name: shared[name][needed] for name in ("doc_id", "owner")})
     return ties.group_by(ties.column_names, use_threads=False).aggregate([])

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from fitmill.frames import small_table
-from fitmill.llm import jobs
+from fitmill.llm import families, jobs
 from fitmill.llm.components import connected_components
 from fitmill.llm.jaccard_join import JaccardJoin
 from fitmill.runtime import materialize
@@ -87,6 +90,29 @@ def test_texts_are_shuffled_once_without_a_broadcast(spark, as_on_a_cluster, shu
     assert sum("text" in columns for columns in shuffles) == 1
 
 
+def test_long_pairs_at_the_threshold_link_although_keys_travel_one_way(spark, shuffles):
+    rng, texts = random.Random(3), []
+    for n_words in (1500, 3000, 7000, 20_000):
+        words = [f"{n_words}w{number}" for number in range(n_words)]
+        texts += [words, *(rng.sample(words, n_words * 9 // 10 - n_short) for n_short in (0, 1))]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = JaccardJoin(1, 0.9).classify(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == by_all_pairs(rows, 1, 90)
+    (returned,) = (columns for columns in shuffles if "n_holders" in columns)
+    assert "key" not in returned
+
+
+@pytest.mark.parametrize("n_words", [5, 200, 3001, 20_000])
+def test_a_document_never_spares_more_signatures_than_it_may(n_words):
+    threshold, text = Fraction(9, 10), " ".join(map(str, range(n_words)))
+    signatures = families._signatures(1, threshold, pa.record_batch({"doc_id": [1], "text": [text]}))
+    n_sent = len(signatures.pop("key"))
+    assert signatures["spare_share"].max() <= np.iinfo(np.uint8).max
+    ties = families._owners(signatures | {"owner": np.arange(n_sent), "n_holders": np.full(n_sent, 2)})
+    n_needed = (n_words // 9 + 1) * len(set(signatures["level"]))
+    assert n_needed <= len(ties) <= n_needed + n_sent // 128
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "no id"), (3, "all alone")]])
 def test_a_corpus_without_links(spark, rows):
     found = JaccardJoin(3, 0.9).classify(documents(spark, rows)).collect()
