@@ -2,6 +2,7 @@
 
 Documents are divided into families that no link crosses. A family that fits a tile is joined in one task: its count
 vectors are packed into an R-tree, summed coordinate minima bound the overlaps, and the surviving pairs are verified.
+Small families share a tile and its tree, as setting one up costs more than joining a few documents.
 
 A larger family is split over tiles. A few envoys of each group found there meet in further tiles, which connects its
 dense groups. Its documents are then packed into blocks, the top level of an R-tree, and two blocks are joined only if
@@ -27,12 +28,14 @@ from fitmill.llm.kernels.texts import ShingleSets
 from fitmill.llm.shared_keys import KEYS_PER_BUCKET
 from fitmill.operators.groups import with_group_aggregates
 from fitmill.operators.ordering import with_running_totals
-from fitmill.runtime import configured, shuffle_partitions, store, store_in_parts
+from fitmill.runtime import bucket_count, configured, shuffle_partitions, store, store_in_parts
 
 # A document weighs this many bytes beyond its text, which also bounds the number of documents in a tile.
 DOCUMENT_WEIGHT = 1024
 # However long documents are, a tile has room for this many.
 MIN_TILE_DOCUMENTS = 16
+# A tile of small families is about this many times smaller than a full one.
+SHARED_TILES_PER_TILE = 32
 MAX_ENVOYS = 8
 BOX_GROUPS = 64
 
@@ -99,21 +102,34 @@ class JaccardJoin:
     def _join_tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
         """Each document's `label` within its tile, and for split families the envoys and the points for blocks."""
         spark = members.sparkSession
-        weighed = members.groupBy("part", "doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id")
-        sized = with_group_aggregates(store(weighed), ["family"], ["doc_id"], family_weight=(F.sum, "total"))
-        n_tiles = F.ceil(F.col("family_weight") / self.tile_bytes)
-        tiled = sized.withColumns({"is_split": n_tiles > 1, "tile": F.pmod(F.xxhash64("doc_id", n_tiles), n_tiles)})
+        tiled = self._assign_tiles(members, families)
         # Tile numbers travel to the parts that hold the texts, so a text is shuffled only once, into its tile.
         texts = members.join(store(tiled).hint("shuffle_hash"), ["part", "doc_id"])
-        tiles = texts.repartition(shuffle_partitions(spark), "family", "tile").groupBy("family", "tile")
+        tiles = texts.repartition(shuffle_partitions(spark), "sole_family", "tile").groupBy("sole_family", "tile")
         # This lets `part` alone place the join. It would undo the salting of families too, hence `tiled` is stored.
         with configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
             return store(tiles.applyInArrow(lambda tile: self._join_tile(tile), _TILE_RESULT))
 
+    def _assign_tiles(self, members: DataFrame, families: DataFrame) -> DataFrame:
+        """Each document's `tile` among those of its `sole_family`, or among the shared ones if that is null."""
+        weighed = store(members.groupBy("part", "doc_id").agg(F.sum("weight").alias("total")).join(families, "doc_id"))
+        sized = with_group_aggregates(weighed, ["family"], ["doc_id"], family_weight=(F.sum, "total"))
+        shared_bytes = max(1, self.tile_bytes // SHARED_TILES_PER_TILE)
+        n_shared = bucket_count(members.sparkSession, weighed.agg(F.sum("total")).first()[0] or 0, shared_bytes)
+        n_own, is_large = F.ceil(F.col("family_weight") / self.tile_bytes), F.col("family_weight") > shared_bytes // 2
+        own, shared = F.pmod(F.xxhash64("doc_id", n_own), n_own), F.pmod(F.xxhash64("family"), n_shared)
+        return sized.withColumns(
+            {
+                "is_split": n_own > 1,
+                "sole_family": F.when(is_large, F.col("family")),
+                "tile": F.when(is_large, own).otherwise(shared),
+            }
+        )
+
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         sets, doc_ids = ShingleSets.of(tile["text"], self.shingle_words), tile["doc_id"].to_numpy()
-        labels = SelfJoin(sets, self._threshold, doc_ids).merged_labels()
+        labels = SelfJoin(sets, self._threshold, doc_ids, tile["family"].to_numpy()).merged_labels()
         is_envoy, counts = np.zeros(len(tile), bool), pa.nulls(len(tile), pa.list_(pa.int32()))
         if tile["is_split"][0].as_py():
             by_label = np.lexsort((doc_ids, labels))

@@ -57,10 +57,14 @@ class Node:
 
 
 class SelfJoin:
-    """Merges the `labels` of all pairs of similar, non-empty sets. Pairs that already share a label are skipped."""
+    """Merges the `labels` of all pairs of similar, non-empty sets. Pairs that already share a label are skipped.
 
-    def __init__(self, sets: ShingleSets, threshold: Fraction, labels: np.ndarray):
+    If the sets' `families` are given, only pairs within a family count.
+    """
+
+    def __init__(self, sets: ShingleSets, threshold: Fraction, labels: np.ndarray, families: np.ndarray | None = None):
         self._sizes, self._threshold, self._labels = sets.sizes, threshold, labels.copy()
+        self._families = np.zeros_like(labels) if families is None else families
         # A token that only one set has adds to no overlap, so leaving it out tightens every bound.
         by_hash = np.argsort(sets.hashes)
         is_first = changes(sets.hashes[by_hash])
@@ -116,6 +120,7 @@ class SelfJoin:
         for query in queries:
             overlaps = holders[self._tokens[offsets[query] : offsets[query + 1]]].sum(axis=0)[: len(leaf)]
             partners = leaf[is_similar(overlaps, sizes[query], sizes[leaf], self._threshold)]
+            partners = partners[self._families[partners] == self._families[query]]
             smallest, *others = sorted({int(labels[query]), *labels[partners].tolist()})
             for label in others:
                 labels[labels == label] = smallest

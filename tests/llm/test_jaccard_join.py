@@ -113,6 +113,22 @@ def test_a_document_never_spares_more_signatures_than_it_may(n_words):
     assert n_needed <= len(ties) <= n_needed + n_sent // 128
 
 
+def test_small_families_share_tiles_and_stay_apart(spark):
+    n_tiles, n_cores = spark.sparkContext.accumulator(0), spark.sparkContext.defaultParallelism
+
+    class CountedJoin(JaccardJoin):
+        def _join_tile(self, tile):
+            n_tiles.add(1)
+            return super()._join_tile(tile)
+
+    rng = random.Random(4)
+    rows = list(enumerate([" ".join(random_words(rng, 30)) for _ in range(10 * n_cores)] * 2))
+    rows += [(doc_id, text) for doc_id, _ in rows for text in ("", None)]
+    found = CountedJoin(3, 0.9).classify(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == by_all_pairs(rows, 3, 90)
+    assert n_tiles.value <= 2 * n_cores
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "no id"), (3, "all alone")]])
 def test_a_corpus_without_links(spark, rows):
     found = JaccardJoin(3, 0.9).classify(documents(spark, rows)).collect()
